@@ -2,7 +2,8 @@
 
 Beside the code of each package, `sql/<report>.sql` states in DuckDB's dialect what a report
 returns, row by row and with no regard for scale. The tests hold the Spark code to it. A file
-names the definitions that it builds on in a line `-- uses: a, b`.
+names the definitions that it builds on in a line `-- uses: a, b`; writing `a=c` there makes
+definition c stand in for a throughout, which is how parameters are changed.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _prerequisites(text: str) -> list[str]:
-    """Everything that a text builds on, each name after those that it needs itself."""
+def _gather(text: str, parts: dict[str, str]) -> dict[str, str]:
+    """Add all that a text builds on to `parts`, each definition after those that it needs itself."""
     lines = [line.removeprefix(USES) for line in text.splitlines() if line.startswith(USES)]
-    direct = [name.strip() for line in lines for name in line.split(",")]
-    return list(dict.fromkeys(needed for name in direct for needed in [*_prerequisites(_texts()[name]), name]))
+    for entry in (entry.strip() for line in lines for entry in line.split(",")):
+        name, _, stand_in = entry.partition("=")
+        if name not in parts:
+            body = _texts()[stand_in or name]
+            _gather(body, parts)[name] = body
+    return parts
 
 
 def has_definition(name: str) -> bool:
@@ -31,8 +36,8 @@ def has_definition(name: str) -> bool:
 
 def standalone(text: str) -> str:
     """One statement over the source tables for SQL text that may use other definitions."""
-    parts = [(name, _texts()[name]) for name in _prerequisites(text)] + [("result", text)]
-    return "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in parts) + "\nSELECT * FROM result"
+    parts = {**_gather(text, {}), "result": text}
+    return "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in parts.items()) + "\nSELECT * FROM result"
 
 
 def definition(name: str) -> str:

@@ -62,3 +62,11 @@ def unpivot_categories(
         for category in categories
     )
     return frame.selectExpr(*kept, f"stack({len(categories)}, {rows}) AS ({', '.join([category_column, *measures])})")
+
+
+def unpivot_columns(
+    frame: DataFrame, kept: Sequence[str], cells: Mapping[str | int, str], label_column: str, value_column: str
+) -> DataFrame:
+    """One row per input row and cell, given as label and expression. All cells must have one type."""
+    rows = ", ".join(f"{literal(label)}, {value}" for label, value in cells.items())
+    return frame.selectExpr(*kept, f"stack({len(cells)}, {rows}) AS ({label_column}, {value_column})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,16 @@ from ratewright.functions.expressions import named
 from ratewright.operators.joins import repeat_rows
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
 from ratewright.plans.enrichment import Lookup, with_external_attributes
-from ratewright.sources.schemas import CLAIMS_TABLE, COVERAGE_TABLE, SALES_TABLE, VEHICLE_TABLE, source_schemas
+from ratewright.sources.schemas import (
+    CLAIMS_TABLE,
+    COVERAGE_TABLE,
+    SALES_TABLE,
+    VEHICLE_TABLE,
+    source_schemas,
+    vehicle_detail_tables,
+    was_recorded_before,
+)
+from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import read_table
 from ratewright.study import STUDY, Study
 
@@ -49,17 +59,26 @@ class Book:
             self._tables[name] = read_table(self.spark, self.folder, name, source_schemas(self.study)[name])
         return self._tables[name]
 
+    def recorded_before(self, name: str, day: date) -> DataFrame:
+        """The vehicle or claims table as an extract on an earlier day would have shown it."""
+        return self.table(name).where(was_recorded_before(name, day))
+
+    def details_of(self, some_vehicles: DataFrame) -> dict[str, DataFrame]:
+        """The coverage, sales and on-level tables, cut down to the rows of some vehicles."""
+        names = vehicle_detail_tables(self.study)
+        return {name: self.table(name).join(some_vehicles, "veh_unit_pk", "left_semi") for name in names}
+
     def variant(self, study: Study | None = None, **tables: DataFrame) -> Book:
         """The same book under another study, or with some tables replaced."""
         return Book(self.spark, self.folder, study or self.study, {**self._tables, **tables}, self.lookups)
 
     @cached_property
     def scoped(self) -> DataFrame:
-        return vehicles.scope_vehicles(self.table(VEHICLE_TABLE), self.study)
+        return self.table(VEHICLE_TABLE).where(vehicles.in_scope(self.study))
 
     @cached_property
     def earning(self) -> DataFrame:
-        return vehicles.earning_vehicles(self.scoped, self.study)
+        return vehicles.earning_vehicles(self.table(VEHICLE_TABLE), self.study)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -101,8 +120,21 @@ class Book:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        """Priced vehicles with `copies`, the number of times that the exhibits count them."""
-        return attributes.with_sales(self.priced, self.sales)
+        """Priced vehicles, weighted by the number of times that the exhibits count them."""
+        return premium.weigh(attributes.with_sales(self.priced, self.sales), self.study)
+
+    @cached_property
+    def period_totals(self) -> DataFrame:
+        """One row per cover period with everything that either exhibit needs from the policy tables."""
+        rows = attributes.with_sales(attributes.with_limit(self.with_premium(self.classified), self.limits), self.sales)
+        return exhibits.sum_by_period(premium.weigh(rows, self.study), self.study, **exhibits.PERIOD_ATTRIBUTES)
+
+    def folded(self) -> Book:
+        """A book for the term-level models that reads the policy tables once, now, for all of them."""
+        book = self.variant()
+        book.period_totals = book.weighted = book.classified = materialize(self.period_totals, "periods")
+        book.periods = book.period_totals.select(*self.periods.columns)
+        return book
 
     @cached_property
     def policy_premium(self) -> DataFrame:
@@ -127,9 +159,9 @@ class Book:
     def terms(self, *names: str) -> DataFrame:
         """One row per `pol_pk` with the named attributes, joining only the tables that they need."""
         rows = self.classified
-        if attributes.NEEDS_LIMIT.intersection(names):
+        if attributes.NEEDS_LIMIT.intersection(names) and "bi" not in rows.columns:
             rows = attributes.with_limit(rows, self.limits)
-        if attributes.NEEDS_SALES.intersection(names):
+        if attributes.NEEDS_SALES.intersection(names) and "copies" not in rows.columns:
             rows = attributes.with_sales(rows, self.sales)
         return attributes.reduce_attributes(rows, ["pol_pk"], names)
 
@@ -183,8 +215,7 @@ class Book:
 
     @cached_property
     def exhibit1(self) -> DataFrame:
-        described = attributes.with_limit(attributes.with_sales(self.with_premium(self.classified), self.sales), self.limits)
-        return exhibits.term_exhibit(described, self.terms(*attributes.TERM_WIDE), self.earning, self.study)
+        return exhibits.term_exhibit(self.period_totals, self.terms(*attributes.TERM_WIDE), self.classified, self.study)
 
     @cached_property
     def exhibit2(self) -> DataFrame:

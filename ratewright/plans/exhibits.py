@@ -24,40 +24,48 @@ EXPOSED_VEHICLES = {"ee_total": "copies", "ee_coll": "nullif(insured_coll, 0)",
 CLAIM_SCOPES = ("pd", "coll", "pol")
 RESERVED_MEASURES = {"rpt_cnt": "INT", "rptxcwop": "INT", "loss": "DOUBLE"}
 
+# What a period keeps of its vehicles' attributes. It is enough to go on to the whole term from there.
+PERIOD_ATTRIBUTES = {
+    **each("max({})", [*(name for name in ATTRIBUTES if name not in TERM_WIDE), "georegion"]),
+    "veh_unit_pk": "min(veh_unit_pk)",
+    "terrty_cd": TERM_WIDE["terr"],
+}
 
-def earn_by_period(weighted: DataFrame, study: Study, attributes: Sequence[str] = ()) -> DataFrame:
-    """Exposure, earned and on-level premium per cover period, with the greatest of each attribute."""
-    parts = study.premium_parts
+
+def sum_by_period(weighted: DataFrame, study: Study, **more: str) -> DataFrame:
+    """Fold weighted vehicles into one row per cover period, with any further aggregates."""
     # The term key leads because text aggregates are computed by sorting, and numbers sort fastest.
     keys = dict.fromkeys(["pol_pk", *PERIOD_KEYS, "year_days"])
-    periods = weighted.groupBy(*keys).agg(*named({**each("max({})", attributes), **period_sums(parts, study)}))
+    return weighted.groupBy(*keys).agg(*named(period_sums(study.premium_parts, study), **more))
 
+
+def earn_by_period(periods: DataFrame, study: Study, attributes: Sequence[str] = ()) -> DataFrame:
+    """Exposure, earned premium and on-level premium of each period, after its keys and `attributes`."""
+    parts = study.premium_parts
     earned = {name: from_units(f"exposure * {vehicles}", 5) for name, vehicles in EXPOSED_VEHICLES.items()}
-    earned.update({f"ep_{part}": f"anul_prmm_{part} * (exposure / 1E5)" for part in parts})
+    earned.update({f"ep_{part}": f"annual_{part} * (exposure / 1E5)" for part in parts})
     if study.onlevel_tables:
         for part in parts:
-            product = f"CAST(cents_olep_{part} AS DECIMAL(18, 0)) * CAST(exposure AS DECIMAL(12, 0))"
+            product = f"CAST(cents_onlevel_{part} AS DECIMAL(18, 0)) * CAST(exposure AS DECIMAL(12, 0))"
             earned[f"olep_{part}"] = from_units(product, 7, precision=28)
     return periods.select("*", *named(exposure=PERIOD_EXPOSURE)).select(
         *named({**each("{}", [*PERIOD_KEYS, *attributes]), **earned})
     )
 
 
-def term_exhibit(described: DataFrame, terms: DataFrame, census: DataFrame, study: Study) -> DataFrame:
-    """Exhibit 1 from fully described vehicles and the `TERM_WIDE` attributes of their terms.
+def term_exhibit(periods: DataFrame, terms: DataFrame, census: DataFrame, study: Study) -> DataFrame:
+    """Exhibit 1 from periods with their `PERIOD_ATTRIBUTES` and terms with their `TERM_WIDE` ones.
 
     `census` is any cheap frame with a row per vehicle; it tells which term keys are hot.
     """
-    reduced = [name for name in ATTRIBUTES if name not in TERM_WIDE] + ["georegion"]
-    periods = earn_by_period(described, study, reduced)
-    measures = [column for column in periods.columns if column not in (*PERIOD_KEYS, *reduced)]
+    described = salted_join(periods, terms, ["pol_pk"], "left", spread=PERIOD_KEYS, census=census, null_safe=True)
+    rows = earn_by_period(described, study, [*ATTRIBUTES, "georegion"])
     reserved = [
         f"CAST(NULL AS {data_type}) AS {measure}_{scope}"
         for measure, data_type in RESERVED_MEASURES.items()
         for scope in CLAIM_SCOPES
     ]
-    rows = salted_join(periods, terms, ["pol_pk"], "left", spread=PERIOD_KEYS, census=census, null_safe=True)
-    return rows.selectExpr(*PERIOD_KEYS, *ATTRIBUTES, *measures, *reserved, "georegion")
+    return rows.selectExpr("* EXCEPT (georegion)", *reserved, "georegion")
 
 
 def quarter_exhibit(experience: DataFrame, terms: DataFrame) -> DataFrame:

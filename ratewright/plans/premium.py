@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import codes
 from ratewright.functions.amounts import annualize, residual, to_cents
-from ratewright.functions.expressions import literal, named, one_of
-from ratewright.operators.reshape import bucket_sums, union_all
+from ratewright.functions.expressions import each, literal, named, one_of
+from ratewright.operators.reshape import bucket_sums, union_all, wide_columns
 from ratewright.study import OnLevelTable, Study
 
 
@@ -63,17 +63,23 @@ def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study)
     )
 
 
-def period_sums(parts: list[str], study: Study) -> dict[str, str]:
-    """Aggregates that fold the vehicles of one earning period into a single row.
+def weigh(vehicles: DataFrame, study: Study) -> DataFrame:
+    """Add the columns that can be summed over the vehicles of one earning period.
 
-    Such vehicles all earn the same exposure, so it can be multiplied in afterwards, once per
-    period instead of once per vehicle. A vehicle counts `copies` times, and `insured_*` counts
-    those that pay for the coverage.
+    Such vehicles all earn the same exposure, so it is multiplied in afterwards, once per period
+    instead of once per vehicle. A vehicle counts `copies` times: in `insured_*` if it pays for the
+    coverage, and with its annual and on-level premium in `annual_*` and `cents_onlevel_*`.
     """
-    sums = {"copies": "sum(copies)"}
-    for part in parts:
-        sums[f"insured_{part}"] = f"sum(if(anul_prmm_{part} > 0, copies, 0))"
-        sums[f"anul_prmm_{part}"] = f"sum(anul_prmm_{part} * copies)"
+    columns = {}
+    for part in study.premium_parts:
+        columns[f"insured_{part}"] = f"if(anul_prmm_{part} > 0, copies, 0)"
+        columns[f"annual_{part}"] = f"anul_prmm_{part} * copies"
         if study.onlevel_tables:
-            sums[f"cents_olep_{part}"] = f"sum(cents_olep_{part} * copies)"
-    return sums
+            columns[f"cents_onlevel_{part}"] = f"cents_olep_{part} * copies"
+    return vehicles.select("*", *named(columns))
+
+
+def period_sums(parts: Sequence[str], study: Study) -> dict[str, str]:
+    """Aggregates that add up the columns of `weigh` for some coverages."""
+    measures = ["insured", "annual", *(["cents_onlevel"] if study.onlevel_tables else [])]
+    return each("sum({})", ["copies", *wide_columns(measures, parts)])

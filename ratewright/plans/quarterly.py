@@ -52,9 +52,9 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
     for part in parts:
         # Vehicles without the coverage add zero, even when their exposure is unknown.
         sums[f"ticks_ee_{part}"] = f"sum(coalesce(ticks_ee * insured_{part}, if(insured_{part} < copies, 0, NULL)))"
-        sums[f"ep_{part}"] = f"sum(anul_prmm_{part} * (ticks_ee / 1E4))"
+        sums[f"ep_{part}"] = f"sum(annual_{part} * (ticks_ee / 1E4))"
         if study.onlevel_tables:
-            millionths = f"sum(CAST(cents_olep_{part} AS DECIMAL(18, 0)) * CAST(ticks_ee AS DECIMAL(4, 0)))"
+            millionths = f"sum(CAST(cents_onlevel_{part} AS DECIMAL(18, 0)) * CAST(ticks_ee AS DECIMAL(4, 0)))"
             sums[f"olep_{part}"] = from_units(millionths, 6, precision=28)
     return slice_by_quarter(periods, study).groupBy(*keys, "yyyyqt").agg(*named(sums))
 

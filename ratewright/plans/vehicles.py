@@ -13,27 +13,23 @@ from ratewright.study import Study
 PERIOD_KEYS = ("pol_num", "pol_pk", "orgl_pol_eff_dt", "cur_term_eff_dt", "pol_state_eff_dt", "row_xptn_dt", "end_dt")
 
 IS_TERM = "pol_num IS NOT NULL AND pol_pk IS NOT NULL"
+IS_COVERED = f"{one_of('pol_stat', codes.COVERED_STATUSES)} AND pol_state_eff_dt < row_xptn_dt"
 
 
-def covered_vehicles(vehicles: DataFrame) -> DataFrame:
-    """Active and expired rows whose cover lasts at least a day."""
-    return vehicles.where(f"{one_of('pol_stat', codes.COVERED_STATUSES)} AND pol_state_eff_dt < row_xptn_dt")
+def in_scope(study: Study) -> str:
+    """Holds for covered rows that did not expire before the study's earliest expiry."""
+    return f"{IS_COVERED} AND row_xptn_dt >= {literal(study.earliest_expiry)}"
 
 
-def scope_vehicles(vehicles: DataFrame, study: Study) -> DataFrame:
-    """Covered rows that did not expire before the study's earliest expiry."""
-    return covered_vehicles(vehicles).where(f"row_xptn_dt >= {literal(study.earliest_expiry)}")
+def is_earning(study: Study) -> str:
+    """Holds for rows in scope that had started by the valuation date."""
+    return f"{in_scope(study)} AND pol_state_eff_dt < {literal(study.valuation_date)}"
 
 
-def earning_vehicles(scoped: DataFrame, study: Study) -> DataFrame:
-    """Scoped rows that had started by the valuation date.
-
-    Adds `end_dt`, where earning stops, and `year_days`, the days that make one car-year of the term.
-    """
-    valuation = literal(study.valuation_date)
-    return scoped.where(f"pol_state_eff_dt < {valuation}").select(
-        "*", *named(end_dt=f"least({valuation}, row_xptn_dt)", year_days=year_length("cur_term_eff_dt"))
-    )
+def earning_vehicles(vehicles: DataFrame, study: Study) -> DataFrame:
+    """The rows that earn premium, with `end_dt`, where that stops, and `year_days`, their car-year."""
+    end = f"least({literal(study.valuation_date)}, row_xptn_dt)"
+    return vehicles.where(is_earning(study)).select("*", *named(end_dt=end, year_days=year_length("cur_term_eff_dt")))
 
 
 def cover_periods(earning: DataFrame) -> DataFrame:

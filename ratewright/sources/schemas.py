@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ratewright.functions.expressions import literal
 from ratewright.study import STUDY, Study
 
 Schema = Mapping[str, str]
@@ -86,6 +88,9 @@ CLAIMS_SCHEMA = {
     "trans_ts": "timestamp_ntz",
 }
 
+# The column that tells when a row was last written in its source system.
+RECORDED_AT = {VEHICLE_TABLE: "src_updt_dt", CLAIMS_TABLE: "trans_ts"}
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column, or has it with another type."""
@@ -107,6 +112,11 @@ def vehicle_detail_tables(study: Study = STUDY) -> list[str]:
     return [COVERAGE_TABLE, SALES_TABLE, *(table.name for table in study.onlevel_tables)]
 
 
+def was_recorded_before(name: str, day: date) -> str:
+    """Holds for the rows of a table that were there before a day began. Undated rows always were."""
+    return f"({RECORDED_AT[name]} IS NULL OR {RECORDED_AT[name]} < {literal(day)})"
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in schema.items())
 

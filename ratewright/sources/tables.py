@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources.files import Location
 from ratewright.sources.schemas import Schema, ddl
@@ -28,31 +27,19 @@ def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     return Location(spark, f"{table_path(folder, name)}/{COMPLETION_MARKER}").exists()
 
 
-def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a table in place of its last version, and return a scan of what was stored."""
     path = table_path(folder, name)
     _refuse_unsafe_target(frame, path)
-    _writer(frame, "static").partitionBy(*partition_by).parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_partitions(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> None:
-    """Replace those partitions of a stored table that the frame has rows for, and no others."""
-    path = table_path(folder, name)
-    _refuse_unsafe_target(frame, path)
-    _writer(frame, "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def _writer(frame: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    options = {"partitionOverwriteMode": overwrite_mode, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return frame.write.mode("overwrite").options(**options)
-
-
 def _refuse_unsafe_target(frame: DataFrame, path: str) -> None:
     """Let a write replace only an earlier Spark table, and never one that it is reading."""
     target = Location(frame.sparkSession, path)
     entries = target.names()
-    if foreign := [entry for entry in entries if not entry.startswith(("part-", "_", ".")) and "=" not in entry]:
+    if foreign := [entry for entry in entries if not entry.startswith(("part-", "_", "."))]:
         raise FileExistsError(f"{path} is not a table written by Spark (it holds {foreign[0]}); leaving it alone")
     inside = urlsplit(target.uri).path + "/"
     if entries and any(unquote(urlsplit(file).path).startswith(inside) for file in frame.inputFiles()):
