@@ -13,7 +13,7 @@ from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import named
 from ratewright.operators.joins import repeat_rows
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
-from ratewright.plans.enrichment import Lookup, with_external_attributes
+from ratewright.plans.enrichment import EXTERNAL_ATTRIBUTES, Lookup, with_external_attributes
 from ratewright.sources.schemas import (
     CLAIMS_TABLE,
     COVERAGE_TABLE,
@@ -165,6 +165,10 @@ class Book:
             rows = attributes.with_sales(rows, self.sales)
         return attributes.reduce_attributes(rows, ["pol_pk"], names)
 
+    def external_attributes(self) -> DataFrame:
+        """One row per term with every attribute that the lookups can supply."""
+        return self.terms("pol_num", "ppa_cnt", "terr", *EXTERNAL_ATTRIBUTES)
+
     @cached_property
     def records(self) -> DataFrame:
         return claims.scope_records(self.table(CLAIMS_TABLE), self.study)
