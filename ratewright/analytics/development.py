@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.amounts import INCURRED, PAID, money_sum, publish, to_cents
+from ratewright.functions.amounts import INCURRED, PAID, money_sum, publish, source_cents
 from ratewright.functions.dates import index_of_quarter, quarter_id, quarter_index
-from ratewright.functions.expressions import each, literal, named, ratio
+from ratewright.functions.expressions import each, exprs, literal, named, ratio
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.claims import IS_MAPPED, NOT_VOID
-from ratewright.plans.quarterly import coverage_totals
+from ratewright.plans.quarterly import ONLEVEL_MEASURES, coverage_totals
 from ratewright.sources.schemas import CLAIMS_TABLE
 from ratewright.study import STUDY, Study
 
@@ -24,25 +24,25 @@ def build_triangle(records: DataFrame, study: Study) -> DataFrame:
     """Cumulative paid, incurred and reported claims per coverage, accident quarter and `dev_lag`."""
     last_month = study.last_day.year * 100 + study.last_day.month
     usable = f"{IS_MAPPED} AND acc_mo <= {last_month} AND acc_mo % 100 BETWEEN 1 AND 12"
-    amounts = {"cents_paid": to_cents(PAID), "cents_incurred": to_cents(INCURRED)}
+    amounts = {"cents_paid": source_cents(PAID), "cents_incurred": source_cents(INCURRED)}
     bookings = (
         records.where(f"{usable} AND trans_ts < {literal(study.end)}")
-        .select("*", *named(amounts, origin="int(acc_mo div 100 * 4 + (acc_mo % 100 - 1) div 3)"))
-        .select("*", *named(lag=f"greatest({quarter_index('date(trans_ts)')} - origin, 0)"))
+        .selectExpr("*", *named(amounts, origin="int(acc_mo div 100 * 4 + (acc_mo % 100 - 1) div 3)"))
+        .selectExpr("*", *named(lag=f"greatest({quarter_index('date(trans_ts)')} - origin, 0)"))
     )
-    first_bookings = bookings.where("clm_num IS NOT NULL").groupBy("cvg", "origin", "clm_num").agg(*named(lag="min(lag)"))
+    first_bookings = bookings.where("clm_num IS NOT NULL").groupBy("cvg", "origin", "clm_num").agg(*exprs(lag="min(lag)"))
     movements = [
         bookings.select("cvg", "origin", "lag", *amounts),
-        first_bookings.select("cvg", "origin", "lag", *named(claims="1")),
+        first_bookings.selectExpr("cvg", "origin", "lag", *named(claims="1")),
     ]
     measures = [*amounts, "claims"]
     cumulative = (
         union_all(movements)
         .groupBy("cvg", "origin", "lag")
-        .agg(*named(each("sum({})", measures)))
-        .select("*", *named(dev_lag=f"explode(sequence(0, {study.quarter_indexes[-1]} - origin))"))
-        .groupBy("cvg", *named(yyyyqt=quarter_id("origin")), "dev_lag")
-        .agg(*named(each("coalesce(sum(if(lag <= dev_lag, {}, 0)), 0)", measures)))
+        .agg(*exprs(each("sum({})", measures)))
+        .selectExpr("*", *named(dev_lag=f"explode(sequence(0, {study.quarter_indexes[-1]} - origin))"))
+        .groupBy("cvg", *exprs(yyyyqt=quarter_id("origin")), "dev_lag")
+        .agg(*exprs(each("coalesce(sum(if(lag <= dev_lag, {}, 0)), 0)", measures)))
     )
     return publish(cumulative)
 
@@ -56,8 +56,8 @@ def develop_to_ultimate(triangle: DataFrame) -> DataFrame:
     from_lag_on = Window.partitionBy("cvg").orderBy(F.desc("dev_lag"))
     return (
         triangle.repartition("cvg")
-        .select("*", *named(next_incurred=f"lead(incurred) {of_origin}"))
-        .select(
+        .selectExpr("*", *named(next_incurred=f"lead(incurred) {of_origin}"))
+        .selectExpr(
             "*",
             *named(
                 earlier=f"sum(if(next_incurred IS NULL, NULL, incurred)) {of_lag}",
@@ -66,7 +66,7 @@ def develop_to_ultimate(triangle: DataFrame) -> DataFrame:
             ),
         )
         # Each link ratio is kept on one row of its lag, so that the product takes it once.
-        .select("*", *named(link=f"if(is_oldest AND earlier > 0 AND later > 0, {ratio('later', 'earlier')}, 1D)"))
+        .selectExpr("*", *named(link=f"if(is_oldest AND earlier > 0 AND later > 0, {ratio('later', 'earlier')}, 1D)"))
         .withColumn("to_ultimate", F.product("link").over(from_lag_on))
         .where("next_incurred IS NULL")
         .selectExpr(
@@ -102,19 +102,19 @@ def rate_indication(
     ultimate = "loss * coalesce(to_ultimate, 1D)"
     years_ahead = f"({index_of_quarter(str(target_quarter))} - {index_of_quarter('yyyyqt')}) / 4"
     return (
-        coverage_totals(book.experience, ["yyyyqt"], ["olep", "cents_loss"], study)
+        coverage_totals(book.experience, ["yyyyqt"], [*ONLEVEL_MEASURES, "cents_loss"], study)
         .join(factors, ["cvg", "yyyyqt"], "left")
         .groupBy("cvg")
         .agg(
-            *named(
+            *exprs(
                 olep="CAST(sum(olep) AS DECIMAL(28, 6))",
                 loss=money_sum("loss"),
                 ultimate_loss=f"sum({ultimate})",
                 trended_loss=f"sum({ultimate} * pow({literal(annual_trend)}, {years_ahead}))",
             )
         )
-        .select("*", *named(projected_loss_ratio=ratio("trended_loss", "if(olep > 0, olep, NULL)")))
-        .select("*", *named(indicated_factor=f"projected_loss_ratio / {literal(permissible_loss_ratio)}"))
+        .selectExpr("*", *named(projected_loss_ratio=ratio("trended_loss", "if(olep > 0, olep, NULL)")))
+        .selectExpr("*", *named(indicated_factor=f"projected_loss_ratio / {literal(permissible_loss_ratio)}"))
     )
 
 
@@ -124,22 +124,22 @@ def open_reserves_by_quarter(spark: SparkSession, folder: str, study: Study = ST
     Bookings are first summed per claim and quarter, so no claim has more rows than there are quarters.
     """
     quarters = study.quarter_indexes
-    amounts = {"cents_open_reserve": to_cents("coalesce(reserve_change, 0)"), "cents_paid_to_date": to_cents(PAID)}
+    amounts = {"cents_open_reserve": source_cents("coalesce(reserve_change, 0)"), "cents_paid_to_date": source_cents(PAID)}
     so_far = "OVER (PARTITION BY clm_num ORDER BY booked)"
     balances = (
         Book(spark, folder, study)
         .table(CLAIMS_TABLE)
         .where(f"{NOT_VOID} AND clm_num IS NOT NULL AND trans_ts < {literal(study.end)}")
-        .select("clm_num", *named(amounts, day="date(trans_ts)"))
-        .groupBy("clm_num", *named(booked=f"greatest({quarter_index('day')}, {quarters[0]})"))
-        .agg(*named(each("sum({})", amounts), last_booking_dt="max(day)"))
-        .select(
+        .selectExpr("clm_num", *named(amounts, day="date(trans_ts)"))
+        .groupBy("clm_num", *exprs(booked=f"greatest({quarter_index('day')}, {quarters[0]})"))
+        .agg(*exprs(each("sum({})", amounts), last_booking_dt="max(day)"))
+        .selectExpr(
             "clm_num",
             "booked",
             "last_booking_dt",
             *named(each("sum({}) " + so_far, amounts), holds_to=f"lead(booked - 1, 1, {quarters[-1]}) {so_far}"),
         )
         .where("cents_open_reserve != 0")
-        .select("*", *named(quarter="explode(sequence(booked, holds_to))"))
+        .selectExpr("*", *named(quarter="explode(sequence(booked, holds_to))"))
     )
-    return publish(balances.select("clm_num", *named(yyyyqt=quarter_id("quarter")), *amounts, "last_booking_dt"))
+    return publish(balances.selectExpr("clm_num", *named(yyyyqt=quarter_id("quarter")), *amounts, "last_booking_dt"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.expressions import each, exprs, literal, named
 from ratewright.operators.calendar import day_calendar, split_by_quarter
 from ratewright.operators.intervals import boundaries, merge_spells
 from ratewright.operators.reshape import union_all
@@ -25,17 +25,17 @@ def daily_in_force(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
     vehicles = Book(spark, folder, study).table(VEHICLE_TABLE).where(IS_COVERED)
     spells = merge_spells(vehicles.where("pol_num IS NOT NULL"), ["pol_num"], *COVER)
     steps = union_all(
-        boundaries(intervals, *COVER, "day").select("day", *named({counted: "step"}))
+        boundaries(intervals, *COVER, "day").selectExpr("day", *named({counted: "step"}))
         for counted, intervals in {"vehicles": vehicles, "policies": spells}.items()
     )
     first_day = literal(study.start)
     moves = {"started": f"count_if(vehicles > 0 AND day >= {first_day})", "ended": f"count_if(vehicles < 0 AND day >= {first_day})"}
     counts = ("vehicles", "policies")
-    daily = steps.groupBy(*named(as_of_dt=f"greatest(day, {first_day})")).agg(*named(each("sum({})", counts), **moves))
+    daily = steps.groupBy(*exprs(as_of_dt=f"greatest(day, {first_day})")).agg(*exprs(each("sum({})", counts), **moves))
     return (
         day_calendar(spark, study.start, study.end, "as_of_dt")
         .join(daily, "as_of_dt", "left")
-        .select("as_of_dt", *named(each("coalesce(sum({}) OVER (ORDER BY as_of_dt), 0)", counts), **each("coalesce({}, 0)", moves)))
+        .selectExpr("as_of_dt", *named(each("coalesce(sum({}) OVER (ORDER BY as_of_dt), 0)", counts), **each("coalesce({}, 0)", moves)))
     )
 
 
@@ -49,7 +49,7 @@ def monthly_premium_roll_forward(spark: SparkSession, folder: str, study: Study
         Book(spark, folder, study.without_onlevel())
         .priced.where("year_days IS NOT NULL")
         .groupBy("co_cd", *COVER)
-        .agg(*named(daily_premium="sum(anul_prmm_total / year_days)", daily_exposure="sum(1 / year_days)"))
+        .agg(*exprs(daily_premium="sum(anul_prmm_total / year_days)", daily_exposure="sum(1 / year_days)"))
     )
     first, last = (day.year * 12 + day.month for day in (study.start, study.last_day))
 
@@ -68,14 +68,14 @@ def monthly_premium_roll_forward(spark: SparkSession, folder: str, study: Study
         "unearned": f"sum(daily_premium * if({start} < closes, greatest(datediff({end}, closes), 0), 0))",
     }
     months = (
-        periods.select("*", *named(month=f"explode(sequence({nearest_month(start)}, {nearest_month(end)}))"))
-        .select("*", *named(opens=opening("month"), closes=opening("month + 1")))
+        periods.selectExpr("*", *named(month=f"explode(sequence({nearest_month(start)}, {nearest_month(end)}))"))
+        .selectExpr("*", *named(opens=opening("month"), closes=opening("month + 1")))
         .groupBy("co_cd", "month")
-        .agg(*named(amounts))
+        .agg(*exprs(amounts))
     )
     # Offering each month's totals to the whole calendar also gives a row to the months without any.
-    calendar = months.select("*", *named(shown=f"explode(sequence({first}, {last}))"))
-    return calendar.groupBy("co_cd", *named(month_start=opening("shown"))).agg(*named(each("sum(if(month = shown, {}, 0))", amounts)))
+    calendar = months.selectExpr("*", *named(shown=f"explode(sequence({first}, {last}))"))
+    return calendar.groupBy("co_cd", *exprs(month_start=opening("shown"))).agg(*exprs(each("sum(if(month = shown, {}, 0))", amounts)))
 
 
 def approx_policy_counts(spark: SparkSession, folder: str, study: Study = STUDY, sketch_bits: int = 14) -> DataFrame:
@@ -86,13 +86,13 @@ def approx_policy_counts(spark: SparkSession, folder: str, study: Study = STUDY,
     """
     vehicles = Book(spark, folder, study).scoped.where("pol_num IS NOT NULL")
     # The sketch skips empty text, so it is given a hash of the policy number.
-    policies = vehicles.select("terrty_cd", *COVER, *named(policy="xxhash64(pol_num)"))
+    policies = vehicles.selectExpr("terrty_cd", *COVER, *named(policy="xxhash64(pol_num)"))
     return (
         split_by_quarter(policies, *COVER, study.start, study.end)
         .groupBy("terrty_cd", "yyyy", "yyyyqt")
-        .agg(*named(sketch=f"hll_sketch_agg(policy, {sketch_bits})"))
+        .agg(*exprs(sketch=f"hll_sketch_agg(policy, {sketch_bits})"))
         .selectExpr("terrty_cd AS own", "sketch", "stack(3, 'quarter', yyyyqt, 'year', yyyy, 'all', 0) AS (period_type, period_id)")
         .selectExpr("*", "stack(2, false, own, true, string(NULL)) AS (all_territories, terrty_cd)")
         .groupBy("period_type", "period_id", "all_territories", "terrty_cd")
-        .agg(*named(policies="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(*exprs(policies="hll_sketch_estimate(hll_union_agg(sketch))"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.amounts import from_units, money, publish, to_cents
 from ratewright.functions.dates import accident_year
-from ratewright.functions.expressions import literal, literals, named
+from ratewright.functions.expressions import exprs, literal, literals, named
 from ratewright.operators.calendar import day_calendar
 from ratewright.plans.book import Book
 from ratewright.plans.claims import FEATURE_KEYS
@@ -23,7 +23,7 @@ LIMITS = (10_000, 25_000, 50_000, 100_000, 250_000, 500_000)
 def sized_features(book: Book) -> DataFrame:
     """Features with a positive incurred loss, attached to a term or not, and that loss in `cents`."""
     positive = book.features.where("inc_loss > 0")
-    return positive.select(*FEATURE_KEYS, "inc_loss", *named(accident_year=accident_year("acc_mo"), cents=to_cents("inc_loss")))
+    return positive.selectExpr(*FEATURE_KEYS, "inc_loss", *named(accident_year=accident_year("acc_mo"), cents=to_cents("inc_loss")))
 
 
 def largest_claims(spark: SparkSession, folder: str, study: Study = STUDY, top: int = 20) -> DataFrame:
@@ -36,14 +36,14 @@ def largest_claims(spark: SparkSession, folder: str, study: Study = STUDY, top:
     descending = f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY cents DESC)"
     amounts = features.groupBy(*GROUP, "cents").count()
     ranks = (
-        amounts.select("*", *named(place=f"row_number() {descending}"))
+        amounts.selectExpr("*", *named(place=f"row_number() {descending}"))
         .where(f"place <= {top}")
-        .select(*GROUP, "cents", *named(loss_rank=f"sum(count) {descending} - count + 1"))
+        .selectExpr(*GROUP, "cents", *named(loss_rank=f"sum(count) {descending} - count + 1"))
         .where(f"loss_rank <= {top}")
-        .join(amounts.groupBy(*GROUP).agg(*named(total="sum(cents * count)")), list(GROUP))
+        .join(amounts.groupBy(*GROUP).agg(*exprs(total="sum(cents * count)")), list(GROUP))
     )
     # There are at most `top` ranks for each coverage and four-digit year.
-    return features.join(F.broadcast(ranks), [*GROUP, "cents"]).select(
+    return features.join(F.broadcast(ranks), [*GROUP, "cents"]).selectExpr(
         *FEATURE_KEYS, "accident_year", "inc_loss", *named(loss_rank="int(loss_rank)", loss_share="cents / total")
     )
 
@@ -56,11 +56,11 @@ def loss_layers(
     for limit in sorted({*limits, basic_limit}):
         sums[f"over_{limit}"] = f"count_if(cents > {limit * 100})"
         sums[f"capped_{limit}"] = f"sum(least(cents, {limit * 100}))"
-    groups = sized_features(Book(spark, folder, study)).groupBy(*GROUP).agg(*named(sums))
+    groups = sized_features(Book(spark, folder, study)).groupBy(*GROUP).agg(*exprs(sums))
     rows = ", ".join(f"{limit}, over_{limit}, capped_{limit}" for limit in limits)
     layers = groups.selectExpr("*", f"stack({len(limits)}, {rows}) AS (loss_limit, features_over, capped)")
     amounts = named(cents_capped_loss="capped", cents_excess_loss="total - capped", limit_factor=f"capped / capped_{basic_limit}")
-    return publish(layers.select(*GROUP, "loss_limit", "features", "features_over", *amounts))
+    return publish(layers.selectExpr(*GROUP, "loss_limit", "features", "features_over", *amounts))
 
 
 def approx_severity_quantiles(
@@ -78,9 +78,9 @@ def approx_severity_quantiles(
     return (
         sized_features(Book(spark, folder, study))
         .groupBy("cvg", "accident_year")
-        .agg(*named(features="count(*)", cents=quantiles, pct=f"array({literals(percents)})"))
+        .agg(*exprs(features="count(*)", cents=quantiles, pct=f"array({literals(percents)})"))
         .selectExpr("cvg", "accident_year", "features", "inline(arrays_zip(pct, cents))")
-        .select("cvg", "accident_year", "pct", "features", *named(inc_loss=from_units("cents", 2)))
+        .selectExpr("cvg", "accident_year", "pct", "features", *named(inc_loss=from_units("cents", 2)))
     )
 
 
@@ -101,7 +101,7 @@ def catastrophe_days(
         Book(spark, folder, study)
         .features.where("cvg = 'COMP'")
         .groupBy("loss_dt")
-        .agg(*named(features="count(*)", inc_loss="sum(inc_loss)"))
+        .agg(*exprs(features="count(*)", inc_loss="sum(inc_loss)"))
     )
     baseline = f"sum(features) OVER (ORDER BY loss_dt ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
     is_spike = f"features >= {least_features} AND features * {baseline_days} > {spike} * prior_features"
@@ -110,9 +110,9 @@ def catastrophe_days(
     return (
         day_calendar(spark, study.start, study.end, "loss_dt")
         .join(daily, "loss_dt", "left")
-        .select("loss_dt", *named(features="coalesce(features, 0)", inc_loss=money("coalesce(inc_loss, 0)")))
-        .select("*", *named(prior_features=baseline))
+        .selectExpr("loss_dt", *named(features="coalesce(features, 0)", inc_loss=money("coalesce(inc_loss, 0)")))
+        .selectExpr("*", *named(prior_features=baseline))
         .where(f"loss_dt >= {first_day}")
-        .select("*", *named(is_catastrophe=is_spike))
-        .select("*", *named(event_start=f"if(is_catastrophe, coalesce({after_last_calm_day}, {first_day}), NULL)"))
+        .selectExpr("*", *named(is_catastrophe=is_spike))
+        .selectExpr("*", *named(event_start=f"if(is_catastrophe, coalesce({after_last_calm_day}, {first_day}), NULL)"))
     )

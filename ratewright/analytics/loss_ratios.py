@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import from_units, money_sum, publish
 from ratewright.functions.dates import index_of_quarter, quarter_id, year_of_quarter
-from ratewright.functions.expressions import each, named, ratio
+from ratewright.functions.expressions import each, exprs, named, ratio
 from ratewright.operators.reshape import unpivot_categories, unpivot_columns, wide_columns
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.book import Book
-from ratewright.plans.quarterly import all_coverages, coverage_totals
+from ratewright.plans.quarterly import CLAIM_MEASURES, all_coverages, coverage_totals, premium_measures
 from ratewright.study import STUDY, Study
 
 # Claims that make a frequency 90% sure to lie within 5% of its true value.
@@ -27,7 +27,7 @@ RATIOS = {
 
 
 def with_ratios(totals: DataFrame, *names: str) -> DataFrame:
-    return totals.select("*", *named({name: ratio(*RATIOS[name]) for name in names}))
+    return totals.selectExpr("*", *named({name: ratio(*RATIOS[name]) for name in names}))
 
 
 def pooled_ratio(name: str, group: str) -> str:
@@ -37,7 +37,7 @@ def pooled_ratio(name: str, group: str) -> str:
 
 def loss_ratio_by_quarter(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The book's totals per accident quarter and coverage, and every ratio between them."""
-    measures = ("ticks_ee", "ep", "olep", "cents_loss", "rpt_cnt", "rptxcwop")
+    measures = (*premium_measures(study), *CLAIM_MEASURES)
     totals = coverage_totals(Book(spark, folder, study).experience, ["yyyyqt"], measures, study, keep_nulls=True)
     return with_ratios(totals, *RATIOS)
 
@@ -48,13 +48,13 @@ def one_way_relativities(spark: SparkSession, folder: str, study: Study = STUDY)
     measures = ("ticks_ee", "ep", "cents_loss", "rptxcwop")
     figures = wide_columns(measures, study.coverages)
     # Quarters are summed away first, so that a row per term, not per quarter, meets each attribute.
-    terms = book.experience.groupBy("pol_pk").agg(*named(each("sum({})", figures)))
+    terms = book.experience.groupBy("pol_pk").agg(*exprs(each("sum({})", figures)))
     described = terms.join(book.terms(*ATTRIBUTES), "pol_pk", "left")
     levels = unpivot_columns(described, figures, each("string({})", ATTRIBUTES), "attribute", "attribute_value")
     totals = coverage_totals(levels, ["attribute", "attribute_value"], measures, study)
     compared = ("frequency", "loss_ratio")
     relativities = {f"{name}_relativity": ratio(name, pooled_ratio(name, "attribute, cvg")) for name in compared}
-    return with_ratios(totals, *compared).select("*", *named(relativities))
+    return with_ratios(totals, *compared).selectExpr("*", *named(relativities))
 
 
 def loss_ratio_cube(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -68,15 +68,15 @@ def loss_ratio_cube(spark: SparkSession, folder: str, study: Study = STUDY) -> D
     amounts, every = ("ep", "cents_loss", "rpt_cnt"), "ALL"
     categories = (*study.coverages, every)
     term_years = (
-        book.experience.select("*", *named(accident_year=f"explode(array({year_of_quarter('yyyyqt')}, NULL))"))
+        book.experience.selectExpr("*", *named(accident_year=f"explode(array({year_of_quarter('yyyyqt')}, NULL))"))
         .groupBy("pol_pk", "accident_year")
-        .agg(*named(each("coalesce(sum({}), 0)", wide_columns(["ticks_ee", *amounts], study.coverages))))
-        .select("*", *named({f"{measure}_all": all_coverages(measure, study) for measure in ("ticks_ee", *amounts)}))
+        .agg(*exprs(each("coalesce(sum({}), 0)", wide_columns(["ticks_ee", *amounts], study.coverages))))
+        .selectExpr("*", *named({f"{measure}_all": all_coverages(measure, study) for measure in ("ticks_ee", *amounts)}))
         .join(book.terms("undwrtg_tier", "terr"), "pol_pk", "left")
     )
     exposed = {f"terms_{name.lower()}": f"count_if(pol_pk IS NOT NULL AND ticks_ee_{name.lower()} > 0)" for name in categories}
     cells = term_years.groupBy("accident_year", "undwrtg_tier", "terr").agg(
-        *named({**exposed, **each("sum({})", wide_columns(amounts, categories))})
+        *exprs({**exposed, **each("sum({})", wide_columns(amounts, categories))})
     )
     always = ["accident_year", "cvg"]
     subtotals = [[*always, *further] for further in ([], ["terr"], ["undwrtg_tier"], ["undwrtg_tier", "terr"])]
@@ -84,10 +84,10 @@ def loss_ratio_cube(spark: SparkSession, folder: str, study: Study = STUDY) -> D
         unpivot_categories(cells, ["terms", *amounts], categories)
         .replace({every: None}, subset=["cvg"])
         .groupingSets(subtotals, *subtotals[-1])
-        .agg(*named(each("sum({})", ["terms", *amounts]), totalled="grouping_id()"))
+        .agg(*exprs(each("sum({})", ["terms", *amounts]), totalled="grouping_id()"))
     )
     rolled_up = "int(if(accident_year IS NULL, 8, 0) + if(cvg IS NULL, 4, 0) + totalled)"
-    return with_ratios(publish(cube.select(*named(rolled_up=rolled_up), "*").drop("totalled")), "loss_ratio")
+    return with_ratios(publish(cube.selectExpr(*named(rolled_up=rolled_up), "*").drop("totalled")), "loss_ratio")
 
 
 def rolling_year_trend(spark: SparkSession, folder: str, study: Study = STUDY, fit_quarters: int = 12) -> DataFrame:
@@ -101,11 +101,11 @@ def rolling_year_trend(spark: SparkSession, folder: str, study: Study = STUDY, f
     in_year = f"point - {index_of_quarter('yyyyqt')} BETWEEN 0 AND 3"
     # Offering every quarter to every point also gives a row to the points that have no data.
     years = (
-        quarters.select("*", *named(point=f"explode(sequence({indexes[0]}, {indexes[-1]}))"))
+        quarters.selectExpr("*", *named(point=f"explode(sequence({indexes[0]}, {indexes[-1]}))"))
         .where(f"point >= {indexes[0] + 3}")
         .groupBy("cvg", "terr", "point")
         .agg(
-            *named(
+            *exprs(
                 yyyyqt=quarter_id("point"),
                 ee=f"CAST(coalesce(sum(if({in_year}, ee, NULL)), 0) AS DECIMAL(18, 4))",
                 rptxcwop=f"sum(if({in_year}, rptxcwop, 0))",
@@ -116,7 +116,7 @@ def rolling_year_trend(spark: SparkSession, folder: str, study: Study = STUDY, f
     fitted = f"OVER (PARTITION BY cvg, terr ORDER BY point ROWS {fit_quarters - 1} PRECEDING)"
     slope = f"regr_slope(ln(pure_premium), point) {fitted}"
     trend = f"if(count_if(pure_premium > 0) {fitted} = {fit_quarters}, exp(4 * {slope}), NULL)"
-    return with_ratios(years, "frequency", "pure_premium").select("*", *named(annual_trend_factor=trend)).drop("point")
+    return with_ratios(years, "frequency", "pure_premium").selectExpr("*", *named(annual_trend_factor=trend)).drop("point")
 
 
 def agency_scorecard(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -126,7 +126,7 @@ def agency_scorecard(spark: SparkSession, folder: str, study: Study = STUDY) ->
         book.experience_with("agency", "pol_num")
         .groupBy("accident_year", "agency")
         .agg(
-            *named(
+            *exprs(
                 policies="count(DISTINCT pol_num)",
                 ep=f"sum({all_coverages('ep', study)})",
                 loss=from_units(f"sum({all_coverages('cents_loss', study)})", 2),
@@ -134,11 +134,11 @@ def agency_scorecard(spark: SparkSession, folder: str, study: Study = STUDY) ->
         )
     )
     in_year = "PARTITION BY accident_year"
-    rated = agencies.select(
+    rated = agencies.selectExpr(
         "*", *named(ep_share=ratio("ep", f"sum(ep) OVER ({in_year})"), loss_ratio=ratio("loss", "if(ep > 0, ep, NULL)"))
     )
     rank = f"if(loss_ratio IS NULL, NULL, rank() OVER ({in_year} ORDER BY loss_ratio DESC NULLS LAST))"
-    return rated.select("*", *named(loss_ratio_rank=rank))
+    return rated.selectExpr("*", *named(loss_ratio_rank=rank))
 
 
 def territory_credibility(
@@ -163,7 +163,7 @@ def territory_credibility(
         pooled_ratio("pure_premium", "cvg, terr"),
         pooled_ratio("pure_premium", "cvg"),
     )
-    weighed = zips.select(
+    weighed = zips.selectExpr(
         "cvg", *places, "ee", "rptxcwop", "loss", *named(credibility=credibility("rptxcwop"), territory_pure_premium=territory)
     )
-    return weighed.select("*", *named(blended_pure_premium=blend("credibility", ratio("loss", "ee"), "territory_pure_premium")))
+    return weighed.selectExpr("*", *named(blended_pure_premium=blend("credibility", ratio("loss", "ee"), "territory_pure_premium")))

@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.amounts import PAID, publish, to_cents
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.amounts import PAID, publish, source_cents
+from ratewright.functions.expressions import each, exprs, literal, named
 from ratewright.operators.intervals import boundaries, merge_spells, number_spells
 from ratewright.operators.joins import salted_join
 from ratewright.operators.ordered import with_next
@@ -29,8 +29,8 @@ def with_renewal(terms: DataFrame, study: Study, carry: tuple[str, ...] = (), gr
     linked = with_next(terms, ["pol_num"], ["start_dt", "pol_pk"], blocks, ["start_dt", *carry])
     return (
         linked.where(f"expiry_dt < {literal(study.valuation_date - timedelta(days=grace_days))}")
-        .select("*", *named(gap_days="datediff(following.start_dt, expiry_dt)"))
-        .select("*", *named(renewed=f"coalesce(gap_days <= {grace_days}, false)"))
+        .selectExpr("*", *named(gap_days="datediff(following.start_dt, expiry_dt)"))
+        .selectExpr("*", *named(renewed=f"coalesce(gap_days <= {grace_days}, false)"))
     )
 
 
@@ -40,25 +40,25 @@ def term_renewals(spark: SparkSession, folder: str, study: Study = STUDY) -> Dat
         Book(spark, folder, study.without_onlevel())
         .priced.where(IS_TERM)
         .groupBy("pol_num", "pol_pk", "pol_state_eff_dt")
-        .agg(*named(row_xptn_dt="max(row_xptn_dt)", cents="sum(cents_ft_prmm_total)"))
+        .agg(*exprs(row_xptn_dt="max(row_xptn_dt)", cents="sum(cents_ft_prmm_total)"))
         .groupBy("pol_num", "pol_pk")
-        .agg(*named(start_dt="min(pol_state_eff_dt)", expiry_dt="max(row_xptn_dt)", cents_premium="min_by(cents, pol_state_eff_dt)"))
+        .agg(*exprs(start_dt="min(pol_state_eff_dt)", expiry_dt="max(row_xptn_dt)", cents_premium="min_by(cents, pol_state_eff_dt)"))
     )
     following = named(next_pol_pk="following.pol_pk", cents_next_premium="following.cents_premium")
     linked = with_renewal(terms, study, ("pol_pk", "cents_premium"))
-    return publish(linked.select(*terms.columns, *following, "gap_days", "renewed"))
+    return publish(linked.selectExpr(*terms.columns, *following, "gap_days", "renewed"))
 
 
 def coverage_spells(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Each policy's unbroken spells of cover, with their vehicles, terms and the lapse before them."""
     vehicles = Book(spark, folder, study).scoped.where("pol_num IS NOT NULL")
-    starts = vehicles.groupBy("pol_num", "pol_state_eff_dt", "pol_pk").agg(*named(vehicles="count(*)"))
+    starts = vehicles.groupBy("pol_num", "pol_state_eff_dt", "pol_pk").agg(*exprs(vehicles="count(*)"))
     numbered = number_spells(vehicles, ["pol_num"], "pol_state_eff_dt", "row_xptn_dt")
     return (
         salted_join(starts, numbered, ["pol_num", "pol_state_eff_dt"], spread=["pol_pk"], census=vehicles)
         .groupBy("pol_num", "spell_no")
         .agg(
-            *named(
+            *exprs(
                 start_dt="min(pol_state_eff_dt)",
                 expiry_dt="max(row_xptn_dt)",
                 vehicles="sum(vehicles)",
@@ -81,19 +81,19 @@ def prior_claims_at_term_start(
     terms = term_spans(book.scoped).drop("expiry_dt")
     visible = (
         book.records.where("pol_num IS NOT NULL AND loss_dt IS NOT NULL AND trans_ts IS NOT NULL")
-        .select("*", *named(opens="date_add(greatest(loss_dt, date(trans_ts)), 1)", closes=f"date_add(loss_dt, {lookback_days + 1})"))
+        .selectExpr("*", *named(opens="date_add(greatest(loss_dt, date(trans_ts)), 1)", closes=f"date_add(loss_dt, {lookback_days + 1})"))
         .where("opens < closes")
     )
     claims = merge_spells(visible.where("clm_num IS NOT NULL"), ["pol_num", "clm_num"], "opens", "closes")
     keys = ("pol_num", "start_dt")
     events = [
-        boundaries(visible, "opens", "closes", "start_dt").select(*keys, "loss_dt", *named(paid=f"step * {to_cents(PAID)}")),
-        boundaries(claims, "opens", "closes", "start_dt").select(*keys, *named(claims="step")),
-        terms.select(*keys, *named(asked="true")),
+        boundaries(visible, "opens", "closes", "start_dt").selectExpr(*keys, "loss_dt", *named(paid=f"step * {source_cents(PAID)}")),
+        boundaries(claims, "opens", "closes", "start_dt").selectExpr(*keys, *named(claims="step")),
+        terms.selectExpr(*keys, *named(asked="true")),
     ]
-    daily = union_all(events).groupBy(*keys).agg(*named(each("sum({})", ["paid", "claims"]), **each("max({})", ["loss_dt", "asked"])))
+    daily = union_all(events).groupBy(*keys).agg(*exprs(each("sum({})", ["paid", "claims"]), **each("max({})", ["loss_dt", "asked"])))
     so_far = "OVER (PARTITION BY pol_num ORDER BY start_dt)"
-    history = daily.select(
+    history = daily.selectExpr(
         *keys, "asked", *named(each("sum({}) " + so_far, ["paid", "claims"]), age=f"datediff(start_dt, max(loss_dt) {so_far})")
     )
     figures = named(
@@ -101,4 +101,4 @@ def prior_claims_at_term_start(
         cents_prior_paid="coalesce(paid, 0)",
         days_since_loss=f"if(age <= {lookback_days}, age, NULL)",
     )
-    return publish(salted_join(terms, history.where("asked"), keys, spread=["pol_pk"]).select(*terms.columns, *figures))
+    return publish(salted_join(terms, history.where("asked"), keys, spread=["pol_pk"]).selectExpr(*terms.columns, *figures))

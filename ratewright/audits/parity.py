@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import publish
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.compare import changed_cells, changed_rows
 from ratewright.operators.reshape import union_all, unpivot_categories, wide_columns
 from ratewright.plans.book import Book
@@ -30,7 +30,7 @@ def experience_changes(old: Book, new: Book) -> DataFrame:
     sides = {f"{measure}_{side}": f"{side}_{measure}" for measure in measures for side in ("old", "new")}
     same = " AND ".join(f"old_{measure} <=> new_{measure}" for measure in measures)
     long = unpivot_categories(wide, list(sides.values()), coverages).where(f"NOT ({same})")
-    return publish(long.select("pol_pk", "yyyyqt", "cvg", "change_type", *named(sides)))
+    return publish(long.selectExpr("pol_pk", "yyyyqt", "cvg", "change_type", *named(sides)))
 
 
 def exhibit_version_diff(
@@ -62,12 +62,12 @@ def parity_summary(book: Book, legacy: Mapping[str, DataFrame], tolerance: float
 
     def summarize(name: str, theirs: DataFrame) -> DataFrame:
         cells = parity_differences(book, name, theirs, tolerance)
-        figures = named(
+        figures = exprs(
             differences="count(*)",
             largest_difference="max(abs(difference))",
             net_difference="sum(difference)",
             example_pol_pk="min(pol_pk)",
         )
-        return cells.groupBy(*named(table_name=literal(name)), "change_type", "column_name").agg(*figures)
+        return cells.groupBy(*exprs(table_name=literal(name)), "change_type", "column_name").agg(*figures)
 
     return union_all(summarize(name, theirs) for name, theirs in legacy.items())

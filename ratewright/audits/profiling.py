@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright import codes
-from ratewright.functions.amounts import from_units, to_cents
-from ratewright.functions.expressions import literal, named, one_of
+from ratewright.functions.amounts import from_units, source_cents
+from ratewright.functions.expressions import exprs, literal, named, one_of
 from ratewright.operators.reshape import pivot_categories, union_all, unpivot_categories, unpivot_columns
 from ratewright.plans.book import Book
 from ratewright.sources import schemas
@@ -22,7 +22,7 @@ AS_NUMBER = {
     "int": ("bigint({})", "{}"),
     "bigint": ("{}", "{}"),
     "date": ("bigint(unix_date({}))", "date_from_unix_date(int({}))"),
-    schemas.MONEY: (to_cents("{}"), from_units("{}", 2)),
+    schemas.MONEY: (source_cents("{}"), from_units("{}", 2)),
 }
 WHOLE_SECONDS = len("2025-07-01 23:00:00")
 
@@ -42,7 +42,7 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
                 cells.setdefault(table, {})[position] = (AS_NUMBER[data_type][0] if numbers else "string({})").format(column)
         values = union_all(unpivot_columns(tables[table], [], found, "position", "value") for table, found in cells.items())
         counts = {"row_count": "sum(count)", "null_count": "sum(if(value IS NULL, count, 0))", "distinct_count": "count(value)"}
-        return values.groupBy("position", "value").count().groupBy("position").agg(*named(counts, **more))
+        return values.groupBy("position", "value").count().groupBy("position").agg(*exprs(counts, **more))
 
     def shown(extreme: str) -> str:
         branches = [f"WHEN {literal(kind)} THEN string({back.format(f'{extreme}_number')})" for kind, (_, back) in AS_NUMBER.items()]
@@ -61,7 +61,7 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return (
         spark.createDataFrame(listing)
         .join(union_all([numbers, texts]), "position", "left")
-        .select(
+        .selectExpr(
             "table_name",
             "column_name",
             *named(
@@ -94,7 +94,7 @@ def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) ->
         return rows.groupBy(*rows.columns).count().selectExpr("veh_unit_pk", f"{literal(name)} AS source", "count AS rows")
 
     vehicles = book.table(schemas.VEHICLE_TABLE).selectExpr("veh_unit_pk", "'vehicle' AS source", "1L AS rows")
-    tagged = union_all([vehicles, *map(distinct_rows, details)]).select("*", *named(repeats="rows - 1"))
+    tagged = union_all([vehicles, *map(distinct_rows, details)]).selectExpr("*", *named(repeats="rows - 1"))
     per_key = pivot_categories(tagged, ["veh_unit_pk"], ["rows", "repeats"], ["vehicle", *details], "source", "sum")
 
     figures = {
@@ -107,7 +107,7 @@ def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) ->
         "missing_vehicles": "sum(rows_vehicle) FILTER (WHERE rows_{0} IS NULL)",
     }
     totals = {f"{figure}_{name}": f"coalesce({sql.format(name)}, 0)" for name in details for figure, sql in figures.items()}
-    return unpivot_categories(per_key.agg(*named(totals)), list(figures), details, "table_name")
+    return unpivot_categories(per_key.agg(*exprs(totals)), list(figures), details, "table_name")
 
 
 def listed_codes(study: Study) -> dict[str, dict[str, Sequence[str]]]:
@@ -137,11 +137,11 @@ def unmapped_codes(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
         return unpivot_columns(book.table(table), [], cells, "column_name", "code")
 
     cells = union_all(unlisted(table, lists) for table, lists in listed_codes(study).items())
-    counts = cells.groupBy("column_name", "code").agg(*named(row_count="count(*)"))
+    counts = cells.groupBy("column_name", "code").agg(*exprs(row_count="count(*)"))
     sizes = union_all(
-        book.table(table).agg(*named(table_rows="count(*)")).withColumn("column_name", F.explode(F.lit(list(lists))))
+        book.table(table).agg(*exprs(table_rows="count(*)")).withColumn("column_name", F.explode(F.lit(list(lists))))
         for table, lists in listed_codes(study).items()
     )
     # `sizes` has one row for each checked column.
     found = counts.where("code IS NOT NULL").join(F.broadcast(sizes), "column_name")
-    return found.select("column_name", "code", "row_count", *named(row_share="row_count / table_rows"))
+    return found.selectExpr("column_name", "code", "row_count", *named(row_share="row_count / table_rows"))

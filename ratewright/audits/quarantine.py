@@ -40,7 +40,7 @@ def set_aside(rows: DataFrame, column: str, verdict: str, output: str, name: str
 
     `verdict` is null for a clean row. Quarantined rows are kept whole, with it as `column`.
     """
-    judged = rows.select("*", *named({column: verdict}))
+    judged = rows.selectExpr("*", *named({column: verdict}))
     stored = run_together(
         rows.sparkSession,
         clean=lambda: write_table(judged.where(f"{column} IS NULL").drop(column), f"{output}/clean", name),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import INCURRED, exposure_units, from_units, money_sum
 from ratewright.functions.dates import accident_quarter, year_of_quarter
-from ratewright.functions.expressions import each, first_label, literal, named
+from ratewright.functions.expressions import each, exprs, first_label, literal, named
 from ratewright.operators.intervals import boundaries
 from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import union_all
@@ -26,7 +26,7 @@ def policy_state_on(days: DataFrame, vehicles: DataFrame, study: Study) -> DataF
     Starts, expiries and loss dates are folded into one row per policy and day, and a single sweep
     over those days answers every loss date at once. The calendar bounds the sweep of any policy.
     """
-    changes = boundaries(vehicles, "pol_state_eff_dt", "row_xptn_dt", "loss_dt").select(
+    changes = boundaries(vehicles, "pol_state_eff_dt", "row_xptn_dt", "loss_dt").selectExpr(
         "pol_num",
         "loss_dt",
         *named(
@@ -38,11 +38,11 @@ def policy_state_on(days: DataFrame, vehicles: DataFrame, study: Study) -> DataF
         "pol_pk",
     )
     daily = (
-        union_all([changes, days.select("pol_num", "loss_dt", *named(is_loss="true"))])
+        union_all([changes, days.selectExpr("pol_num", "loss_dt", *named(is_loss="true"))])
         .where("pol_num IS NOT NULL")
         .groupBy("pol_num", "loss_dt")
         .agg(
-            *named(
+            *exprs(
                 each("sum({})", ["any_step", "cover_step"]),
                 is_loss="max(is_loss)",
                 expires="count(expiring) > 0",
@@ -58,7 +58,7 @@ def policy_state_on(days: DataFrame, vehicles: DataFrame, study: Study) -> DataF
         last_expiry=f"max(if(expires, loss_dt, NULL)) {so_far}",
         last_term=f"max_by(expiring_term, if(expires, loss_dt, NULL)) {so_far}",
     )
-    return daily.select("pol_num", "loss_dt", "is_loss", *state).where("is_loss").drop("is_loss")
+    return daily.selectExpr("pol_num", "loss_dt", "is_loss", *state).where("is_loss").drop("is_loss")
 
 
 def unattached_claims(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -78,8 +78,8 @@ def unattached_claims(spark: SparkSession, folder: str, study: Study = STUDY) ->
     return (
         with_daily_figures(features, state)
         .where("covered IS NOT TRUE")
-        .select("*", *named(reason=first_label(causes.items(), "'outside_cover'")))
-        .select(
+        .selectExpr("*", *named(reason=first_label(causes.items(), "'outside_cover'")))
+        .selectExpr(
             *features.columns,
             "reason",
             *named({name: f"if(reason = 'outside_cover', {value}, NULL)" for name, value in last_cover.items()}),
@@ -95,8 +95,8 @@ def loss_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY)
     """
     book = Book(spark, folder, study)
     day_keys = ("pol_num", "loss_dt", "cvg", "yyyyqt")
-    records = book.records.select("*", *named(yyyyqt=accident_quarter("acc_mo")))
-    daily = records.groupBy(*day_keys).agg(*named(loss=money_sum(INCURRED)))
+    records = book.records.selectExpr("*", *named(yyyyqt=accident_quarter("acc_mo")))
+    daily = records.groupBy(*day_keys).agg(*exprs(loss=money_sum(INCURRED)))
     matches = claims.attach(daily, book.periods, study, "left")
 
     before_terms = {
@@ -105,20 +105,20 @@ def loss_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY)
         "unattached": f"if({claims.IS_MAPPED} AND periods = 0, loss, NULL)",
         "overcounted": f"if({claims.IS_MAPPED} AND periods > 1, loss * (periods - 1), NULL)",
     }
-    by_day = matches.groupBy(*day_keys, "loss").agg(*named(periods="count(row_xptn_dt)"))
+    by_day = matches.groupBy(*day_keys, "loss").agg(*exprs(periods="count(row_xptn_dt)"))
 
     slices = slice_by_quarter(book.earning, study)
-    earned = slices.select("pol_pk", "yyyyqt").distinct().select("*", *named(has_premium="true"))
+    earned = slices.select("pol_pk", "yyyyqt").distinct().selectExpr("*", *named(has_premium="true"))
     attached = matches.where(f"{claims.IS_MAPPED} AND row_xptn_dt IS NOT NULL")
-    by_term = attached.groupBy(*claims.TERM_QUARTER_KEYS).agg(*named(loss=money_sum("loss")))
+    by_term = attached.groupBy(*claims.TERM_QUARTER_KEYS).agg(*exprs(loss=money_sum("loss")))
     at_terms = {"no_premium": "if(has_premium, NULL, loss)", "in_exhibit": "if(has_premium, loss, NULL)"}
 
     amounts = [
-        by_day.select("yyyyqt", "cvg", *named(before_terms)),
-        key_join(by_term, earned, ["pol_pk", "yyyyqt"], "left").select("yyyyqt", "cvg", *named(at_terms)),
+        by_day.selectExpr("yyyyqt", "cvg", *named(before_terms)),
+        key_join(by_term, earned, ["pol_pk", "yyyyqt"], "left").selectExpr("yyyyqt", "cvg", *named(at_terms)),
     ]
-    years = union_all(amounts).groupBy(*named(accident_year=year_of_quarter("yyyyqt")), "cvg")
-    return years.agg(*named({name: money_sum(name) for name in (*before_terms, *at_terms)}))
+    years = union_all(amounts).groupBy(*exprs(accident_year=year_of_quarter("yyyyqt")), "cvg")
+    return years.agg(*exprs({name: money_sum(name) for name in (*before_terms, *at_terms)}))
 
 
 def exposure_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -131,7 +131,7 @@ def exposure_reconciliation(spark: SparkSession, folder: str, study: Study = STU
     periods = (
         attributes.with_sales(book.earning, book.sales)
         .groupBy("pol_pk", "pol_state_eff_dt", "end_dt", "year_days")
-        .agg(*named(copies="sum(copies)", vehicles="count(*)"))
+        .agg(*exprs(copies="sum(copies)", vehicles="count(*)"))
     )
     early_days = f"greatest(datediff(least(end_dt, {literal(study.start)}), pol_state_eff_dt), 0)"
     whole = {
@@ -140,11 +140,11 @@ def exposure_reconciliation(spark: SparkSession, folder: str, study: Study = STU
         "early": f"{exposure_units(early_days, 'year_days', 5)} * copies",
     }
     parts = [
-        periods.select("pol_pk", *named(whole)),
-        slice_by_quarter(periods, study).select("pol_pk", *named(sliced="ticks_ee * copies")),
+        periods.selectExpr("pol_pk", *named(whole)),
+        slice_by_quarter(periods, study).selectExpr("pol_pk", *named(sliced="ticks_ee * copies")),
     ]
-    totals = union_all(parts).groupBy("pol_pk").agg(*named(each("coalesce(sum({}), 0)", [*whole, "sliced"])))
-    return totals.select(
+    totals = union_all(parts).groupBy("pol_pk").agg(*exprs(each("coalesce(sum({}), 0)", [*whole, "sliced"])))
+    return totals.selectExpr(
         "pol_pk",
         *named(
             ee_term=from_units("term", 5),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 from ratewright.operators.intervals import interval_join
 from ratewright.operators.reshape import unpivot_columns
 from ratewright.plans.attributes import ATTRIBUTES
@@ -36,7 +36,7 @@ def overlapping_terms(spark: SparkSession, folder: str, study: Study = STUDY) ->
             "overlap_start",
             "least(expiry_dt, later_expiry) AS overlap_end",
         )
-        .select("*", *named(overlap_days="datediff(overlap_end, overlap_start)"))
+        .selectExpr("*", *named(overlap_days="datediff(overlap_end, overlap_start)"))
     )
 
 
@@ -49,7 +49,7 @@ def attribute_conflicts(spark: SparkSession, folder: str, study: Study = STUDY)
         .count()
         .groupBy("pol_pk", "attribute")
         .agg(
-            *named(
+            *exprs(
                 distinct_values="count(value)",
                 kept_value="max(value)",
                 vehicles="sum(count)",

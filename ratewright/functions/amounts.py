@@ -3,7 +3,8 @@
 Spark sums decimals in arbitrary-precision buffers, several times slower than it sums integers.
 The large tables are therefore added up in whole units, which is just as exact, and a column's
 name says so: `cents_x` holds x in cents and `ticks_x` holds x in ten-thousandths of a car-year.
-`publish` turns both back into decimals.
+A product of the two could outgrow 64 bits, so it is split: x is `dollars_x` plus `micros_x`
+millionths. `publish` turns all of them back into decimals.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from ratewright.functions.expressions import named
 
 UNIT_PLACES = {"cents": 2, "ticks": 4}
+MILLION = 1_000_000
 
 PAID = "(coalesce(loss_paid, 0) - coalesce(recovery, 0))"
 INCURRED = f"({PAID} + coalesce(reserve_change, 0))"
@@ -34,11 +36,25 @@ def to_cents(amount: str) -> str:
     return f"bigint({amount} * 100)"
 
 
+def source_cents(amount: str) -> str:
+    """A faster `to_cents` for amounts of a single source row, whose twelve digits a double holds exactly."""
+    return f"bigint(rint(double({amount}) * 100))"
+
+
 def from_units(units: str, places: int, precision: int = 18) -> str:
     """A whole number of units of 10 ** -places as a decimal."""
     return f"CAST(CAST({units} AS DECIMAL({precision}, 0)) * 1E-{places}BD AS DECIMAL({precision}, {places}))"
 
 
+def sum_of_products(name: str, cents: str, ticks: str) -> dict[str, str]:
+    """Aggregates for the exact sum of an amount times an exposure, as `dollars_<name>` and `micros_<name>`."""
+    micros = f"sum({cents} % {MILLION} * {ticks})"
+    return {
+        f"dollars_{name}": f"sum({cents} div {MILLION} * {ticks}) + {micros} div {MILLION}",
+        f"micros_{name}": f"{micros} % {MILLION}",
+    }
+
+
 def exposure_units(days: str, year_days: str, places: int) -> str:
     """Days as a share of the year in units of 10 ** -places, halves going up."""
     return f"(({days} * {2 * 10**places}L + {year_days}) div (2 * {year_days}))"
@@ -55,15 +71,18 @@ def residual(total: str, parts: Iterable[str]) -> str:
 
 
 def publish(frame: DataFrame) -> DataFrame:
-    """Replace each `cents_x` and `ticks_x` column by the decimal column x."""
-    columns = {}
+    """Replace the columns that hold some x in whole units by the decimal column x."""
+    columns = []
     for column in frame.columns:
         unit, _, name = column.partition("_")
         if unit in UNIT_PLACES:
-            columns[name] = from_units(column, UNIT_PLACES[unit])
-        else:
-            columns[column] = column
-    return frame.select(*named(columns))
+            # Most losses are zero, and a zero needs no decimal arithmetic.
+            columns.append(f"if({column} = 0, 0, {from_units(column, UNIT_PLACES[unit])}) AS {name}")
+        elif unit == "dollars":
+            columns.append(f"CAST({column} + {from_units(f'micros_{name}', 6, 19)} AS DECIMAL(28, 6)) AS {name}")
+        elif unit != "micros":
+            columns.append(column)
+    return frame.selectExpr(*columns)
 
 
 def in_cents(frame: DataFrame) -> DataFrame:
@@ -74,4 +93,4 @@ def in_cents(frame: DataFrame) -> DataFrame:
             columns[f"cents_{column.name}"] = to_cents(column.name)
         else:
             columns[column.name] = column.name
-    return frame.select(*named(columns))
+    return frame.selectExpr(*named(columns))

@@ -9,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
-    """Columns for `select` or `agg` from output names and SQL expressions."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in {**(expressions or {}), **more}.items()]
+def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[str]:
+    """Arguments for `selectExpr` from output names and SQL expressions."""
+    return [f"{sql} AS `{name}`" for name, sql in {**(expressions or {}), **more}.items()]
+
+
+def exprs(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
+    """The same as `named` for `groupBy` and `agg`, which take no SQL text."""
+    return [F.expr(expression) for expression in named(expressions, **more)]
 
 
 def each(template: str, columns: Iterable[str]) -> dict[str, str]:

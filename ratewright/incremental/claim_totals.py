@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import union_all
 from ratewright.plans import claims
@@ -43,14 +43,14 @@ class ClaimTotals:
 
         if not applied:
             totals = claims.roll_up_to_terms(claims.feature_measures(arrived), self.book.periods, study)
-            self.totals.apply(totals.select("*", *named(last_batch=str(batch))), batch)
+            self.totals.apply(totals.selectExpr("*", *named(last_batch=str(batch))), batch)
             return
 
         periods = cover_periods(self.book.earning.join(arrived, "pol_num", "left_semi"))
         movements = claims.roll_up_to_terms(_movements(arrived, self.ledger.read_batches(applied)), periods, study)
-        movements = materialize(movements.select("*", *named(last_batch=str(batch))), "movements")
+        movements = materialize(movements.selectExpr("*", *named(last_batch=str(batch))), "movements")
         current = key_join(self.totals.read(), movements.select(*keys), keys, "left_semi", null_safe=True)
-        merged = union_all([current, movements]).groupBy(*keys).agg(*named(claims.CLAIM_SUMS, last_batch="max(last_batch)"))
+        merged = union_all([current, movements]).groupBy(*keys).agg(*exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)"))
         self.totals.apply(merged, batch)
 
 
@@ -59,10 +59,10 @@ def _movements(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     keys = claims.FEATURE_KEYS
     before = key_join(earlier, arrived.select(*keys), keys, "left_semi", null_safe=True)
     return (
-        union_all([arrived, before.select(*keys, *named(paid_before="paid_loss"))])
+        union_all([arrived, before.selectExpr(*keys, *named(paid_before="paid_loss"))])
         .groupBy(*keys)
-        .agg(*named(incurred="sum(inc_loss)", paid="sum(paid_loss)", paid_before="sum(paid_before)"))
-        .select(
+        .agg(*exprs(incurred="sum(inc_loss)", paid="sum(paid_loss)", paid_before="sum(paid_before)"))
+        .selectExpr(
             "*",
             *named(
                 rpt_cnt="int(paid_before IS NULL)",

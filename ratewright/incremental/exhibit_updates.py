@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money_sum
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.calendar import quarter_calendar
 from ratewright.operators.joins import salted_join
 from ratewright.plans.book import Book
@@ -30,7 +30,7 @@ class TermExhibit:
 
     def load(self, book: Book) -> None:
         """Store the whole exhibit, unless that has been done."""
-        self.table.apply(book.exhibit1.select("*", *named(built_in=literal(FIRST_BUILD))), FIRST_BUILD)
+        self.table.apply(book.exhibit1.selectExpr("*", *named(built_in=literal(FIRST_BUILD))), FIRST_BUILD)
 
     def merge(self, book: Book, changes: DataFrame, batch: BatchId) -> None:
         """Rebuild from `book` the terms that `changes` has a `pol_pk` of, and no others.
@@ -44,7 +44,7 @@ class TermExhibit:
         vehicles = salted_join(book.table(VEHICLE_TABLE), touched, ["pol_pk"], "left_semi", spread=["veh_unit_pk"], null_safe=True)
         vehicles = materialize(vehicles, "touched-vehicles")
         rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **book.details_of(vehicles)).exhibit1
-        self.table.apply(rebuilt.select("*", *named(built_in=literal(str(batch)))), batch, touched)
+        self.table.apply(rebuilt.selectExpr("*", *named(built_in=literal(str(batch)))), batch, touched)
 
 
 class QuarterExhibit:
@@ -58,7 +58,7 @@ class QuarterExhibit:
         if self.table.has(batch):
             return
         study = replace(book.study, first_quarter=max(from_quarter, book.study.first_quarter))
-        rows = book.variant(study).exhibit2.select("*", *named(valuation_dt=literal(study.valuation_date)))
+        rows = book.variant(study).exhibit2.selectExpr("*", *named(valuation_dt=literal(study.valuation_date)))
         quarters = quarter_calendar(book.spark, *study.calendar_years).where(f"yyyyqt >= {from_quarter}")
         self.table.apply(rows, batch, quarters)
 
@@ -72,7 +72,7 @@ def exhibit1_incremental_merge(
     exhibit.load(book.variant(**{VEHICLE_TABLE: book.recorded_before(VEHICLE_TABLE, since)}))
     exhibit.merge(book, book.table(VEHICLE_TABLE).where(f"NOT {was_recorded_before(VEHICLE_TABLE, since)}"), f"since-{since}")
     shown = ("agency", "bi_lmt", "ppa_cnt", "terr", "ee_total", "ep_total", "olep_total")
-    return exhibit.table.read().select(*PERIOD_KEYS, *shown, *named(rebuilt=f"built_in != {literal(FIRST_BUILD)}"))
+    return exhibit.table.read().selectExpr(*PERIOD_KEYS, *shown, *named(rebuilt=f"built_in != {literal(FIRST_BUILD)}"))
 
 
 def quarter_restatement(
@@ -89,7 +89,7 @@ def quarter_restatement(
     exhibit = QuarterExhibit(spark, output or scratch_folder(spark, "quarter-exhibit"))
     exhibit.restate(as_published, study.first_quarter, FIRST_BUILD)
     exhibit.restate(book, from_quarter, f"from-{from_quarter}-at-{study.valuation_date}")
-    totals = named(
+    totals = exprs(
         row_count="count(*)",
         ee_pd="CAST(coalesce(sum(ee_pd), 0) AS DECIMAL(18, 4))",
         ep=f"sum({all_coverages('ep', study)})",

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 from ratewright.incremental.ledger import record_and_rederive
 from ratewright.plans.book import Book
 from ratewright.sources.schemas import VEHICLE_TABLE, was_recorded_before
@@ -22,7 +22,7 @@ def first_vehicles(vehicles: DataFrame) -> DataFrame:
     return (
         vehicles.where("pol_num IS NOT NULL AND cur_term_eff_dt IS NOT NULL")
         .groupBy("pol_num", "cur_term_eff_dt")
-        .agg(*named(vehicle=f"min(struct(veh_unit_pk, {', '.join(TRACKED)}))"))
+        .agg(*exprs(vehicle=f"min(struct(veh_unit_pk, {', '.join(TRACKED)}))"))
         .select("pol_num", "cur_term_eff_dt", "vehicle.*")
     )
 
@@ -32,10 +32,10 @@ def versions(vehicles: DataFrame) -> DataFrame:
     details, in_order = f"struct({', '.join(TRACKED)})", "OVER (PARTITION BY pol_num ORDER BY cur_term_eff_dt)"
     return (
         first_vehicles(vehicles)
-        .select("*", *named(unchanged=f"{details} <=> lag({details}) {in_order}"))
+        .selectExpr("*", *named(unchanged=f"{details} <=> lag({details}) {in_order}"))
         .where("NOT unchanged")
-        .select("pol_num", *named(valid_from="cur_term_eff_dt", valid_to=f"lead(cur_term_eff_dt) {in_order}"), *TRACKED)
-        .select("*", *named(is_current="valid_to IS NULL"))
+        .selectExpr("pol_num", *named(valid_from="cur_term_eff_dt", valid_to=f"lead(cur_term_eff_dt) {in_order}"), *TRACKED)
+        .selectExpr("*", *named(is_current="valid_to IS NULL"))
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import in_cents, publish
-from ratewright.functions.expressions import literal, named, one_of
+from ratewright.functions.expressions import exprs, literal, named, one_of
 from ratewright.jobs.exhibits import EXHIBITS, run_checks
 from ratewright.operators.calendar import quarter_calendar
 from ratewright.operators.reshape import union_all
@@ -73,15 +73,15 @@ def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> Dat
     """Rows, distinct vehicles and distinct terms of each table; null where it has no such key."""
     keys = {"vehicles": "veh_unit_pk", "terms": "pol_pk"}
     rows = union_all(
-        table.select(*named(model=literal(name)), *(key for key in keys.values() if key in table.columns))
+        table.selectExpr(*named(model=literal(name)), *(key for key in keys.values() if key in table.columns))
         for name, table in models.items()
     )
-    counts = rows.groupBy("model").agg(*named({name: f"count(DISTINCT {key})" for name, key in keys.items()}, row_count="count(*)"))
+    counts = rows.groupBy("model").agg(*exprs({name: f"count(DISTINCT {key})" for name, key in keys.items()}, row_count="count(*)"))
     figures = {"row_count": "coalesce(row_count, 0)"}
     for figure, key in keys.items():
         has_key = one_of("model", [name for name, table in models.items() if key in table.columns])
         figures[figure] = f"if({has_key}, coalesce({figure}, 0), NULL)"
-    return spark.createDataFrame(pa.table({"model": list(models)})).join(counts, "model", "left").select("model", *named(figures))
+    return spark.createDataFrame(pa.table({"model": list(models)})).join(counts, "model", "left").selectExpr("model", *named(figures))
 
 
 def build_models(spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None) -> DataFrame:

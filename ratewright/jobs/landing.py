@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal
 from ratewright.operators.reshape import union_all, unpivot_categories
 from ratewright.parallel import run_together
 from ratewright.plans import claims
@@ -90,7 +90,7 @@ def describe_landed(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column, data_type in table.dtypes:
             figures[f"null_count_{column}"] = f"count(*) - count(`{column}`)"
             figures[f"amount_sum_{column}"] = money(f"sum(`{column}`)" if data_type == schemas.MONEY else "NULL")
-        return unpivot_categories(table.agg(*named(figures)), ["null_count", "amount_sum"], table.columns, "column_name")
+        return unpivot_categories(table.agg(*exprs(figures)), ["null_count", "amount_sum"], table.columns, "column_name")
 
     described = union_all(describe(name, table) for name, table in tables.items())
     return described.select("table_name", "column_name", "row_count", "null_count", "amount_sum")

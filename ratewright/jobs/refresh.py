@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal
 from ratewright.jobs.build import CHECK_RESULTS
 from ratewright.jobs.exhibits import EXHIBITS, run_checks, store_exhibits
 from ratewright.jobs.landing import SourceGroup, claims_group, land, policy_group
@@ -94,7 +94,7 @@ def refresh(
 def _report(book: Book, exhibits: dict[str, DataFrame], checks: DataFrame) -> DataFrame:
     def measure(name: str, stage: str, table: DataFrame, amount: str) -> DataFrame:
         return table.agg(
-            *named(table_name=literal(name), stage=literal(stage), row_count="count(*)", control_total=money(f"sum({amount})"))
+            *exprs(table_name=literal(name), stage=literal(stage), row_count="count(*)", control_total=money(f"sum({amount})"))
         )
 
     # The control total of a landed table is that of its first money column.
@@ -104,7 +104,7 @@ def _report(book: Book, exhibits: dict[str, DataFrame], checks: DataFrame) -> Da
     ]
     amounts = {"exhibit1": "NULL", "exhibit2": all_coverages("loss", book.study)}
     built = [measure(name, "build", table, amounts[name]) for name, table in exhibits.items()]
-    failures = checks.where("severity = 'error'").groupBy("table_name").agg(*named(failures="sum(failures)"))
+    failures = checks.where("severity = 'error'").groupBy("table_name").agg(*exprs(failures="sum(failures)"))
     return union_all([*landed, *built]).join(failures, "table_name", "left")
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import each, named
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import salted_join
 from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
@@ -43,13 +43,13 @@ def consistent_policy_sample(
     stored = sample_policies(Book(spark, folder, study), output or scratch_folder(spark, "sample"), share, seed)
     kinds = {COVERAGE_TABLE: "coverage_rows", SALES_TABLE: "source_rows"}
     details = union_all(
-        stored[name].select("veh_unit_pk", *named({kinds.get(name, "premium_rows"): "1"})) for name in vehicle_detail_tables(study)
+        stored[name].selectExpr("veh_unit_pk", *named({kinds.get(name, "premium_rows"): "1"})) for name in vehicle_detail_tables(study)
     )
     detail_counts = details.columns[1:]
-    per_vehicle = details.groupBy("veh_unit_pk").agg(*named(each("count({})", detail_counts)))
+    per_vehicle = details.groupBy("veh_unit_pk").agg(*exprs(each("count({})", detail_counts)))
     rows = [
-        stored[VEHICLE_TABLE].join(per_vehicle, "veh_unit_pk", "left").select("pol_num", *named(vehicle_rows="1"), *detail_counts),
-        stored[CLAIMS_TABLE].select("pol_num", *named(claim_rows="1")),
+        stored[VEHICLE_TABLE].join(per_vehicle, "veh_unit_pk", "left").selectExpr("pol_num", *named(vehicle_rows="1"), *detail_counts),
+        stored[CLAIMS_TABLE].selectExpr("pol_num", *named(claim_rows="1")),
     ]
     counts = each("coalesce(sum({}), 0)", ["vehicle_rows", *detail_counts, "claim_rows"])
-    return union_all(rows).groupBy("pol_num").agg(*named(counts))
+    return union_all(rows).groupBy("pol_num").agg(*exprs(counts))

@@ -22,13 +22,13 @@ def _describe_quarter(index: str) -> dict[str, str]:
 def quarter_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """Every quarter of the years given: `yyyy`, `yyyyqt`, its first day and the next one's."""
     quarters = spark.range(first_year * 4, (last_year + 1) * 4, numPartitions=1)
-    return quarters.select(*named(_describe_quarter("int(id)")))
+    return quarters.selectExpr(*named(_describe_quarter("int(id)")))
 
 
 def day_calendar(spark: SparkSession, since: date, until: date, name: str) -> DataFrame:
     """One row for each day from `since` up to, not including, `until`."""
     days = spark.range((until - since).days, numPartitions=1)
-    return days.select(*named({name: f"date_add({literal(since)}, int(id))"}))
+    return days.selectExpr(*named({name: f"date_add({literal(since)}, int(id))"}))
 
 
 def split_by_quarter(frame: DataFrame, start: str, end: str, since: date, until: date) -> DataFrame:
@@ -42,8 +42,8 @@ def split_by_quarter(frame: DataFrame, start: str, end: str, since: date, until:
     quarters = f"sequence({quarter_index(opens)}, {quarter_index(f'date_sub({closes}, 1)')})"
     return (
         frame.where(f"{start} < {end} AND {start} < {literal(until)} AND {end} > {literal(since)}")
-        .select("*", *named(_quarter=f"explode({quarters})"))
-        .select("*", *named(_describe_quarter("_quarter")))
-        .select("*", *named(stt_dt=f"greatest({opens}, fstday)", slice_end_dt=f"least({closes}, lstday)"))
+        .selectExpr("*", *named(_quarter=f"explode({quarters})"))
+        .selectExpr("*", *named(_describe_quarter("_quarter")))
+        .selectExpr("*", *named(stt_dt=f"greatest({opens}, fstday)", slice_end_dt=f"least({closes}, lstday)"))
         .drop("_quarter")
     )

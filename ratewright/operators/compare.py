@@ -18,12 +18,12 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: S
     """
 
     def version(frame: DataFrame, side: str) -> DataFrame:
-        return frame.select(*keys, *named({f"{side}_{column}": column for column in columns}, **{f"_in_{side}": "true"}))
+        return frame.selectExpr(*keys, *named({f"{side}_{column}": column for column in columns}, **{f"_in_{side}": "true"}))
 
     paired = key_join(version(old, "old"), version(new, "new"), keys, "full", null_safe=True)
     same = " AND ".join(["_in_old <=> _in_new", *(f"old_{column} <=> new_{column}" for column in columns)])
     change = "CASE WHEN _in_old IS NULL THEN 'added' WHEN _in_new IS NULL THEN 'removed' ELSE 'changed' END"
-    return paired.where(f"NOT ({same})").select("*", *named(change_type=change)).drop("_in_old", "_in_new")
+    return paired.where(f"NOT ({same})").selectExpr("*", *named(change_type=change)).drop("_in_old", "_in_new")
 
 
 def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 0.0) -> DataFrame:

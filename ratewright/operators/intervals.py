@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.expressions import each, exprs, literal, named
 from ratewright.operators.joins import key_join, salted_join
 
 BUCKET_DAYS = 128
@@ -43,8 +43,8 @@ def interval_join(
     def bucket(column: str) -> str:
         return f"int(greatest(least(datediff({column}, {literal(first)}), {(last - first).days}), 0) div {BUCKET_DAYS})"
 
-    placed = points.select("*", *named(_bucket=bucket(day)))
-    stretched = intervals.where(f"{start} < {end}").select(
+    placed = points.selectExpr("*", *named(_bucket=bucket(day)))
+    stretched = intervals.where(f"{start} < {end}").selectExpr(
         "*", *named(_bucket=f"explode(sequence({bucket(start)}, {bucket(f'date_sub({end}, 1)')}))")
     )
     on, inside = [*keys, "_bucket"], f"{day} >= {start} AND {day} < {end}"
@@ -63,9 +63,9 @@ def number_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {start}"
     return (
         frame.groupBy(*keys, start)
-        .agg(*named(each("max({})", [end])))
-        .select("*", *named(_reach=f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
-        .select(
+        .agg(*exprs(each("max({})", [end])))
+        .selectExpr("*", *named(_reach=f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
+        .selectExpr(
             *keys,
             start,
             end,
@@ -80,7 +80,7 @@ def number_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -
 def merge_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Merge the overlapping and touching intervals of each key into disjoint ones."""
     spells = number_spells(frame, keys, start, end).groupBy(*keys, "spell_no")
-    return spells.agg(*named({start: f"min({start})", end: f"max({end})"}))
+    return spells.agg(*exprs({start: f"min({start})", end: f"max({end})"}))
 
 
 def boundaries(frame: DataFrame, start: str, end: str, day: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 
 HOT_KEY_ROWS_SETTING = "spark.ratewright.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -83,16 +83,16 @@ def salted_join(
 
     hot_keys = (
         census.groupBy(*keys)
-        .agg(*named(_rows="count(*)"))
+        .agg(*exprs(_rows="count(*)"))
         .where(f"_rows > {rows_per_salt}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(SALTED_KEYS)
-        .select(*keys, *named(_salts=f"int(least(_rows div {rows_per_salt} + 1, {MAX_SALTS}))"))
+        .selectExpr(*keys, *named(_salts=f"int(least(_rows div {rows_per_salt} + 1, {MAX_SALTS}))"))
     )
 
     def with_salt(frame: DataFrame, salt: str) -> DataFrame:
         tagged = key_join(frame, F.broadcast(hot_keys), keys, "left", null_safe=True)
-        return tagged.select("*", *named(_salt=salt)).drop("_salts")
+        return tagged.selectExpr("*", *named(_salt=salt)).drop("_salts")
 
     dealt = with_salt(many, f"int(pmod(xxhash64({', '.join(spread)}), coalesce(_salts, 1)))")
     copied = with_salt(few, "explode(sequence(0, coalesce(_salts, 1) - 1))")
@@ -106,8 +106,8 @@ def repeat_rows(frame: DataFrame, count: str, spread: Sequence[str]) -> DataFram
     """
     chunk = hot_key_rows(frame)
     return (
-        frame.select("*", *named(_done=f"explode(sequence(0L, {count} - 1L, {chunk}L))"))
+        frame.selectExpr("*", *named(_done=f"explode(sequence(0L, {count} - 1L, {chunk}L))"))
         .repartition(*spread, "_done")
-        .select("*", *named(_copy=f"explode(sequence(1L, least({count} - _done, {chunk}L)))"))
+        .selectExpr("*", *named(_copy=f"explode(sequence(1L, least({count} - _done, {chunk}L)))"))
         .drop(count, "_done", "_copy")
     )

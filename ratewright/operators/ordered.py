@@ -12,18 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 from ratewright.operators.joins import key_join
 
 
 def with_running_total(frame: DataFrame, keys: Sequence[str], order: str, block: str, amount: str) -> DataFrame:
     """Add `running_total`, the key's sum up to each row with ties included, and `key_total`."""
     key_list = ", ".join(keys)
-    blocked = frame.select("*", *named(_block=block))
+    blocked = frame.selectExpr("*", *named(_block=block))
     blocks = (
         blocked.groupBy(*keys, "_block")
-        .agg(*named(_sum=f"sum({amount})"))
-        .select(
+        .agg(*exprs(_sum=f"sum({amount})"))
+        .selectExpr(
             *keys,
             "_block",
             *named(
@@ -32,9 +32,9 @@ def with_running_total(frame: DataFrame, keys: Sequence[str], order: str, block:
             ),
         )
     )
-    within = blocked.select("*", *named(_within=f"sum({amount}) OVER (PARTITION BY {key_list}, _block ORDER BY {order})"))
+    within = blocked.selectExpr("*", *named(_within=f"sum({amount}) OVER (PARTITION BY {key_list}, _block ORDER BY {order})"))
     joined = key_join(within, blocks, [*keys, "_block"])
-    return joined.select("*", *named(running_total="_carried + _within")).drop("_block", "_carried", "_within")
+    return joined.selectExpr("*", *named(running_total="_carried + _within")).drop("_block", "_carried", "_within")
 
 
 def with_next(
@@ -46,7 +46,7 @@ def with_next(
     all rows but the last of a block, which carries the block's first row on to the next level.
     """
     by = ", ".join(order)
-    rows = frame.select("*", *named(_head=f"struct({', '.join(columns)})")).withColumn("following", F.lit(None))
+    rows = frame.selectExpr("*", *named(_head=f"struct({', '.join(columns)})")).withColumn("following", F.lit(None))
     for block in [*blocks, "NULL"]:
         # Rows that are already settled are hashed apart, so they never gather under their key.
         partition = f"{', '.join(keys)}, {block}, if(following IS NULL, NULL, xxhash64({by}))"

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,9 +25,9 @@ def bucket_sums(frame: DataFrame, keys: Sequence[str], amount: str, buckets: Map
 
     A row may fall in several buckets or in none. An empty bucket sums to zero.
     """
-    amounts = frame.select("*", *named(_amount=f"coalesce({amount}, 0)"))
+    amounts = frame.selectExpr("*", *named(_amount=f"coalesce({amount}, 0)"))
     sums = {name: f"sum(if({condition}, _amount, 0))" for name, condition in buckets.items()}
-    return amounts.groupBy(*keys).agg(*named(sums))
+    return amounts.groupBy(*keys).agg(*exprs(sums))
 
 
 def pivot_categories(
@@ -48,7 +48,7 @@ def pivot_categories(
         for category in categories
         for measure in measures
     ]
-    return frame.groupBy(*keys).agg(*named(dict(zip(wide_columns(measures, categories), cells))))
+    return frame.groupBy(*keys).agg(*exprs(dict(zip(wide_columns(measures, categories), cells))))
 
 
 def unpivot_categories(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money
-from ratewright.functions.expressions import each, named
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import salted_join
 from ratewright.plans.book import Book
 from ratewright.plans.claims import FEATURE_KEYS, attach
@@ -29,14 +29,14 @@ def with_cover(claims: DataFrame, periods: DataFrame, study: Study, /, **aggrega
     They are worked out once per policy and day, so a fleet's claims never meet its periods one by one.
     """
     days = claims.select(*POLICY_DAY).distinct()
-    return with_daily_figures(claims, attach(days, periods, study).groupBy(*POLICY_DAY).agg(*named(aggregates)))
+    return with_daily_figures(claims, attach(days, periods, study).groupBy(*POLICY_DAY).agg(*exprs(aggregates)))
 
 
 def claim_attach_once(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Each claim feature under one term only, with the loss that overlapping periods count again."""
     book = Book(spark, folder, study)
     counts = {"periods": "count(*)", "terms": "count(DISTINCT pol_pk)"}
-    return with_cover(book.features, book.periods, study, pol_pk=LATEST_TERM, **counts).select(
+    return with_cover(book.features, book.periods, study, pol_pk=LATEST_TERM, **counts).selectExpr(
         *FEATURE_KEYS,
         "inc_loss",
         "pol_pk",
@@ -48,6 +48,6 @@ def vehicles_in_force_at_loss(spark: SparkSession, folder: str, study: Study = S
     """How many vehicles each claim feature's policy covered on the day of the loss."""
     book = Book(spark, folder, study)
     counts = {"vehicles": "count(*)", "full_cvg_vehicles": "count_if(full_cvg_flg = 'Y')"}
-    periods = book.scoped.groupBy(*POLICY_PERIOD).agg(*named(counts, veh_unit_pk="min(veh_unit_pk)"))
+    periods = book.scoped.groupBy(*POLICY_PERIOD).agg(*exprs(counts, veh_unit_pk="min(veh_unit_pk)"))
     covered = with_cover(book.features, periods, study, **each("sum({})", counts), first_veh_unit_pk="min(veh_unit_pk)")
-    return covered.select(*FEATURE_KEYS, *named(each("coalesce({}, 0)", counts)), "first_veh_unit_pk")
+    return covered.selectExpr(*FEATURE_KEYS, *named(each("coalesce({}, 0)", counts)), "first_veh_unit_pk")

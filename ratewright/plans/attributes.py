@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import codes
-from ratewright.functions.expressions import literal, named, recode, starts_with_any
+from ratewright.functions.expressions import exprs, literal, named, recode, starts_with_any
 
 # The descriptive columns of both exhibits, in column order.
 ATTRIBUTES = (
@@ -64,18 +64,18 @@ VEHICLE_CLASSES = {
 
 
 def with_classes(vehicles: DataFrame) -> DataFrame:
-    return vehicles.select("*", *named(VEHICLE_CLASSES))
+    return vehicles.selectExpr("*", *named(VEHICLE_CLASSES))
 
 
 def greatest_bi_limit(coverages: DataFrame) -> DataFrame:
     """The bodily-injury limit of each vehicle. Limits compare as text, not as amounts."""
-    return coverages.groupBy("veh_unit_pk").agg(*named(bi="max(if(cvg_cd = 'BI', lmt_1_desc, NULL))"))
+    return coverages.groupBy("veh_unit_pk").agg(*exprs(bi="max(if(cvg_cd = 'BI', lmt_1_desc, NULL))"))
 
 
 def with_limit(vehicles: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the limit `bi` and its band `bi_lmt`. An unknown or missing limit counts as low."""
     band = recode("bi", _labelled(codes.LIMIT_BANDS), literal(codes.BAND_LABELS["Low"]))
-    return vehicles.join(limits, "veh_unit_pk", "left").select("*", *named(bi_lmt=band))
+    return vehicles.join(limits, "veh_unit_pk", "left").selectExpr("*", *named(bi_lmt=band))
 
 
 def count_sales_rows(sales: DataFrame, *by: str) -> DataFrame:
@@ -84,7 +84,7 @@ def count_sales_rows(sales: DataFrame, *by: str) -> DataFrame:
     The exhibits count a vehicle once for every such row. Carrying the count as a weight gives
     the same figures as joining the rows, without a fan-out that a hot vehicle could blow up.
     """
-    return sales.groupBy("veh_unit_pk", *by).agg(*named(copies="count(*)", direct_copies=f"count_if({IS_DIRECT})"))
+    return sales.groupBy("veh_unit_pk", *by).agg(*exprs(copies="count(*)", direct_copies=f"count_if({IS_DIRECT})"))
 
 
 def with_sales(vehicles: DataFrame, counts: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ def with_sales(vehicles: DataFrame, counts: DataFrame) -> DataFrame:
 
 def reduce_attributes(vehicles: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per key with the greatest value of each attribute, apart from those in `TERM_WIDE`."""
-    return vehicles.groupBy(*keys).agg(*named({name: TERM_WIDE.get(name, f"max({name})") for name in names}))
+    return vehicles.groupBy(*keys).agg(*exprs({name: TERM_WIDE.get(name, f"max({name})") for name in names}))
 
 
 def anchor_terms(vehicles: DataFrame) -> DataFrame:
     """The lowest term key of each policy number, whose experience category holds for all its terms."""
-    return vehicles.groupBy("pol_num").agg(*named(anchor_pol_pk="min(pol_pk)"))
+    return vehicles.groupBy("pol_num").agg(*exprs(anchor_pol_pk="min(pol_pk)"))

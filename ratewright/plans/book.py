@@ -180,7 +180,7 @@ class Book:
     @cached_property
     def claim_attach(self) -> DataFrame:
         attached = claims.attach(self.features, self.periods, self.study, spread=claims.FEATURE_KEYS)
-        return attached.select(*FEATURE_COLUMNS, "pol_pk", *named(yyyyqt=accident_quarter("acc_mo")))
+        return attached.selectExpr(*FEATURE_COLUMNS, "pol_pk", *named(yyyyqt=accident_quarter("acc_mo")))
 
     @cached_property
     def term_claims(self) -> DataFrame:
@@ -192,12 +192,12 @@ class Book:
         rows = repeat_rows(attributes.with_sales(periods, self.sales), "copies", ["veh_unit_pk"])
         bounds = ("yyyy", "yyyyqt", "fstday", "lstday", "stt_dt", "slice_end_dt")
         slices = quarterly.slice_by_quarter(rows, self.study)
-        return slices.select(*VEHICLE_KEYS, *bounds, *named(ee=from_units("ticks_ee", 4, precision=7)))
+        return slices.selectExpr(*VEHICLE_KEYS, *bounds, *named(ee=from_units("ticks_ee", 4, precision=7)))
 
     @cached_property
     def accqtr_premium(self) -> DataFrame:
         earned = quarterly.earn_by_quarter(self.weighted, ["pol_num", "pol_pk"], self.study)
-        dated = earned.select("*", *named(yyyy=year_of_quarter("yyyyqt")))
+        dated = earned.selectExpr("*", *named(yyyy=year_of_quarter("yyyyqt")))
         keys = ("pol_num", "pol_pk", "yyyy", "yyyyqt")
         return quarterly.by_coverage(dated, keys, quarterly.premium_measures(self.study), self.study)
 
@@ -210,7 +210,7 @@ class Book:
     def experience_with(self, *names: str) -> DataFrame:
         """Experience with `accident_year` and the named attributes as Exhibit 2 shows them."""
         described = self.experience.join(self.terms(*names), "pol_pk", "left")
-        return described.select("*", *named(accident_year=year_of_quarter("yyyyqt")))
+        return described.selectExpr("*", *named(accident_year=year_of_quarter("yyyyqt")))
 
     @cached_property
     def accqtr_combined(self) -> DataFrame:

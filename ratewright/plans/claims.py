@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ratewright import codes
 from ratewright.functions.amounts import INCURRED, PAID, money_sum
 from ratewright.functions.dates import accident_quarter
-from ratewright.functions.expressions import first_label, literal, named, one_of
+from ratewright.functions.expressions import exprs, first_label, literal, named, one_of
 from ratewright.operators.intervals import interval_join
 from ratewright.study import Study
 
@@ -49,13 +49,13 @@ def in_scope(study: Study) -> str:
 def scope_records(reserves: DataFrame, study: Study) -> DataFrame:
     """The study's reserve records, each with its analysis coverage `cvg`."""
     rules = ((rule.coverage, one_of(rule.column, rule.codes)) for rule in study.claim_rules)
-    return reserves.where(in_scope(study)).select("*", *named(cvg=first_label(rules, literal(codes.UNMAPPED_COVERAGE))))
+    return reserves.where(in_scope(study)).selectExpr("*", *named(cvg=first_label(rules, literal(codes.UNMAPPED_COVERAGE))))
 
 
 def sum_features(records: DataFrame, **more: str) -> DataFrame:
     """Add up the mapped records of each feature, with any further aggregates. Also takes a stream."""
-    features = records.where(IS_MAPPED).groupBy(*FEATURE_KEYS).agg(*named(FEATURE_SUMS, **more))
-    return features.select("*", *named(close_cnt="feature_cnt", rpt_cnt="1", cwop_cnt=CWOP))
+    features = records.where(IS_MAPPED).groupBy(*FEATURE_KEYS).agg(*exprs(FEATURE_SUMS, **more))
+    return features.selectExpr("*", *named(close_cnt="feature_cnt", rpt_cnt="1", cwop_cnt=CWOP))
 
 
 def attach(
@@ -70,7 +70,7 @@ def attach(
 
 def feature_measures(features: DataFrame) -> DataFrame:
     """What each feature adds to the columns of `CLAIM_SUMS`."""
-    return features.select("*", *named(rptxcwop="rpt_cnt - cwop_cnt", incurred="inc_loss", paid="paid_loss"))
+    return features.selectExpr("*", *named(rptxcwop="rpt_cnt - cwop_cnt", incurred="inc_loss", paid="paid_loss"))
 
 
 def roll_up_to_terms(measures: DataFrame, periods: DataFrame, study: Study) -> DataFrame:
@@ -79,6 +79,6 @@ def roll_up_to_terms(measures: DataFrame, periods: DataFrame, study: Study) -> D
     Claims are summed per policy and day before they are attached, so however many of them a
     policy has, the calendar bounds its side of the join.
     """
-    dated = measures.select("*", *named(yyyyqt=accident_quarter("acc_mo")))
-    daily = dated.groupBy("pol_num", "loss_dt", "cvg", "yyyyqt").agg(*named(CLAIM_SUMS))
-    return attach(daily, periods, study).groupBy(*TERM_QUARTER_KEYS).agg(*named(CLAIM_SUMS))
+    dated = measures.selectExpr("*", *named(yyyyqt=accident_quarter("acc_mo")))
+    daily = dated.groupBy("pol_num", "loss_dt", "cvg", "yyyyqt").agg(*exprs(CLAIM_SUMS))
+    return attach(daily, periods, study).groupBy(*TERM_QUARTER_KEYS).agg(*exprs(CLAIM_SUMS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import codes
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.joins import estimated_bytes, key_join, salted_join
 
 EXTERNAL_ATTRIBUTES = (
@@ -67,18 +67,18 @@ def with_external_attributes(vehicles: DataFrame, lookups: Sequence[Lookup]) ->
 
     missing = {attribute: "CAST(NULL AS STRING)" for attribute in EXTERNAL_ATTRIBUTES if attribute not in supplied}
     stacking = f"coalesce(nullif(uim_stack, ''), {literal(codes.NO_STACKING)})"
-    return enriched.select("*", *named(missing)).withColumn("uim_stack", F.expr(stacking))
+    return enriched.selectExpr("*", *named(missing)).withColumn("uim_stack", F.expr(stacking))
 
 
 def _anchor_vehicles(vehicles: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = dict.fromkeys(["pol_pk", "veh_unit_pk", *(column for column in columns if column != "pol_num")])
     policies = vehicles.where("pol_pk IS NOT NULL").groupBy("pol_num")
-    return policies.agg(*named(anchor=f"min(struct({', '.join(fields)}))")).select("pol_num", "anchor.*")
+    return policies.agg(*exprs(anchor=f"min(struct({', '.join(fields)}))")).select("pol_num", "anchor.*")
 
 
 def _look_up(rows: DataFrame, lookup: Lookup, census: DataFrame) -> DataFrame:
     keys = list(lookup.keys)
-    values = lookup.table.groupBy(*keys).agg(*named({name: f"max(string({name}))" for name in lookup.attributes}))
+    values = lookup.table.groupBy(*keys).agg(*exprs({name: f"max(string({name}))" for name in lookup.attributes}))
     if estimated_bytes(values) <= BROADCAST_BYTES:
         return key_join(rows, F.broadcast(values), keys, "left")
     return salted_join(rows, values, keys, "left", spread=["veh_unit_pk"], census=census)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratewright.functions.amounts import exposure_units, from_units, publish
-from ratewright.functions.expressions import each, named
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import salted_join
 from ratewright.plans.attributes import ATTRIBUTES, TERM_WIDE
 from ratewright.plans.premium import period_sums
@@ -36,7 +36,7 @@ def sum_by_period(weighted: DataFrame, study: Study, **more: str) -> DataFrame:
     """Fold weighted vehicles into one row per cover period, with any further aggregates."""
     # The term key leads because text aggregates are computed by sorting, and numbers sort fastest.
     keys = dict.fromkeys(["pol_pk", *PERIOD_KEYS, "year_days"])
-    return weighted.groupBy(*keys).agg(*named(period_sums(study.premium_parts, study), **more))
+    return weighted.groupBy(*keys).agg(*exprs(period_sums(study.premium_parts, study), **more))
 
 
 def earn_by_period(periods: DataFrame, study: Study, attributes: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +48,7 @@ def earn_by_period(periods: DataFrame, study: Study, attributes: Sequence[str] =
         for part in parts:
             product = f"CAST(cents_onlevel_{part} AS DECIMAL(18, 0)) * CAST(exposure AS DECIMAL(12, 0))"
             earned[f"olep_{part}"] = from_units(product, 7, precision=28)
-    return periods.select("*", *named(exposure=PERIOD_EXPOSURE)).select(
+    return periods.selectExpr("*", *named(exposure=PERIOD_EXPOSURE)).selectExpr(
         *named({**each("{}", [*PERIOD_KEYS, *attributes]), **earned})
     )
 

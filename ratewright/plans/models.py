@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright import codes
 from ratewright.functions.amounts import from_units, publish
-from ratewright.functions.expressions import each, named
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.calendar import quarter_calendar
 from ratewright.operators.joins import repeat_rows, salted_join
 from ratewright.operators.reshape import pivot_categories
@@ -52,7 +52,7 @@ def bi_limit(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFram
 def onlevel_long(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The on-level premium tables as one, summed per vehicle and tagged by table."""
     rows = Book(spark, folder, study).onlevel_rows
-    return publish(rows.groupBy("veh_unit_pk", "cvg").agg(*named(each("sum({})", ["cents_ol_prmm"]))))
+    return publish(rows.groupBy("veh_unit_pk", "cvg").agg(*exprs(each("sum({})", ["cents_ol_prmm"]))))
 
 
 def onlevel_premium(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -86,7 +86,7 @@ def policy_windows(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
     rows = attributes.with_sales(book.earning, book.sales).select(*VEHICLE_KEYS, "copies")
     for key, figures in (("pol_pk", book.terms("ppa_cnt", "terr")), ("pol_num", attributes.anchor_terms(book.earning))):
         rows = salted_join(rows, figures, [key], "left", spread=["veh_unit_pk"], census=book.earning, null_safe=True)
-    flagged = rows.select("*", *named(is_expcat_anchor="if(pol_pk = anchor_pol_pk, 1, 0)")).drop("anchor_pol_pk")
+    flagged = rows.selectExpr("*", *named(is_expcat_anchor="if(pol_pk = anchor_pol_pk, 1, 0)")).drop("anchor_pol_pk")
     return repeat_rows(flagged, "copies", ["veh_unit_pk"])
 
 
@@ -125,7 +125,7 @@ def exposure_by_quarter(spark: SparkSession, folder: str, study: Study = STUDY)
     periods = (
         attributes.with_sales(book.earning, book.sales)
         .groupBy("pol_pk", "pol_state_eff_dt", "end_dt", "year_days")
-        .agg(*named(slices="sum(copies)", vehicles="count(*)"))
+        .agg(*exprs(slices="sum(copies)", vehicles="count(*)"))
         .repartition("pol_pk")
     )
     # A vehicle has one period, so vehicles add up; terms are counted after one row is left of each.
@@ -133,13 +133,13 @@ def exposure_by_quarter(spark: SparkSession, folder: str, study: Study = STUDY)
     quarters = (
         slice_by_quarter(periods, study)
         .groupBy("pol_pk", "yyyyqt")
-        .agg(*named(counts, ticks_ee="sum(ticks_ee * slices)"))
+        .agg(*exprs(counts, ticks_ee="sum(ticks_ee * slices)"))
         .groupBy("yyyyqt")
-        .agg(*named(counts, terms="count(pol_pk)", ticks_ee="sum(ticks_ee)"))
+        .agg(*exprs(counts, terms="count(pol_pk)", ticks_ee="sum(ticks_ee)"))
     )
     calendar = quarter_calendar(spark, *study.calendar_years)
     figures = named(each("coalesce({}, 0)", [*counts, "terms"]), ee=from_units("coalesce(ticks_ee, 0)", 4))
-    return calendar.join(quarters, "yyyyqt", "left").select(*calendar.columns, *figures)
+    return calendar.join(quarters, "yyyyqt", "left").selectExpr(*calendar.columns, *figures)
 
 
 def accqtr_premium(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:

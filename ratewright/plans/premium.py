@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import codes
-from ratewright.functions.amounts import annualize, residual, to_cents
+from ratewright.functions.amounts import annualize, residual, source_cents
 from ratewright.functions.expressions import each, literal, named, one_of
 from ratewright.operators.reshape import bucket_sums, union_all, wide_columns
 from ratewright.study import OnLevelTable, Study
@@ -21,7 +21,7 @@ def sum_full_term(coverages: DataFrame, study: Study) -> DataFrame:
     return bucket_sums(
         coverages.where("cntrbt_to_prmm_flg = 'Y'"),
         ["veh_unit_pk"],
-        to_cents("full_term_prmm_total"),
+        source_cents("full_term_prmm_total"),
         {f"cents_ft_prmm_{part}": condition for part, condition in conditions.items()},
     )
 
@@ -33,7 +33,7 @@ def stack_onlevel(tables: Mapping[OnLevelTable, DataFrame]) -> DataFrame:
             "veh_unit_pk",
             f"{literal(table.tag)} AS cvg",
             f"{literal(table.coverage.lower())} AS part",
-            f"coalesce({to_cents(table.amount)}, 0) AS cents_ol_prmm",
+            f"coalesce({source_cents(table.amount)}, 0) AS cents_ol_prmm",
         )
         for table, rows in tables.items()
     )
@@ -44,7 +44,7 @@ def sum_onlevel(stacked: DataFrame, study: Study) -> DataFrame:
     buckets = study.buckets_in(codes.COVERAGES)
     conditions = {f"cents_olep_{part}": f"part = {literal(part)}" for part in [*buckets, "total"]}
     other = residual("cents_olep_total", (f"cents_olep_{part}" for part in buckets))
-    return bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).select("*", *named(cents_olep_other=other))
+    return bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).selectExpr("*", *named(cents_olep_other=other))
 
 
 def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study) -> DataFrame:
@@ -58,8 +58,8 @@ def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study)
     return (
         vehicles.join(full_term, "veh_unit_pk", "left")
         .withColumns({column: F.expr(f"coalesce({column}, 0)") for column in charged.values()})
-        .select("*", *named(annual))
-        .select("*", *named(anul_prmm_other=f"round({other})"))
+        .selectExpr("*", *named(annual))
+        .selectExpr("*", *named(anul_prmm_other=f"round({other})"))
     )
 
 
@@ -76,7 +76,7 @@ def weigh(vehicles: DataFrame, study: Study) -> DataFrame:
         columns[f"annual_{part}"] = f"anul_prmm_{part} * copies"
         if study.onlevel_tables:
             columns[f"cents_onlevel_{part}"] = f"cents_olep_{part} * copies"
-    return vehicles.select("*", *named(columns))
+    return vehicles.selectExpr("*", *named(columns))
 
 
 def period_sums(parts: Sequence[str], study: Study) -> dict[str, str]:

@@ -10,27 +10,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.amounts import exposure_units, from_units, publish, to_cents
-from ratewright.functions.expressions import add_up, each, literal, named
+from ratewright.functions.amounts import exposure_units, publish, sum_of_products, to_cents
+from ratewright.functions.expressions import add_up, each, exprs, literal, named
 from ratewright.operators.calendar import split_by_quarter
 from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import pivot_categories, unpivot_categories, wide_columns
 from ratewright.plans.premium import period_sums
 from ratewright.study import Study
 
+ONLEVEL_MEASURES = ("dollars_olep", "micros_olep")
 CLAIM_MEASURES = ("cents_loss", "rpt_cnt", "rptxcwop")
 
 
 def premium_measures(study: Study) -> tuple[str, ...]:
-    return ("ticks_ee", "ep", "olep") if study.onlevel_tables else ("ticks_ee", "ep")
+    return ("ticks_ee", "ep", *(ONLEVEL_MEASURES if study.onlevel_tables else ()))
 
 
 def slice_by_quarter(earning: DataFrame, study: Study) -> DataFrame:
     """Cut earning periods into the study's quarters, each slice with its `days` and exposure."""
     return (
         split_by_quarter(earning, "pol_state_eff_dt", "end_dt", study.start, study.end)
-        .select("*", *named(days="datediff(slice_end_dt, stt_dt)"))
-        .select("*", *named(ticks_ee=exposure_units("days", "year_days", 4)))
+        .selectExpr("*", *named(days="datediff(slice_end_dt, stt_dt)"))
+        .selectExpr("*", *named(ticks_ee=exposure_units("days", "year_days", 4)))
     )
 
 
@@ -45,7 +46,7 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
     periods = (
         weighted.where(f"end_dt > {literal(study.start)}")
         .groupBy(*keys, "pol_state_eff_dt", "end_dt", "year_days")
-        .agg(*named(period_sums(parts, study)))
+        .agg(*exprs(period_sums(parts, study)))
         .repartition(*keys)
     )
     sums = {}
@@ -54,21 +55,20 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
         sums[f"ticks_ee_{part}"] = f"sum(coalesce(ticks_ee * insured_{part}, if(insured_{part} < copies, 0, NULL)))"
         sums[f"ep_{part}"] = f"sum(annual_{part} * (ticks_ee / 1E4))"
         if study.onlevel_tables:
-            millionths = f"sum(CAST(cents_onlevel_{part} AS DECIMAL(18, 0)) * CAST(ticks_ee AS DECIMAL(4, 0)))"
-            sums[f"olep_{part}"] = from_units(millionths, 6, precision=28)
-    return slice_by_quarter(periods, study).groupBy(*keys, "yyyyqt").agg(*named(sums))
+            sums.update(sum_of_products(f"olep_{part}", f"cents_onlevel_{part}", "ticks_ee"))
+    return slice_by_quarter(periods, study).groupBy(*keys, "yyyyqt").agg(*exprs(sums))
 
 
 def with_claims(earned: DataFrame, term_claims: DataFrame, study: Study) -> DataFrame:
     """Set each term's claims beside its premium. Claims in a quarter without premium are dropped."""
-    losses = term_claims.select("*", *named(cents_loss=to_cents(study.loss_basis), claim_quarter="yyyyqt"))
+    losses = term_claims.selectExpr("*", *named(cents_loss=to_cents(study.loss_basis), claim_quarter="yyyyqt"))
     wide = pivot_categories(losses.repartition("pol_pk"), ["pol_pk", "claim_quarter"], CLAIM_MEASURES, study.coverages)
     # Both sides are partitioned by term and hold a few quarters each. Matching the quarter outside
     # the join keys keeps that partitioning, where an equality would shuffle the wide rows again.
     joined = key_join(earned, wide, ["pol_pk"], "left", condition="yyyyqt - claim_quarter = 0")
     columns = each("{}", wide_columns([*premium_measures(study), *CLAIM_MEASURES], study.coverages))
     columns.update(each("coalesce({}, 0)", wide_columns(CLAIM_MEASURES, study.coverages)))
-    return joined.select("pol_pk", "yyyyqt", *named(columns))
+    return joined.selectExpr("pol_pk", "yyyyqt", *named(columns))
 
 
 def by_coverage(wide: DataFrame, keys: Sequence[str], measures: Sequence[str], study: Study) -> DataFrame:
@@ -98,9 +98,7 @@ def coverage_totals(
         counted = f" FILTER (WHERE ticks_ee_{coverage.lower()} > 0)" if exposed_only else ""
         total = "sum({})" + counted
         sums.update(each(total if keep_nulls else f"coalesce({total}, 0)", wide_columns(measures, [coverage])))
-    totals = by_coverage(experience.groupBy(*keys).agg(*named(sums)), keys, measures, study)
-    if "olep" in measures:
-        totals = totals.withColumn("olep", totals["olep"].cast("decimal(28,6)"))
+    totals = by_coverage(experience.groupBy(*keys).agg(*exprs(sums)), keys, measures, study)
     return totals.where("ee > 0") if exposed_only else totals
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money_sum, publish
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.plans import attributes, claims, exhibits, quarterly
 from ratewright.plans.book import Book
 from ratewright.plans.vehicles import PERIOD_KEYS
@@ -45,13 +45,13 @@ def exhibit_by_vehicle_class(
     periods = (
         attributes.with_limit(attributes.with_classes(book.weighted), book.limits)
         .groupBy("pol_pk", *classes, "pol_state_eff_dt", "end_dt", "year_days")
-        .agg(*named(copies="sum(copies)", annual="sum(annual_total)"))
+        .agg(*exprs(copies="sum(copies)", annual="sum(annual_total)"))
     )
     sums = {"vehicle_days": "sum(days * copies)", "ticks_ee": "sum(ticks_ee * copies)", "ep": "sum(annual * (ticks_ee / 1E4))"}
-    cells = quarterly.slice_by_quarter(periods, study).groupBy("pol_pk", "yyyyqt", *classes).agg(*named(sums))
-    losses = book.term_claims.groupBy("pol_pk", "yyyyqt").agg(*named(term_loss=f"double(sum({study.loss_basis}))"))
+    cells = quarterly.slice_by_quarter(periods, study).groupBy("pol_pk", "yyyyqt", *classes).agg(*exprs(sums))
+    losses = book.term_claims.groupBy("pol_pk", "yyyyqt").agg(*exprs(term_loss=f"double(sum({study.loss_basis}))"))
     share = "vehicle_days / sum(vehicle_days) OVER (PARTITION BY pol_pk, yyyyqt)"
-    shared = cells.join(losses, ["pol_pk", "yyyyqt"], "left").select("*", *named(loss=f"coalesce(term_loss, 0) * ({share})"))
+    shared = cells.join(losses, ["pol_pk", "yyyyqt"], "left").selectExpr("*", *named(loss=f"coalesce(term_loss, 0) * ({share})"))
     return publish(shared.drop("term_loss"))
 
 
@@ -69,12 +69,12 @@ def exhibit1_with_claims(spark: SparkSession, folder: str, study: Study = STUDY)
             daily_sums[column] = f"sum({amount}) FILTER (WHERE {counted})"
             period_sums[column] = money_sum(column) if measure == "loss" else f"coalesce(sum({column}), 0)"
 
-    daily = claims.feature_measures(book.features).groupBy("pol_num", "loss_dt").agg(*named(daily_sums))
-    return claims.attach(daily, periods, study, "right").groupBy(*shown).agg(*named(period_sums))
+    daily = claims.feature_measures(book.features).groupBy("pol_num", "loss_dt").agg(*exprs(daily_sums))
+    return claims.attach(daily, periods, study, "right").groupBy(*shown).agg(*exprs(period_sums))
 
 
 def claim_features_true_close(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Closed-without-payment judged by the reserve status, beside the flag that the exhibits use."""
     features = claims.sum_features(Book(spark, folder, study).records, closed="count_if(rsv_stat = 'CLOSE')")
     flags = named(close_cnt="closed", cwop_cnt="if(closed = feature_cnt, cwop_cnt, 0)", legacy_cwop_cnt="cwop_cnt")
-    return features.select(*claims.FEATURE_KEYS, "feature_cnt", "paid_loss", *flags)
+    return features.selectExpr(*claims.FEATURE_KEYS, "feature_cnt", "paid_loss", *flags)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ratewright import codes
 from ratewright.functions.dates import year_length
-from ratewright.functions.expressions import literal, named, one_of
+from ratewright.functions.expressions import exprs, literal, named, one_of
 from ratewright.study import Study
 
 # What tells one cover period from another. Exhibit 1 has a row for each.
@@ -29,7 +29,7 @@ def is_earning(study: Study) -> str:
 def earning_vehicles(vehicles: DataFrame, study: Study) -> DataFrame:
     """The rows that earn premium, with `end_dt`, where that stops, and `year_days`, their car-year."""
     end = f"least({literal(study.valuation_date)}, row_xptn_dt)"
-    return vehicles.where(is_earning(study)).select("*", *named(end_dt=end, year_days=year_length("cur_term_eff_dt")))
+    return vehicles.where(is_earning(study)).selectExpr("*", *named(end_dt=end, year_days=year_length("cur_term_eff_dt")))
 
 
 def cover_periods(earning: DataFrame) -> DataFrame:
@@ -44,4 +44,4 @@ def cover_periods(earning: DataFrame) -> DataFrame:
 def term_spans(vehicles: DataFrame) -> DataFrame:
     """Each policy term from the earliest start to the latest expiry of its vehicles."""
     terms = vehicles.where(IS_TERM).groupBy("pol_num", "pol_pk")
-    return terms.agg(*named(start_dt="min(pol_state_eff_dt)", expiry_dt="max(row_xptn_dt)"))
+    return terms.agg(*exprs(start_dt="min(pol_state_eff_dt)", expiry_dt="max(row_xptn_dt)"))

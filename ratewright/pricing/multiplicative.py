@@ -16,7 +16,7 @@ from itertools import accumulate, combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.reshape import unpivot_columns
 
 BASE = "base"
@@ -87,13 +87,13 @@ def fit_factors(
     the first step that changes no logarithm by more than `tolerance`; since Newton's method
     squares the error, far less than that remains.
     """
-    cells = cells.select(*attributes, *named(_model=model_column, _observed=f"double({observed})", _exposure=f"double({exposure})"))
+    cells = cells.selectExpr(*attributes, *named(_model=model_column, _observed=f"double({observed})", _exposure=f"double({exposure})"))
     current, totals = _starting_point(cells, attributes)
     if not current.models:
         return replace(current, model_column=model_column)
 
     slots = {f"_slot{i}": current.position(name) for i, name in enumerate([BASE, *attributes])}
-    encoded = cells.select("_exposure", *named(slots)).where("_slot0 >= 0")
+    encoded = cells.selectExpr("_exposure", *named(slots)).where("_slot0 >= 0")
     ridge = np.r_[0.0, np.full(totals.shape[1] - 1, penalty)]
     accepted, step, best = current.logs, np.zeros_like(totals), np.full(len(totals), np.inf)
 
@@ -119,7 +119,7 @@ def _starting_point(cells: DataFrame, attributes: Sequence[str]) -> tuple[Factor
     levels = (
         unpivot_columns(cells, ["_model", "_observed", "_exposure"], cell_values, "attribute", "value")
         .groupBy("attribute", "value", "_model")
-        .agg(*named(observed="sum(_observed)", exposure="sum(_exposure)"))
+        .agg(*exprs(observed="sum(_observed)", exposure="sum(_exposure)"))
         .limit(64 * MAX_PARAMETERS)
         .toArrow()
         .to_pylist()
@@ -145,10 +145,10 @@ def _fitted_by_pair(encoded: DataFrame, slots: Sequence[str], factors: Factors)
     pairs = [f"{first}, {second}" for first, second in combinations_with_replacement(slots, 2)]
     score = f"aggregate(array({', '.join(slots)}), 0D, (total, slot) -> total + {factors.log_at('slot')})"
     sums = (
-        encoded.select(*slots, *named(fitted=f"_exposure * exp({score})"))
+        encoded.selectExpr(*slots, *named(fitted=f"_exposure * exp({score})"))
         .selectExpr("fitted", f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second)")
         .groupBy("first", "second")
-        .agg(*named(fitted="sum(fitted)"))
+        .agg(*exprs(fitted="sum(fitted)"))
         .toArrow()
     )
     models, size = factors.logs.shape

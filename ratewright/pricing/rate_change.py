@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import publish
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.plans.book import Book
 from ratewright.sources.scratch import materialize
 from ratewright.study import STUDY, Study
@@ -26,7 +26,7 @@ def solve_hinges(hinges: DataFrame, low: float, high: float, target: float) -> f
         width = math.log(high / low) / BINS
         edges = low * np.exp(width * np.arange(BINS + 1))
         first_edge_above = f"greatest(least(floor(ln(knot / {literal(low)}) / {literal(width)}) + 1, {BINS + 1}), 0)"
-        bins = hinges.groupBy(*named(edge=first_edge_above)).agg(*named(slope="sum(slope)", offset="sum(slope * knot)")).toArrow()
+        bins = hinges.groupBy(*exprs(edge=first_edge_above)).agg(*exprs(slope="sum(slope)", offset="sum(slope * knot)")).toArrow()
         occupied = bins["edge"].to_numpy()
         slope, offset = (np.bincount(occupied, bins[name].to_numpy(), BINS + 2).cumsum()[:-1] for name in ("slope", "offset"))
         values = np.maximum.accumulate(slope * edges - offset)
@@ -52,7 +52,7 @@ def cap_rate_change(terms: DataFrame, overall: float, floor: float, ceiling: flo
         f"stack(2, {leaves_floor}, double(onlevel_premium), {meets_ceiling}, -double(onlevel_premium)) AS (knot, slope)"
     )
     multiplier = literal(1.0 if total is None else solve_hinges(hinges, low, high, (overall - floor) * total))
-    return terms.select("*", *named(multiplier=multiplier, new_premium=f"least(greatest({multiplier} * onlevel_premium, {least}), {most})"))
+    return terms.selectExpr("*", *named(multiplier=multiplier, new_premium=f"least(greatest({multiplier} * onlevel_premium, {least}), {most})"))
 
 
 def capped_rate_change(
@@ -64,6 +64,6 @@ def capped_rate_change(
         .priced.where(f"row_xptn_dt > {literal(study.valuation_date)} AND pol_pk IS NOT NULL")
         .where("anul_prmm_total > 0 AND cents_olep_total > 0")
         .groupBy("pol_pk")
-        .agg(*named(current_premium="sum(anul_prmm_total)", cents_onlevel_premium="sum(cents_olep_total)"))
+        .agg(*exprs(current_premium="sum(anul_prmm_total)", cents_onlevel_premium="sum(cents_olep_total)"))
     )
     return cap_rate_change(materialize(publish(terms), "in-force-terms"), overall, floor, ceiling)

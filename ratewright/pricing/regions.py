@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.functions.expressions import each, literal, literals, named, ratio
+from ratewright.functions.expressions import each, exprs, literal, literals, named, ratio
 from ratewright.operators.reshape import wide_columns
 from ratewright.plans.book import Book
 from ratewright.sources.scratch import materialize
@@ -37,7 +37,7 @@ def cluster_points(rows: DataFrame, x: str, y: str, regions: int, seed: int) ->
 
     while True:
         nearest = f"array_position({distances(centers)}, array_min({distances(centers)}))"
-        means = rows.groupBy(*named(nearest=nearest)).agg(*named(x=f"avg({x})", y=f"avg({y})")).collect()
+        means = rows.groupBy(*exprs(nearest=nearest)).agg(*exprs(x=f"avg({x})", y=f"avg({y})")).collect()
         if len(means) in (0, wanted):
             break
         # k-means can leave a center without points. The point farthest from all others takes its place.
@@ -48,7 +48,7 @@ def cluster_points(rows: DataFrame, x: str, y: str, regions: int, seed: int) ->
     means.sort(key=lambda mean: (mean["x"], mean["y"]))
     region = f"int(array_position(CAST(array({literals(mean['nearest'] for mean in means)}) AS ARRAY<BIGINT>), {nearest}))"
     center = {f"center_{axis}": f"double(element_at(array({literals(mean[axis] for mean in means)}), region))" for axis in "xy"}
-    return rows.select("*", *named(region=region)).select("*", *named(center))
+    return rows.selectExpr("*", *named(region=region)).selectExpr("*", *named(center))
 
 
 def zip_risk_regions(spark: SparkSession, folder: str, study: Study = STUDY, regions: int = 8, seed: int = 1) -> DataFrame:
@@ -59,14 +59,14 @@ def zip_risk_regions(spark: SparkSession, folder: str, study: Study = STUDY, reg
         .experience_with("grgng_zip_cd")
         .where("ticks_ee_pd > 0 AND grgng_zip_cd IS NOT NULL")
         .groupBy("grgng_zip_cd")
-        .agg(*named(each("coalesce(sum({}), 0)", wide_columns(["ticks_ee", "rptxcwop"], coverages))))
+        .agg(*exprs(each("coalesce(sum({}), 0)", wide_columns(["ticks_ee", "rptxcwop"], coverages))))
     )
     # The seeding of k-means follows row order, so sorting makes reruns agree.
     zips = materialize(zips.sortWithinPartitions("grgng_zip_cd"), "zip-codes")
-    frequency = zips.agg(*named({name: f"coalesce({ratio(f'sum(rptxcwop_{name})', f'sum(ticks_ee_{name})')}, 0)" for name in coverages})).first()
+    frequency = zips.agg(*exprs({name: f"coalesce({ratio(f'sum(rptxcwop_{name})', f'sum(ticks_ee_{name})')}, 0)" for name in coverages})).first()
     indexes = {
         f"{name}_index": f"(rptxcwop_{name} + {PRIOR_CLAIMS}) / (ticks_ee_{name} * {literal(frequency[name])} + {PRIOR_CLAIMS})"
         for name in coverages
     }
-    clustered = cluster_points(zips.select("grgng_zip_cd", *named(indexes)), *indexes, regions, seed)
+    clustered = cluster_points(zips.selectExpr("grgng_zip_cd", *named(indexes)), *indexes, regions, seed)
     return clustered.withColumnsRenamed({"center_x": "center_pd", "center_y": "center_comp"})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import accident_year
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.plans.attachment import LATEST_TERM, POLICY_DAY
 from ratewright.plans.book import Book
 from ratewright.plans.claims import attach
@@ -26,7 +26,7 @@ def factor_table(cells: DataFrame, factors: Factors, **sums: str) -> DataFrame:
         cells.where(cells["cvg"].isin(*factors.models))
         .selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (attribute, attribute_value, factor)")
         .groupBy("cvg", "attribute", "attribute_value")
-        .agg(*named(sums, factor="max(factor)"))
+        .agg(*exprs(sums, factor="max(factor)"))
     )
 
 
@@ -59,18 +59,18 @@ def severity_model(
     sums = {"features": "sum(features)", "loss": "sum(loss)"}
     daily = (
         book.features.where("inc_loss > 0")
-        .groupBy(*POLICY_DAY, "cvg", *named(accident_year=f"string({accident_year('acc_mo')})"))
-        .agg(*named(features="count(*)", loss="sum(inc_loss)"))
+        .groupBy(*POLICY_DAY, "cvg", *exprs(accident_year=f"string({accident_year('acc_mo')})"))
+        .agg(*exprs(features="count(*)", loss="sum(inc_loss)"))
     )
     cells = (
         attach(daily, book.periods, study)
         .groupBy(*daily.columns)
-        .agg(*named(pol_pk=LATEST_TERM))
+        .agg(*exprs(pol_pk=LATEST_TERM))
         .groupBy("pol_pk", *groups)
-        .agg(*named(sums))
+        .agg(*exprs(sums))
         .join(book.terms(*attributes), "pol_pk")
         .groupBy(*groups, *attributes)
-        .agg(*named(sums))
+        .agg(*exprs(sums))
     )
     cells = materialize(cells, "severity-cells")
     # The gamma likelihood of dollars per claim is the Poisson likelihood of claims per dollar.
@@ -89,17 +89,17 @@ def minimum_bias_relativities(spark: SparkSession, folder: str, study: Study = S
     book = Book(spark, folder, study.without_onlevel())
     loss = from_units(f"greatest(sum({all_coverages('cents_loss', study)}), 0)", 2)
     exposed = book.experience_with(*columns).where("ticks_ee_pd > 0")
-    cells = materialize(publish(exposed.groupBy(*columns).agg(*named(ticks_ee="sum(ticks_ee_pd)", loss=loss))), "bias-cells")
+    cells = materialize(publish(exposed.groupBy(*columns).agg(*exprs(ticks_ee="sum(ticks_ee_pd)", loss=loss))), "bias-cells")
 
     total_loss = cells.selectExpr("double(sum(loss))").first()[0] or 0.0
     factors = fit_factors(cells, list(columns), "loss", "ee", penalty=total_loss * 1e-7, tolerance=1e-3)
-    scored = cells.select("*", *named({column: factors.factor(name) for name, column in columns.items()}))
+    scored = cells.selectExpr("*", *named({column: factors.factor(name) for name, column in columns.items()}))
 
     relative_exposure = " * ".join(["ee", *columns.values()])
     averages = {column: f"coalesce(sum(ee * {column}) / sum(ee), 1)" for column in columns.values()}
     rate = " * ".join([f"coalesce(sum(loss) / sum({relative_exposure}), 0)", *averages.values()])
-    scale = scored.agg(*named(averages, base_rate=rate)).first()
+    scale = scored.agg(*exprs(averages, base_rate=rate)).first()
     rebased = {column: f"{column} / {literal(scale[column])}" for column in columns.values()}
-    return scored.select(*cells.columns, *named(base_rate=literal(scale["base_rate"]), **rebased)).select(
+    return scored.selectExpr(*cells.columns, *named(base_rate=literal(scale["base_rate"]), **rebased)).selectExpr(
         "*", *named(fitted_loss=f"base_rate * {relative_exposure}")
     )

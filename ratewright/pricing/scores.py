@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.analytics.policy_history import with_renewal
 from ratewright.functions.amounts import publish
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.expressions import each, exprs, literal, named
 from ratewright.plans.book import Book
 from ratewright.plans.quarterly import all_coverages
 from ratewright.plans.vehicles import term_spans
@@ -47,17 +47,17 @@ def loss_cost_scores(
     """
     book = Book(spark, folder, study.without_onlevel())
     outcomes = named(cents_loss=f"greatest({all_coverages('cents_loss', study)}, 0)", claims=all_coverages("rptxcwop", study))
-    rows = book.experience_with(*attributes).where("ticks_ee_pd > 0").select("pol_pk", "yyyyqt", "ticks_ee_pd", *outcomes, *attributes)
+    rows = book.experience_with(*attributes).where("ticks_ee_pd > 0").selectExpr("pol_pk", "yyyyqt", "ticks_ee_pd", *outcomes, *attributes)
     rows = materialize(rows, "scored-rows")
 
     earlier = rows.where(f"yyyyqt < {first_scored_quarter}").groupBy(*attributes)
-    cells = materialize(publish(earlier.agg(*named(each("sum({})", ["ticks_ee_pd", "cents_loss", "claims"])))), "training-cells")
+    cells = materialize(publish(earlier.agg(*exprs(each("sum({})", ["ticks_ee_pd", "cents_loss", "claims"])))), "training-cells")
     relativity = fit_factors(cells, attributes, "claims", "ee_pd", penalty=10.0, tolerance=1e-2).relativity()
     level = cells.selectExpr(f"coalesce(sum(loss) / sum(ee_pd * {relativity}), 0)").first()[0]
 
     later = rows.where(f"yyyyqt >= {first_scored_quarter}")
     prediction = named(predicted_pure_premium=f"{literal(level)} * {relativity}")
-    return publish(later.select("pol_pk", "yyyyqt", "ticks_ee_pd", "cents_loss", *prediction))
+    return publish(later.selectExpr("pol_pk", "yyyyqt", "ticks_ee_pd", "cents_loss", *prediction))
 
 
 def renewal_scores(
@@ -67,7 +67,7 @@ def renewal_scores(
     book = Book(spark, folder, study)
     keys = ["pol_num", "pol_pk"]
     labels = with_renewal(term_spans(book.earning), study).select(*keys, "expiry_dt", "renewed")
-    traits = book.table(VEHICLE_TABLE).groupBy(*keys).agg(*named(RENEWAL_TRAITS))
+    traits = book.table(VEHICLE_TABLE).groupBy(*keys).agg(*exprs(RENEWAL_TRAITS))
     terms = materialize(labels.join(traits, keys).fillna("unknown", list(RENEWAL_TRAITS)), "renewal-terms")
 
     # Hashing needs no pass to list the values, and one that is new lands on a weight of zero.
@@ -76,7 +76,7 @@ def renewal_scores(
     training, later = encoded.where(f"NOT {is_later}").selectExpr("features", "double(renewed) AS label"), encoded.where(is_later)
     examples = training.count()
     if not examples:
-        return later.select(*labels.columns, *named(renewal_probability="0.5D"))
+        return later.selectExpr(*labels.columns, *named(renewal_probability="0.5D"))
 
     regression = LogisticRegression(family="binomial", regParam=20 / examples, standardization=False, maxIter=25, tol=1e-5)
     scored = regression.fit(training).transform(later)

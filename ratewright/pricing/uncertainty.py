@@ -8,7 +8,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.dates import year_of_quarter
-from ratewright.functions.expressions import each, literal, named
+from ratewright.functions.expressions import each, exprs, literal, named
 from ratewright.operators.reshape import unpivot_categories, wide_columns
 from ratewright.plans.book import Book
 from ratewright.study import STUDY, Study
@@ -23,14 +23,14 @@ def loss_ratio_intervals(spark: SparkSession, folder: str, study: Study = STUDY,
     """
     book = Book(spark, folder, study.without_onlevel())
     measures = ("cents_loss", "ep")
-    term_years = book.experience.groupBy("pol_pk", *named(accident_year=year_of_quarter("yyyyqt"))).agg(
-        *named(each("sum({})", wide_columns(measures, study.coverages)))
+    term_years = book.experience.groupBy("pol_pk", *exprs(accident_year=year_of_quarter("yyyyqt"))).agg(
+        *exprs(each("sum({})", wide_columns(measures, study.coverages)))
     )
-    units = unpivot_categories(term_years, measures, study.coverages).where("ep > 0").select("*", *named(loss="cents_loss / 100"))
+    units = unpivot_categories(term_years, measures, study.coverages).where("ep > 0").selectExpr("*", *named(loss="cents_loss / 100"))
 
     products = {f"sum_{n}_{k}": f"sum({' * '.join(['loss'] * (n - k) + ['ep'] * k)})" for n in (2, 3) for k in range(n + 1)}
     groups = units.groupBy("cvg", "accident_year").agg(
-        *named(products, terms="count(*)", premium="sum(ep)", loss_ratio="sum(cents_loss) / 100 / sum(ep)")
+        *exprs(products, terms="count(*)", premium="sum(ep)", loss_ratio="sum(cents_loss) / 100 / sum(ep)")
     )
 
     def residual_power_sum(n: int) -> str:
@@ -43,7 +43,7 @@ def loss_ratio_intervals(spark: SparkSession, folder: str, study: Study = STUDY,
         for name, side in (("lower_bound", -z), ("upper_bound", z))
     }
     return (
-        groups.select("*", *named(spread=f"if(terms > 1, sqrt(greatest({residual_power_sum(2)}, 0)), 0)"))
-        .select("*", *named(std_error="spread / premium", skew=skew))
-        .select("cvg", "accident_year", "terms", "loss_ratio", "std_error", *named(bounds))
+        groups.selectExpr("*", *named(spread=f"if(terms > 1, sqrt(greatest({residual_power_sum(2)}, 0)), 0)"))
+        .selectExpr("*", *named(std_error="spread / premium", skew=skew))
+        .selectExpr("cvg", "accident_year", "terms", "loss_ratio", "std_error", *named(bounds))
     )

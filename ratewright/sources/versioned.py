@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs, named
 from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import union_all
 from ratewright.sources.files import Location
@@ -61,19 +61,19 @@ class VersionedTable:
             raise ValueError(f"a batch is named with letters, digits, '-' and '_', not {batch!r}")
         if self.has(batch):
             return
-        marked = rows.select("*", *named(_present="true"))
+        marked = rows.selectExpr("*", *named(_present="true"))
         if touched is not None:
-            marked = union_all([marked, touched.select(*self.keys, *named(_present="false"))])
+            marked = union_all([marked, touched.selectExpr(*self.keys, *named(_present="false"))])
         self._commit(marked, "changes", batch)
         if self.keys and len(self._live()) > self._compact_after:
-            self._commit(self.read().select("*", *named(_present="true")), "snapshot", batch)
+            self._commit(self.read().selectExpr("*", *named(_present="true")), "snapshot", batch)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not disturb the frame."""
         live = self._live()
         rows = self._scan(live)
         if self.keys and len(live) > 1:
-            latest = self._scan(live[1:]).groupBy(*self.keys).agg(*named(_latest="max(_version)"))
+            latest = self._scan(live[1:]).groupBy(*self.keys).agg(*exprs(_latest="max(_version)"))
             rows = key_join(rows, latest, self.keys, "left_anti", condition="_version < _latest", null_safe=True)
         return self._visible(rows)
 
@@ -97,7 +97,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: str, batch: BatchId) -> None:
         version = len(self._commits())
         commit = _Commit(f"{version:09d}", kind, uuid.uuid4().hex[:8], str(batch))
-        versioned = rows.select("*", *named(_version=str(version)))
+        versioned = rows.selectExpr("*", *named(_version=str(version)))
         versioned.write.parquet(f"{self._root.uri}/{commit.name}")
         (self._root / "_commits" / commit.name).touch()
         self._schema = versioned.schema

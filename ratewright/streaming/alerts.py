@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.amounts import INCURRED, publish, to_cents
-from ratewright.functions.expressions import literals, named
+from ratewright.functions.amounts import INCURRED, publish, source_cents
+from ratewright.functions.expressions import exprs, literals, named
 from ratewright.incremental.ledger import record_and_rederive
 from ratewright.operators.ordered import with_running_total
 from ratewright.plans.claims import NOT_VOID
@@ -23,11 +23,11 @@ def first_crossings(bookings: DataFrame, thresholds: Sequence[int]) -> DataFrame
     hour = "unix_date(date(trans_ts)) * 24 + hour(trans_ts)"
     crossings = (
         with_running_total(bookings, ["clm_num"], "trans_ts", hour, "cents")
-        .select("*", *named(threshold=f"explode(array({literals(thresholds)}))"))
+        .selectExpr("*", *named(threshold=f"explode(array({literals(thresholds)}))"))
         .where("running_total >= threshold * 100L")
         .groupBy("clm_num", "threshold")
         .agg(
-            *named(
+            *exprs(
                 alert_ts="min(trans_ts)",
                 cents_incurred_at_alert="min_by(running_total, trans_ts)",
                 cents_incurred_now="max(key_total)",
@@ -54,11 +54,11 @@ def stream_large_loss_alerts(
     bookings = (
         job.read(folder, CLAIMS_TABLE)
         .where(f"clm_num IS NOT NULL AND trans_ts IS NOT NULL AND {NOT_VOID}")
-        .select("clm_num", "trans_ts", *named(cents=to_cents(INCURRED)))
+        .selectExpr("clm_num", "trans_ts", *named(cents=source_cents(INCURRED)))
     )
 
     def store(arrived: DataFrame, batch: int | str) -> None:
-        moments = arrived.groupBy("clm_num", "trans_ts").agg(*named(cents="sum(cents)"))
+        moments = arrived.groupBy("clm_num", "trans_ts").agg(*exprs(cents="sum(cents)"))
         record_and_rederive(ledger, alerts, moments, batch, partial(first_crossings, thresholds=thresholds))
 
     job.run(bookings, store, alerts)

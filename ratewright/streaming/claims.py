@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.amounts import INCURRED, money, publish, to_cents
-from ratewright.functions.expressions import each, named
+from ratewright.functions.amounts import INCURRED, money, publish, source_cents
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.parallel import run_together
 from ratewright.plans import claims
 from ratewright.plans.attachment import LATEST_TERM, POLICY_PERIOD, with_cover
@@ -31,9 +31,9 @@ def stream_claims_landing(
     fresh = (
         job.read(folder, CLAIMS_TABLE)
         .where(claims.in_scope(study))
-        .select("*", *named(batch_time="current_timestamp()"))
+        .selectExpr("*", *named(batch_time="current_timestamp()"))
         .groupBy(*CLAIMS_SCHEMA)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .agg(*exprs(is_new="min(batch_time) = max(batch_time)"))
         .where("is_new")
         .drop("is_new")
     )
@@ -61,19 +61,19 @@ def stream_claim_attach(
     The cover periods are stored once when the job starts. Returns the rows of both tables.
     """
     job = StreamJob(spark, "claim_attach", output, pace)
-    periods = materialize(Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*named(pol_pk="max(pol_pk)")), "cover")
+    periods = materialize(Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover")
     routes = {"covered": job.table("covered"), "NOT covered": job.table("review")}
 
     def route(records: DataFrame, batch: BatchId) -> None:
         matched = with_cover(records, periods, study, matches="count(*)", pol_pk=LATEST_TERM)
-        tagged = matched.select(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
+        tagged = matched.selectExpr(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
         try:
             run_together(spark, **{rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()})
         finally:
             tagged.unpersist()
 
     arriving = claims.scope_records(job.read(folder, CLAIMS_TABLE), study)
-    job.run(arriving.select("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED))), route, *routes.values())
+    job.run(arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED))), route, *routes.values())
     return routes["covered"].read().unionByName(routes["NOT covered"].read())
 
 
@@ -90,10 +90,10 @@ def stream_weekly_bookings(
     windows = (
         job.read(folder, CLAIMS_TABLE)
         .where(f"trans_ts IS NOT NULL AND {claims.NOT_VOID}")
-        .select("prod_cd", *named({name: to_cents(column) for name, column in sources.items()}, day="date(trans_ts)"))
-        .select("*", *named(days_back=f"explode(sequence(0, {window_days - 1}))"))
-        .select("*", *named(window_start="date_sub(day, days_back)"))
+        .selectExpr("prod_cd", *named({name: source_cents(column) for name, column in sources.items()}, day="date(trans_ts)"))
+        .selectExpr("*", *named(days_back=f"explode(sequence(0, {window_days - 1}))"))
+        .selectExpr("*", *named(window_start="date_sub(day, days_back)"))
         .groupBy(*keys)
-        .agg(*named(bookings="count(*)", **each("sum(coalesce({}, 0))", sources)))
+        .agg(*exprs(bookings="count(*)", **each("sum(coalesce({}, 0))", sources)))
     )
     return job.keep_current(publish(windows), keys)

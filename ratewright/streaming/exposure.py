@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import publish
-from ratewright.functions.expressions import named
+from ratewright.functions.expressions import exprs
 from ratewright.plans.quarterly import slice_by_quarter
 from ratewright.plans.vehicles import earning_vehicles
 from ratewright.sources.schemas import VEHICLE_TABLE
@@ -20,5 +20,5 @@ def stream_earned_exposure(
     job = StreamJob(spark, "earned_exposure", output, pace)
     slices = slice_by_quarter(earning_vehicles(job.read(folder, VEHICLE_TABLE), study), study)
     keys = ["yyyyqt", "terrty_cd"]
-    totals = slices.groupBy(*keys).agg(*named(vehicles="count(*)", vehicle_days="sum(days)", ticks_ee="sum(coalesce(ticks_ee, 0))"))
+    totals = slices.groupBy(*keys).agg(*exprs(vehicles="count(*)", vehicle_days="sum(days)", ticks_ee="sum(coalesce(ticks_ee, 0))"))
     return job.keep_current(publish(totals), keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from ratewright.sources.versioned import VersionedTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -76,10 +79,11 @@ class StreamJob:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of a query started in this block off the heap, unless the session says otherwise."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE_SETTING)
+    with _STARTING:
+        chosen = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE_SETTING)

@@ -1,15 +1,20 @@
-"""Comparing Spark results with their SQL definitions."""
+"""Making small frames, and comparing results with expected rows or with SQL."""
 
 from __future__ import annotations
 
 import math
 import os
+import textwrap
+from collections import Counter
+from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratewright.definitions import standalone
 from ratewright.sources.schemas import source_schemas
@@ -19,6 +24,33 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
+def bag(frame: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def values_by(frame: DataFrame, key: str, *columns: str) -> dict:
+    """Some columns of each row under its key, which must be unique."""
+    rows = frame.select(key, *columns).collect()
+    assert len({row[0] for row in rows}) == len(rows)
+    return {row[0]: tuple(row[1:]) for row in rows}
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below a folder with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB with the tables of a landing folder as views."""
     with duckdb.connect() as connection:
@@ -31,7 +63,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def sql_rows(text: str, folder: str) -> list[dict]:
     """The rows of SQL text that may build on the library's definitions."""
-    return run_sql(standalone(text), folder).to_pylist()
+    return run_sql(standalone(textwrap.dedent(text)), folder).to_pylist()
 
 
 def _ordered(table: pa.Table, columns: list[str]) -> list[tuple]:

@@ -9,6 +9,9 @@ from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
 from tests.books import awkward_tables, write_book
 from tests.comparing import data_folder
 
+# These make small tables take the paths of large ones: salted keys, and no broadcast by size.
+LARGE_TABLE_SETTINGS = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,9 +45,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: salted keys, and no broadcast by size."""
-    configure(HOT_KEY_ROWS_SETTING, "2")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")
