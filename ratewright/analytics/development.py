@@ -6,6 +6,8 @@ after the first aggregation works on those cells.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from ratewright.functions.expressions import each, exprs, literal, named, ratio
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.claims import IS_MAPPED, NOT_VOID
-from ratewright.plans.quarterly import ONLEVEL_MEASURES, coverage_totals
 from ratewright.sources.schemas import CLAIMS_TABLE
 from ratewright.study import STUDY, Study
 
@@ -30,7 +31,9 @@ def build_triangle(records: DataFrame, study: Study) -> DataFrame:
         .selectExpr("*", *named(amounts, origin="int(acc_mo div 100 * 4 + (acc_mo % 100 - 1) div 3)"))
         .selectExpr("*", *named(lag=f"greatest({quarter_index('date(trans_ts)')} - origin, 0)"))
     )
-    first_bookings = bookings.where("clm_num IS NOT NULL").groupBy("cvg", "origin", "clm_num").agg(*exprs(lag="min(lag)"))
+    first_bookings = bookings.where("clm_num IS NOT NULL").groupBy("cvg", "origin", "clm_num").agg(
+        *exprs(lag="min(lag)")
+    )
     movements = [
         bookings.select("cvg", "origin", "lag", *amounts),
         first_bookings.selectExpr("cvg", "origin", "lag", *named(claims="1")),
@@ -69,12 +72,18 @@ def develop_to_ultimate(triangle: DataFrame) -> DataFrame:
         .selectExpr("*", *named(link=f"if(is_oldest AND earlier > 0 AND later > 0, {ratio('later', 'earlier')}, 1D)"))
         .withColumn("to_ultimate", F.product("link").over(from_lag_on))
         .where("next_incurred IS NULL")
-        .selectExpr(
-            "cvg", "yyyyqt", "dev_lag AS latest_lag", "incurred", "to_ultimate", "incurred * to_ultimate AS ultimate_loss"
-        )
+        .selectExpr("cvg", "yyyyqt", "dev_lag AS latest_lag", "incurred", "to_ultimate")
+        .selectExpr("*", *named(ultimate_loss="incurred * to_ultimate"))
     )
 
 
+def developing_quarters(book: Book) -> DataFrame:
+    """Quarterly totals on incurred loss with `to_ultimate`, which is 1 where the triangle has no such row."""
+    book = book.variant(replace(book.study, loss_basis="incurred"))
+    factors = develop_to_ultimate(build_triangle(book.records, book.study)).select("cvg", "yyyyqt", "to_ultimate")
+    return book.quarter_totals.join(factors, ["cvg", "yyyyqt"], "left").fillna({"to_ultimate": 1.0})
+
+
 def loss_triangle(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Development triangles of paid loss, incurred loss and reported claims, by quarter of booking."""
     return build_triangle(Book(spark, folder, study).records, study)
@@ -85,6 +94,22 @@ def chain_ladder_ultimates(spark: SparkSession, folder: str, study: Study = STUD
     return develop_to_ultimate(loss_triangle(spark, folder, study))
 
 
+def cape_cod_ultimates(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
+    """Ultimate loss as the reported loss plus what on-level premium implies is still unreported.
+
+    The expected loss ratio is the coverage's loss over the premium that has had time to produce
+    it. Young quarters lean on that instead of multiplying their few claims, as the chain ladder does.
+    """
+    of_coverage = "OVER (PARTITION BY cvg)"
+    expected = ratio(f"sum(loss) {of_coverage}", f"sum(olep / to_ultimate) {of_coverage}")
+    return (
+        developing_quarters(Book(spark, folder, study))
+        .selectExpr("cvg", "yyyyqt", "olep", "loss", "to_ultimate", *named(expected_loss_ratio=expected))
+        .selectExpr("*", *named(unreported_loss="coalesce(olep * expected_loss_ratio * (1 - 1 / to_ultimate), 0)"))
+        .selectExpr("*", *named(ultimate_loss="loss + unreported_loss"))
+    )
+
+
 def rate_indication(
     spark: SparkSession,
     folder: str,
@@ -97,13 +122,10 @@ def rate_indication(
 
     Losses are developed to ultimate, trended to the target quarter and set against on-level premium.
     """
-    book = Book(spark, folder, study)
-    factors = develop_to_ultimate(build_triangle(book.records, study)).select("cvg", "yyyyqt", "to_ultimate")
-    ultimate = "loss * coalesce(to_ultimate, 1D)"
+    ultimate = "loss * to_ultimate"
     years_ahead = f"({index_of_quarter(str(target_quarter))} - {index_of_quarter('yyyyqt')}) / 4"
     return (
-        coverage_totals(book.experience, ["yyyyqt"], [*ONLEVEL_MEASURES, "cents_loss"], study)
-        .join(factors, ["cvg", "yyyyqt"], "left")
+        developing_quarters(Book(spark, folder, study))
         .groupBy("cvg")
         .agg(
             *exprs(
@@ -124,7 +146,10 @@ def open_reserves_by_quarter(spark: SparkSession, folder: str, study: Study = ST
     Bookings are first summed per claim and quarter, so no claim has more rows than there are quarters.
     """
     quarters = study.quarter_indexes
-    amounts = {"cents_open_reserve": source_cents("coalesce(reserve_change, 0)"), "cents_paid_to_date": source_cents(PAID)}
+    amounts = {
+        "cents_open_reserve": source_cents("coalesce(reserve_change, 0)"),
+        "cents_paid_to_date": source_cents(PAID),
+    }
     so_far = "OVER (PARTITION BY clm_num ORDER BY booked)"
     balances = (
         Book(spark, folder, study)

@@ -29,13 +29,19 @@ def daily_in_force(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
         for counted, intervals in {"vehicles": vehicles, "policies": spells}.items()
     )
     first_day = literal(study.start)
-    moves = {"started": f"count_if(vehicles > 0 AND day >= {first_day})", "ended": f"count_if(vehicles < 0 AND day >= {first_day})"}
+    moves = {
+        "started": f"count_if(vehicles > 0 AND day >= {first_day})",
+        "ended": f"count_if(vehicles < 0 AND day >= {first_day})",
+    }
     counts = ("vehicles", "policies")
     daily = steps.groupBy(*exprs(as_of_dt=f"greatest(day, {first_day})")).agg(*exprs(each("sum({})", counts), **moves))
     return (
         day_calendar(spark, study.start, study.end, "as_of_dt")
         .join(daily, "as_of_dt", "left")
-        .selectExpr("as_of_dt", *named(each("coalesce(sum({}) OVER (ORDER BY as_of_dt), 0)", counts), **each("coalesce({}, 0)", moves)))
+        .selectExpr(
+            "as_of_dt",
+            *named(each("coalesce(sum({}) OVER (ORDER BY as_of_dt), 0)", counts), **each("coalesce({}, 0)", moves)),
+        )
     )
 
 
@@ -75,7 +81,9 @@ def monthly_premium_roll_forward(spark: SparkSession, folder: str, study: Study
     )
     # Offering each month's totals to the whole calendar also gives a row to the months without any.
     calendar = months.selectExpr("*", *named(shown=f"explode(sequence({first}, {last}))"))
-    return calendar.groupBy("co_cd", *exprs(month_start=opening("shown"))).agg(*exprs(each("sum(if(month = shown, {}, 0))", amounts)))
+    return calendar.groupBy("co_cd", *exprs(month_start=opening("shown"))).agg(
+        *exprs(each("sum(if(month = shown, {}, 0))", amounts))
+    )
 
 
 def approx_policy_counts(spark: SparkSession, folder: str, study: Study = STUDY, sketch_bits: int = 14) -> DataFrame:
@@ -91,7 +99,11 @@ def approx_policy_counts(spark: SparkSession, folder: str, study: Study = STUDY,
         split_by_quarter(policies, *COVER, study.start, study.end)
         .groupBy("terrty_cd", "yyyy", "yyyyqt")
         .agg(*exprs(sketch=f"hll_sketch_agg(policy, {sketch_bits})"))
-        .selectExpr("terrty_cd AS own", "sketch", "stack(3, 'quarter', yyyyqt, 'year', yyyy, 'all', 0) AS (period_type, period_id)")
+        .selectExpr(
+            "terrty_cd AS own",
+            "sketch",
+            "stack(3, 'quarter', yyyyqt, 'year', yyyy, 'all', 0) AS (period_type, period_id)",
+        )
         .selectExpr("*", "stack(2, false, own, true, string(NULL)) AS (all_territories, terrty_cd)")
         .groupBy("period_type", "period_id", "all_territories", "terrty_cd")
         .agg(*exprs(policies="hll_sketch_estimate(hll_union_agg(sketch))"))

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.functions.amounts import from_units, money, publish, to_cents
+from ratewright.functions.amounts import from_units, money, money_sum, publish, to_cents
 from ratewright.functions.dates import accident_year
-from ratewright.functions.expressions import exprs, literal, literals, named
+from ratewright.functions.expressions import exprs, literal, literals, named, ratio
 from ratewright.operators.calendar import day_calendar
 from ratewright.plans.book import Book
 from ratewright.plans.claims import FEATURE_KEYS
@@ -23,7 +23,9 @@ LIMITS = (10_000, 25_000, 50_000, 100_000, 250_000, 500_000)
 def sized_features(book: Book) -> DataFrame:
     """Features with a positive incurred loss, attached to a term or not, and that loss in `cents`."""
     positive = book.features.where("inc_loss > 0")
-    return positive.selectExpr(*FEATURE_KEYS, "inc_loss", *named(accident_year=accident_year("acc_mo"), cents=to_cents("inc_loss")))
+    return positive.selectExpr(
+        *FEATURE_KEYS, "inc_loss", *named(accident_year=accident_year("acc_mo"), cents=to_cents("inc_loss"))
+    )
 
 
 def largest_claims(spark: SparkSession, folder: str, study: Study = STUDY, top: int = 20) -> DataFrame:
@@ -59,7 +61,9 @@ def loss_layers(
     groups = sized_features(Book(spark, folder, study)).groupBy(*GROUP).agg(*exprs(sums))
     rows = ", ".join(f"{limit}, over_{limit}, capped_{limit}" for limit in limits)
     layers = groups.selectExpr("*", f"stack({len(limits)}, {rows}) AS (loss_limit, features_over, capped)")
-    amounts = named(cents_capped_loss="capped", cents_excess_loss="total - capped", limit_factor=f"capped / capped_{basic_limit}")
+    amounts = named(
+        cents_capped_loss="capped", cents_excess_loss="total - capped", limit_factor=f"capped / capped_{basic_limit}"
+    )
     return publish(layers.selectExpr(*GROUP, "loss_limit", "features", "features_over", *amounts))
 
 
@@ -116,3 +120,18 @@ def catastrophe_days(
         .selectExpr("*", *named(is_catastrophe=is_spike))
         .selectExpr("*", *named(event_start=f"if(is_catastrophe, coalesce({after_last_calm_day}, {first_day}), NULL)"))
     )
+
+
+def catastrophe_load(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
+    """Comprehensive loss per year with its own storms taken out and the long-run storm load put in.
+
+    `load_factor` is all loss over all ordinary loss, so the smoothed years add up to the actual ones.
+    """
+    sums = exprs(
+        events="count_if(loss_dt = event_start)",
+        catastrophe_loss=money_sum("if(is_catastrophe, inc_loss, 0)"),
+        ordinary_loss=money_sum("if(is_catastrophe, 0, inc_loss)"),
+    )
+    years = catastrophe_days(spark, folder, study).groupBy(*exprs(loss_year="year(loss_dt)")).agg(*sums)
+    load = ratio("sum(catastrophe_loss + ordinary_loss) OVER ()", "sum(ordinary_loss) OVER ()")
+    return years.selectExpr("*", *named(load_factor=load, smoothed_loss=f"ordinary_loss * {load}"))

@@ -10,7 +10,7 @@ from ratewright.functions.expressions import each, exprs, named, ratio
 from ratewright.operators.reshape import unpivot_categories, unpivot_columns, wide_columns
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.book import Book
-from ratewright.plans.quarterly import CLAIM_MEASURES, all_coverages, coverage_totals, premium_measures
+from ratewright.plans.quarterly import all_coverages, coverage_totals
 from ratewright.study import STUDY, Study
 
 # Claims that make a frequency 90% sure to lie within 5% of its true value.
@@ -37,9 +37,7 @@ def pooled_ratio(name: str, group: str) -> str:
 
 def loss_ratio_by_quarter(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The book's totals per accident quarter and coverage, and every ratio between them."""
-    measures = (*premium_measures(study), *CLAIM_MEASURES)
-    totals = coverage_totals(Book(spark, folder, study).experience, ["yyyyqt"], measures, study, keep_nulls=True)
-    return with_ratios(totals, *RATIOS)
+    return with_ratios(Book(spark, folder, study).quarter_totals, *RATIOS)
 
 
 def one_way_relativities(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -71,10 +69,14 @@ def loss_ratio_cube(spark: SparkSession, folder: str, study: Study = STUDY) -> D
         book.experience.selectExpr("*", *named(accident_year=f"explode(array({year_of_quarter('yyyyqt')}, NULL))"))
         .groupBy("pol_pk", "accident_year")
         .agg(*exprs(each("coalesce(sum({}), 0)", wide_columns(["ticks_ee", *amounts], study.coverages))))
-        .selectExpr("*", *named({f"{measure}_all": all_coverages(measure, study) for measure in ("ticks_ee", *amounts)}))
+        .selectExpr(
+            "*", *named({f"{measure}_all": all_coverages(measure, study) for measure in ("ticks_ee", *amounts)})
+        )
         .join(book.terms("undwrtg_tier", "terr"), "pol_pk", "left")
     )
-    exposed = {f"terms_{name.lower()}": f"count_if(pol_pk IS NOT NULL AND ticks_ee_{name.lower()} > 0)" for name in categories}
+    exposed = {
+        f"terms_{name.lower()}": f"count_if(pol_pk IS NOT NULL AND ticks_ee_{name.lower()} > 0)" for name in categories
+    }
     cells = term_years.groupBy("accident_year", "undwrtg_tier", "terr").agg(
         *exprs({**exposed, **each("sum({})", wide_columns(amounts, categories))})
     )
@@ -96,7 +98,9 @@ def rolling_year_trend(spark: SparkSession, folder: str, study: Study = STUDY, f
     The trend is fitted to the last `fit_quarters` points, and only if all of them are positive.
     """
     book = Book(spark, folder, study.without_onlevel())
-    quarters = coverage_totals(book.experience_with("terr"), ["terr", "yyyyqt"], ["ticks_ee", "rptxcwop", "cents_loss"], study)
+    quarters = coverage_totals(
+        book.experience_with("terr"), ["terr", "yyyyqt"], ["ticks_ee", "rptxcwop", "cents_loss"], study
+    )
     indexes = study.quarter_indexes
     in_year = f"point - {index_of_quarter('yyyyqt')} BETWEEN 0 AND 3"
     # Offering every quarter to every point also gives a row to the points that have no data.
@@ -116,7 +120,9 @@ def rolling_year_trend(spark: SparkSession, folder: str, study: Study = STUDY, f
     fitted = f"OVER (PARTITION BY cvg, terr ORDER BY point ROWS {fit_quarters - 1} PRECEDING)"
     slope = f"regr_slope(ln(pure_premium), point) {fitted}"
     trend = f"if(count_if(pure_premium > 0) {fitted} = {fit_quarters}, exp(4 * {slope}), NULL)"
-    return with_ratios(years, "frequency", "pure_premium").selectExpr("*", *named(annual_trend_factor=trend)).drop("point")
+    return with_ratios(years, "frequency", "pure_premium").selectExpr(
+        "*", *named(annual_trend_factor=trend)
+    ).drop("point")
 
 
 def agency_scorecard(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
@@ -150,7 +156,9 @@ def territory_credibility(
     """
     book = Book(spark, folder, study.without_onlevel())
     places = ("terr", "grgng_zip_cd")
-    zips = coverage_totals(book.experience_with(*places), places, ["ticks_ee", "rptxcwop", "cents_loss"], study, exposed_only=True)
+    zips = coverage_totals(
+        book.experience_with(*places), places, ["ticks_ee", "rptxcwop", "cents_loss"], study, exposed_only=True
+    )
 
     def credibility(claims: str) -> str:
         return f"least(sqrt({claims} / {full_credibility}), 1)"
@@ -164,6 +172,10 @@ def territory_credibility(
         pooled_ratio("pure_premium", "cvg"),
     )
     weighed = zips.selectExpr(
-        "cvg", *places, "ee", "rptxcwop", "loss", *named(credibility=credibility("rptxcwop"), territory_pure_premium=territory)
+        "cvg", *places, "ee", "rptxcwop", "loss", *named(
+            credibility=credibility("rptxcwop"), territory_pure_premium=territory
+        )
+    )
+    return weighed.selectExpr(
+        "*", *named(blended_pure_premium=blend("credibility", ratio("loss", "ee"), "territory_pure_premium"))
     )
-    return weighed.selectExpr("*", *named(blended_pure_premium=blend("credibility", ratio("loss", "ee"), "territory_pure_premium")))

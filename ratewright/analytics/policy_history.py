@@ -19,7 +19,9 @@ from ratewright.study import STUDY, Study
 GRACE_DAYS = 30
 
 
-def with_renewal(terms: DataFrame, study: Study, carry: tuple[str, ...] = (), grace_days: int = GRACE_DAYS) -> DataFrame:
+def with_renewal(
+    terms: DataFrame, study: Study, carry: tuple[str, ...] = (), grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Terms whose grace period is over, with the `following` term, `gap_days` and `renewed`.
 
     `terms` has one row per `pol_num` and `pol_pk` with `start_dt` and `expiry_dt`. A policy's terms
@@ -42,7 +44,13 @@ def term_renewals(spark: SparkSession, folder: str, study: Study = STUDY) -> Dat
         .groupBy("pol_num", "pol_pk", "pol_state_eff_dt")
         .agg(*exprs(row_xptn_dt="max(row_xptn_dt)", cents="sum(cents_ft_prmm_total)"))
         .groupBy("pol_num", "pol_pk")
-        .agg(*exprs(start_dt="min(pol_state_eff_dt)", expiry_dt="max(row_xptn_dt)", cents_premium="min_by(cents, pol_state_eff_dt)"))
+        .agg(
+            *exprs(
+                start_dt="min(pol_state_eff_dt)",
+                expiry_dt="max(row_xptn_dt)",
+                cents_premium="min_by(cents, pol_state_eff_dt)",
+            )
+        )
     )
     following = named(next_pol_pk="following.pol_pk", cents_next_premium="following.cents_premium")
     linked = with_renewal(terms, study, ("pol_pk", "cents_premium"))
@@ -81,24 +89,37 @@ def prior_claims_at_term_start(
     terms = term_spans(book.scoped).drop("expiry_dt")
     visible = (
         book.records.where("pol_num IS NOT NULL AND loss_dt IS NOT NULL AND trans_ts IS NOT NULL")
-        .selectExpr("*", *named(opens="date_add(greatest(loss_dt, date(trans_ts)), 1)", closes=f"date_add(loss_dt, {lookback_days + 1})"))
+        .selectExpr(
+            "*",
+            *named(
+                opens="date_add(greatest(loss_dt, date(trans_ts)), 1)", closes=f"date_add(loss_dt, {lookback_days + 1})"
+            ),
+        )
         .where("opens < closes")
     )
     claims = merge_spells(visible.where("clm_num IS NOT NULL"), ["pol_num", "clm_num"], "opens", "closes")
     keys = ("pol_num", "start_dt")
     events = [
-        boundaries(visible, "opens", "closes", "start_dt").selectExpr(*keys, "loss_dt", *named(paid=f"step * {source_cents(PAID)}")),
+        boundaries(visible, "opens", "closes", "start_dt").selectExpr(
+            *keys, "loss_dt", *named(paid=f"step * {source_cents(PAID)}")
+        ),
         boundaries(claims, "opens", "closes", "start_dt").selectExpr(*keys, *named(claims="step")),
         terms.selectExpr(*keys, *named(asked="true")),
     ]
-    daily = union_all(events).groupBy(*keys).agg(*exprs(each("sum({})", ["paid", "claims"]), **each("max({})", ["loss_dt", "asked"])))
+    daily = union_all(events).groupBy(*keys).agg(
+        *exprs(each("sum({})", ["paid", "claims"]), **each("max({})", ["loss_dt", "asked"]))
+    )
     so_far = "OVER (PARTITION BY pol_num ORDER BY start_dt)"
     history = daily.selectExpr(
-        *keys, "asked", *named(each("sum({}) " + so_far, ["paid", "claims"]), age=f"datediff(start_dt, max(loss_dt) {so_far})")
+        *keys, "asked", *named(
+            each("sum({}) " + so_far, ["paid", "claims"]), age=f"datediff(start_dt, max(loss_dt) {so_far})"
+        )
     )
     figures = named(
         prior_claims="coalesce(claims, 0)",
         cents_prior_paid="coalesce(paid, 0)",
         days_since_loss=f"if(age <= {lookback_days}, age, NULL)",
     )
-    return publish(salted_join(terms, history.where("asked"), keys, spread=["pol_pk"]).selectExpr(*terms.columns, *figures))
+    return publish(
+        salted_join(terms, history.where("asked"), keys, spread=["pol_pk"]).selectExpr(*terms.columns, *figures)
+    )

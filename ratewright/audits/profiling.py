@@ -39,13 +39,24 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         cells: dict[str, dict[int, str]] = {}
         for position, (table, column, data_type) in enumerate(columns):
             if (data_type in AS_NUMBER) == numbers:
-                cells.setdefault(table, {})[position] = (AS_NUMBER[data_type][0] if numbers else "string({})").format(column)
-        values = union_all(unpivot_columns(tables[table], [], found, "position", "value") for table, found in cells.items())
-        counts = {"row_count": "sum(count)", "null_count": "sum(if(value IS NULL, count, 0))", "distinct_count": "count(value)"}
+                cells.setdefault(table, {})[position] = (
+                    AS_NUMBER[data_type][0] if numbers else "string({})"
+                ).format(column)
+        values = union_all(
+            unpivot_columns(tables[table], [], found, "position", "value") for table, found in cells.items()
+        )
+        counts = {
+            "row_count": "sum(count)",
+            "null_count": "sum(if(value IS NULL, count, 0))",
+            "distinct_count": "count(value)",
+        }
         return values.groupBy("position", "value").count().groupBy("position").agg(*exprs(counts, **more))
 
     def shown(extreme: str) -> str:
-        branches = [f"WHEN {literal(kind)} THEN string({back.format(f'{extreme}_number')})" for kind, (_, back) in AS_NUMBER.items()]
+        branches = [
+            f"WHEN {literal(kind)} THEN string({back.format(f'{extreme}_number')})"
+            for kind, (_, back) in AS_NUMBER.items()
+        ]
         times = f"WHEN 'timestamp_ntz' THEN left({extreme}_text, {WHOLE_SECONDS})"
         return f"CASE data_type {' '.join(branches)} {times} ELSE {extreme}_text END"
 
@@ -57,7 +68,9 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         max_length="max(length(value))",
         padded_count="sum(if(startswith(value, ' ') OR endswith(value, ' '), count, 0))",
     )
-    listing = pa.table([range(len(columns)), *zip(*columns)], names=["position", "table_name", "column_name", "data_type"])
+    listing = pa.table(
+        [range(len(columns)), *zip(*columns)], names=["position", "table_name", "column_name", "data_type"]
+    )
     return (
         spark.createDataFrame(listing)
         .join(union_all([numbers, texts]), "position", "left")
@@ -91,7 +104,9 @@ def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) ->
 
     def distinct_rows(name: str) -> DataFrame:
         rows = book.table(name)
-        return rows.groupBy(*rows.columns).count().selectExpr("veh_unit_pk", f"{literal(name)} AS source", "count AS rows")
+        return rows.groupBy(*rows.columns).count().selectExpr(
+            "veh_unit_pk", f"{literal(name)} AS source", "count AS rows"
+        )
 
     vehicles = book.table(schemas.VEHICLE_TABLE).selectExpr("veh_unit_pk", "'vehicle' AS source", "1L AS rows")
     tagged = union_all([vehicles, *map(distinct_rows, details)]).selectExpr("*", *named(repeats="rows - 1"))
@@ -106,7 +121,9 @@ def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) ->
         "orphan_rows": "sum(rows_{0}) FILTER (WHERE veh_unit_pk IS NOT NULL AND rows_vehicle IS NULL)",
         "missing_vehicles": "sum(rows_vehicle) FILTER (WHERE rows_{0} IS NULL)",
     }
-    totals = {f"{figure}_{name}": f"coalesce({sql.format(name)}, 0)" for name in details for figure, sql in figures.items()}
+    totals = {
+        f"{figure}_{name}": f"coalesce({sql.format(name)}, 0)" for name in details for figure, sql in figures.items()
+    }
     return unpivot_categories(per_key.agg(*exprs(totals)), list(figures), details, "table_name")
 
 

@@ -54,7 +54,9 @@ def vehicle_quarantine(spark: SparkSession, folder: str, output: str | None = No
     vehicles = read_table(spark, folder, schemas.VEHICLE_TABLE, schemas.VEHICLE_SCHEMA)
     broken = ", ".join(f"if({rule}, {literal(reason)}, NULL)" for reason, rule in VEHICLE_RULES.items())
     reasons = f"split(nullif(concat_ws(',', {broken}), ''), ',')"
-    stored = set_aside(vehicles, "reasons", reasons, output or scratch_folder(spark, "quarantine"), schemas.VEHICLE_TABLE)
+    stored = set_aside(
+        vehicles, "reasons", reasons, output or scratch_folder(spark, "quarantine"), schemas.VEHICLE_TABLE
+    )
     return stored.selectExpr("veh_unit_pk", "explode(reasons) AS reason", "pol_pk", "pol_num")
 
 

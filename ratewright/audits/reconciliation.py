@@ -8,13 +8,12 @@ from ratewright.functions.amounts import INCURRED, exposure_units, from_units, m
 from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import each, exprs, first_label, literal, named
 from ratewright.operators.intervals import boundaries
-from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import union_all
 from ratewright.plans import attributes, claims
 from ratewright.plans.attachment import with_daily_figures
 from ratewright.plans.book import Book
 from ratewright.plans.exhibits import PERIOD_EXPOSURE
-from ratewright.plans.quarterly import slice_by_quarter
+from ratewright.plans.quarterly import match_premium, slice_by_quarter
 from ratewright.plans.vehicles import is_earning
 from ratewright.sources.schemas import VEHICLE_TABLE
 from ratewright.study import STUDY, Study
@@ -90,35 +89,26 @@ def unattached_claims(spark: SparkSession, folder: str, study: Study = STUDY) ->
 def loss_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Every dollar of incurred loss between the scoped records and Exhibit 2, by year and coverage.
 
-    scoped - unmapped - unattached + overcounted - no_premium = in_exhibit. Each amount is measured
-    by itself; none is a balancing figure.
+    In every row, scoped - unmapped - unattached + overcounted - no_premium = in_exhibit.
     """
     book = Book(spark, folder, study)
-    day_keys = ("pol_num", "loss_dt", "cvg", "yyyyqt")
-    records = book.records.selectExpr("*", *named(yyyyqt=accident_quarter("acc_mo")))
-    daily = records.groupBy(*day_keys).agg(*exprs(loss=money_sum(INCURRED)))
-    matches = claims.attach(daily, book.periods, study, "left")
-
-    before_terms = {
-        "scoped": "loss",
-        "unmapped": f"if({claims.IS_MAPPED}, NULL, loss)",
-        "unattached": f"if({claims.IS_MAPPED} AND periods = 0, loss, NULL)",
-        "overcounted": f"if({claims.IS_MAPPED} AND periods > 1, loss * (periods - 1), NULL)",
-    }
-    by_day = matches.groupBy(*day_keys, "loss").agg(*exprs(periods="count(row_xptn_dt)"))
-
-    slices = slice_by_quarter(book.earning, study)
-    earned = slices.select("pol_pk", "yyyyqt").distinct().selectExpr("*", *named(has_premium="true"))
-    attached = matches.where(f"{claims.IS_MAPPED} AND row_xptn_dt IS NOT NULL")
-    by_term = attached.groupBy(*claims.TERM_QUARTER_KEYS).agg(*exprs(loss=money_sum("loss")))
-    at_terms = {"no_premium": "if(has_premium, NULL, loss)", "in_exhibit": "if(has_premium, loss, NULL)"}
-
-    amounts = [
-        by_day.selectExpr("yyyyqt", "cvg", *named(before_terms)),
-        key_join(by_term, earned, ["pol_pk", "yyyyqt"], "left").selectExpr("yyyyqt", "cvg", *named(at_terms)),
+    records = book.records.selectExpr("*", *named(yyyyqt=accident_quarter("acc_mo"), loss=INCURRED))
+    daily = records.where(claims.IS_MAPPED).groupBy(*claims.DAY_KEYS).agg(*exprs(loss=money_sum("loss")))
+    matches = claims.attach(daily, book.periods, study)
+    by_day = matches.groupBy(*daily.columns).agg(*exprs(periods="count(*)"))
+    by_term = matches.groupBy(*claims.TERM_QUARTER_KEYS).agg(*exprs(loss=money_sum("loss")))
+
+    # All mapped loss starts out as unattached, and what finds a period is taken off again.
+    mapped = f"if({claims.IS_MAPPED}, loss, 0)"
+    entries = [
+        (records, {"scoped": "loss", "unmapped": f"loss - {mapped}", "unattached": mapped}),
+        (by_day, {"unattached": "-loss", "overcounted": "loss * (periods - 1)"}),
+        (match_premium(by_term, book.earning, study, "left_anti"), {"no_premium": "loss"}),
+        (match_premium(by_term, book.earning, study, "left_semi"), {"in_exhibit": "loss"}),
     ]
-    years = union_all(amounts).groupBy(*exprs(accident_year=year_of_quarter("yyyyqt")), "cvg")
-    return years.agg(*exprs({name: money_sum(name) for name in (*before_terms, *at_terms)}))
+    ledger = union_all(rows.selectExpr("yyyyqt", "cvg", *named(amounts)) for rows, amounts in entries)
+    years = ledger.groupBy(*exprs(accident_year=year_of_quarter("yyyyqt")), "cvg")
+    return years.agg(*exprs(each(money_sum("{}"), ledger.columns[2:])))
 
 
 def exposure_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:

@@ -27,7 +27,9 @@ def overlapping_terms(spark: SparkSession, folder: str, study: Study = STUDY) ->
     later = terms.selectExpr("pol_num", "pol_pk AS later_pk", "start_dt AS overlap_start", "expiry_dt AS later_expiry")
     span = (study.start, study.valuation_date)
     return (
-        interval_join(later, terms, ["pol_num"], "overlap_start", "start_dt", "expiry_dt", span=span, spread=["later_pk"])
+        interval_join(
+            later, terms, ["pol_num"], "overlap_start", "start_dt", "expiry_dt", span=span, spread=["later_pk"]
+        )
         .where("overlap_start > start_dt OR later_pk > pol_pk")
         .selectExpr(
             "pol_num",

@@ -6,6 +6,7 @@ from ratewright.incremental import claim_totals, exhibit_updates, policy_version
 from ratewright.jobs import build, exhibits, landing, refresh, sampling
 from ratewright.plans import attachment, models, variants
 from ratewright.pricing import rate_change, regions, relativities, scores, uncertainty
+from ratewright.sources import tables
 from ratewright.streaming import alerts, claims, exposure
 
 REPORTS = {
@@ -13,6 +14,8 @@ REPORTS = {
     for report in (
         models.exhibit1,
         models.exhibit2,
+        tables.scan_policy,
+        tables.scan_claims,
         models.vehicle_base,
         models.full_term_premium,
         models.bi_limit,
@@ -36,12 +39,15 @@ REPORTS = {
         variants.exhibit_by_vehicle_class,
         variants.exhibit1_with_claims,
         variants.claim_features_true_close,
+        variants.exhibit2_corrected,
         attachment.claim_attach_once,
         attachment.vehicles_in_force_at_loss,
         landing.land_tables,
         landing.land_prefilter,
         build.build_models,
         exhibits.exhibit_checks,
+        exhibits.check_not_null,
+        exhibits.check_unique,
         exhibits.write_read_back,
         refresh.monthly_refresh,
         sampling.consistent_policy_sample,
@@ -65,10 +71,12 @@ REPORTS = {
         large_losses.largest_claims,
         large_losses.loss_layers,
         large_losses.catastrophe_days,
+        large_losses.catastrophe_load,
         large_losses.approx_severity_quantiles,
         development.rate_indication,
         development.loss_triangle,
         development.chain_ladder_ultimates,
+        development.cape_cod_ultimates,
         development.open_reserves_by_quarter,
         in_force.daily_in_force,
         in_force.monthly_premium_roll_forward,

@@ -25,14 +25,24 @@ from ratewright.study import STUDY, Study
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 100
+STUDY_SWITCHES = ("valuation_date", "first_quarter", "loss_basis", "coverages")
 
 
 def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=40)
 
 
+def _study(arguments: argparse.Namespace) -> Study:
+    """The standard study, or that of the report asked for, changed by the settings file and the switches."""
+    own = inspect.signature(REPORTS[arguments.name]).parameters.get("study") if "name" in arguments else None
+    switches = {name: getattr(arguments, name) for name in STUDY_SWITCHES}
+    return study_from(read_settings(arguments.config), own.default if own else STUDY, **switches)
+
+
 def _groups(arguments: argparse.Namespace, study: Study) -> list[landing.SourceGroup]:
-    return groups_from(read_settings(arguments.config), study, policy=arguments.policy_source, claims=arguments.claims_source)
+    return groups_from(
+        read_settings(arguments.config), study, policy=arguments.policy_source, claims=arguments.claims_source
+    )
 
 
 def _verdict(spark: SparkSession, output: str, results: DataFrame) -> int:
@@ -47,7 +57,11 @@ def _verdict(spark: SparkSession, output: str, results: DataFrame) -> int:
 
 def land_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
     """Copy source tables into the landing folder."""
-    _show(landing.describe_landed(landing.land(spark, _groups(arguments, study), arguments.landing, study, arguments.only)))
+    _show(
+        landing.describe_landed(
+            landing.land(spark, _groups(arguments, study), arguments.landing, study, arguments.only)
+        )
+    )
     return 0
 
 
@@ -81,7 +95,7 @@ def parity_command(spark: SparkSession, arguments: argparse.Namespace, study: St
 def report_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
     """Run one report, merge or stream by name; show its first rows, and store all if there is an output folder."""
     report = REPORTS[arguments.name]
-    offered = {"output": arguments.output, "pace": Pace(interval=arguments.every), **({} if study == STUDY else {"study": study})}
+    offered = {"study": study, "output": arguments.output, "pace": Pace(interval=arguments.every)}
     accepted = inspect.signature(report).parameters
     rows = report(spark, arguments.landing, **{name: value for name, value in offered.items() if name in accepted})
     _show(write_table(rows, arguments.output, arguments.name) if arguments.output else rows)
@@ -108,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(run.__name__.removesuffix("_command"), help=run.__doc__, parents=[common, *parents])
+        subparser = commands.add_parser(
+            run.__name__.removesuffix("_command"), help=run.__doc__, parents=[common, *parents]
+        )
         subparser.set_defaults(run=run)
         return subparser
 
@@ -130,9 +146,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
-    switches = {name: getattr(arguments, name) for name in ("valuation_date", "first_quarter", "loss_basis", "coverages")}
     try:
-        study = study_from(read_settings(arguments.config), **switches)
+        study = _study(arguments)
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     try:

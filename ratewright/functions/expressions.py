@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark would otherwise expand ${...} from its settings.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
+
 
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[str]:
     """Arguments for `selectExpr` from output names and SQL expressions."""
@@ -27,7 +30,7 @@ def each(template: str, columns: Iterable[str]) -> dict[str, str]:
 def literal(value: str | date | float) -> str:
     """A Python value as a SQL literal. Floats become doubles, where SQL would read a decimal."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"{float(value)!r}D" if isinstance(value, float) else str(int(value))

@@ -50,7 +50,9 @@ class ClaimTotals:
         movements = claims.roll_up_to_terms(_movements(arrived, self.ledger.read_batches(applied)), periods, study)
         movements = materialize(movements.selectExpr("*", *named(last_batch=str(batch))), "movements")
         current = key_join(self.totals.read(), movements.select(*keys), keys, "left_semi", null_safe=True)
-        merged = union_all([current, movements]).groupBy(*keys).agg(*exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)"))
+        merged = union_all([current, movements]).groupBy(*keys).agg(
+            *exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)")
+        )
         self.totals.apply(merged, batch)
 
 

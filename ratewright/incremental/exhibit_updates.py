@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money_sum
 from ratewright.functions.expressions import exprs, literal, named
-from ratewright.operators.calendar import quarter_calendar
 from ratewright.operators.joins import salted_join
+from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.quarterly import all_coverages
 from ratewright.plans.vehicles import PERIOD_KEYS
@@ -41,26 +41,38 @@ class TermExhibit:
         if self.table.has(batch):
             return
         touched = changes.select("pol_pk").distinct()
-        vehicles = salted_join(book.table(VEHICLE_TABLE), touched, ["pol_pk"], "left_semi", spread=["veh_unit_pk"], null_safe=True)
+        vehicles = salted_join(
+            book.table(VEHICLE_TABLE), touched, ["pol_pk"], "left_semi", spread=["veh_unit_pk"], null_safe=True
+        )
         vehicles = materialize(vehicles, "touched-vehicles")
         rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **book.details_of(vehicles)).exhibit1
         self.table.apply(rebuilt.selectExpr("*", *named(built_in=literal(str(batch)))), batch, touched)
 
 
 class QuarterExhibit:
-    """A stored Exhibit 2 whose quarters can be replaced one by one, each row with its `valuation_dt`."""
+    """A stored Exhibit 2 in which any range of quarters can be replaced. Each row has its `valuation_dt`.
+
+    A batch's name begins with its range, so reading takes a filter per batch and no join.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = VersionedTable(spark, f"{output}/exhibit2_by_quarter", ["yyyyqt"])
+        self._table = VersionedTable(spark, f"{output}/exhibit2_by_quarter")
 
-    def restate(self, book: Book, from_quarter: int, batch: BatchId) -> None:
-        """Replace all quarters from the given one on. Earlier quarters are neither computed nor rewritten."""
-        if self.table.has(batch):
-            return
-        study = replace(book.study, first_quarter=max(from_quarter, book.study.first_quarter))
-        rows = book.variant(study).exhibit2.selectExpr("*", *named(valuation_dt=literal(study.valuation_date)))
-        quarters = quarter_calendar(book.spark, *study.calendar_years).where(f"yyyyqt >= {from_quarter}")
-        self.table.apply(rows, batch, quarters)
+    def restate(self, book: Book, name: str, first_quarter: int, last_quarter: int = 999904) -> None:
+        """Replace a range of quarters in one step. The files of other quarters are left as they are."""
+        study = replace(book.study, first_quarter=max(first_quarter, book.study.first_quarter))
+        rows = book.variant(study).exhibit2.where(f"yyyyqt <= {last_quarter}")
+        dated = rows.selectExpr("*", *named(valuation_dt=literal(study.valuation_date)))
+        self._table.apply(dated.sortWithinPartitions("yyyyqt"), f"{first_quarter}-{last_quarter}-{name}")
+
+    def read(self) -> DataFrame:
+        """Every quarter as the latest batch that covers it has it."""
+        parts, replaced = [], "false"
+        for batch in reversed(self._table.batches()):
+            parts.append(self._table.read_batches([batch]).where(f"NOT ({replaced})"))
+            first_quarter, last_quarter, _ = batch.split("-", 2)
+            replaced += f" OR yyyyqt BETWEEN {first_quarter} AND {last_quarter}"
+        return union_all(parts)
 
 
 def exhibit1_incremental_merge(
@@ -70,7 +82,9 @@ def exhibit1_incremental_merge(
     book = Book(spark, folder, study)
     exhibit = TermExhibit(spark, output or scratch_folder(spark, "term-exhibit"))
     exhibit.load(book.variant(**{VEHICLE_TABLE: book.recorded_before(VEHICLE_TABLE, since)}))
-    exhibit.merge(book, book.table(VEHICLE_TABLE).where(f"NOT {was_recorded_before(VEHICLE_TABLE, since)}"), f"since-{since}")
+    exhibit.merge(
+        book, book.table(VEHICLE_TABLE).where(f"NOT {was_recorded_before(VEHICLE_TABLE, since)}"), f"since-{since}"
+    )
     shown = ("agency", "bi_lmt", "ppa_cnt", "terr", "ee_total", "ep_total", "olep_total")
     return exhibit.table.read().selectExpr(*PERIOD_KEYS, *shown, *named(rebuilt=f"built_in != {literal(FIRST_BUILD)}"))
 
@@ -85,10 +99,12 @@ def quarter_restatement(
 ) -> DataFrame:
     """Store Exhibit 2 as it was published, restate its recent quarters, and total each stored quarter."""
     book = Book(spark, folder, study)
-    as_published = book.variant(replace(study, valuation_date=published), **{CLAIMS_TABLE: book.recorded_before(CLAIMS_TABLE, published)})
+    as_published = book.variant(
+        replace(study, valuation_date=published), **{CLAIMS_TABLE: book.recorded_before(CLAIMS_TABLE, published)}
+    )
     exhibit = QuarterExhibit(spark, output or scratch_folder(spark, "quarter-exhibit"))
-    exhibit.restate(as_published, study.first_quarter, FIRST_BUILD)
-    exhibit.restate(book, from_quarter, f"from-{from_quarter}-at-{study.valuation_date}")
+    exhibit.restate(as_published, FIRST_BUILD, study.first_quarter)
+    exhibit.restate(book, f"at-{study.valuation_date}", from_quarter)
     totals = exprs(
         row_count="count(*)",
         ee_pd="CAST(coalesce(sum(ee_pd), 0) AS DECIMAL(18, 4))",
@@ -97,4 +113,4 @@ def quarter_restatement(
         loss=money_sum(all_coverages("loss", study)),
         rpt_cnt=f"sum({all_coverages('rpt_cnt', study)})",
     )
-    return exhibit.table.read().groupBy("yyyyqt", "valuation_dt").agg(*totals)
+    return exhibit.read().groupBy("yyyyqt", "valuation_dt").agg(*totals)

@@ -34,7 +34,9 @@ def versions(vehicles: DataFrame) -> DataFrame:
         first_vehicles(vehicles)
         .selectExpr("*", *named(unchanged=f"{details} <=> lag({details}) {in_order}"))
         .where("NOT unchanged")
-        .selectExpr("pol_num", *named(valid_from="cur_term_eff_dt", valid_to=f"lead(cur_term_eff_dt) {in_order}"), *TRACKED)
+        .selectExpr(
+            "pol_num", *named(valid_from="cur_term_eff_dt", valid_to=f"lead(cur_term_eff_dt) {in_order}"), *TRACKED
+        )
         .selectExpr("*", *named(is_current="valid_to IS NULL"))
     )
 

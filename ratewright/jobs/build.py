@@ -16,9 +16,9 @@ from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
 from ratewright.plans.attributes import greatest_bi_limit
 from ratewright.plans.book import Book
-from ratewright.sources.schemas import COVERAGE_TABLE, check_schema, source_schemas
+from ratewright.sources.schemas import COVERAGE_TABLE, source_schemas
 from ratewright.sources.scratch import scratch_folder
-from ratewright.sources.tables import read_table, write_table
+from ratewright.sources.tables import read_checked, write_table
 from ratewright.study import STUDY, Study
 
 CHECK_RESULTS = "exhibit_checks"
@@ -26,10 +26,9 @@ CHECK_RESULTS = "exhibit_checks"
 
 def check_landed(book: Book) -> None:
     """Raise `SchemaError` if the files of a landed table lack a column or have it with another type."""
+    read = partial(read_checked, book.spark, book.folder)
     expected = source_schemas(book.study)
-    landed = run_together(book.spark, **{name: partial(read_table, book.spark, book.folder, name) for name in expected})
-    for name, table in landed.items():
-        check_schema(name, table, expected[name])
+    run_together(book.spark, **{name: partial(read, name, schema) for name, schema in expected.items()})
 
 
 def build(book: Book, output: str) -> dict[str, DataFrame]:
@@ -76,12 +75,16 @@ def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> Dat
         table.selectExpr(*named(model=literal(name)), *(key for key in keys.values() if key in table.columns))
         for name, table in models.items()
     )
-    counts = rows.groupBy("model").agg(*exprs({name: f"count(DISTINCT {key})" for name, key in keys.items()}, row_count="count(*)"))
+    counts = rows.groupBy("model").agg(
+        *exprs({name: f"count(DISTINCT {key})" for name, key in keys.items()}, row_count="count(*)")
+    )
     figures = {"row_count": "coalesce(row_count, 0)"}
     for figure, key in keys.items():
         has_key = one_of("model", [name for name, table in models.items() if key in table.columns])
         figures[figure] = f"if({has_key}, coalesce({figure}, 0), NULL)"
-    return spark.createDataFrame(pa.table({"model": list(models)})).join(counts, "model", "left").selectExpr("model", *named(figures))
+    return spark.createDataFrame(pa.table({"model": list(models)})).join(counts, "model", "left").selectExpr(
+        "model", *named(figures)
+    )
 
 
 def build_models(spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None) -> DataFrame:

@@ -40,7 +40,9 @@ class SourceGroup:
 def policy_group(source: Source | None, study: Study = STUDY, prefix: str = "") -> SourceGroup:
     """The tables of the policy warehouse, whole, found under their logical names after a `prefix`."""
     names = [schemas.VEHICLE_TABLE, *schemas.vehicle_detail_tables(study)]
-    return SourceGroup("policy", source, {name: Extract("{prefix}" + name, split_by="veh_unit_pk") for name in names}, prefix)
+    return SourceGroup(
+        "policy", source, {name: Extract("{prefix}" + name, split_by="veh_unit_pk") for name in names}, prefix
+    )
 
 
 def claims_group(source: Source | None, study: Study = STUDY) -> SourceGroup:
@@ -90,7 +92,9 @@ def describe_landed(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column, data_type in table.dtypes:
             figures[f"null_count_{column}"] = f"count(*) - count(`{column}`)"
             figures[f"amount_sum_{column}"] = money(f"sum(`{column}`)" if data_type == schemas.MONEY else "NULL")
-        return unpivot_categories(table.agg(*exprs(figures)), ["null_count", "amount_sum"], table.columns, "column_name")
+        return unpivot_categories(
+            table.agg(*exprs(figures)), ["null_count", "amount_sum"], table.columns, "column_name"
+        )
 
     described = union_all(describe(name, table) for name, table in tables.items())
     return described.select("table_name", "column_name", "row_count", "null_count", "amount_sum")

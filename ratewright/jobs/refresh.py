@@ -94,7 +94,12 @@ def refresh(
 def _report(book: Book, exhibits: dict[str, DataFrame], checks: DataFrame) -> DataFrame:
     def measure(name: str, stage: str, table: DataFrame, amount: str) -> DataFrame:
         return table.agg(
-            *exprs(table_name=literal(name), stage=literal(stage), row_count="count(*)", control_total=money(f"sum({amount})"))
+            *exprs(
+                table_name=literal(name),
+                stage=literal(stage),
+                row_count="count(*)",
+                control_total=money(f"sum({amount})"),
+            )
         )
 
     # The control total of a landed table is that of its first money column.
@@ -113,4 +118,6 @@ def monthly_refresh(
 ) -> DataFrame:
     """Run `refresh` with one folder as the source of both the policy tables and the claims."""
     groups = [policy_group(FolderSource(folder), study), claims_group(FolderSource(folder), study)]
-    return refresh(spark, groups, landing or scratch_folder(spark, "landing"), output or scratch_folder(spark, "exhibits"), study)
+    return refresh(
+        spark, groups, landing or scratch_folder(spark, "landing"), output or scratch_folder(spark, "exhibits"), study
+    )

@@ -32,23 +32,34 @@ def sample_policies(book: Book, output: str, share: float, seed: int) -> dict[st
     policies = vehicles.select("pol_num").distinct()
     sampled = book.details_of(vehicles)
     sampled[CLAIMS_TABLE] = salted_join(claims, policies, ["pol_num"], "left_semi", spread=["clm_num", "trans_ts"])
-    stored = run_together(book.spark, **{name: partial(write_table, rows, output, name) for name, rows in sampled.items()})
+    stored = run_together(
+        book.spark, **{name: partial(write_table, rows, output, name) for name, rows in sampled.items()}
+    )
     return {VEHICLE_TABLE: vehicles, **stored}
 
 
 def consistent_policy_sample(
-    spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None, share: float = 0.05, seed: int = 1
+    spark: SparkSession,
+    folder: str,
+    study: Study = STUDY,
+    output: str | None = None,
+    share: float = 0.05,
+    seed: int = 1,
 ) -> DataFrame:
     """Store a sample of whole policies, and count the rows stored for each."""
     stored = sample_policies(Book(spark, folder, study), output or scratch_folder(spark, "sample"), share, seed)
     kinds = {COVERAGE_TABLE: "coverage_rows", SALES_TABLE: "source_rows"}
     details = union_all(
-        stored[name].selectExpr("veh_unit_pk", *named({kinds.get(name, "premium_rows"): "1"})) for name in vehicle_detail_tables(study)
+        stored[name].selectExpr(
+            "veh_unit_pk", *named({kinds.get(name, "premium_rows"): "1"})
+        ) for name in vehicle_detail_tables(study)
     )
     detail_counts = details.columns[1:]
     per_vehicle = details.groupBy("veh_unit_pk").agg(*exprs(each("count({})", detail_counts)))
     rows = [
-        stored[VEHICLE_TABLE].join(per_vehicle, "veh_unit_pk", "left").selectExpr("pol_num", *named(vehicle_rows="1"), *detail_counts),
+        stored[VEHICLE_TABLE].join(per_vehicle, "veh_unit_pk", "left").selectExpr(
+            "pol_num", *named(vehicle_rows="1"), *detail_counts
+        ),
         stored[CLAIMS_TABLE].selectExpr("pol_num", *named(claim_rows="1")),
     ]
     counts = each("coalesce(sum({}), 0)", ["vehicle_rows", *detail_counts, "claim_rows"])

@@ -18,7 +18,9 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: S
     """
 
     def version(frame: DataFrame, side: str) -> DataFrame:
-        return frame.selectExpr(*keys, *named({f"{side}_{column}": column for column in columns}, **{f"_in_{side}": "true"}))
+        return frame.selectExpr(
+            *keys, *named({f"{side}_{column}": column for column in columns}, **{f"_in_{side}": "true"})
+        )
 
     paired = key_join(version(old, "old"), version(new, "new"), keys, "full", null_safe=True)
     same = " AND ".join(["_in_old <=> _in_new", *(f"old_{column} <=> new_{column}" for column in columns)])

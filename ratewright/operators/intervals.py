@@ -64,7 +64,9 @@ def number_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -
     return (
         frame.groupBy(*keys, start)
         .agg(*exprs(each("max({})", [end])))
-        .selectExpr("*", *named(_reach=f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
+        .selectExpr(
+            "*", *named(_reach=f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+        )
         .selectExpr(
             *keys,
             start,

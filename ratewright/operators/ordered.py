@@ -12,29 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.expressions import exprs, named
-from ratewright.operators.joins import key_join
+from ratewright.functions.expressions import named
 
 
 def with_running_total(frame: DataFrame, keys: Sequence[str], order: str, block: str, amount: str) -> DataFrame:
     """Add `running_total`, the key's sum up to each row with ties included, and `key_total`."""
-    key_list = ", ".join(keys)
-    blocked = frame.selectExpr("*", *named(_block=block))
-    blocks = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*exprs(_sum=f"sum({amount})"))
-        .selectExpr(
-            *keys,
-            "_block",
-            *named(
-                _carried=f"sum(_sum) OVER (PARTITION BY {key_list} ORDER BY _block) - _sum",
-                key_total=f"sum(_sum) OVER (PARTITION BY {key_list})",
-            ),
-        )
+    in_block = f"PARTITION BY {', '.join(keys)}, _block"
+    among_heads = f"PARTITION BY {', '.join(keys)}, _is_head, if(_is_head, NULL, _block)"
+    within = named(
+        _within=f"sum(coalesce({amount}, 0)) OVER ({in_block} ORDER BY {order})",
+        _sum=f"sum(coalesce({amount}, 0)) OVER ({in_block})",
+        _is_head=f"row_number() OVER ({in_block} ORDER BY {order}) = 1",
+    )
+    # The head of each block takes its sum to the other heads of the key, and brings back theirs.
+    across = named(
+        _before=f"sum(_sum) OVER ({among_heads} ORDER BY _block) - _sum", _all=f"sum(_sum) OVER ({among_heads})"
     )
-    within = blocked.selectExpr("*", *named(_within=f"sum({amount}) OVER (PARTITION BY {key_list}, _block ORDER BY {order})"))
-    joined = key_join(within, blocks, [*keys, "_block"])
-    return joined.selectExpr("*", *named(running_total="_carried + _within")).drop("_block", "_carried", "_within")
+    totals = named(
+        running_total=f"_within + max(if(_is_head, _before, NULL)) OVER ({in_block})",
+        key_total=f"max(if(_is_head, _all, NULL)) OVER ({in_block})",
+    )
+    blocked = frame.selectExpr("*", *named(_block=block))
+    return blocked.selectExpr("*", *within).selectExpr("*", *across).selectExpr(*frame.columns, *totals)
 
 
 def with_next(
@@ -52,6 +51,9 @@ def with_next(
         partition = f"{', '.join(keys)}, {block}, if(following IS NULL, NULL, xxhash64({by}))"
         window = f"OVER (PARTITION BY {partition} ORDER BY {by})"
         rows = rows.withColumns(
-            {"following": F.expr(f"coalesce(following, lead(_head) {window})"), "_head": F.expr(f"first(_head) {window}")}
+            {
+                "following": F.expr(f"coalesce(following, lead(_head) {window})"),
+                "_head": F.expr(f"first(_head) {window}"),
+            }
         )
     return rows.drop("_head")

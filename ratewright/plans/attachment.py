@@ -8,15 +8,12 @@ from ratewright.functions.amounts import money
 from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import salted_join
 from ratewright.plans.book import Book
-from ratewright.plans.claims import FEATURE_KEYS, attach
+from ratewright.plans.claims import FEATURE_KEYS, LATEST_TERM, attach
 from ratewright.study import STUDY, Study
 
 POLICY_DAY = ("pol_num", "loss_dt")
 POLICY_PERIOD = ("pol_num", "pol_state_eff_dt", "row_xptn_dt")
 
-# Of several periods in force, the one that began last decides the term; the highest key breaks ties.
-LATEST_TERM = "max(struct(pol_state_eff_dt, pol_pk)).pol_pk"
-
 
 def with_daily_figures(claims: DataFrame, figures: DataFrame) -> DataFrame:
     """Give each claim the figures of its policy and loss date, nulls where there are none."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright import codes
 from ratewright.functions.expressions import exprs, literal, named, recode, starts_with_any
@@ -79,23 +78,22 @@ def with_limit(vehicles: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def count_sales_rows(sales: DataFrame, *by: str) -> DataFrame:
-    """Count the sales-source rows per vehicle, or per vehicle and `by`: all, and the direct sales.
+    """Count the sales-source rows per vehicle, or per vehicle and `by`, and tell if they are direct sales.
 
     The exhibits count a vehicle once for every such row. Carrying the count as a weight gives
     the same figures as joining the rows, without a fan-out that a hot vehicle could blow up.
     """
-    return sales.groupBy("veh_unit_pk", *by).agg(*exprs(copies="count(*)", direct_copies=f"count_if({IS_DIRECT})"))
+    direct = f"count_if({IS_DIRECT})"
+    figures = exprs(copies="count(*)", any_direct=f"{direct} > 0", only_direct=f"{direct} = count(*)")
+    return sales.groupBy("veh_unit_pk", *by).agg(*figures)
 
 
 def with_sales(vehicles: DataFrame, counts: DataFrame) -> DataFrame:
     """Add `copies`, at least 1, and `agency`: the greatest name among those that its rows give."""
-    direct = f"if(direct_copies > 0, {literal(codes.DIRECT_SALES)}, NULL)"
-    through_agent = "if(direct_copies = copies, NULL, agcy_name)"
-    return (
-        vehicles.join(counts, "veh_unit_pk", "left")
-        .withColumns({"agency": F.expr(f"greatest({direct}, {through_agent})"), "copies": F.expr("coalesce(copies, 1)")})
-        .drop("direct_copies")
-    )
+    agency = f"greatest(if(any_direct, {literal(codes.DIRECT_SALES)}, NULL), if(only_direct, NULL, agcy_name))"
+    joined = vehicles.join(counts, "veh_unit_pk", "left")
+    added = named(copies="coalesce(copies, 1)", agency=agency)
+    return joined.selectExpr("* EXCEPT (copies, any_direct, only_direct)", *added)
 
 
 def reduce_attributes(vehicles: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

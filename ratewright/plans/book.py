@@ -132,7 +132,7 @@ class Book:
     def folded(self) -> Book:
         """A book for the term-level models that reads the policy tables once, now, for all of them."""
         book = self.variant()
-        book.period_totals = book.weighted = book.classified = materialize(self.period_totals, "periods")
+        book.period_totals = book.weighted = book.term_rows = materialize(self.period_totals, "periods")
         book.periods = book.period_totals.select(*self.periods.columns)
         return book
 
@@ -156,9 +156,14 @@ class Book:
         rows = attributes.with_sales(self.classified, by_source).select(*VEHICLE_KEYS, *classes, "copies")
         return repeat_rows(rows, "copies", ["veh_unit_pk", "final_bus_src"])
 
+    @cached_property
+    def term_rows(self) -> DataFrame:
+        """The rows that `terms` reduces: vehicles, or cover periods in a folded book."""
+        return self.classified
+
     def terms(self, *names: str) -> DataFrame:
         """One row per `pol_pk` with the named attributes, joining only the tables that they need."""
-        rows = self.classified
+        rows = self.term_rows
         if attributes.NEEDS_LIMIT.intersection(names) and "bi" not in rows.columns:
             rows = attributes.with_limit(rows, self.limits)
         if attributes.NEEDS_SALES.intersection(names) and "copies" not in rows.columns:
@@ -212,6 +217,12 @@ class Book:
         described = self.experience.join(self.terms(*names), "pol_pk", "left")
         return described.selectExpr("*", *named(accident_year=year_of_quarter("yyyyqt")))
 
+    @cached_property
+    def quarter_totals(self) -> DataFrame:
+        """Experience summed over all terms, per quarter and coverage."""
+        counted = quarterly.match_premium(self.term_claims, self.earning, self.study, "left_semi")
+        return quarterly.quarter_totals(self.weighted, counted, self.study)
+
     @cached_property
     def accqtr_combined(self) -> DataFrame:
         measures = (*quarterly.premium_measures(self.study), "rpt_cnt", "rptxcwop", "cents_loss")
@@ -219,9 +230,13 @@ class Book:
 
     @cached_property
     def exhibit1(self) -> DataFrame:
-        return exhibits.term_exhibit(self.period_totals, self.terms(*attributes.TERM_WIDE), self.classified, self.study)
+        return exhibits.term_exhibit(self.period_totals, self.terms(*attributes.TERM_WIDE), self.term_rows, self.study)
 
     @cached_property
     def exhibit2(self) -> DataFrame:
-        dimensions = [name for name in vehicles.PERIOD_KEYS if name != "pol_pk"]
-        return exhibits.quarter_exhibit(self.experience, self.terms(*dimensions, *attributes.ATTRIBUTES))
+        dimensions = [name for name in (*vehicles.PERIOD_KEYS, *attributes.ATTRIBUTES) if name != "pol_pk"]
+        # Most attributes need no other table. Reduced straight from the scan, where the vehicles
+        # of a term still lie together, they stay out of the shuffle by vehicle.
+        joined = sorted(attributes.NEEDS_LIMIT | attributes.NEEDS_SALES)
+        terms = self.terms(*(name for name in dimensions if name not in joined)).join(self.terms(*joined), "pol_pk")
+        return exhibits.quarter_exhibit(self.experience, terms.selectExpr("pol_pk", *dimensions))

@@ -20,6 +20,7 @@ FEATURE_SUMS = {"feature_cnt": "count(*)", "inc_loss": money_sum(INCURRED), "pai
 # Closed without payment. The exhibits treat every feature as closed, so only the payment matters.
 CWOP = "if(paid_loss <= 0, 1, 0)"
 
+DAY_KEYS = ("pol_num", "loss_dt", "cvg", "yyyyqt")
 TERM_QUARTER_KEYS = ("pol_pk", "cvg", "yyyyqt")
 CLAIM_SUMS = {
     "rpt_cnt": "sum(rpt_cnt)",
@@ -28,6 +29,9 @@ CLAIM_SUMS = {
     "paid": money_sum("paid"),
 }
 
+# Of several periods in force, the one that began last decides the term; the highest key breaks ties.
+LATEST_TERM = "max(struct(pol_state_eff_dt, pol_pk)).pol_pk"
+
 NOT_VOID = "(void_flg IS NULL OR void_flg = 'N')"
 IS_MAPPED = f"cvg != {literal(codes.UNMAPPED_COVERAGE)}"
 
@@ -49,7 +53,9 @@ def in_scope(study: Study) -> str:
 def scope_records(reserves: DataFrame, study: Study) -> DataFrame:
     """The study's reserve records, each with its analysis coverage `cvg`."""
     rules = ((rule.coverage, one_of(rule.column, rule.codes)) for rule in study.claim_rules)
-    return reserves.where(in_scope(study)).selectExpr("*", *named(cvg=first_label(rules, literal(codes.UNMAPPED_COVERAGE))))
+    return reserves.where(in_scope(study)).selectExpr(
+        "*", *named(cvg=first_label(rules, literal(codes.UNMAPPED_COVERAGE)))
+    )
 
 
 def sum_features(records: DataFrame, **more: str) -> DataFrame:
@@ -73,12 +79,16 @@ def feature_measures(features: DataFrame) -> DataFrame:
     return features.selectExpr("*", *named(rptxcwop="rpt_cnt - cwop_cnt", incurred="inc_loss", paid="paid_loss"))
 
 
-def roll_up_to_terms(measures: DataFrame, periods: DataFrame, study: Study) -> DataFrame:
-    """Claim measures per term, coverage and accident quarter. A claim counts once per cover period.
+def roll_up_to_terms(measures: DataFrame, periods: DataFrame, study: Study, once: bool = False) -> DataFrame:
+    """Claim measures per term, coverage and accident quarter.
 
+    A claim counts in every cover period that contains it, or with `once` only under `LATEST_TERM`.
     Claims are summed per policy and day before they are attached, so however many of them a
     policy has, the calendar bounds its side of the join.
     """
     dated = measures.selectExpr("*", *named(yyyyqt=accident_quarter("acc_mo")))
-    daily = dated.groupBy("pol_num", "loss_dt", "cvg", "yyyyqt").agg(*exprs(CLAIM_SUMS))
-    return attach(daily, periods, study).groupBy(*TERM_QUARTER_KEYS).agg(*exprs(CLAIM_SUMS))
+    daily = dated.groupBy(*DAY_KEYS).agg(*exprs(CLAIM_SUMS))
+    attached = attach(daily, periods, study)
+    if once:
+        attached = attached.groupBy(*daily.columns).agg(*exprs(pol_pk=LATEST_TERM))
+    return attached.groupBy(*TERM_QUARTER_KEYS).agg(*exprs(CLAIM_SUMS))

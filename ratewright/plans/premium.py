@@ -44,7 +44,9 @@ def sum_onlevel(stacked: DataFrame, study: Study) -> DataFrame:
     buckets = study.buckets_in(codes.COVERAGES)
     conditions = {f"cents_olep_{part}": f"part = {literal(part)}" for part in [*buckets, "total"]}
     other = residual("cents_olep_total", (f"cents_olep_{part}" for part in buckets))
-    return bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).selectExpr("*", *named(cents_olep_other=other))
+    return bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).selectExpr(
+        "*", *named(cents_olep_other=other)
+    )
 
 
 def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.amounts import exposure_units, publish, sum_of_products, to_cents
+from ratewright.functions.amounts import exposure_units, money, publish, sum_of_products, to_cents
+from ratewright.functions.dates import quarter_id, quarter_index
 from ratewright.functions.expressions import add_up, each, exprs, literal, named
 from ratewright.operators.calendar import split_by_quarter
 from ratewright.operators.joins import key_join
@@ -47,8 +48,9 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
         weighted.where(f"end_dt > {literal(study.start)}")
         .groupBy(*keys, "pol_state_eff_dt", "end_dt", "year_days")
         .agg(*exprs(period_sums(parts, study)))
-        .repartition(*keys)
     )
+    if keys:
+        periods = periods.repartition(*keys)
     sums = {}
     for part in parts:
         # Vehicles without the coverage add zero, even when their exposure is unknown.
@@ -71,6 +73,27 @@ def with_claims(earned: DataFrame, term_claims: DataFrame, study: Study) -> Data
     return joined.selectExpr("pol_pk", "yyyyqt", *named(columns))
 
 
+def match_premium(term_claims: DataFrame, earning: DataFrame, study: Study, how: str) -> DataFrame:
+    """The claims in a quarter in which their term earns ("left_semi"), or all the others ("left_anti")."""
+    first = quarter_id(quarter_index(f"greatest(pol_state_eff_dt, {literal(study.start)})"))
+    last = quarter_id(quarter_index(f"date_sub(least(end_dt, {literal(study.end)}), 1)"))
+    spans = earning.selectExpr("pol_pk", *named(first_earned=first, last_earned=last)).distinct()
+    earns = "yyyyqt BETWEEN first_earned AND last_earned AND yyyyqt % 100 <= 4"
+    return key_join(term_claims, spans, ["pol_pk"], how, condition=earns)
+
+
+def quarter_totals(weighted: DataFrame, counted_claims: DataFrame, study: Study) -> DataFrame:
+    """The whole book's experience per quarter and coverage, in published long form.
+
+    Premium goes straight from vehicles to pairs of dates, without ever being shuffled by term.
+    """
+    earned = by_coverage(earn_by_quarter(weighted, [], study), ["yyyyqt"], premium_measures(study), study)
+    counts = ["rpt_cnt", "rptxcwop"]
+    losses = counted_claims.groupBy("yyyyqt", "cvg").agg(*exprs(each("sum({})", [study.loss_basis, *counts])))
+    figures = named(loss=money(f"coalesce({study.loss_basis}, 0)"), **each("coalesce({}, 0)", counts))
+    return earned.join(losses, ["yyyyqt", "cvg"], "left").selectExpr(*earned.columns, *figures)
+
+
 def by_coverage(wide: DataFrame, keys: Sequence[str], measures: Sequence[str], study: Study) -> DataFrame:
     """The published long form of a wide table: the keys, `cvg` and the measures."""
     narrowed = wide.selectExpr(*keys, *wide_columns(measures, study.coverages))
@@ -78,26 +101,17 @@ def by_coverage(wide: DataFrame, keys: Sequence[str], measures: Sequence[str], s
 
 
 def coverage_totals(
-    experience: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    study: Study,
-    *,
-    exposed_only: bool = False,
-    keep_nulls: bool = False,
+    experience: DataFrame, keys: Sequence[str], measures: Sequence[str], study: Study, *, exposed_only: bool = False
 ) -> DataFrame:
-    """Sum experience per key and coverage, in published long form.
+    """Sum experience per key and coverage, nulls as zero, in published long form.
 
-    Args:
-        exposed_only: count a term and quarter only for the coverages in which it has exposure.
-            The measures must then include the exposure.
-        keep_nulls: give null instead of zero where every summed value is null.
+    With `exposed_only`, a term and quarter counts only for the coverages in which it has exposure,
+    which must then be among the measures.
     """
     sums = {}
     for coverage in study.coverages:
-        counted = f" FILTER (WHERE ticks_ee_{coverage.lower()} > 0)" if exposed_only else ""
-        total = "sum({})" + counted
-        sums.update(each(total if keep_nulls else f"coalesce({total}, 0)", wide_columns(measures, [coverage])))
+        counted = f"FILTER (WHERE ticks_ee_{coverage.lower()} > 0)" if exposed_only else ""
+        sums.update(each("coalesce(sum({}) " + counted + ", 0)", wide_columns(measures, [coverage])))
     totals = by_coverage(experience.groupBy(*keys).agg(*exprs(sums)), keys, measures, study)
     return totals.where("ee > 0") if exposed_only else totals
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.functions.amounts import money_sum, publish
 from ratewright.functions.expressions import exprs, literal, named
@@ -26,9 +27,8 @@ def exhibit_paid_rerun(spark: SparkSession, folder: str, study: Study = PAID_STU
 
 def exhibit_added_coverage(spark: SparkSession, folder: str, study: Study = RENTAL_STUDY) -> DataFrame:
     """Quarterly totals per coverage for a study that shows rental cover apart from OTHER."""
-    book = Book(spark, folder, study.without_onlevel())
-    measures = ("ticks_ee", "ep", "rpt_cnt", "cents_loss")
-    return quarterly.coverage_totals(book.experience, ["yyyyqt"], measures, study, keep_nulls=True)
+    totals = Book(spark, folder, study.without_onlevel()).quarter_totals
+    return totals.select("yyyyqt", "cvg", "ee", "ep", "rpt_cnt", "loss")
 
 
 def exhibit_by_vehicle_class(
@@ -47,11 +47,17 @@ def exhibit_by_vehicle_class(
         .groupBy("pol_pk", *classes, "pol_state_eff_dt", "end_dt", "year_days")
         .agg(*exprs(copies="sum(copies)", annual="sum(annual_total)"))
     )
-    sums = {"vehicle_days": "sum(days * copies)", "ticks_ee": "sum(ticks_ee * copies)", "ep": "sum(annual * (ticks_ee / 1E4))"}
+    sums = {
+        "vehicle_days": "sum(days * copies)",
+        "ticks_ee": "sum(ticks_ee * copies)",
+        "ep": "sum(annual * (ticks_ee / 1E4))",
+    }
     cells = quarterly.slice_by_quarter(periods, study).groupBy("pol_pk", "yyyyqt", *classes).agg(*exprs(sums))
     losses = book.term_claims.groupBy("pol_pk", "yyyyqt").agg(*exprs(term_loss=f"double(sum({study.loss_basis}))"))
     share = "vehicle_days / sum(vehicle_days) OVER (PARTITION BY pol_pk, yyyyqt)"
-    shared = cells.join(losses, ["pol_pk", "yyyyqt"], "left").selectExpr("*", *named(loss=f"coalesce(term_loss, 0) * ({share})"))
+    shared = cells.join(losses, ["pol_pk", "yyyyqt"], "left").selectExpr(
+        "*", *named(loss=f"coalesce(term_loss, 0) * ({share})")
+    )
     return publish(shared.drop("term_loss"))
 
 
@@ -73,8 +79,26 @@ def exhibit1_with_claims(spark: SparkSession, folder: str, study: Study = STUDY)
     return claims.attach(daily, periods, study, "right").groupBy(*shown).agg(*exprs(period_sums))
 
 
+def features_by_status(records: DataFrame) -> DataFrame:
+    """Claim features that count as closed only if all their records say so."""
+    features = claims.sum_features(records, closed="count_if(rsv_stat = 'CLOSE')")
+    flags = named(close_cnt="closed", cwop_cnt="if(closed = feature_cnt, cwop_cnt, 0)", legacy_cwop_cnt="cwop_cnt")
+    return features.selectExpr("* EXCEPT (closed, close_cnt, cwop_cnt)", *flags)
+
+
 def claim_features_true_close(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Closed-without-payment judged by the reserve status, beside the flag that the exhibits use."""
-    features = claims.sum_features(Book(spark, folder, study).records, closed="count_if(rsv_stat = 'CLOSE')")
-    flags = named(close_cnt="closed", cwop_cnt="if(closed = feature_cnt, cwop_cnt, 0)", legacy_cwop_cnt="cwop_cnt")
-    return features.selectExpr(*claims.FEATURE_KEYS, "feature_cnt", "paid_loss", *flags)
+    return features_by_status(Book(spark, folder, study).records).drop("inc_loss", "rpt_cnt")
+
+
+def exhibit2_corrected(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
+    """Exhibit 2 without the three faults that the published one keeps for comparability.
+
+    A vehicle counts once however many sales rows it has, a claim counts under one term, and an
+    open feature is not closed without payment.
+    """
+    book = Book(spark, folder, study)
+    book.sales = book.sales.withColumn("copies", F.lit(1))
+    measures = claims.feature_measures(features_by_status(book.records))
+    book.term_claims = claims.roll_up_to_terms(measures, book.periods, study, once=True)
+    return book.exhibit2

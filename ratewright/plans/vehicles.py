@@ -29,7 +29,9 @@ def is_earning(study: Study) -> str:
 def earning_vehicles(vehicles: DataFrame, study: Study) -> DataFrame:
     """The rows that earn premium, with `end_dt`, where that stops, and `year_days`, their car-year."""
     end = f"least({literal(study.valuation_date)}, row_xptn_dt)"
-    return vehicles.where(is_earning(study)).selectExpr("*", *named(end_dt=end, year_days=year_length("cur_term_eff_dt")))
+    return vehicles.where(is_earning(study)).selectExpr(
+        "*", *named(end_dt=end, year_days=year_length("cur_term_eff_dt"))
+    )
 
 
 def cover_periods(earning: DataFrame) -> DataFrame:

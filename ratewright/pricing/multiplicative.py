@@ -63,7 +63,8 @@ class Factors:
             return f"int({model_start})"
         known = self.values[attribute]
         before = dict(zip(self.values, accumulate(sizes, initial=0)))[attribute]
-        place = f"coalesce(array_position({_array(known, 'string')}, {attribute}), {known.index(None) + 1 if None in known else 0})"
+        null_place = known.index(None) + 1 if None in known else 0
+        place = f"coalesce(array_position({_array(known, 'string')}, {attribute}), {null_place})"
         return f"int({model_start} + {before} + nullif({place}, 0))"
 
     def log_at(self, position: str) -> str:
@@ -87,7 +88,9 @@ def fit_factors(
     the first step that changes no logarithm by more than `tolerance`; since Newton's method
     squares the error, far less than that remains.
     """
-    cells = cells.selectExpr(*attributes, *named(_model=model_column, _observed=f"double({observed})", _exposure=f"double({exposure})"))
+    cells = cells.selectExpr(
+        *attributes, *named(_model=model_column, _observed=f"double({observed})", _exposure=f"double({exposure})")
+    )
     current, totals = _starting_point(cells, attributes)
     if not current.models:
         return replace(current, model_column=model_column)
@@ -128,8 +131,15 @@ def _starting_point(cells: DataFrame, attributes: Sequence[str]) -> tuple[Factor
     if len(seen) > MAX_PARAMETERS or len(levels) == 64 * MAX_PARAMETERS:
         raise ValueError(f"a model may have {MAX_PARAMETERS} attribute values at most; group the rare ones")
 
-    values = {name: sorted((value for owner, value in seen if owner == name), key=lambda v: (v is None, v)) for name in attributes}
-    rates = {row["_model"]: row["observed"] / row["exposure"] for row in levels if row["attribute"] == BASE and row["observed"] > 0}
+    values = {
+        name: sorted((value for owner, value in seen if owner == name), key=lambda v: (v is None, v))
+        for name in attributes
+    }
+    rates = {
+        row["_model"]: row["observed"] / row["exposure"]
+        for row in levels
+        if row["attribute"] == BASE and row["observed"] > 0
+    }
     parameters = [(BASE, None), *((name, value) for name in attributes for value in values[name])]
     observed = {(row["_model"], row["attribute"], row["value"]): row["observed"] for row in levels}
 

@@ -26,9 +26,13 @@ def solve_hinges(hinges: DataFrame, low: float, high: float, target: float) -> f
         width = math.log(high / low) / BINS
         edges = low * np.exp(width * np.arange(BINS + 1))
         first_edge_above = f"greatest(least(floor(ln(knot / {literal(low)}) / {literal(width)}) + 1, {BINS + 1}), 0)"
-        bins = hinges.groupBy(*exprs(edge=first_edge_above)).agg(*exprs(slope="sum(slope)", offset="sum(slope * knot)")).toArrow()
+        bins = hinges.groupBy(*exprs(edge=first_edge_above)).agg(
+            *exprs(slope="sum(slope)", offset="sum(slope * knot)")
+        ).toArrow()
         occupied = bins["edge"].to_numpy()
-        slope, offset = (np.bincount(occupied, bins[name].to_numpy(), BINS + 2).cumsum()[:-1] for name in ("slope", "offset"))
+        slope, offset = (
+            np.bincount(occupied, bins[name].to_numpy(), BINS + 2).cumsum()[:-1] for name in ("slope", "offset")
+        )
         values = np.maximum.accumulate(slope * edges - offset)
         upper = int(np.clip(np.searchsorted(values, target), 1, BINS))
         if upper not in occupied:
@@ -52,11 +56,19 @@ def cap_rate_change(terms: DataFrame, overall: float, floor: float, ceiling: flo
         f"stack(2, {leaves_floor}, double(onlevel_premium), {meets_ceiling}, -double(onlevel_premium)) AS (knot, slope)"
     )
     multiplier = literal(1.0 if total is None else solve_hinges(hinges, low, high, (overall - floor) * total))
-    return terms.selectExpr("*", *named(multiplier=multiplier, new_premium=f"least(greatest({multiplier} * onlevel_premium, {least}), {most})"))
+    return terms.selectExpr(
+        "*",
+        *named(multiplier=multiplier, new_premium=f"least(greatest({multiplier} * onlevel_premium, {least}), {most})"),
+    )
 
 
 def capped_rate_change(
-    spark: SparkSession, folder: str, study: Study = STUDY, overall: float = 1.06, floor: float = 0.90, ceiling: float = 1.15
+    spark: SparkSession,
+    folder: str,
+    study: Study = STUDY,
+    overall: float = 1.06,
+    floor: float = 0.90,
+    ceiling: float = 1.15,
 ) -> DataFrame:
     """New premiums for the terms in force on the valuation date, from their on-level premium."""
     terms = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from ratewright.study import STUDY, Study
 # Claims added to both the actual and the expected count, which draws a thin zip code's index toward 1.
 PRIOR_CLAIMS = 5
 
+# A center that moves less than this has settled.
+SETTLED = 1e-4
+
 Point = tuple[float, float]
 
 
@@ -29,29 +34,36 @@ def cluster_points(rows: DataFrame, x: str, y: str, regions: int, seed: int) ->
     def distances(centers: list[Point]) -> str:
         return "array(" + ", ".join(f"hypot({x} - {literal(a)}, {y} - {literal(b)})" for a, b in centers) + ")"
 
-    centers = [tuple(point) for point in rows.select(x, y).distinct().take(regions + 1)] or [(0.0, 0.0)]
+    centers = [tuple(point) for point in rows.select(x, y).distinct().take(regions + 1)]
+    if not centers:
+        return rows.selectExpr("*", *named(region="int(NULL)", center_x=x, center_y=y))
     wanted = min(len(centers), regions)
     if len(centers) > regions:
         points = rows.select(array_to_vector(F.array(x, y)).alias("features"))
-        centers = [tuple(center) for center in KMeans(k=regions, seed=seed, maxIter=100, tol=1e-4).fit(points).clusterCenters()]
+        centers = KMeans(k=regions, seed=seed, maxIter=100, tol=SETTLED).fit(points).clusterCenters()
 
+    # Usually one pass confirms the centers. But k-means can leave a center without points; the point
+    # farthest from all others then takes its place, and the passes go on until nothing moves.
     while True:
         nearest = f"array_position({distances(centers)}, array_min({distances(centers)}))"
-        means = rows.groupBy(*exprs(nearest=nearest)).agg(*exprs(x=f"avg({x})", y=f"avg({y})")).collect()
-        if len(means) in (0, wanted):
+        groups = rows.groupBy(*exprs(nearest=nearest)).avg(x, y).collect()
+        means = {number: (mean_x, mean_y) for number, mean_x, mean_y in sorted(groups)}
+        if len(means) == wanted and all(math.dist(mean, centers[n - 1]) <= SETTLED for n, mean in means.items()):
             break
-        # k-means can leave a center without points. The point farthest from all others takes its place.
-        centers = [centers[mean["nearest"] - 1] for mean in sorted(means)]
-        farthest = rows.orderBy(F.expr(f"array_min({distances(centers)})").desc(), x, y).select(x, y).first()
-        centers.append(tuple(farthest))
+        centers = list(means.values())
+        if len(centers) < wanted:
+            remoteness = F.expr(f"array_min({distances(centers)})")
+            centers.append(tuple(rows.orderBy(remoteness.desc(), x, y).select(x, y).first()))
 
-    means.sort(key=lambda mean: (mean["x"], mean["y"]))
-    region = f"int(array_position(CAST(array({literals(mean['nearest'] for mean in means)}) AS ARRAY<BIGINT>), {nearest}))"
-    center = {f"center_{axis}": f"double(element_at(array({literals(mean[axis] for mean in means)}), region))" for axis in "xy"}
-    return rows.selectExpr("*", *named(region=region)).selectExpr("*", *named(center))
+    numbers = sorted(means, key=means.get)
+    xs, ys = (f"array({literals(axis)})" for axis in zip(*map(means.get, numbers)))
+    numbered = rows.selectExpr("*", *named(region=f"int(array_position(array({literals(numbers)}), {nearest}))"))
+    return numbered.selectExpr("*", *named(center_x=f"{xs}[region - 1]", center_y=f"{ys}[region - 1]"))
 
 
-def zip_risk_regions(spark: SparkSession, folder: str, study: Study = STUDY, regions: int = 8, seed: int = 1) -> DataFrame:
+def zip_risk_regions(
+    spark: SparkSession, folder: str, study: Study = STUDY, regions: int = 8, seed: int = 1
+) -> DataFrame:
     """Zip codes clustered by actual over expected claims, for property damage and for comprehensive."""
     coverages = ("pd", "comp")
     zips = (
@@ -63,10 +75,12 @@ def zip_risk_regions(spark: SparkSession, folder: str, study: Study = STUDY, reg
     )
     # The seeding of k-means follows row order, so sorting makes reruns agree.
     zips = materialize(zips.sortWithinPartitions("grgng_zip_cd"), "zip-codes")
-    frequency = zips.agg(*exprs({name: f"coalesce({ratio(f'sum(rptxcwop_{name})', f'sum(ticks_ee_{name})')}, 0)" for name in coverages})).first()
-    indexes = {
-        f"{name}_index": f"(rptxcwop_{name} + {PRIOR_CLAIMS}) / (ticks_ee_{name} * {literal(frequency[name])} + {PRIOR_CLAIMS})"
-        for name in coverages
+    frequencies = {
+        name: f"coalesce({ratio(f'sum(rptxcwop_{name})', f'sum(ticks_ee_{name})')}, 0)" for name in coverages
     }
+    indexes = {}
+    for name, frequency in zips.agg(*exprs(frequencies)).first().asDict().items():
+        expected = f"ticks_ee_{name} * {literal(frequency)}"
+        indexes[f"{name}_index"] = f"(rptxcwop_{name} + {PRIOR_CLAIMS}) / ({expected} + {PRIOR_CLAIMS})"
     clustered = cluster_points(zips.selectExpr("grgng_zip_cd", *named(indexes)), *indexes, regions, seed)
     return clustered.withColumnsRenamed({"center_x": "center_pd", "center_y": "center_comp"})

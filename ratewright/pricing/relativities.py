@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import from_units, publish
-from ratewright.functions.dates import accident_year
+from ratewright.functions.dates import year_of_quarter
 from ratewright.functions.expressions import exprs, literal, named
-from ratewright.plans.attachment import LATEST_TERM, POLICY_DAY
 from ratewright.plans.book import Book
-from ratewright.plans.claims import attach
+from ratewright.plans.claims import feature_measures, roll_up_to_terms
 from ratewright.plans.quarterly import all_coverages, coverage_totals
 from ratewright.pricing.multiplicative import BASE, Factors, fit_factors
 from ratewright.sources.scratch import materialize
@@ -41,7 +40,9 @@ def frequency_model(
     A unit ridge penalty draws the factors of thin classes toward 1 and makes the solution unique.
     """
     book = Book(spark, folder, study.without_onlevel())
-    cells = coverage_totals(book.experience_with(*attributes), attributes, ["ticks_ee", "rptxcwop"], study, exposed_only=True)
+    cells = coverage_totals(
+        book.experience_with(*attributes), attributes, ["ticks_ee", "rptxcwop"], study, exposed_only=True
+    )
     cells = materialize(cells, "frequency-cells")
     factors = fit_factors(cells, attributes, "rptxcwop", "ee", model_column="cvg")
     return factor_table(cells, factors, ee="CAST(sum(ee) AS DECIMAL(18, 4))", rptxcwop="sum(rptxcwop)")
@@ -55,22 +56,12 @@ def severity_model(
     Each claim counts under one term. The year factors show inflation net of the mix of business.
     """
     book = Book(spark, folder, study)
-    groups = ("cvg", "accident_year")
-    sums = {"features": "sum(features)", "loss": "sum(loss)"}
-    daily = (
-        book.features.where("inc_loss > 0")
-        .groupBy(*POLICY_DAY, "cvg", *exprs(accident_year=f"string({accident_year('acc_mo')})"))
-        .agg(*exprs(features="count(*)", loss="sum(inc_loss)"))
-    )
+    sized = feature_measures(book.features.where("inc_loss > 0"))
     cells = (
-        attach(daily, book.periods, study)
-        .groupBy(*daily.columns)
-        .agg(*exprs(pol_pk=LATEST_TERM))
-        .groupBy("pol_pk", *groups)
-        .agg(*exprs(sums))
+        roll_up_to_terms(sized, book.periods, study, once=True)
         .join(book.terms(*attributes), "pol_pk")
-        .groupBy(*groups, *attributes)
-        .agg(*exprs(sums))
+        .groupBy("cvg", *exprs(accident_year=f"string({year_of_quarter('yyyyqt')})"), *attributes)
+        .agg(*exprs(features="sum(rpt_cnt)", loss="sum(incurred)"))
     )
     cells = materialize(cells, "severity-cells")
     # The gamma likelihood of dollars per claim is the Poisson likelihood of claims per dollar.
@@ -89,7 +80,9 @@ def minimum_bias_relativities(spark: SparkSession, folder: str, study: Study = S
     book = Book(spark, folder, study.without_onlevel())
     loss = from_units(f"greatest(sum({all_coverages('cents_loss', study)}), 0)", 2)
     exposed = book.experience_with(*columns).where("ticks_ee_pd > 0")
-    cells = materialize(publish(exposed.groupBy(*columns).agg(*exprs(ticks_ee="sum(ticks_ee_pd)", loss=loss))), "bias-cells")
+    cells = materialize(
+        publish(exposed.groupBy(*columns).agg(*exprs(ticks_ee="sum(ticks_ee_pd)", loss=loss))), "bias-cells"
+    )
 
     total_loss = cells.selectExpr("double(sum(loss))").first()[0] or 0.0
     factors = fit_factors(cells, list(columns), "loss", "ee", penalty=total_loss * 1e-7, tolerance=1e-3)

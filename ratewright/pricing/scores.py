@@ -21,11 +21,23 @@ from ratewright.sources.schemas import VEHICLE_TABLE
 from ratewright.sources.scratch import materialize
 from ratewright.study import STUDY, Study
 
-RISK_ATTRIBUTES = ("undwrtg_tier", "max_exp", "fincl_resp_grp", "terr", "full_cvg_flg", "homeowner", "singlemulticar", "bi_lmt")
+RISK_ATTRIBUTES = (
+    "undwrtg_tier",
+    "max_exp",
+    "fincl_resp_grp",
+    "terr",
+    "full_cvg_flg",
+    "homeowner",
+    "singlemulticar",
+    "bi_lmt",
+)
 
 # What a term's own vehicle rows tell about its chance to renew, each taken as a category.
 RENEWAL_TRAITS = {
-    **each("max({})", ["undwrtg_tier", "fincl_resp_grp", "pay_pln", "paid_in_full_dscnt_flg", "full_cvg_flg", "rcf_rnwl_cap_fctr"]),
+    **each(
+        "max({})",
+        ["undwrtg_tier", "fincl_resp_grp", "pay_pln", "paid_in_full_dscnt_flg", "full_cvg_flg", "rcf_rnwl_cap_fctr"],
+    ),
     "companion": "substring_index(max(ho_lvl_typ), '_', 1)",
     "months": "string(max(pol_term))",
     "vehicles": "string(least(count(*), 4))",
@@ -46,12 +58,18 @@ def loss_cost_scores(
     is then set so that the earlier quarters' predictions add up to their loss.
     """
     book = Book(spark, folder, study.without_onlevel())
-    outcomes = named(cents_loss=f"greatest({all_coverages('cents_loss', study)}, 0)", claims=all_coverages("rptxcwop", study))
-    rows = book.experience_with(*attributes).where("ticks_ee_pd > 0").selectExpr("pol_pk", "yyyyqt", "ticks_ee_pd", *outcomes, *attributes)
+    outcomes = named(
+        cents_loss=f"greatest({all_coverages('cents_loss', study)}, 0)", claims=all_coverages("rptxcwop", study)
+    )
+    rows = book.experience_with(*attributes).where("ticks_ee_pd > 0").selectExpr(
+        "pol_pk", "yyyyqt", "ticks_ee_pd", *outcomes, *attributes
+    )
     rows = materialize(rows, "scored-rows")
 
     earlier = rows.where(f"yyyyqt < {first_scored_quarter}").groupBy(*attributes)
-    cells = materialize(publish(earlier.agg(*exprs(each("sum({})", ["ticks_ee_pd", "cents_loss", "claims"])))), "training-cells")
+    cells = materialize(
+        publish(earlier.agg(*exprs(each("sum({})", ["ticks_ee_pd", "cents_loss", "claims"])))), "training-cells"
+    )
     relativity = fit_factors(cells, attributes, "claims", "ee_pd", penalty=10.0, tolerance=1e-2).relativity()
     level = cells.selectExpr(f"coalesce(sum(loss) / sum(ee_pd * {relativity}), 0)").first()[0]
 
@@ -73,11 +91,15 @@ def renewal_scores(
     # Hashing needs no pass to list the values, and one that is new lands on a weight of zero.
     encoded = FeatureHasher(inputCols=list(RENEWAL_TRAITS), outputCol="features", numFeatures=2**13).transform(terms)
     is_later = f"expiry_dt >= {literal(first_scored_expiry)}"
-    training, later = encoded.where(f"NOT {is_later}").selectExpr("features", "double(renewed) AS label"), encoded.where(is_later)
+    training, later = encoded.where(f"NOT {is_later}").selectExpr(
+        "features", "double(renewed) AS label"
+    ), encoded.where(is_later)
     examples = training.count()
     if not examples:
         return later.selectExpr(*labels.columns, *named(renewal_probability="0.5D"))
 
-    regression = LogisticRegression(family="binomial", regParam=20 / examples, standardization=False, maxIter=25, tol=1e-5)
+    regression = LogisticRegression(
+        family="binomial", regParam=20 / examples, standardization=False, maxIter=25, tol=1e-5
+    )
     scored = regression.fit(training).transform(later)
     return scored.select(*labels.columns, vector_to_array("probability")[1].alias("renewal_probability"))

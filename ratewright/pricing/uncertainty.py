@@ -14,6 +14,10 @@ from ratewright.plans.book import Book
 from ratewright.study import STUDY, Study
 
 
+def _significant(number: str, digits: int) -> str:
+    return f"double(format_string('%.{digits - 1}e', {number}))"
+
+
 def loss_ratio_intervals(spark: SparkSession, folder: str, study: Study = STUDY, confidence: float = 0.90) -> DataFrame:
     """Each coverage's yearly loss ratio with the spread that redrawing its terms would give.
 
@@ -26,9 +30,13 @@ def loss_ratio_intervals(spark: SparkSession, folder: str, study: Study = STUDY,
     term_years = book.experience.groupBy("pol_pk", *exprs(accident_year=year_of_quarter("yyyyqt"))).agg(
         *exprs(each("sum({})", wide_columns(measures, study.coverages)))
     )
-    units = unpivot_categories(term_years, measures, study.coverages).where("ep > 0").selectExpr("*", *named(loss="cents_loss / 100"))
+    units = unpivot_categories(term_years, measures, study.coverages).where("ep > 0").selectExpr(
+        "*", *named(loss="cents_loss / 100")
+    )
 
-    products = {f"sum_{n}_{k}": f"sum({' * '.join(['loss'] * (n - k) + ['ep'] * k)})" for n in (2, 3) for k in range(n + 1)}
+    products = {
+        f"sum_{n}_{k}": f"sum({' * '.join(['loss'] * (n - k) + ['ep'] * k)})" for n in (2, 3) for k in range(n + 1)
+    }
     groups = units.groupBy("cvg", "accident_year").agg(
         *exprs(products, terms="count(*)", premium="sum(ep)", loss_ratio="sum(cents_loss) / 100 / sum(ep)")
     )
@@ -42,8 +50,13 @@ def loss_ratio_intervals(spark: SparkSession, folder: str, study: Study = STUDY,
         name: f"loss_ratio + std_error * ({literal(side)} + skew * {literal((z * z - 1) / 6)})"
         for name, side in (("lower_bound", -z), ("upper_bound", z))
     }
+    # Cutting off the digits that depend on the order of summation makes reruns agree.
+    shown = {
+        "loss_ratio": _significant("loss_ratio", 12),
+        **{name: _significant(estimate, 8) for name, estimate in {"std_error": "std_error", **bounds}.items()},
+    }
     return (
         groups.selectExpr("*", *named(spread=f"if(terms > 1, sqrt(greatest({residual_power_sum(2)}, 0)), 0)"))
         .selectExpr("*", *named(std_error="spread / premium", skew=skew))
-        .selectExpr("cvg", "accident_year", "terms", "loss_ratio", "std_error", *named(bounds))
+        .selectExpr("cvg", "accident_year", "terms", *named(shown))
     )

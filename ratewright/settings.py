@@ -11,7 +11,7 @@ from typing import Any
 
 from ratewright.jobs.landing import SourceGroup, claims_group, policy_group
 from ratewright.sources.systems import DatabaseSource, Extract, source_at
-from ratewright.study import ClaimRule, OnLevelTable, Study
+from ratewright.study import STUDY, ClaimRule, OnLevelTable, Study
 
 Settings = Mapping[str, Any]
 
@@ -20,14 +20,14 @@ def read_settings(path: str | None) -> Settings:
     return tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
 
 
-def study_from(settings: Settings, **overrides: Any) -> Study:
-    """The study of the `[study]` table. Overrides that are not None take precedence."""
+def study_from(settings: Settings, base: Study = STUDY, **overrides: Any) -> Study:
+    """`base` changed by the `[study]` table, and then by the overrides that are not None."""
     given = {**settings.get("study", {}), **{name: value for name, value in overrides.items() if value is not None}}
     added = given.pop("added_coverages", {})
     for name, entry_type in (("claim_rules", ClaimRule), ("onlevel_tables", OnLevelTable)):
         if name in given:
             given[name] = [entry_type(**entry) for entry in given[name]]
-    study = Study(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+    study = replace(base, **{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
     for coverage, coverage_codes in added.items():
         study = study.with_coverage(coverage, coverage_codes)
     return study
@@ -47,6 +47,8 @@ def groups_from(settings: Settings, study: Study, **addresses: str | None) -> li
             source = replace(source, **{key: given[key] for key in ("options", "connections") if key in given})
         tables = dict(standard.tables)
         for name, entry in given.get("tables", {}).items():
-            tables[name] = replace(tables.get(name, Extract(name)), **({"source": entry} if isinstance(entry, str) else entry))
+            tables[name] = replace(
+                tables.get(name, Extract(name)), **({"source": entry} if isinstance(entry, str) else entry)
+            )
         groups.append(SourceGroup(standard.name, source, tables, given.get("prefix", "")))
     return groups

@@ -68,7 +68,9 @@ class DatabaseSource:
             bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {relation}) bounds"
             low, high = spark.read.load(format="jdbc", dbtable=bounds, **options).first()
             if low is not None:
-                options.update(partitionColumn=key, lowerBound=int(low), upperBound=int(high), numPartitions=self.connections)
+                options.update(
+                    partitionColumn=key, lowerBound=int(low), upperBound=int(high), numPartitions=self.connections
+                )
         return spark.read.load(format="jdbc", dbtable=relation, **options)
 
 

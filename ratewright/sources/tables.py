@@ -7,7 +7,16 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources.files import Location
-from ratewright.sources.schemas import Schema, ddl
+from ratewright.sources.schemas import (
+    CLAIMS_SCHEMA,
+    CLAIMS_TABLE,
+    VEHICLE_TABLE,
+    Schema,
+    check_schema,
+    ddl,
+    source_schemas,
+)
+from ratewright.study import STUDY, Study
 
 COMPLETION_MARKER = "_SUCCESS"
 
@@ -22,6 +31,23 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | Non
     return reader.parquet(table_path(folder, name))
 
 
+def read_checked(spark: SparkSession, folder: str, name: str, schema: Schema) -> DataFrame:
+    """Scan a table after making sure that its files have the schema's columns and types."""
+    table = read_table(spark, folder, name)
+    check_schema(name, table, schema)
+    return table.selectExpr(*schema)
+
+
+def scan_policy(spark: SparkSession, folder: str, table: str = VEHICLE_TABLE, study: Study = STUDY) -> DataFrame:
+    """A landed table of the policy warehouse by its logical name, refused if its columns are not as declared."""
+    return read_checked(spark, folder, table, source_schemas(study)[table])
+
+
+def scan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed reserve records, refused if their columns are not as declared."""
+    return read_checked(spark, folder, CLAIMS_TABLE, CLAIMS_SCHEMA)
+
+
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether `write_table` has written this table to the end."""
     return Location(spark, f"{table_path(folder, name)}/{COMPLETION_MARKER}").exists()

@@ -10,7 +10,7 @@ from ratewright.functions.amounts import INCURRED, money, publish, source_cents
 from ratewright.functions.expressions import each, exprs, named
 from ratewright.parallel import run_together
 from ratewright.plans import claims
-from ratewright.plans.attachment import LATEST_TERM, POLICY_PERIOD, with_cover
+from ratewright.plans.attachment import POLICY_PERIOD, with_cover
 from ratewright.plans.book import Book
 from ratewright.sources.schemas import CLAIMS_SCHEMA, CLAIMS_TABLE
 from ratewright.sources.scratch import materialize
@@ -61,19 +61,27 @@ def stream_claim_attach(
     The cover periods are stored once when the job starts. Returns the rows of both tables.
     """
     job = StreamJob(spark, "claim_attach", output, pace)
-    periods = materialize(Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover")
+    periods = materialize(
+        Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover"
+    )
     routes = {"covered": job.table("covered"), "NOT covered": job.table("review")}
 
     def route(records: DataFrame, batch: BatchId) -> None:
-        matched = with_cover(records, periods, study, matches="count(*)", pol_pk=LATEST_TERM)
+        matched = with_cover(records, periods, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
         tagged = matched.selectExpr(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
         try:
-            run_together(spark, **{rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()})
+            run_together(
+                spark, **{rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()}
+            )
         finally:
             tagged.unpersist()
 
     arriving = claims.scope_records(job.read(folder, CLAIMS_TABLE), study)
-    job.run(arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED))), route, *routes.values())
+    job.run(
+        arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED))),
+        route,
+        *routes.values(),
+    )
     return routes["covered"].read().unionByName(routes["NOT covered"].read())
 
 
@@ -90,7 +98,9 @@ def stream_weekly_bookings(
     windows = (
         job.read(folder, CLAIMS_TABLE)
         .where(f"trans_ts IS NOT NULL AND {claims.NOT_VOID}")
-        .selectExpr("prod_cd", *named({name: source_cents(column) for name, column in sources.items()}, day="date(trans_ts)"))
+        .selectExpr(
+            "prod_cd", *named({name: source_cents(column) for name, column in sources.items()}, day="date(trans_ts)")
+        )
         .selectExpr("*", *named(days_back=f"explode(sequence(0, {window_days - 1}))"))
         .selectExpr("*", *named(window_start="date_sub(day, days_back)"))
         .groupBy(*keys)

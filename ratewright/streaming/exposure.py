@@ -20,5 +20,7 @@ def stream_earned_exposure(
     job = StreamJob(spark, "earned_exposure", output, pace)
     slices = slice_by_quarter(earning_vehicles(job.read(folder, VEHICLE_TABLE), study), study)
     keys = ["yyyyqt", "terrty_cd"]
-    totals = slices.groupBy(*keys).agg(*exprs(vehicles="count(*)", vehicle_days="sum(days)", ticks_ee="sum(coalesce(ticks_ee, 0))"))
+    totals = slices.groupBy(*keys).agg(
+        *exprs(vehicles="count(*)", vehicle_days="sum(days)", ticks_ee="sum(coalesce(ticks_ee, 0))")
+    )
     return job.keep_current(publish(totals), keys)

@@ -47,7 +47,9 @@ class StreamJob:
         """The files of a source table as they arrive, however old their modification times are."""
         options = {"maxFilesPerTrigger": self._pace.files_per_batch, "maxFileAge": "36500d"}
         # A pattern, unlike a plain path, may match a single file as well as a folder of files.
-        return self._spark.readStream.schema(ddl(source_schemas()[table])).options(**options).parquet(f"{folder}/{{{table}}}.parquet")
+        return self._spark.readStream.schema(ddl(source_schemas()[table])).options(**options).parquet(
+            f"{folder}/{{{table}}}.parquet"
+        )
 
     def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", keys)

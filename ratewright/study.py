@@ -127,7 +127,9 @@ class Study:
 
     def with_onlevel_total_only(self) -> Study:
         """The same study for reports that need a vehicle's total on-level premium but not its parts."""
-        return replace(self, onlevel_tables=tuple(table for table in self.onlevel_tables if table.coverage == codes.TOTAL))
+        return replace(
+            self, onlevel_tables=tuple(table for table in self.onlevel_tables if table.coverage == codes.TOTAL)
+        )
 
     def with_coverage(self, name: str, coverage_codes: Sequence[str]) -> Study:
         """The same study with `coverage_codes` broken out of OTHER, for premium and claims alike."""

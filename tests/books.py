@@ -100,7 +100,14 @@ def awkward_tables(seed: int, terms: int = 240) -> dict[str, list[dict]]:
         "grgng_zip_cd": [f"07{number:03d}" for number in range(20)],
     }
     starts = [date(2018, 1, 1) + timedelta(days=draw.randrange(2850)) for _ in range(60)]
-    starts += [date(2020, 2, 29), date(2018, 1, 1), date(2019, 1, 1), date(2024, 5, 15), date(2025, 5, 1), date(2025, 7, 1)] * 2
+    starts += [
+        date(2020, 2, 29),
+        date(2018, 1, 1),
+        date(2019, 1, 1),
+        date(2024, 5, 15),
+        date(2025, 5, 1),
+        date(2025, 7, 1),
+    ] * 2
     vehicles = []
     for term in range(terms):
         start = pick(starts)
@@ -110,15 +117,28 @@ def awkward_tables(seed: int, terms: int = 240) -> dict[str, list[dict]]:
             "pol_num": pick(["FLEET", f"P{draw.randrange(40)}", pick([f"P{draw.randrange(40)}"] * 9 + [""])]),
             "cur_term_eff_dt": start,
         }
-        end = pick([start + timedelta(days=days) for days in [365] * 10 + [181] * 10 + [1, 0, -20, 1200]] + [date(9999, 12, 31)])
+        end = pick(
+            [start + timedelta(days=days) for days in [365] * 10 + [181] * 10 + [1, 0, -20, 1200]] + [
+                date(9999, 12, 31)
+            ]
+        )
         for _ in range(pick([1, 1, 2, 3, 5])):
             own = {column: pick(values) for column, values in traits.items() if draw.random() < 0.1}
             updated = min(start + timedelta(days=draw.randrange(700)), date(2025, 8, 14))
-            vehicles.append(vehicle(0, start + timedelta(days=pick([0] * 6 + [40, -5])), end, src_updt_dt=updated, **{**shared, **own}))
+            vehicles.append(
+                vehicle(
+                    0, start + timedelta(days=pick([0] * 6 + [40, -5])), end, src_updt_dt=updated, **{**shared, **own}
+                )
+            )
     keys = draw.sample(range(-50, 5000), len(vehicles))
     owners = [*keys, *[keys[0]] * (len(keys) // 2), 9001]
 
-    coverage_codes = [*chain(*codes.PREMIUM_BUCKETS.values()), *codes.NON_PREMIUM_CODES, *["RENTAL", "TOWING", "COLL", "COMP"] * 4, "bi"]
+    coverage_codes = [
+        *chain(*codes.PREMIUM_BUCKETS.values()),
+        *codes.NON_PREMIUM_CODES,
+        *["RENTAL", "TOWING", "COLL", "COMP"] * 4,
+        "bi",
+    ]
     charges = [
         charge(key, code, amount(-40, 900), lmt_1_desc=pick(limits), cntrbt_to_prmm_flg=pick("YYYYYYYYNy"))
         for key in owners
@@ -128,13 +148,35 @@ def awkward_tables(seed: int, terms: int = 240) -> dict[str, list[dict]]:
     bookings = []
     for claim in range(terms * 2):
         insured = pick(vehicles)
-        day = pick([insured["pol_state_eff_dt"] + timedelta(days=pick([-1, 0, 181, 365, *range(1, 180, 9)]))] * 8 + [date(2021, 9, pick([1, 2]))])
-        month = pick([day.year * 100 + day.month] * 20 + [day.year * 100, day.year * 100 + 13, day.year * 10000 + 315, 202406])
+        day = pick(
+            [insured["pol_state_eff_dt"] + timedelta(days=pick([-1, 0, 181, 365, *range(1, 180, 9)]))] * 8 + [
+                date(2021, 9, pick([1, 2]))
+            ]
+        )
+        month = pick(
+            [day.year * 100 + day.month] * 20 + [day.year * 100, day.year * 100 + 13, day.year * 10000 + 315, 202406]
+        )
         policy = pick([insured["pol_num"]] * 20 + ["p1", "P1 ", "P1\n"])
         number = pick([claim, claim, 1])
-        peril, code = pick([("BI", "COLL"), ("PD", None), ("PD", "PD"), ("PIP", "PIP"), ("UMPD", "COMP"), ("X", "COMP"), ("UMBI", "RENTAL"), (None, "COLL"), ("X", "RENTAL"), ("X", "TOWING"), ("pd", "GLASS")])
+        peril, code = pick(
+            [
+                ("BI", "COLL"),
+                ("PD", None),
+                ("PD", "PD"),
+                ("PIP", "PIP"),
+                ("UMPD", "COMP"),
+                ("X", "COMP"),
+                ("UMBI", "RENTAL"),
+                (None, "COLL"),
+                ("X", "RENTAL"),
+                ("X", "TOWING"),
+                ("pd", "GLASS"),
+            ]
+        )
         for _ in range(pick([1, 2, 4])):
-            booked = pick([day + timedelta(days=pick([-3, 0, 0, 10, 100, 500, 1100]))] * 6 + [date(2025, 6, 1), date(2025, 7, 1)])
+            booked = pick(
+                [day + timedelta(days=pick([-3, 0, 0, 10, 100, 500, 1100]))] * 6 + [date(2025, 6, 1), date(2025, 7, 1)]
+            )
             columns = {
                 "trans_ts": datetime.combine(booked, pick([time(0), time(2, 30), time(23), time(23, 0, 0, 1)])),
                 "loss_paid": pick([0, 500, amount(0, 9000), amount(0, 90000)]),
@@ -145,7 +187,9 @@ def awkward_tables(seed: int, terms: int = 240) -> dict[str, list[dict]]:
                 "prod_cd": pick(["PA"] * 15 + ["CA"]),
                 "prmy_acc_cause": pick(["collision"] * 15 + ["rent", "Rent"]),
             }
-            bookings.append(booking(number, day, pol_num=policy, acc_mo=month, peril_desc=peril, cvg_cd=code, **columns))
+            bookings.append(
+                booking(number, day, pol_num=policy, acc_mo=month, peril_desc=peril, cvg_cd=code, **columns)
+            )
 
     sales = [{"veh_unit_pk": pick(owners), "final_bus_src": pick(["eSales", "Agency", "ESALES", ""])} for _ in keys]
     return {

@@ -34,12 +34,16 @@ def test_policy_counts_are_close_to_the_exact_ones(spark, medium_folder):
         FROM vehicle_slices JOIN pol_vehicle USING (veh_unit_pk, pol_num)
         GROUP BY ROLLUP (yyyy, yyyyqt), ROLLUP (terrty_cd)
     """
-    both = table_of(approx_policy_counts(spark, medium_folder)).merge(table_of(sql_rows(exact, medium_folder)), "outer", validate="1:1")
+    both = table_of(approx_policy_counts(spark, medium_folder)).merge(
+        table_of(sql_rows(exact, medium_folder)), "outer", validate="1:1"
+    )
     assert ((both.policies - both.exact).abs() <= np.maximum(3, 0.05 * both.exact)).all() and both.policies.min() >= 1
 
 
 def test_severity_quantiles_are_amounts_of_nearly_the_right_rank(spark, medium_folder):
-    groups = table_of(sql_rows("-- uses: sized_features\nFROM sized_features", medium_folder)).groupby(["cvg", "accident_year"])
+    groups = table_of(sql_rows("-- uses: sized_features\nFROM sized_features", medium_folder)).groupby(
+        ["cvg", "accident_year"]
+    )
     quantiles = table_of(approx_severity_quantiles(spark, medium_folder))
     assert len(quantiles) == 5 * len(groups)
     for row in quantiles.itertuples():
@@ -56,7 +60,9 @@ def test_loss_ratio_intervals_agree_with_a_bootstrap(spark, medium_folder):
         FROM accqtr_combined GROUP BY ALL HAVING premium > 0 ORDER BY ALL
     """
     groups, draw = table_of(sql_rows(terms, medium_folder)).groupby(["cvg", "year"]), np.random.default_rng(1)
-    intervals, compared = uncertainty.loss_ratio_intervals(spark, medium_folder).orderBy("cvg", "accident_year").collect(), 0
+    intervals, compared = uncertainty.loss_ratio_intervals(spark, medium_folder).orderBy(
+        "cvg", "accident_year"
+    ).collect(), 0
     for row in intervals:
         loss, premium = groups.get_group((row.cvg, row.accident_year))[["loss", "premium"]].to_numpy().T
         assert (row.terms, row.loss_ratio) == (len(loss), pytest.approx(loss.sum() / premium.sum()))
@@ -135,7 +141,9 @@ def test_minimum_bias_factors_balance_every_value(spark, request, book):
         SELECT terr, undwrtg_tier, max_exp, sum(ee_pd) AS ee, greatest(sum(list_sum([*COLUMNS('^loss_')])), 0) AS loss
         FROM exhibit2 WHERE ee_pd > 0 GROUP BY ALL
     """
-    cells, expected = table_of(relativities.minimum_bias_relativities(spark, folder)), table_of(sql_rows(totals, folder))
+    cells, expected = table_of(relativities.minimum_bias_relativities(spark, folder)), table_of(
+        sql_rows(totals, folder)
+    )
     assert len(cells.merge(expected)) == len(cells) == len(expected) and cells.base_rate.nunique() == 1
     factors = {"terr": "terr_factor", "undwrtg_tier": "tier_factor", "max_exp": "exp_factor"}
     assert list(cells.fitted_loss) == pytest.approx(list(cells[["ee", "base_rate", *factors.values()]].prod(axis=1)))
@@ -149,10 +157,13 @@ def test_capped_premiums_reach_the_target(spark, medium_folder):
     in_force = """
         -- uses: policy_premium
         SELECT pol_pk, sum(anul_prmm_total) AS current, sum(olep_total) AS onlevel FROM policy_premium
-        WHERE row_xptn_dt > DATE '2025-07-01' AND pol_pk IS NOT NULL AND least(anul_prmm_total, ifnull(olep_total, 0)) > 0
+        WHERE row_xptn_dt > DATE '2025-07-01' AND pol_pk IS NOT NULL
+          AND least(anul_prmm_total, ifnull(olep_total, 0)) > 0
         GROUP BY ALL
     """
-    terms = table_of(rate_change.capped_rate_change(spark, medium_folder)).merge(table_of(sql_rows(in_force, medium_folder)), "outer")
+    terms = table_of(rate_change.capped_rate_change(spark, medium_folder)).merge(
+        table_of(sql_rows(in_force, medium_folder)), "outer"
+    )
     capped = (terms.multiplier[0] * terms.onlevel).clip(0.9 * terms.current, 1.15 * terms.current)
     assert list(terms.new_premium) == pytest.approx(list(capped))
     assert terms.new_premium.sum() == pytest.approx(1.06 * terms.current.sum(), rel=1e-9)
@@ -172,9 +183,12 @@ def test_the_multiplier_is_found_in_degenerate_books(spark, rows):
 def test_loss_cost_scores_rank_held_out_claims(spark, medium_folder):
     later = """
         -- uses: exhibit2
-        SELECT pol_pk, yyyyqt, list_sum([*COLUMNS('^rptxcwop_')]) AS claims FROM exhibit2 WHERE ee_pd > 0 AND yyyyqt >= 202401
+        SELECT pol_pk, yyyyqt, list_sum([*COLUMNS('^rptxcwop_')]) AS claims
+        FROM exhibit2 WHERE ee_pd > 0 AND yyyyqt >= 202401
     """
-    rows = table_of(scores.loss_cost_scores(spark, medium_folder)).merge(table_of(sql_rows(later, medium_folder)), "outer")
+    rows = table_of(scores.loss_cost_scores(spark, medium_folder)).merge(
+        table_of(sql_rows(later, medium_folder)), "outer"
+    )
     assert np.isfinite(rows.predicted_pure_premium + rows.claims).all() and rows.predicted_pure_premium.min() > 0
     ranked, fourth = rows.sort_values(["predicted_pure_premium", "pol_pk", "yyyyqt"]), len(rows) // 4
     low, high = (part.claims.sum() / part.ee_pd.sum() for part in (ranked[:fourth], ranked[-fourth:]))
@@ -191,7 +205,10 @@ def test_later_losses_do_not_reach_the_loss_cost_scores(spark, tmp_path, awkward
 
 
 def test_renewal_scores_rank_and_are_calibrated_on_held_out_terms(spark, medium_folder):
-    later = "-- uses: term_renewals\nSELECT pol_num, pol_pk, expiry_dt, renewed FROM term_renewals WHERE year(expiry_dt) >= 2024"
+    later = """
+        -- uses: term_renewals
+        SELECT pol_num, pol_pk, expiry_dt, renewed FROM term_renewals WHERE year(expiry_dt) >= 2024
+    """
     terms, expected = table_of(scores.renewal_scores(spark, medium_folder)), table_of(sql_rows(later, medium_folder))
     assert len(terms.merge(expected)) == len(terms) == len(expected)
     renewed = terms.renewed.sum()
@@ -204,11 +221,15 @@ def test_zip_regions_are_compact_and_ordered(spark, medium_folder):
     indexes = """
         -- uses: exhibit2
         SELECT grgng_zip_cd,
-               (sum(rptxcwop_pd) + 5) / (sum(sum(rptxcwop_pd)) OVER () * sum(ee_pd) / sum(sum(ee_pd)) OVER () + 5) AS x,
-               (sum(rptxcwop_comp) + 5) / (sum(sum(rptxcwop_comp)) OVER () * sum(ee_comp) / sum(sum(ee_comp)) OVER () + 5) AS y
+               (sum(rptxcwop_pd) + 5)
+                   / (sum(sum(rptxcwop_pd)) OVER () * sum(ee_pd) / sum(sum(ee_pd)) OVER () + 5) AS x,
+               (sum(rptxcwop_comp) + 5)
+                   / (sum(sum(rptxcwop_comp)) OVER () * sum(ee_comp) / sum(sum(ee_comp)) OVER () + 5) AS y
         FROM exhibit2 WHERE ee_pd > 0 AND grgng_zip_cd IS NOT NULL GROUP BY 1
     """
-    zips = table_of(regions.zip_risk_regions(spark, medium_folder)).merge(table_of(sql_rows(indexes, medium_folder)), "outer")
+    zips = table_of(regions.zip_risk_regions(spark, medium_folder)).merge(
+        table_of(sql_rows(indexes, medium_folder)), "outer"
+    )
     points, centers = zips[["pd_index", "comp_index"]].to_numpy(), zips.groupby("region")[["x", "y"]].mean()
     assert points == pytest.approx(zips[["x", "y"]].to_numpy())
     assert list(centers.index) == list(range(1, 9)) and centers.x.is_monotonic_increasing

@@ -53,7 +53,9 @@ def test_source_cents_is_exact_across_the_range_of_the_money_type(spark):
 
 def test_products_beyond_64_bits_stay_exact(spark):
     rows = [(8_765_432_109_876_543_21, 2521), (-1_234_567, 27), (999_999, 2493), (None, 5), (7, None)]
-    total = frame_of(spark, "cents bigint, ticks bigint", rows).agg(*exprs(amounts.sum_of_products("x", "cents", "ticks")))
+    total = frame_of(spark, "cents bigint, ticks bigint", rows).agg(
+        *exprs(amounts.sum_of_products("x", "cents", "ticks"))
+    )
     assert amounts.publish(total).first().x == Decimal(sum(a * b for a, b in rows[:3])) / 10**6
 
 

@@ -19,7 +19,9 @@ def test_later_bookings_move_a_feature_into_and_out_of_the_paid_count(spark, tmp
     bookings = [booking(None, reserve_change=50), booking(None, loss_paid=30), booking(None, recovery=30)]
     book = Book(spark, write_book(tmp_path / "book", pol_vehicle=[vehicle(1)], t_loss_reserve=bookings))
     store = ClaimTotals(book, str(tmp_path / "output"))
-    reserved, paid, recovered = (book.table("t_loss_reserve").where(f"{x} > 0") for x in ("reserve_change", "loss_paid", "recovery"))
+    reserved, paid, recovered = (
+        book.table("t_loss_reserve").where(f"{x} > 0") for x in ("reserve_change", "loss_paid", "recovery")
+    )
 
     def totals():
         return list(bag(store.totals.read().select("rpt_cnt", "rptxcwop", "incurred", "last_batch")).elements())
@@ -60,13 +62,19 @@ def test_a_restatement_keeps_closed_quarters_and_their_files(spark, tmp_path):
 
     output = str(tmp_path / "output")
     exhibit = QuarterExhibit(spark, output)
-    exhibit.restate(book("published", "2022-01-01", 10), 201901, "first")
+    exhibit.restate(book("published", "2022-01-01", 10), "first", 201901)
     published, corrected = files_under(output), book("corrected", "2021-10-01", 20)
     with stop_at_marker("second"), pytest.raises(Stop):
-        exhibit.restate(corrected, 202103, "second")
+        exhibit.restate(corrected, "second", 202103)
     for _ in range(2):
-        exhibit.restate(corrected, 202103, "second")
-        assert values_by(exhibit.table.read(), "yyyyqt", "loss_pd") == {202101: (10,), 202102: (0,), 202103: (20,)}
+        exhibit.restate(corrected, "second", 202103)
+        assert values_by(exhibit.read(), "yyyyqt", "loss_pd") == {202101: (10,), 202102: (0,), 202103: (20,)}
+    exhibit.restate(corrected, "third", 202102, 202102)
+    assert values_by(exhibit.read(), "yyyyqt", "row_xptn_dt") == {
+        202101: (date(2022, 1, 1),),
+        202102: (date(2021, 10, 1),),
+        202103: (date(2021, 10, 1),),
+    }
     assert published.items() <= files_under(output).items()
 
 
@@ -74,7 +82,12 @@ def test_late_rows_split_and_join_versions(spark, tmp_path):
     def term(key: int, policy: str, year: int, tier: str) -> dict:
         return vehicle(key, f"{year}-01-01", f"{year + 1}-01-01", pol_num=policy, undwrtg_tier=tier)
 
-    early = [term(10, "SPLIT", 2020, "T1"), term(11, "SPLIT", 2022, "T1"), term(12, "JOIN", 2020, "T1"), term(13, "JOIN", 2021, "T2")]
+    early = [
+        term(10, "SPLIT", 2020, "T1"),
+        term(11, "SPLIT", 2022, "T1"),
+        term(12, "JOIN", 2020, "T1"),
+        term(13, "JOIN", 2021, "T2"),
+    ]
     late = [term(1, "SPLIT", 2021, "T2"), term(2, "JOIN", 2021, "T1")]
     vehicles = Book(spark, write_book(tmp_path / "book", pol_vehicle=[*early, *late])).scoped
     history = PolicyHistory(spark, str(tmp_path / "output"))

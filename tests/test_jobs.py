@@ -21,7 +21,11 @@ from tests.comparing import assert_same_rows, bag, files_under, run_sql, sql_row
 
 @pytest.fixture
 def source(tmp_path):
-    tables = {"pol_vehicle": [vehicle(1)], "pol_cvg": [charge(1, "PD", 100)], "t_loss_reserve": [booking(1, loss_paid=7)]}
+    tables = {
+        "pol_vehicle": [vehicle(1)],
+        "pol_cvg": [charge(1, "PD", 100)],
+        "t_loss_reserve": [booking(1, loss_paid=7)],
+    }
     return write_book(tmp_path / "source", **tables)
 
 
@@ -50,7 +54,10 @@ def test_landing_a_subset_replaces_only_those_tables(spark, source, landed):
 
 
 def test_a_table_map_takes_prefixes_and_queries(spark, source, landed):
-    query = "WITH c AS (SELECT * FROM parquet.`{folder}/{prefix}cvg.parquet`) SELECT VEH_UNIT_PK, 'x' AS FINAL_BUS_SRC FROM c"
+    query = """
+        WITH c AS (SELECT * FROM parquet.`{folder}/{prefix}cvg.parquet`)
+        SELECT VEH_UNIT_PK, 'x' AS FINAL_BUS_SRC FROM c
+    """
     tables = {"pol_vehicle": Extract("{prefix}vehicle"), "pol_vehicleraw": Extract(query)}
     stored = landing.land(spark, [landing.SourceGroup("policy", FolderSource(source), tables, "pol_")], landed)
     assert stored["pol_vehicle"].count() == 1
@@ -60,7 +67,9 @@ def test_a_table_map_takes_prefixes_and_queries(spark, source, landed):
 def test_a_mistyped_source_lands_nothing(spark, source, landed):
     make_months_floats(source)
     with pytest.raises(SchemaError, match="acc_mo is double"):
-        landing.land(spark, [landing.policy_group(FolderSource(source)), landing.claims_group(FolderSource(source))], landed)
+        landing.land(
+            spark, [landing.policy_group(FolderSource(source)), landing.claims_group(FolderSource(source))], landed
+        )
     assert not Path(landed).exists()
 
 
@@ -117,7 +126,9 @@ def test_a_refresh_retries_resumes_and_then_starts_afresh(spark, source, landed,
     assert len(attempts) == 3
 
     first_landing = files_under(landed)
-    report = values_by(refresh.refresh(spark, groups, landed, output), "table_name", "row_count", "control_total", "failures")
+    report = values_by(
+        refresh.refresh(spark, groups, landed, output), "table_name", "row_count", "control_total", "failures"
+    )
     assert files_under(landed) == first_landing
     assert (report["exhibit2"], report["pol_cvg"], report["premium_bi"]) == ((4, 7, 0), (1, 100, None), (0, None, None))
 
@@ -158,8 +169,10 @@ def test_clean_and_quarantined_rows_make_up_the_input_after_a_rerun(spark, awkwa
 def test_a_sample_holds_whole_policies_and_nothing_else(spark, medium_folder, output):
     counts = """
         -- uses: vehicle_details
-        SELECT pol_num, count(*) FILTER (kind = 'vehicle') AS vehicle_rows, count(*) FILTER (kind = 'claim') AS claim_rows,
-               count(*) FILTER (kind = 'pol_cvg') AS coverage_rows, count(*) FILTER (kind = 'pol_vehicleraw') AS source_rows,
+        SELECT pol_num, count(*) FILTER (kind = 'vehicle') AS vehicle_rows,
+               count(*) FILTER (kind = 'claim') AS claim_rows,
+               count(*) FILTER (kind = 'pol_cvg') AS coverage_rows,
+               count(*) FILTER (kind = 'pol_vehicleraw') AS source_rows,
                count(*) FILTER (kind LIKE 'premium%') AS premium_rows
         FROM (
             SELECT pol_num, table_name AS kind FROM vehicle_details LEFT JOIN pol_vehicle USING (veh_unit_pk)
@@ -168,7 +181,9 @@ def test_a_sample_holds_whole_policies_and_nothing_else(spark, medium_folder, ou
         )
         GROUP BY ALL ORDER BY ALL
     """
-    sample = sampling.consistent_policy_sample(spark, medium_folder, output=output).orderBy("pol_num").toArrow().to_pylist()
+    sample = sampling.consistent_policy_sample(
+        spark, medium_folder, output=output
+    ).orderBy("pol_num").toArrow().to_pylist()
     policies = [row for row in sql_rows(counts, medium_folder) if row["pol_num"] is not None and row["vehicle_rows"]]
     assert abs(len(sample) - 0.05 * len(policies)) <= 1 + len(policies) ** 0.5
     assert all(row in policies for row in sample) and sample == sql_rows(counts, output)

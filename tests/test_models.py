@@ -21,7 +21,9 @@ def two_cars(tmp_path_factory):
         tmp_path_factory.mktemp("two-cars"),
         pol_vehicle=[
             vehicle(1, terrty_cd="101", agcy_name="Alder", grgng_zip_cd="07001", drv_veh_combo="DV1D1"),
-            vehicle(2, "2021-07-01", cur_term_eff_dt="2021-01-01", terrty_cd="140", agcy_name="Birch", drv_veh_combo="DV2D1"),
+            vehicle(
+                2, "2021-07-01", cur_term_eff_dt="2021-01-01", terrty_cd="140", agcy_name="Birch", drv_veh_combo="DV2D1"
+            ),
         ],
         pol_cvg=[charge(1, "PD", 365), charge(2, "PD", 730), charge(2, "COLL", 100)],
         pol_vehicleraw=[{"veh_unit_pk": 1, "final_bus_src": source} for source in ("Agency", "eSales")],
@@ -36,14 +38,26 @@ def test_exhibit1_has_a_row_per_cover_period(spark, two_cars):
     assert len(exhibit.columns) == 61 and exhibit.columns[-2:] == ["loss_pol", "georegion"]
     assert (first.ee_total, first.ee_coll, first.ep_pd, first.olep_pd) == (2, None, 730, Decimal("800.02"))
     assert (second.ee_total, second.ee_coll, second.olep_pd) == (Decimal("0.50411"), Decimal("0.50411"), None)
-    assert [(row.agency, row.ppa_cnt, row.terr) for row in (first, second)] == [("eSales", 3, "101"), ("Birch", 3, "101")]
+    assert [(row.agency, row.ppa_cnt, row.terr) for row in (first, second)] == [
+        ("eSales", 3, "101"),
+        ("Birch", 3, "101"),
+    ]
 
 
 def test_exhibit2_counts_a_claim_once_per_cover_period(spark, two_cars):
     exhibit = models.exhibit2(spark, two_cars)
     rows = {row.yyyyqt: row for row in exhibit.collect()}
     assert len(exhibit.columns) == 75 and sorted(rows) == [202101, 202102, 202103, 202104]
-    assert exhibit.columns[:8] == ["pol_pk", "yyyyqt", "ee_bi", "ep_bi", "olep_bi", "loss_bi", "rpt_cnt_bi", "rptxcwop_bi"]
+    assert exhibit.columns[:8] == [
+        "pol_pk",
+        "yyyyqt",
+        "ee_bi",
+        "ep_bi",
+        "olep_bi",
+        "loss_bi",
+        "rpt_cnt_bi",
+        "rptxcwop_bi",
+    ]
     assert exhibit.columns[49:54] == ["end_dt", "agency", "ho_companion", "homeowner", "bi_lmt"]
     summer = rows[202103]
     assert (summer.ee_pd, summer.ee_bi, summer.olep_pd) == (Decimal("0.7563"), 0, Decimal("201.685042"))
@@ -63,7 +77,9 @@ def test_coverages_and_onlevel_tables_are_parameters(spark, two_cars):
 
 
 def test_lookups_fill_the_placeholders_without_multiplying_rows(spark, two_cars):
-    regions = frame_of(spark, "grgng_zip_cd string, georegion string", [("07001", "North"), ("07001", "East"), (None, "None")])
+    regions = frame_of(
+        spark, "grgng_zip_cd string, georegion string", [("07001", "North"), ("07001", "East"), (None, "None")]
+    )
     categories = frame_of(spark, "terrty_cd string, expcat string", [("101", "A"), ("140", "B")])
     stacking = frame_of(spark, "veh_unit_pk bigint, uim_stack string", [(1, ""), (2, "Stacked")])
     lookups = [
@@ -84,7 +100,9 @@ def test_parity_reports_only_cells_beyond_the_tolerance(spark, two_cars):
     legacy = book.exhibit2.where("yyyyqt > 202101").selectExpr(
         "* EXCEPT (ep_pd, loss_pd)", "round(ep_pd, 3) AS EP_PD", "loss_pd / 2 AS LOSS_PD"
     )
-    differences = parity_differences(book, "exhibit2", legacy).select("yyyyqt", "change_type", "column_name", "difference")
+    differences = parity_differences(book, "exhibit2", legacy).select(
+        "yyyyqt", "change_type", "column_name", "difference"
+    )
     assert bag(differences) == Counter([(202101, "added", None, None), (202103, "changed", "loss_pd", 150.0)])
     with pytest.raises(ValueError, match="terr"):
         parity_differences(book, "exhibit2", legacy.drop("terr"))
@@ -100,7 +118,9 @@ def test_vehicle_scope(spark, tmp_path):
         vehicle(6, pol_stat="ACTIVE "),
         vehicle(7, "2026-01-01", "2027-01-01"),
     ]
-    assert bag(models.vehicle_base(spark, write_book(tmp_path, pol_vehicle=rows)).select("veh_unit_pk")) == {(1,): 1, (7,): 1}
+    assert bag(
+        models.vehicle_base(spark, write_book(tmp_path, pol_vehicle=rows)).select("veh_unit_pk")
+    ) == {(1,): 1, (7,): 1}
 
 
 def test_claim_scope_and_coverage_map(spark, tmp_path):
@@ -121,7 +141,11 @@ def test_claim_scope_and_coverage_map(spark, tmp_path):
 def test_premium_buckets_residual_and_exposure(spark, tmp_path):
     folder = write_book(
         tmp_path,
-        pol_vehicle=[vehicle(1, "2020-02-29", "2020-08-29", pol_term=6), vehicle(2, "2019-03-01", "2099-12-31"), vehicle(3, pol_term=0)],
+        pol_vehicle=[
+            vehicle(1, "2020-02-29", "2020-08-29", pol_term=6),
+            vehicle(2, "2019-03-01", "2099-12-31"),
+            vehicle(3, pol_term=0),
+        ],
         pol_cvg=[
             *(charge(1, code, 100) for code in ("BI", "OBEL", "PIP", "ACC_FORG", None)),
             charge(1, "RENTAL", "1.25"),
@@ -144,7 +168,9 @@ def test_premium_buckets_residual_and_exposure(spark, tmp_path):
 def test_recodes_of_unlisted_and_null_codes(spark, tmp_path):
     odd = vehicle(1, ho_lvl_typ="HO_5", drv_veh_combo="DV10D1", lps_day_ct="10,000", max_drv_exp_grp="vh")
     folder = write_book(tmp_path, pol_vehicle=[odd, vehicle(2)])
-    assert values_by(models.policy_attributes(spark, folder), "veh_unit_pk", "homeowner", "ho_companion", "singlemulticar") == {
+    assert values_by(
+        models.policy_attributes(spark, folder), "veh_unit_pk", "homeowner", "ho_companion", "singlemulticar"
+    ) == {
         1: ("Y", "H NO discount", "SINGLE"),
         2: ("N", "H NO discount", "MULTI"),
     }

@@ -50,7 +50,9 @@ def test_salting_changes_no_result(spark, as_if_large, how, null_safe):
     many = spark.range(90).selectExpr("id", "CASE WHEN id < 30 THEN 0 WHEN id < 50 THEN NULL ELSE id div 4 END AS key")
     few = frame_of(spark, "key bigint, tag string", [(0, "a"), (0, "b"), (None, "n"), (13, "c"), (99, "unused")])
     options = {"null_safe": null_safe, "condition": "id != 3"}
-    assert_same_rows(salted_join(many, few, ["key"], how, spread=["id"], **options), key_join(many, few, ["key"], how, **options))
+    assert_same_rows(
+        salted_join(many, few, ["key"], how, spread=["id"], **options), key_join(many, few, ["key"], how, **options)
+    )
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, as_if_large, configure):
@@ -113,7 +115,10 @@ def test_splitting_by_quarter_equals_overlap_with_the_calendar(spark):
 
 def test_running_total_in_blocks_equals_one_window(spark):
     rows = spark.range(400).selectExpr("id", "nullif(id % 3, 2) AS key", "id * 7 % 90 AS at", "id % 11 - 5 AS x")
-    totals = ["sum(x) OVER (PARTITION BY key ORDER BY at) AS running_total", "sum(x) OVER (PARTITION BY key) AS key_total"]
+    totals = [
+        "sum(x) OVER (PARTITION BY key ORDER BY at) AS running_total",
+        "sum(x) OVER (PARTITION BY key) AS key_total",
+    ]
     assert_same_rows(with_running_total(rows, ["key"], "at", "at div 10", "x"), rows.selectExpr("*", *totals))
 
 

@@ -57,7 +57,9 @@ def test_batches_replace_insert_and_remove_keys_once(spark, tmp_path, pairs):
     before = table.read()
     table.apply(pairs((1, "c"), (4, "c"), (None, "c")), "second", touched=pairs((2, None)))
     table.apply(pairs((3, "ignored")), "second")
-    assert bag(VersionedTable(spark, str(tmp_path), ["key"]).read()) == Counter([(1, "c"), (3, "a"), (4, "c"), (None, "c")])
+    assert bag(VersionedTable(spark, str(tmp_path), ["key"]).read()) == Counter(
+        [(1, "c"), (3, "a"), (4, "c"), (None, "c")]
+    )
     assert before.count() == 5 and table.batches() == ["first", "second"]
 
 
@@ -86,11 +88,17 @@ def test_a_database_is_read_in_ranges_of_its_key():
     DatabaseSource("jdbc:example://warehouse.invalid", connections=4).read(session, extract)
     options = session.read.load.call_args.kwargs
     assert options["dbtable"] == "(SELECT * FROM dw.cars) source_rows"
-    assert [options[name] for name in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")] == ["id", 5, 900, 4]
+    assert [
+        options[name] for name in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+    ] == ["id", 5, 900, 4]
 
 
 @pytest.mark.parametrize(
-    ("source", "is_query"), [("with t as (select 1) select * from t", True), ("selected_cars", False), ("withdrawn", False)]
+    ("source", "is_query"), [
+        ("with t as (select 1) select * from t", True),
+        ("selected_cars", False),
+        ("withdrawn", False),
+    ]
 )
 def test_queries_are_told_from_table_names(source, is_query):
     assert Extract(source).is_query == is_query

@@ -55,8 +55,13 @@ def test_a_late_booking_moves_or_withdraws_an_alert(spark, tmp_path):
         return values_by(current, "clm_num", "alert_ts", "incurred_at_alert")
 
     march, may = datetime(2021, 3, 1), datetime(2021, 5, 1)
-    assert arrive(0, *(booking(claim, trans_ts=may, loss_paid=25000) for claim in (1, 2))) == {1: (may, 25000), 2: (may, 25000)}
-    assert arrive(1, booking(1, trans_ts=march, reserve_change=30000), booking(2, trans_ts=march, recovery=1)) == {1: (march, 30000)}
+    assert arrive(0, *(booking(claim, trans_ts=may, loss_paid=25000) for claim in (1, 2))) == {
+        1: (may, 25000),
+        2: (may, 25000),
+    }
+    assert arrive(
+        1, booking(1, trans_ts=march, reserve_change=30000), booking(2, trans_ts=march, recovery=1)
+    ) == {1: (march, 30000)}
 
 
 def test_a_stream_without_files_gives_an_empty_table_and_can_go_on(spark, tmp_path):
