@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.amounts import from_units, money_sum, publish
 from ratewright.functions.dates import index_of_quarter, quarter_id, year_of_quarter
 from ratewright.functions.expressions import each, exprs, named, ratio
+from ratewright.operators.joins import join_aggregate
 from ratewright.operators.reshape import unpivot_categories, unpivot_columns, wide_columns
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.book import Book
@@ -47,7 +48,7 @@ def one_way_relativities(spark: SparkSession, folder: str, study: Study = STUDY)
     figures = wide_columns(measures, study.coverages)
     # Quarters are summed away first, so that a row per term, not per quarter, meets each attribute.
     terms = book.experience.groupBy("pol_pk").agg(*exprs(each("sum({})", figures)))
-    described = terms.join(book.terms(*ATTRIBUTES), "pol_pk", "left")
+    described = join_aggregate(terms, book.terms(*ATTRIBUTES), "pol_pk")
     levels = unpivot_columns(described, figures, each("string({})", ATTRIBUTES), "attribute", "attribute_value")
     totals = coverage_totals(levels, ["attribute", "attribute_value"], measures, study)
     compared = ("frequency", "loss_ratio")
@@ -72,7 +73,7 @@ def loss_ratio_cube(spark: SparkSession, folder: str, study: Study = STUDY) -> D
         .selectExpr(
             "*", *named({f"{measure}_all": all_coverages(measure, study) for measure in ("ticks_ee", *amounts)})
         )
-        .join(book.terms("undwrtg_tier", "terr"), "pol_pk", "left")
+        .transform(join_aggregate, book.terms("undwrtg_tier", "terr"), "pol_pk")
     )
     exposed = {
         f"terms_{name.lower()}": f"count_if(pol_pk IS NOT NULL AND ticks_ee_{name.lower()} > 0)" for name in categories

@@ -49,6 +49,15 @@ def key_join(
     return joined.drop(*twins.values())
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
+    """Left-join an aggregate on its own grouping key, for `rows` that have few rows per key.
+
+    Such a side grows with the data, yet Spark's estimate of it is far too small, since it goes by
+    compressed files. It is already partitioned by the key, so it is merged and never broadcast.
+    """
+    return rows.join(aggregate.hint("merge"), key, "left")
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,

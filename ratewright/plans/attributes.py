@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ratewright import codes
 from ratewright.functions.expressions import exprs, literal, named, recode, starts_with_any
+from ratewright.operators.joins import join_aggregate
 
 # The descriptive columns of both exhibits, in column order.
 ATTRIBUTES = (
@@ -74,7 +75,7 @@ def greatest_bi_limit(coverages: DataFrame) -> DataFrame:
 def with_limit(vehicles: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the limit `bi` and its band `bi_lmt`. An unknown or missing limit counts as low."""
     band = recode("bi", _labelled(codes.LIMIT_BANDS), literal(codes.BAND_LABELS["Low"]))
-    return vehicles.join(limits, "veh_unit_pk", "left").selectExpr("*", *named(bi_lmt=band))
+    return join_aggregate(vehicles, limits, "veh_unit_pk").selectExpr("*", *named(bi_lmt=band))
 
 
 def count_sales_rows(sales: DataFrame, *by: str) -> DataFrame:
@@ -91,7 +92,7 @@ def count_sales_rows(sales: DataFrame, *by: str) -> DataFrame:
 def with_sales(vehicles: DataFrame, counts: DataFrame) -> DataFrame:
     """Add `copies`, at least 1, and `agency`: the greatest name among those that its rows give."""
     agency = f"greatest(if(any_direct, {literal(codes.DIRECT_SALES)}, NULL), if(only_direct, NULL, agcy_name))"
-    joined = vehicles.join(counts, "veh_unit_pk", "left")
+    joined = join_aggregate(vehicles, counts, "veh_unit_pk")
     added = named(copies="coalesce(copies, 1)", agency=agency)
     return joined.selectExpr("* EXCEPT (copies, any_direct, only_direct)", *added)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import named
-from ratewright.operators.joins import repeat_rows
+from ratewright.operators.joins import join_aggregate, repeat_rows
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
 from ratewright.plans.enrichment import EXTERNAL_ATTRIBUTES, Lookup, with_external_attributes
 from ratewright.sources.schemas import (
@@ -112,7 +112,7 @@ class Book:
     def with_premium(self, rows: DataFrame) -> DataFrame:
         """Vehicle rows with their full-term, annual and, if the study has it, on-level premium."""
         priced = premium.with_annual_premium(rows, self.full_term, self.study)
-        return priced.join(self.onlevel, "veh_unit_pk", "left") if self.study.onlevel_tables else priced
+        return join_aggregate(priced, self.onlevel, "veh_unit_pk") if self.study.onlevel_tables else priced
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -126,7 +126,10 @@ class Book:
     @cached_property
     def period_totals(self) -> DataFrame:
         """One row per cover period with everything that either exhibit needs from the policy tables."""
-        rows = attributes.with_sales(attributes.with_limit(self.with_premium(self.classified), self.limits), self.sales)
+        # Columns that only pass through the four joins travel as one struct, which is copied in one piece.
+        carried = f"struct({', '.join(exhibits.CARRIED_COLUMNS)}) AS carried"
+        rows = self.with_premium(self.classified.selectExpr("veh_unit_pk", "pol_term", "agcy_name", carried))
+        rows = attributes.with_sales(attributes.with_limit(rows, self.limits), self.sales).selectExpr("*", "carried.*")
         return exhibits.sum_by_period(premium.weigh(rows, self.study), self.study, **exhibits.PERIOD_ATTRIBUTES)
 
     def folded(self) -> Book:
@@ -207,14 +210,23 @@ class Book:
         return quarterly.by_coverage(dated, keys, quarterly.premium_measures(self.study), self.study)
 
     @cached_property
-    def experience(self) -> DataFrame:
-        """The wide working table of premium and claims per term and quarter."""
+    def _quarterly_sides(self) -> tuple[DataFrame, DataFrame]:
         earned = quarterly.earn_by_quarter(self.weighted, ["pol_pk"], self.study)
-        return quarterly.with_claims(earned, self.term_claims, self.study)
+        return earned, quarterly.claims_by_quarter(self.term_claims, self.study)
+
+    @cached_property
+    def experience(self) -> DataFrame:
+        """The wide working table of premium and claims per term and quarter, in whole units."""
+        return quarterly.with_claims(*self._quarterly_sides, self.study)
+
+    @cached_property
+    def exhibit2_figures(self) -> DataFrame:
+        """Experience in decimals. Converting each side apart keeps generated methods within the JIT's size limit."""
+        return quarterly.with_claims(*map(publish, self._quarterly_sides), self.study)
 
     def experience_with(self, *names: str) -> DataFrame:
         """Experience with `accident_year` and the named attributes as Exhibit 2 shows them."""
-        described = self.experience.join(self.terms(*names), "pol_pk", "left")
+        described = join_aggregate(self.experience, self.terms(*names), "pol_pk")
         return described.selectExpr("*", *named(accident_year=year_of_quarter("yyyyqt")))
 
     @cached_property
@@ -238,5 +250,6 @@ class Book:
         # Most attributes need no other table. Reduced straight from the scan, where the vehicles
         # of a term still lie together, they stay out of the shuffle by vehicle.
         joined = sorted(attributes.NEEDS_LIMIT | attributes.NEEDS_SALES)
-        terms = self.terms(*(name for name in dimensions if name not in joined)).join(self.terms(*joined), "pol_pk")
-        return exhibits.quarter_exhibit(self.experience, terms.selectExpr("pol_pk", *dimensions))
+        own = self.terms(*(name for name in dimensions if name not in joined))
+        terms = join_aggregate(own, self.terms(*joined), "pol_pk").selectExpr("pol_pk", *dimensions)
+        return join_aggregate(self.exhibit2_figures, terms, "pol_pk")

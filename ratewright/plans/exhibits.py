@@ -1,4 +1,4 @@
-"""Assembling the two exhibits."""
+"""Exposure and premium per cover period, which make up Exhibit 1."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.amounts import exposure_units, from_units, publish
+from ratewright.functions.amounts import exposure_units, from_units
 from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import salted_join
-from ratewright.plans.attributes import ATTRIBUTES, TERM_WIDE
+from ratewright.plans.attributes import ATTRIBUTES, NEEDS_LIMIT, NEEDS_SALES, TERM_WIDE
 from ratewright.plans.premium import period_sums
 from ratewright.plans.vehicles import PERIOD_KEYS
 from ratewright.study import Study
@@ -31,6 +31,13 @@ PERIOD_ATTRIBUTES = {
     "terrty_cd": TERM_WIDE["terr"],
 }
 
+# The keys and attributes of a period that need no table but that of the vehicles.
+CARRIED_COLUMNS = (
+    *PERIOD_KEYS,
+    "year_days",
+    *(name for name in PERIOD_ATTRIBUTES if name not in {"veh_unit_pk", *NEEDS_LIMIT, *NEEDS_SALES}),
+)
+
 
 def sum_by_period(weighted: DataFrame, study: Study, **more: str) -> DataFrame:
     """Fold weighted vehicles into one row per cover period, with any further aggregates."""
@@ -66,8 +73,3 @@ def term_exhibit(periods: DataFrame, terms: DataFrame, census: DataFrame, study:
         for scope in CLAIM_SCOPES
     ]
     return rows.selectExpr("* EXCEPT (georegion)", *reserved, "georegion")
-
-
-def quarter_exhibit(experience: DataFrame, terms: DataFrame) -> DataFrame:
-    """Exhibit 2 from experience and one row of attributes per term. Rows without a term key get none."""
-    return publish(experience.join(terms, "pol_pk", "left"))

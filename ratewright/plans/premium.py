@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewright import codes
 from ratewright.functions.amounts import annualize, residual, source_cents
 from ratewright.functions.expressions import each, literal, named, one_of
+from ratewright.operators.joins import join_aggregate
 from ratewright.operators.reshape import bucket_sums, union_all, wide_columns
 from ratewright.study import OnLevelTable, Study
 
@@ -58,7 +59,7 @@ def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study)
     annual = {f"anul_prmm_{part}": annualize(column, "pol_term") for part, column in charged.items()}
     other = residual("anul_prmm_total", (f"anul_prmm_{part}" for part in study.buckets_in(codes.RESIDUAL_ORDER)))
     return (
-        vehicles.join(full_term, "veh_unit_pk", "left")
+        join_aggregate(vehicles, full_term, "veh_unit_pk")
         .withColumns({column: F.expr(f"coalesce({column}, 0)") for column in charged.values()})
         .selectExpr("*", *named(annual))
         .selectExpr("*", *named(anul_prmm_other=f"round({other})"))

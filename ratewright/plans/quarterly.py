@@ -61,16 +61,25 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
     return slice_by_quarter(periods, study).groupBy(*keys, "yyyyqt").agg(*exprs(sums))
 
 
-def with_claims(earned: DataFrame, term_claims: DataFrame, study: Study) -> DataFrame:
-    """Set each term's claims beside its premium. Claims in a quarter without premium are dropped."""
+def claims_by_quarter(term_claims: DataFrame, study: Study) -> DataFrame:
+    """Claims per term and `claim_quarter` in wide form, partitioned by term."""
     losses = term_claims.selectExpr("*", *named(cents_loss=to_cents(study.loss_basis), claim_quarter="yyyyqt"))
-    wide = pivot_categories(losses.repartition("pol_pk"), ["pol_pk", "claim_quarter"], CLAIM_MEASURES, study.coverages)
+    return pivot_categories(losses.repartition("pol_pk"), ["pol_pk", "claim_quarter"], CLAIM_MEASURES, study.coverages)
+
+
+def with_claims(earned: DataFrame, claimed: DataFrame, study: Study) -> DataFrame:
+    """Set wide claims beside wide premium, coverage by coverage. Claims in a quarter without premium are dropped."""
     # Both sides are partitioned by term and hold a few quarters each. Matching the quarter outside
     # the join keys keeps that partitioning, where an equality would shuffle the wide rows again.
-    joined = key_join(earned, wide, ["pol_pk"], "left", condition="yyyyqt - claim_quarter = 0")
-    columns = each("{}", wide_columns([*premium_measures(study), *CLAIM_MEASURES], study.coverages))
-    columns.update(each("coalesce({}, 0)", wide_columns(CLAIM_MEASURES, study.coverages)))
-    return joined.selectExpr("pol_pk", "yyyyqt", *named(columns))
+    joined = key_join(earned, claimed.hint("merge"), ["pol_pk"], "left", condition="yyyyqt - claim_quarter = 0")
+    measures = {**each("{}", earned.columns[2:]), **each("coalesce({}, 0)", claimed.columns[2:])}
+    ordered = {
+        column: value
+        for coverage in study.coverages
+        for column, value in measures.items()
+        if column.endswith(f"_{coverage.lower()}")
+    }
+    return joined.selectExpr("pol_pk", "yyyyqt", *named(ordered))
 
 
 def match_premium(term_claims: DataFrame, earning: DataFrame, study: Study, how: str) -> DataFrame:

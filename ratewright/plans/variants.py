@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.amounts import money_sum, publish
 from ratewright.functions.expressions import exprs, literal, named
+from ratewright.operators.joins import join_aggregate
 from ratewright.plans import attributes, claims, exhibits, quarterly
 from ratewright.plans.book import Book
 from ratewright.plans.vehicles import PERIOD_KEYS
@@ -22,7 +23,7 @@ RENTAL_STUDY = STUDY.with_coverage("RENTAL", ["RENTAL"])
 def exhibit_paid_rerun(spark: SparkSession, folder: str, study: Study = PAID_STUDY) -> DataFrame:
     """The figures of Exhibit 2 on paid loss, from a later first quarter to an earlier valuation date."""
     book = Book(spark, folder, study)
-    return exhibits.quarter_exhibit(book.experience, book.terms("end_dt", "ppa_cnt"))
+    return join_aggregate(book.exhibit2_figures, book.terms("end_dt", "ppa_cnt"), "pol_pk")
 
 
 def exhibit_added_coverage(spark: SparkSession, folder: str, study: Study = RENTAL_STUDY) -> DataFrame:

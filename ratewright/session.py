@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # HotSpot compiles no larger method, so beyond this size separate operators are faster than fused ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The exhibits are wide, so generating their code and describing their plans takes a noticeable time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
