@@ -129,7 +129,7 @@ def rate_indication(
         .groupBy("cvg")
         .agg(
             *exprs(
-                olep="CAST(sum(olep) AS DECIMAL(28, 6))",
+                olep="CAST(coalesce(sum(olep), 0) AS DECIMAL(28, 6))",
                 loss=money_sum("loss"),
                 ultimate_loss=f"sum({ultimate})",
                 trended_loss=f"sum({ultimate} * pow({literal(annual_trend)}, {years_ahead}))",

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ratewright import codes
 from ratewright.functions.amounts import from_units, source_cents
-from ratewright.functions.expressions import exprs, literal, named, one_of
-from ratewright.operators.reshape import pivot_categories, union_all, unpivot_categories, unpivot_columns
+from ratewright.functions.expressions import each, exprs, literal, literals, named, one_of
+from ratewright.operators.reshape import union_all, unpivot_columns
 from ratewright.plans.book import Book
 from ratewright.sources import schemas
 from ratewright.study import STUDY, Study
@@ -39,9 +39,8 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         cells: dict[str, dict[int, str]] = {}
         for position, (table, column, data_type) in enumerate(columns):
             if (data_type in AS_NUMBER) == numbers:
-                cells.setdefault(table, {})[position] = (
-                    AS_NUMBER[data_type][0] if numbers else "string({})"
-                ).format(column)
+                template = AS_NUMBER[data_type][0] if numbers else "string({})"
+                cells.setdefault(table, {})[position] = template.format(column)
         values = union_all(
             unpivot_columns(tables[table], [], found, "position", "value") for table, found in cells.items()
         )
@@ -97,34 +96,38 @@ def source_profile(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
 def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Null, repeated, orphaned and missing vehicle keys in each table that hangs off the vehicle table.
 
-    All tables meet the vehicles in a single aggregation by key, instead of one join for each.
+    Rows are reduced to distinct rows and then to keys, so all tables share one join with the vehicles.
     """
     book = Book(spark, folder, study)
     details = schemas.vehicle_detail_tables(study)
+    vehicles = book.table(schemas.VEHICLE_TABLE).selectExpr("veh_unit_pk", "true AS known")
 
-    def distinct_rows(name: str) -> DataFrame:
+    def distinct_rows(position: int, name: str) -> DataFrame:
         rows = book.table(name)
-        return rows.groupBy(*rows.columns).count().selectExpr(
-            "veh_unit_pk", f"{literal(name)} AS source", "count AS rows"
-        )
-
-    vehicles = book.table(schemas.VEHICLE_TABLE).selectExpr("veh_unit_pk", "'vehicle' AS source", "1L AS rows")
-    tagged = union_all([vehicles, *map(distinct_rows, details)]).selectExpr("*", *named(repeats="rows - 1"))
-    per_key = pivot_categories(tagged, ["veh_unit_pk"], ["rows", "repeats"], ["vehicle", *details], "source", "sum")
+        return rows.groupBy(*rows.columns).count().selectExpr("veh_unit_pk", f"{position} AS position", "count")
 
     figures = {
-        "row_count": "sum(rows_{0})",
-        "null_keys": "sum(rows_{0}) FILTER (WHERE veh_unit_pk IS NULL)",
-        "repeated_keys": "count_if(veh_unit_pk IS NOT NULL AND rows_{0} > 1)",
-        "max_rows_per_key": "max(rows_{0}) FILTER (WHERE veh_unit_pk IS NOT NULL)",
-        "duplicate_rows": "sum(repeats_{0})",
-        "orphan_rows": "sum(rows_{0}) FILTER (WHERE veh_unit_pk IS NOT NULL AND rows_vehicle IS NULL)",
-        "missing_vehicles": "sum(rows_vehicle) FILTER (WHERE rows_{0} IS NULL)",
-    }
-    totals = {
-        f"{figure}_{name}": f"coalesce({sql.format(name)}, 0)" for name in details for figure, sql in figures.items()
+        "row_count": "sum(rows)",
+        "null_keys": "sum(rows) FILTER (WHERE veh_unit_pk IS NULL)",
+        "repeated_keys": "count_if(veh_unit_pk IS NOT NULL AND rows > 1)",
+        "max_rows_per_key": "max(rows) FILTER (WHERE veh_unit_pk IS NOT NULL)",
+        "duplicate_rows": "sum(rows - distinct_rows)",
+        "orphan_rows": "sum(rows) FILTER (WHERE veh_unit_pk IS NOT NULL AND known IS NULL)",
     }
-    return unpivot_categories(per_key.agg(*exprs(totals)), list(figures), details, "table_name")
+    totals = (
+        union_all(distinct_rows(*numbered) for numbered in enumerate(details))
+        .groupBy("position", "veh_unit_pk")
+        .agg(*exprs(rows="sum(count)", distinct_rows="count(*)"))
+        .join(vehicles.hint("merge"), "veh_unit_pk", "left")
+        .groupBy("position")
+        .agg(*exprs(figures, present="count(known)"))
+    )
+    tables = vehicles.agg(*exprs(vehicles="count(*)")).selectExpr(
+        "vehicles", f"posexplode(array({literals(details)})) AS (position, table_name)"
+    )
+    return tables.join(totals, "position", "left").selectExpr(
+        "table_name", *named(each("coalesce({}, 0)", figures), missing_vehicles="vehicles - coalesce(present, 0)")
+    )
 
 
 def listed_codes(study: Study) -> dict[str, dict[str, Sequence[str]]]:

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.expressions import exprs, named
-from ratewright.operators.joins import key_join
+from ratewright.operators.joins import KeyFilter
 from ratewright.operators.reshape import union_all
 from ratewright.plans import claims
 from ratewright.plans.book import Book
@@ -46,10 +46,10 @@ class ClaimTotals:
             self.totals.apply(totals.selectExpr("*", *named(last_batch=str(batch))), batch)
             return
 
-        periods = cover_periods(self.book.earning.join(arrived, "pol_num", "left_semi"))
+        periods = cover_periods(KeyFilter(arrived, ["pol_num"]).apply(self.book.earning))
         movements = claims.roll_up_to_terms(_movements(arrived, self.ledger.read_batches(applied)), periods, study)
         movements = materialize(movements.selectExpr("*", *named(last_batch=str(batch))), "movements")
-        current = key_join(self.totals.read(), movements.select(*keys), keys, "left_semi", null_safe=True)
+        current = KeyFilter(movements, keys, null_safe=True).apply(self.totals.read())
         merged = union_all([current, movements]).groupBy(*keys).agg(
             *exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)")
         )
@@ -59,7 +59,7 @@ class ClaimTotals:
 def _movements(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """By how much each arriving feature moves the claim measures, given its earlier ledger entries."""
     keys = claims.FEATURE_KEYS
-    before = key_join(earlier, arrived.select(*keys), keys, "left_semi", null_safe=True)
+    before = KeyFilter(arrived, keys, null_safe=True).apply(earlier)
     return (
         union_all([arrived, before.selectExpr(*keys, *named(paid_before="paid_loss"))])
         .groupBy(*keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money_sum
 from ratewright.functions.expressions import exprs, literal, named
-from ratewright.operators.joins import salted_join
+from ratewright.operators.joins import KeyFilter
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.quarterly import all_coverages
@@ -40,13 +40,14 @@ class TermExhibit:
         """
         if self.table.has(batch):
             return
-        touched = changes.select("pol_pk").distinct()
-        vehicles = salted_join(
-            book.table(VEHICLE_TABLE), touched, ["pol_pk"], "left_semi", spread=["veh_unit_pk"], null_safe=True
-        )
-        vehicles = materialize(vehicles, "touched-vehicles")
-        rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **book.details_of(vehicles)).exhibit1
-        self.table.apply(rebuilt.selectExpr("*", *named(built_in=literal(str(batch)))), batch, touched)
+        of_changed_terms = KeyFilter(changes, ["pol_pk"], null_safe=True)
+        vehicles = materialize(of_changed_terms.apply(book.table(VEHICLE_TABLE)), "touched-vehicles")
+        # If the keys cannot be broadcast, summing all detail rows is cheaper than shuffling them to pick some.
+        of_vehicles = KeyFilter(vehicles, ["veh_unit_pk"])
+        details = book.details_of(of_vehicles) if of_vehicles.is_small else {}
+        rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **details).exhibit1
+        marked = rebuilt.selectExpr("*", *named(built_in=literal(str(batch))))
+        self.table.apply(marked, batch, touched=changes)
 
 
 class QuarterExhibit:

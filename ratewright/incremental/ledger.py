@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratewright.operators.joins import salted_join
+from ratewright.operators.joins import KeyFilter
 from ratewright.sources.versioned import BatchId, VersionedTable
 
 
@@ -28,7 +28,6 @@ def record_and_rederive(
     if ledger.batches() == [str(batch)]:
         results.apply(derive(ledger.read()), batch)
         return
-    history = ledger.read()
-    touched = ledger.read_batches([batch]).select(*results.keys).distinct()
-    affected = salted_join(history, touched, results.keys, "left_semi", spread=history.columns)
-    results.apply(derive(affected), batch, touched)
+    arrived = ledger.read_batches([batch])
+    affected = KeyFilter(arrived, results.keys, null_safe=True).apply(ledger.read())
+    results.apply(derive(affected), batch, touched=arrived)

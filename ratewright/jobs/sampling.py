@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.expressions import each, exprs, named
-from ratewright.operators.joins import salted_join
+from ratewright.operators.joins import KeyFilter
 from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
 from ratewright.plans.book import Book
@@ -28,10 +28,8 @@ def sample_policies(book: Book, output: str, share: float, seed: int) -> dict[st
     chosen = f"pol_num IS NOT NULL AND shiftrightunsigned(xxhash64({int(seed)}L, pol_num), 11) < {int(share * 2**53)}L"
     vehicles = write_table(book.table(VEHICLE_TABLE).where(chosen), output, VEHICLE_TABLE)
 
-    claims = book.table(CLAIMS_TABLE).where(chosen)
-    policies = vehicles.select("pol_num").distinct()
-    sampled = book.details_of(vehicles)
-    sampled[CLAIMS_TABLE] = salted_join(claims, policies, ["pol_num"], "left_semi", spread=["clm_num", "trans_ts"])
+    sampled = book.details_of(KeyFilter(vehicles, ["veh_unit_pk"]))
+    sampled[CLAIMS_TABLE] = KeyFilter(vehicles, ["pol_num"]).apply(book.table(CLAIMS_TABLE).where(chosen))
     stored = run_together(
         book.spark, **{name: partial(write_table, rows, output, name) for name, rows in sampled.items()}
     )

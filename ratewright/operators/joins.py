@@ -12,6 +12,9 @@ from ratewright.functions.expressions import exprs, named
 HOT_KEY_ROWS_SETTING = "spark.ratewright.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 
+BROADCAST_ROWS_SETTING = "spark.ratewright.broadcastRows"
+BROADCAST_ROWS = 1_000_000
+
 # Keys beyond the hottest thousand hold under 0.1% of the rows each. They are joined unsalted.
 SALTED_KEYS = 1000
 MAX_SALTS = 4096
@@ -22,7 +25,12 @@ def hot_key_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 
-def estimated_bytes(frame: DataFrame) -> int:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Count the rows to see if they may go to every executor. For a stored table this reads only footers."""
+    return frame.count() <= int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, from the sizes of its files. Runs no job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -86,7 +94,7 @@ def salted_join(
         raise ValueError(f"a salted join cannot be {how!r}: it would keep unmatched copies of `few`")
     census = (many if census is None else census).select(*keys)
     rows_per_salt = hot_key_rows(many)
-    if estimated_bytes(census) <= 8 * rows_per_salt:
+    if _estimated_bytes(census) <= 8 * rows_per_salt:
         # All keys together take less room than a single hot one would, so counting them is wasted.
         return key_join(many, few, keys, how, condition=condition, null_safe=null_safe)
 
@@ -108,6 +116,23 @@ def salted_join(
     return key_join(dealt, copied, [*keys, "_salt"], how, condition=condition, null_safe=null_safe).drop("_salt")
 
 
+class KeyFilter:
+    """Keeps the rows whose keys occur in `wanted`, a frame that is cheap to count.
+
+    Few keys are broadcast, so that the filtered table is not shuffled at all. Many are joined with salt.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], null_safe: bool = False):
+        self.is_small = fits_broadcast(wanted)
+        self._wanted, self._keys, self._null_safe = wanted.select(*keys), keys, null_safe
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        options = {"keys": self._keys, "how": "left_semi", "null_safe": self._null_safe}
+        if self.is_small:
+            return key_join(rows, F.broadcast(self._wanted), **options)
+        return salted_join(rows, self._wanted.distinct(), spread=rows.columns, **options)
+
+
 def repeat_rows(frame: DataFrame, count: str, spread: Sequence[str]) -> DataFrame:
     """Emit each row as often as its positive `count` column says, and drop that column.
 

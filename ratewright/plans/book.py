@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import named
-from ratewright.operators.joins import join_aggregate, repeat_rows
+from ratewright.operators.joins import KeyFilter, join_aggregate, repeat_rows
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
 from ratewright.plans.enrichment import EXTERNAL_ATTRIBUTES, Lookup, with_external_attributes
 from ratewright.sources.schemas import (
@@ -63,10 +63,9 @@ class Book:
         """The vehicle or claims table as an extract on an earlier day would have shown it."""
         return self.table(name).where(was_recorded_before(name, day))
 
-    def details_of(self, some_vehicles: DataFrame) -> dict[str, DataFrame]:
+    def details_of(self, some_vehicles: KeyFilter) -> dict[str, DataFrame]:
         """The coverage, sales and on-level tables, cut down to the rows of some vehicles."""
-        names = vehicle_detail_tables(self.study)
-        return {name: self.table(name).join(some_vehicles, "veh_unit_pk", "left_semi") for name in names}
+        return {name: some_vehicles.apply(self.table(name)) for name in vehicle_detail_tables(self.study)}
 
     def variant(self, study: Study | None = None, **tables: DataFrame) -> Book:
         """The same book under another study, or with some tables replaced."""
@@ -232,7 +231,7 @@ class Book:
     @cached_property
     def quarter_totals(self) -> DataFrame:
         """Experience summed over all terms, per quarter and coverage."""
-        counted = quarterly.match_premium(self.term_claims, self.earning, self.study, "left_semi")
+        counted = quarterly.with_has_premium(self.term_claims, self.earning, self.study).where("has_premium")
         return quarterly.quarter_totals(self.weighted, counted, self.study)
 
     @cached_property

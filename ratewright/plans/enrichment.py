@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewright import codes
 from ratewright.functions.expressions import exprs, literal, named
-from ratewright.operators.joins import estimated_bytes, key_join, salted_join
+from ratewright.operators.joins import fits_broadcast, key_join, salted_join
 
 EXTERNAL_ATTRIBUTES = (
     "georegion",
@@ -24,8 +24,6 @@ EXTERNAL_ATTRIBUTES = (
     "uim_stack",
 )
 
-BROADCAST_BYTES = 10 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -79,6 +77,6 @@ def _anchor_vehicles(vehicles: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _look_up(rows: DataFrame, lookup: Lookup, census: DataFrame) -> DataFrame:
     keys = list(lookup.keys)
     values = lookup.table.groupBy(*keys).agg(*exprs({name: f"max(string({name}))" for name in lookup.attributes}))
-    if estimated_bytes(values) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup.table):
         return key_join(rows, F.broadcast(values), keys, "left")
     return salted_join(rows, values, keys, "left", spread=["veh_unit_pk"], census=census)

@@ -82,13 +82,14 @@ def with_claims(earned: DataFrame, claimed: DataFrame, study: Study) -> DataFram
     return joined.selectExpr("pol_pk", "yyyyqt", *named(ordered))
 
 
-def match_premium(term_claims: DataFrame, earning: DataFrame, study: Study, how: str) -> DataFrame:
-    """The claims in a quarter in which their term earns ("left_semi"), or all the others ("left_anti")."""
+def with_has_premium(term_claims: DataFrame, earning: DataFrame, study: Study) -> DataFrame:
+    """Add `has_premium` to claims summed per term and quarter: whether the term earns in that quarter."""
     first = quarter_id(quarter_index(f"greatest(pol_state_eff_dt, {literal(study.start)})"))
     last = quarter_id(quarter_index(f"date_sub(least(end_dt, {literal(study.end)}), 1)"))
     spans = earning.selectExpr("pol_pk", *named(first_earned=first, last_earned=last)).distinct()
     earns = "yyyyqt BETWEEN first_earned AND last_earned AND yyyyqt % 100 <= 4"
-    return key_join(term_claims, spans, ["pol_pk"], how, condition=earns)
+    matched = key_join(term_claims, spans.hint("merge"), ["pol_pk"], "left", condition=earns)
+    return matched.groupBy(*term_claims.columns).agg(*exprs(has_premium="count(first_earned) > 0"))
 
 
 def quarter_totals(weighted: DataFrame, counted_claims: DataFrame, study: Study) -> DataFrame:

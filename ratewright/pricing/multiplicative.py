@@ -25,6 +25,10 @@ BASE = "base"
 MAX_PARAMETERS = 4096
 MAX_PASSES = 100
 MAX_LOG_STEP = 2.0
+MAX_MODELS = 64
+
+# Relative error of a long sum of doubles. With billions of claims, no step can get below it.
+SUMMATION_NOISE = 1e-12
 
 
 def _array(values: Sequence, element_type: str) -> str:
@@ -105,12 +109,13 @@ def fit_factors(
         information = _fitted_by_pair(encoded, list(slots), replace(current, logs=logs))
         fitted = information.diagonal(axis1=1, axis2=2)
         cost = fitted[:, 0] + (logs * (ridge * logs / 2 - totals)).sum(axis=1)
-        newton = np.linalg.solve(information + np.diag(ridge), (totals - fitted - ridge * logs)[..., None])[..., 0]
+        gradient, noise = totals - fitted - ridge * logs, SUMMATION_NOISE * totals[:, :1]
+        newton = np.linalg.solve(information + np.diag(ridge), gradient[..., None])[..., 0]
         length = np.abs(newton).max(axis=1, keepdims=True)
-        if length.max() <= tolerance:
+        if np.all((length <= tolerance) | (np.abs(gradient) <= noise)):
             return replace(current, model_column=model_column, logs=logs + newton)
         # A model whose last step made it worse, by more than the noise of summation, tries half of it.
-        improved = cost <= best + 1e-10 * totals[:, 0]
+        improved = cost <= best + 100 * noise[:, 0]
         best, accepted = np.where(improved, cost, best), np.where(improved[:, None], logs, accepted)
         step = np.where(improved[:, None], newton / np.maximum(length / MAX_LOG_STEP, 1), step / 2)
     raise RuntimeError(f"the factors did not settle in {MAX_PASSES} passes")
@@ -123,12 +128,12 @@ def _starting_point(cells: DataFrame, attributes: Sequence[str]) -> tuple[Factor
         unpivot_columns(cells, ["_model", "_observed", "_exposure"], cell_values, "attribute", "value")
         .groupBy("attribute", "value", "_model")
         .agg(*exprs(observed="sum(_observed)", exposure="sum(_exposure)"))
-        .limit(64 * MAX_PARAMETERS)
+        .limit(MAX_MODELS * MAX_PARAMETERS)
         .toArrow()
         .to_pylist()
     )
     seen = {(level["attribute"], level["value"]) for level in levels}
-    if len(seen) > MAX_PARAMETERS or len(levels) == 64 * MAX_PARAMETERS:
+    if len(seen) > MAX_PARAMETERS or len(levels) == MAX_MODELS * MAX_PARAMETERS:
         raise ValueError(f"a model may have {MAX_PARAMETERS} attribute values at most; group the rare ones")
 
     values = {

@@ -63,7 +63,7 @@ class VersionedTable:
             return
         marked = rows.selectExpr("*", *named(_present="true"))
         if touched is not None:
-            marked = union_all([marked, touched.selectExpr(*self.keys, *named(_present="false"))])
+            marked = union_all([marked, touched.selectExpr(*self.keys, *named(_present="false")).distinct()])
         self._commit(marked, "changes", batch)
         if self.keys and len(self._live()) > self._compact_after:
             self._commit(self.read().selectExpr("*", *named(_present="true")), "snapshot", batch)

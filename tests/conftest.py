@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 
 from ratewright import build_session
-from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
+from ratewright.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.books import awkward_tables, write_book
 from tests.comparing import data_folder
 
 # These make small tables take the paths of large ones: salted keys, and no broadcast by size.
-LARGE_TABLE_SETTINGS = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_TABLE_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "2",
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from ratewright.analytics.in_force import approx_policy_counts
 from ratewright.analytics.large_losses import approx_severity_quantiles
 from ratewright.catalog import REPORTS
 from ratewright.definitions import has_definition
+from ratewright.functions.expressions import exprs
 from ratewright.pricing import multiplicative, rate_change, regions, relativities, scores, uncertainty
 from tests.books import awkward_tables, write_book
 from tests.comparing import frame_of, sql_rows
@@ -127,6 +128,13 @@ def test_a_fit_recovers_known_factors_and_scores_unseen_values(spark):
     assert unseen.selectExpr(fit.relativity()).first()[0] == 1
 
 
+def test_a_fit_settles_on_a_trillion_claims(spark):
+    cells = spark.range(600).selectExpr("string(id % 20) AS a", "string(id div 20) AS b", "1e9 * (1 + id % 7) AS n")
+    fit = multiplicative.fit_factors(cells, ["a", "b"], "n", "3e10")
+    balance = cells.groupBy("a").agg(*exprs(ratio=f"sum(3e10 * {fit.factor('base')} * {fit.relativity()}) / sum(n)"))
+    assert [row.ratio for row in balance.collect()] == pytest.approx([1] * 20, rel=1e-9)
+
+
 def test_a_model_with_too_many_values_is_refused(spark):
     cells = spark.range(multiplicative.MAX_PARAMETERS + 1).selectExpr("string(id) AS code")
     with pytest.raises(ValueError, match="group the rare ones"):

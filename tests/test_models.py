@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ratewright import Book, Lookup, OnLevelTable, Study
+from ratewright.analytics.development import rate_indication
 from ratewright.audits.parity import parity_differences, parity_summary
 from ratewright.audits.reconciliation import loss_reconciliation
 from ratewright.plans import attachment, models, variants
@@ -226,6 +227,11 @@ def test_the_loss_reconciliation_balances(spark, awkward_folder):
     assert all(any(row[amount] for row in rows) for amount in ("unmapped", "unattached", "overcounted", "no_premium"))
 
 
+def test_without_onlevel_premium_no_rate_is_indicated(spark, tmp_path):
+    folder = write_book(tmp_path, pol_vehicle=[vehicle(1)], t_loss_reserve=[booking(1, loss_paid=5)])
+    assert values_by(rate_indication(spark, folder), "cvg", "olep", "loss", "indicated_factor")["PD"] == (0, 5, None)
+
+
 def test_a_folded_book_gives_the_same_exhibits(spark, awkward_folder):
     book = Book(spark, awkward_folder)
     folded = book.folded()

@@ -10,7 +10,14 @@ from ratewright.operators.calendar import quarter_calendar, split_by_quarter
 from ratewright.operators.checks import NotNull, Unique
 from ratewright.operators.compare import changed_cells
 from ratewright.operators.intervals import interval_join, merge_spells
-from ratewright.operators.joins import HOT_KEY_ROWS_SETTING, key_join, repeat_rows, salted_join
+from ratewright.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    KeyFilter,
+    key_join,
+    repeat_rows,
+    salted_join,
+)
 from ratewright.operators.ordered import with_next, with_running_total
 from ratewright.operators.reshape import bucket_sums, pivot_categories, unpivot_categories
 from tests.comparing import assert_same_rows, bag, frame_of
@@ -64,6 +71,14 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, as_if_large, configure):
     assert largest_task_share(salted_join(many, totals, ["key"], spread=["id"])) < 0.25
 
 
+@pytest.mark.parametrize(("allowed_rows", "is_small"), [("3", True), ("2", False)])
+def test_a_key_filter_broadcasts_only_a_counted_few(spark, as_if_large, configure, allowed_rows, is_small):
+    configure(BROADCAST_ROWS_SETTING, allowed_rows)
+    wanted = KeyFilter(frame_of(spark, "key bigint", [(1,), (1,), (None,)]), ["key"], null_safe=True)
+    kept = wanted.apply(spark.range(30).selectExpr("id", "nullif(id % 3, 0) AS key"))
+    assert wanted.is_small == is_small and bag(kept.select("key")) == {(1,): 10, (None,): 10}
+
+
 def test_repeat_rows_spreads_the_copies_of_one_row(spark, configure):
     configure(HOT_KEY_ROWS_SETTING, "10")
     configure("spark.sql.adaptive.enabled", "false")
