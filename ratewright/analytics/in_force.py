@@ -9,12 +9,10 @@ from ratewright.operators.calendar import day_calendar, split_by_quarter
 from ratewright.operators.intervals import boundaries, merge_spells
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
-from ratewright.plans.vehicles import IS_COVERED
+from ratewright.plans.vehicles import COVER, IS_COVERED
 from ratewright.sources.schemas import VEHICLE_TABLE
 from ratewright.study import STUDY, Study
 
-COVER = ("pol_state_eff_dt", "row_xptn_dt")
-
 
 def daily_in_force(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Vehicles and distinct policies in force on every day of the study, with starts and expiries.

@@ -75,7 +75,7 @@ def unattached_claims(spark: SparkSession, folder: str, study: Study = STUDY) ->
     }
     last_cover = {"last_pol_pk": "last_term", "days_since_cover": "datediff(loss_dt, last_expiry)"}
     return (
-        with_daily_figures(features, state)
+        with_daily_figures(features, state, book.records)
         .where("covered IS NOT TRUE")
         .selectExpr("*", *named(reason=first_label(causes.items(), "'outside_cover'")))
         .selectExpr(

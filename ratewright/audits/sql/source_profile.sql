@@ -1,5 +1,7 @@
+-- uses: source_columns
 WITH cells AS (
-    SELECT table_name, unnest(json_keys(record)) AS column_name, unnest(json_extract_string(record, '$.*')) AS cell
+    SELECT table_name, true AS is_row,
+           unnest(json_keys(record)) AS column_name, unnest(json_extract_string(record, '$.*')) AS cell
     FROM (
         SELECT 'pol_vehicle' AS table_name, to_json(t) AS record FROM (SELECT COLUMNS(*)::VARCHAR FROM pol_vehicle) t
         UNION ALL SELECT 'pol_cvg', to_json(t) FROM (SELECT COLUMNS(*)::VARCHAR FROM pol_cvg) t
@@ -16,13 +18,12 @@ WITH cells AS (
     )
 ), typed AS (
     SELECT *,
-           regexp_matches(column_name, '_pk$|^(veh_seq_num|pol_term|clm_num|acc_mo|loss_paid|reserve_change|recovery|totprem)$|total$') AS is_number,
-           NOT is_number AND NOT regexp_matches(column_name, '_(dt|ts)$') AS is_text,
+           regexp_matches(data_type, 'INT|DECIMAL') AS is_number, data_type = 'VARCHAR' AS is_text,
            (TRY_CAST(if(is_number, cell, '0') AS DECIMAL(38, 2)), cell) AS position,
            if(column_name = 'trans_ts', cell[:19], cell) AS shown
-    FROM cells
+    FROM source_columns LEFT JOIN cells USING (table_name, column_name)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(is_row) AS row_count, row_count - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, arg_min(shown, position) AS min_value, arg_max(shown, position) AS max_value,
        if(is_text, max(length(cell)), NULL) AS max_length,
        if(is_text, count(*) FILTER (cell LIKE ' %' OR cell LIKE '% '), NULL) AS padded_count

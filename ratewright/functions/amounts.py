@@ -37,7 +37,7 @@ def to_cents(amount: str) -> str:
 
 
 def source_cents(amount: str) -> str:
-    """A faster `to_cents` for amounts of a single source row, whose twelve digits a double holds exactly."""
+    """A faster `to_cents` for amounts of a single source row, whose digits a double holds exactly."""
     return f"bigint(rint(double({amount}) * 100))"
 
 

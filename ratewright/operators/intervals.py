@@ -24,6 +24,7 @@ def interval_join(
     span: tuple[date, date],
     how: str = "inner",
     spread: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each point with every interval of the same keys that contains its `day`.
 
@@ -37,6 +38,7 @@ def interval_join(
             for each bucket of an interval that has no point, for callers that then aggregate.
         spread: columns by which hot buckets are salted. Not needed when the points are already
             reduced to a few rows per key and day.
+        census: a cheaper stand-in for the points by which to find hot buckets; see `salted_join`.
     """
     first, last = span
 
@@ -49,7 +51,8 @@ def interval_join(
     )
     on, inside = [*keys, "_bucket"], f"{day} >= {start} AND {day} < {end}"
     if spread:
-        return salted_join(placed, stretched, on, how, condition=inside, spread=spread).drop("_bucket")
+        census = placed if census is None else census.selectExpr(*keys, *named(_bucket=bucket(day)))
+        return salted_join(placed, stretched, on, how, condition=inside, spread=spread, census=census).drop("_bucket")
     return key_join(placed, stretched, on, how, condition=inside).drop("_bucket")
 
 

@@ -15,25 +15,26 @@ POLICY_DAY = ("pol_num", "loss_dt")
 POLICY_PERIOD = ("pol_num", "pol_state_eff_dt", "row_xptn_dt")
 
 
-def with_daily_figures(claims: DataFrame, figures: DataFrame) -> DataFrame:
-    """Give each claim the figures of its policy and loss date, nulls where there are none."""
-    return salted_join(claims, figures, POLICY_DAY, "left", spread=claims.columns)
+def cover_by_day(records: DataFrame, periods: DataFrame, study: Study, /, **aggregates: str) -> DataFrame:
+    """Aggregates over the periods in force for each policy and loss date of the records that has any.
 
+    They are worked out once per day, so a fleet's claims never meet its periods one by one.
+    """
+    days = records.select(*POLICY_DAY).distinct()
+    return attach(days, periods, study).groupBy(*POLICY_DAY).agg(*exprs(aggregates))
 
-def with_cover(claims: DataFrame, periods: DataFrame, study: Study, /, **aggregates: str) -> DataFrame:
-    """Add to each claim aggregates over the periods in force on its loss date, null without any.
 
-    They are worked out once per policy and day, so a fleet's claims never meet its periods one by one.
-    """
-    days = claims.select(*POLICY_DAY).distinct()
-    return with_daily_figures(claims, attach(days, periods, study).groupBy(*POLICY_DAY).agg(*exprs(aggregates)))
+def with_daily_figures(claims: DataFrame, figures: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each claim the figures of its policy and loss date, or nulls. Its `records` tell which days are hot."""
+    return salted_join(claims, figures, POLICY_DAY, "left", spread=claims.columns, census=records)
 
 
 def claim_attach_once(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Each claim feature under one term only, with the loss that overlapping periods count again."""
     book = Book(spark, folder, study)
     counts = {"periods": "count(*)", "terms": "count(DISTINCT pol_pk)"}
-    return with_cover(book.features, book.periods, study, pol_pk=LATEST_TERM, **counts).selectExpr(
+    cover = cover_by_day(book.records, book.periods, study, pol_pk=LATEST_TERM, **counts)
+    return with_daily_figures(book.features, cover, book.records).selectExpr(
         *FEATURE_KEYS,
         "inc_loss",
         "pol_pk",
@@ -46,5 +47,6 @@ def vehicles_in_force_at_loss(spark: SparkSession, folder: str, study: Study = S
     book = Book(spark, folder, study)
     counts = {"vehicles": "count(*)", "full_cvg_vehicles": "count_if(full_cvg_flg = 'Y')"}
     periods = book.scoped.groupBy(*POLICY_PERIOD).agg(*exprs(counts, veh_unit_pk="min(veh_unit_pk)"))
-    covered = with_cover(book.features, periods, study, **each("sum({})", counts), first_veh_unit_pk="min(veh_unit_pk)")
+    cover = cover_by_day(book.records, periods, study, **each("sum({})", counts), first_veh_unit_pk="min(veh_unit_pk)")
+    covered = with_daily_figures(book.features, cover, book.records)
     return covered.selectExpr(*FEATURE_KEYS, *named(each("coalesce({}, 0)", counts)), "first_veh_unit_pk")

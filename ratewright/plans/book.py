@@ -186,7 +186,9 @@ class Book:
 
     @cached_property
     def claim_attach(self) -> DataFrame:
-        attached = claims.attach(self.features, self.periods, self.study, spread=claims.FEATURE_KEYS)
+        attached = claims.attach(
+            self.features, self.periods, self.study, spread=claims.FEATURE_KEYS, census=self.records
+        )
         return attached.selectExpr(*FEATURE_COLUMNS, "pol_pk", *named(yyyyqt=accident_quarter("acc_mo")))
 
     @cached_property

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from ratewright import codes
-from ratewright.functions.amounts import INCURRED, PAID, money_sum
+from ratewright.functions.amounts import INCURRED, PAID, from_units, money_sum, source_cents
 from ratewright.functions.dates import accident_quarter
 from ratewright.functions.expressions import exprs, first_label, literal, named, one_of
 from ratewright.operators.intervals import interval_join
+from ratewright.plans.vehicles import COVER
 from ratewright.study import Study
 
 # A feature is one coverage of one claim.
 FEATURE_KEYS = ("pol_num", "clm_num", "acc_mo", "loss_dt", "cvg")
-FEATURE_SUMS = {"feature_cnt": "count(*)", "inc_loss": money_sum(INCURRED), "paid_loss": money_sum(PAID)}
+FEATURE_SUMS = {
+    "feature_cnt": "count(*)",
+    "inc_loss": from_units(f"sum({source_cents(INCURRED)})", 2),
+    "paid_loss": from_units(f"sum({source_cents(PAID)})", 2),
+}
 
 # Closed without payment. The exhibits treat every feature as closed, so only the payment matters.
 CWOP = "if(paid_loss <= 0, 1, 0)"
@@ -64,14 +69,10 @@ def sum_features(records: DataFrame, **more: str) -> DataFrame:
     return features.selectExpr("*", *named(close_cnt="feature_cnt", rpt_cnt="1", cwop_cnt=CWOP))
 
 
-def attach(
-    claims: DataFrame, periods: DataFrame, study: Study, how: str = "inner", spread: Sequence[str] = ()
-) -> DataFrame:
-    """Pair claims with every period of their policy that covers the loss date; see `interval_join`."""
+def attach(claims: DataFrame, periods: DataFrame, study: Study, **options: Any) -> DataFrame:
+    """Pair claims with every period of their policy that covers the loss date, by `interval_join`."""
     span = (study.start, study.valuation_date)
-    return interval_join(
-        claims, periods, ["pol_num"], "loss_dt", "pol_state_eff_dt", "row_xptn_dt", span=span, how=how, spread=spread
-    )
+    return interval_join(claims, periods, ["pol_num"], "loss_dt", *COVER, span=span, **options)
 
 
 def feature_measures(features: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def exhibit1_with_claims(spark: SparkSession, folder: str, study: Study = STUDY)
             period_sums[column] = money_sum(column) if measure == "loss" else f"coalesce(sum({column}), 0)"
 
     daily = claims.feature_measures(book.features).groupBy("pol_num", "loss_dt").agg(*exprs(daily_sums))
-    return claims.attach(daily, periods, study, "right").groupBy(*shown).agg(*exprs(period_sums))
+    return claims.attach(daily, periods, study, how="right").groupBy(*shown).agg(*exprs(period_sums))
 
 
 def features_by_status(records: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from ratewright.study import Study
 # What tells one cover period from another. Exhibit 1 has a row for each.
 PERIOD_KEYS = ("pol_num", "pol_pk", "orgl_pol_eff_dt", "cur_term_eff_dt", "pol_state_eff_dt", "row_xptn_dt", "end_dt")
 
+# The first day of a vehicle's cover, and the first day after it.
+COVER = ("pol_state_eff_dt", "row_xptn_dt")
+
 IS_TERM = "pol_num IS NOT NULL AND pol_pk IS NOT NULL"
 IS_COVERED = f"{one_of('pol_stat', codes.COVERED_STATUSES)} AND pol_state_eff_dt < row_xptn_dt"
 
@@ -40,7 +43,7 @@ def cover_periods(earning: DataFrame) -> DataFrame:
     A vehicle added in mid-term opens a second period of the same term, which overlaps the first.
     Cover runs to expiry, even past the valuation date.
     """
-    return earning.select(*PERIOD_KEYS).distinct().select("pol_num", "pol_pk", "pol_state_eff_dt", "row_xptn_dt")
+    return earning.select(*PERIOD_KEYS).distinct().select("pol_num", "pol_pk", *COVER)
 
 
 def term_spans(vehicles: DataFrame) -> DataFrame:

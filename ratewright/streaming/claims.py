@@ -10,7 +10,7 @@ from ratewright.functions.amounts import INCURRED, money, publish, source_cents
 from ratewright.functions.expressions import each, exprs, named
 from ratewright.parallel import run_together
 from ratewright.plans import claims
-from ratewright.plans.attachment import POLICY_PERIOD, with_cover
+from ratewright.plans.attachment import POLICY_PERIOD, cover_by_day, with_daily_figures
 from ratewright.plans.book import Book
 from ratewright.sources.schemas import CLAIMS_SCHEMA, CLAIMS_TABLE
 from ratewright.sources.scratch import materialize
@@ -67,7 +67,8 @@ def stream_claim_attach(
     routes = {"covered": job.table("covered"), "NOT covered": job.table("review")}
 
     def route(records: DataFrame, batch: BatchId) -> None:
-        matched = with_cover(records, periods, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
+        cover = cover_by_day(records, periods, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
+        matched = with_daily_figures(records, cover, records)
         tagged = matched.selectExpr(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
         try:
             run_together(

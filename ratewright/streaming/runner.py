@@ -37,7 +37,10 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """One streaming job with its own folder under `output`, which holds its tables and its progress."""
+    """One streaming job with its own folder under `output`, which holds its tables and its progress.
+
+    The two belong together, since tables know batches by number. To start over, use a new `output`.
+    """
 
     def __init__(self, spark: SparkSession, name: str, output: str | None, pace: Pace):
         self._spark, self._pace = spark, pace

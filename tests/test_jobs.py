@@ -195,4 +195,6 @@ def test_a_sample_holds_whole_policies_and_nothing_else(spark, medium_folder, ou
 
 @pytest.mark.parametrize(("report", "rows"), [(landing.land_tables, 60), (source_profile, 76), (source_key_checks, 10)])
 def test_empty_tables_are_reported_with_zero_counts(spark, empty_folder, report, rows):
-    assert bag(report(spark, empty_folder).select("row_count")) == {(0,): rows}
+    result = report(spark, empty_folder).toArrow()
+    assert result["row_count"].to_pylist() == [0] * rows
+    assert_same_rows(result, run_sql(definition(report.__name__), empty_folder))
