@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.expressions import each, exprs, named
-from ratewright.operators.joins import KeyFilter
+from ratewright.operators.joins import KeyFilter, join_aggregate
 from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
 from ratewright.plans.book import Book
@@ -54,10 +54,9 @@ def consistent_policy_sample(
     )
     detail_counts = details.columns[1:]
     per_vehicle = details.groupBy("veh_unit_pk").agg(*exprs(each("count({})", detail_counts)))
+    vehicles = join_aggregate(stored[VEHICLE_TABLE], per_vehicle, "veh_unit_pk")
     rows = [
-        stored[VEHICLE_TABLE].join(per_vehicle, "veh_unit_pk", "left").selectExpr(
-            "pol_num", *named(vehicle_rows="1"), *detail_counts
-        ),
+        vehicles.selectExpr("pol_num", *named(vehicle_rows="1"), *detail_counts),
         stored[CLAIMS_TABLE].selectExpr("pol_num", *named(claim_rows="1")),
     ]
     counts = each("coalesce(sum({}), 0)", ["vehicle_rows", *detail_counts, "claim_rows"])

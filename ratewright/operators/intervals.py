@@ -53,7 +53,7 @@ def interval_join(
     if spread:
         census = placed if census is None else census.selectExpr(*keys, *named(_bucket=bucket(day)))
         return salted_join(placed, stretched, on, how, condition=inside, spread=spread, census=census).drop("_bucket")
-    return key_join(placed, stretched, on, how, condition=inside).drop("_bucket")
+    return key_join(placed, stretched.hint("merge"), on, how, condition=inside).drop("_bucket")
 
 
 def number_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Spark estimates sizes from compressed files, often far too low, and would broadcast tables
+that grow with the data. These joins therefore merge, unless a side's rows have been counted.
+"""
 
 from __future__ import annotations
 
@@ -57,13 +61,9 @@ def key_join(
     return joined.drop(*twins.values())
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
-    """Left-join an aggregate on its own grouping key, for `rows` that have few rows per key.
-
-    Such a side grows with the data, yet Spark's estimate of it is far too small, since it goes by
-    compressed files. It is already partitioned by the key, so it is merged and never broadcast.
-    """
-    return rows.join(aggregate.hint("merge"), key, "left")
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, *keys: str) -> DataFrame:
+    """Left-join an aggregate on its own grouping keys, which need no new shuffle. `rows` must have no hot key."""
+    return rows.join(aggregate.hint("merge"), list(keys), "left")
 
 
 def salted_join(
@@ -96,7 +96,7 @@ def salted_join(
     rows_per_salt = hot_key_rows(many)
     if _estimated_bytes(census) <= 8 * rows_per_salt:
         # All keys together take less room than a single hot one would, so counting them is wasted.
-        return key_join(many, few, keys, how, condition=condition, null_safe=null_safe)
+        return key_join(many, few.hint("merge"), keys, how, condition=condition, null_safe=null_safe)
 
     hot_keys = (
         census.groupBy(*keys)
@@ -112,7 +112,7 @@ def salted_join(
         return tagged.selectExpr("*", *named(_salt=salt)).drop("_salts")
 
     dealt = with_salt(many, f"int(pmod(xxhash64({', '.join(spread)}), coalesce(_salts, 1)))")
-    copied = with_salt(few, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copied = with_salt(few, "explode(sequence(0, coalesce(_salts, 1) - 1))").hint("merge")
     return key_join(dealt, copied, [*keys, "_salt"], how, condition=condition, null_safe=null_safe).drop("_salt")
 
 

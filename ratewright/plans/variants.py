@@ -56,10 +56,8 @@ def exhibit_by_vehicle_class(
     cells = quarterly.slice_by_quarter(periods, study).groupBy("pol_pk", "yyyyqt", *classes).agg(*exprs(sums))
     losses = book.term_claims.groupBy("pol_pk", "yyyyqt").agg(*exprs(term_loss=f"double(sum({study.loss_basis}))"))
     share = "vehicle_days / sum(vehicle_days) OVER (PARTITION BY pol_pk, yyyyqt)"
-    shared = cells.join(losses, ["pol_pk", "yyyyqt"], "left").selectExpr(
-        "*", *named(loss=f"coalesce(term_loss, 0) * ({share})")
-    )
-    return publish(shared.drop("term_loss"))
+    joined = join_aggregate(cells, losses, "pol_pk", "yyyyqt")
+    return publish(joined.selectExpr(*cells.columns, *named(loss=f"coalesce(term_loss, 0) * ({share})")))
 
 
 def exhibit1_with_claims(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import year_of_quarter
 from ratewright.functions.expressions import exprs, literal, named
+from ratewright.operators.joins import join_aggregate
 from ratewright.plans.book import Book
 from ratewright.plans.claims import feature_measures, roll_up_to_terms
 from ratewright.plans.quarterly import all_coverages, coverage_totals
@@ -59,7 +60,8 @@ def severity_model(
     sized = feature_measures(book.features.where("inc_loss > 0"))
     cells = (
         roll_up_to_terms(sized, book.periods, study, once=True)
-        .join(book.terms(*attributes), "pol_pk")
+        .where("pol_pk IS NOT NULL")
+        .transform(join_aggregate, book.terms(*attributes), "pol_pk")
         .groupBy("cvg", *exprs(accident_year=f"string({year_of_quarter('yyyyqt')})"), *attributes)
         .agg(*exprs(features="sum(rpt_cnt)", loss="sum(incurred)"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratewright.functions.expressions import exprs, named
-from ratewright.operators.joins import key_join
+from ratewright.operators.joins import fits_broadcast, key_join
 from ratewright.operators.reshape import union_all
 from ratewright.sources.files import Location
 
@@ -73,7 +73,9 @@ class VersionedTable:
         live = self._live()
         rows = self._scan(live)
         if self.keys and len(live) > 1:
-            latest = self._scan(live[1:]).groupBy(*self.keys).agg(*exprs(_latest="max(_version)"))
+            changes = self._scan(live[1:])
+            latest = changes.groupBy(*self.keys).agg(*exprs(_latest="max(_version)"))
+            latest = latest.hint("broadcast" if fits_broadcast(changes) else "merge")
             rows = key_join(rows, latest, self.keys, "left_anti", condition="_version < _latest", null_safe=True)
         return self._visible(rows)
 

@@ -239,6 +239,11 @@ def test_a_folded_book_gives_the_same_exhibits(spark, awkward_folder):
     assert_same_rows(folded.exhibit2, book.exhibit2)
 
 
+@pytest.mark.parametrize("model", [models.exhibit1, models.exhibit2, models.claim_attach, models.policy_windows])
+def test_no_table_that_grows_is_broadcast_on_an_estimate(spark, small_folder, model):
+    assert "Broadcast" not in plan_of(model(spark, small_folder))
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, small_folder, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     scan = next(line for line in plan_of(models.claim_features(spark, small_folder)).splitlines() if "FileScan" in line)
