@@ -47,14 +47,17 @@ def build(book: Book, output: str) -> dict[str, DataFrame]:
         quarter_calendar=quarter_calendar(spark, *book.study.calendar_years),
         full_term_premium=publish(book.full_term),
         bi_limit=greatest_bi_limit(book.table(COVERAGE_TABLE)),
-        onlevel_premium=publish(book.onlevel),
         policy_attributes=book.policy_attributes,
         quarter_slices=book.quarter_slices,
         claim_features=book.features,
     )
+    if book.study.onlevel_tables:
+        first.update(writers(onlevel_premium=publish(book.onlevel)))
     stored = run_together(spark, **first)
 
-    book.full_term, book.onlevel = in_cents(stored["full_term_premium"]), in_cents(stored["onlevel_premium"])
+    if book.study.onlevel_tables:
+        book.onlevel = in_cents(stored["onlevel_premium"])
+    book.full_term = in_cents(stored["full_term_premium"])
     book.limits, book.features = stored["bi_limit"], stored["claim_features"]
     second = writers(policy_premium=book.policy_premium, claim_attach=book.claim_attach, accqtr_claims=book.term_claims)
     stored.update(run_together(spark, **second, folded=book.folded))

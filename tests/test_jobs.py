@@ -85,6 +85,12 @@ def test_the_build_stores_every_model_as_defined(spark, awkward_folder, output):
         assert_same_rows(read_table(spark, output, name), run_sql(definition(name), awkward_folder))
 
 
+def test_a_build_follows_the_coverages_and_tables_of_its_study(spark, source, output):
+    report = build.build_models(spark, source, Study(coverages=("PD",), onlevel_tables=()), output)
+    sizes = values_by(report, "model", "row_count")
+    assert sizes["accqtr_combined"] == (4,) and "onlevel_premium" not in sizes
+
+
 def test_the_build_stops_at_a_mistyped_column(spark, source, output):
     make_months_floats(source)
     assert main(["build", "--landing", source, "--output", output]) == 1
