@@ -61,28 +61,23 @@ def stream_claim_attach(
     The cover periods are stored once when the job starts. Returns the rows of both tables.
     """
     job = StreamJob(spark, "claim_attach", output, pace)
-    periods = materialize(
-        Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover"
-    )
+    vehicles = Book(spark, folder, study).scoped
+    periods = materialize(vehicles.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover")
     routes = {"covered": job.table("covered"), "NOT covered": job.table("review")}
 
     def route(records: DataFrame, batch: BatchId) -> None:
         cover = cover_by_day(records, periods, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
         matched = with_daily_figures(records, cover, records)
         tagged = matched.selectExpr(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
+        writes = {rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()}
         try:
-            run_together(
-                spark, **{rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()}
-            )
+            run_together(spark, **writes)
         finally:
             tagged.unpersist()
 
     arriving = claims.scope_records(job.read(folder, CLAIMS_TABLE), study)
-    job.run(
-        arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED))),
-        route,
-        *routes.values(),
-    )
+    shown = arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED)))
+    job.run(shown, route, *routes.values())
     return routes["covered"].read().unionByName(routes["NOT covered"].read())
 
 

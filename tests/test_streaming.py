@@ -2,12 +2,15 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratewright.definitions import definition
+from ratewright.sources.versioned import VersionedTable
 from ratewright.streaming import alerts, claims, exposure
 from ratewright.streaming.runner import STATE_STORE_SETTING, Pace
 from tests.books import awkward_tables, booking, write_rows
@@ -70,3 +73,27 @@ def test_a_stream_without_files_gives_an_empty_table_and_can_go_on(spark, tmp_pa
     assert claims.stream_weekly_bookings(spark, str(tmp_path), output).isEmpty()
     write_rows(tmp_path / "t_loss_reserve.parquet" / "part-0.parquet", "t_loss_reserve", [booking(1)])
     assert claims.stream_weekly_bookings(spark, str(tmp_path), output).count() == 7
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    output, arriving = str(tmp_path / "output"), tmp_path / "t_loss_reserve.parquet"
+    arriving.mkdir()
+    stored = VersionedTable(spark, f"{output}/claim_features/totals")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            claims.stream_claim_features, spark, str(tmp_path), output=output, pace=Pace(interval="1 second")
+        )
+        try:
+            for part in range(2):
+                # A stream must only ever see finished files, so each is moved in whole.
+                write_rows(tmp_path / "unfinished", "t_loss_reserve", [booking(1, loss_paid=10)])
+                (tmp_path / "unfinished").rename(arriving / f"part-{part}.parquet")
+                deadline = time.monotonic() + 120
+                while not stored.has(part):
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values_by(running.result(), "clm_num", "paid_loss") == {1: (20,)}
