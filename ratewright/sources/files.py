@@ -37,3 +37,9 @@ class Location:
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove_temporary(self) -> None:
+        """Remove a folder early that `create_temporary` made in this application. Any other path is refused."""
+        if not self._system.cancelDeleteOnExit(self._path):
+            raise PermissionError(f"{self.uri} is not a temporary folder of this application")
+        self._system.delete(self._path, True)
