@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.llm.boosting import Forest
 from ratewright.llm.decontamination import contamination_report
+from ratewright.llm.documents import in_fold
+from ratewright.llm.html_extraction import extract_main_text
+from ratewright.llm.identifiers import FORMS
+from ratewright.llm.language_model import score_documents
+from ratewright.llm.licenses import scan_licenses
 from ratewright.llm.line_dedup import dedup_lines
 from ratewright.llm.near_duplicates import near_duplicate_groups
+from ratewright.llm.neighbours import nearest_neighbours
+from ratewright.llm.packing import pack_pieces
+from ratewright.llm.personal_data import find_personal_data
+from ratewright.llm.quality import classify_quality, train_quality_model
+from ratewright.llm.tokenizing import token_pieces, tokenizer_file
 from ratewright.sources.tables import read_table
 
+# The fold that each model leaves out of training, and the number of folds.
+LANGUAGE_MODEL_FOLD = (2, 7)
+QUALITY_FOLD = (2, 4)
+
+SEQUENCE_LENGTH = 2048
+QUERY_EVERY, NEIGHBOURS = 20, 20
+
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
@@ -17,11 +35,83 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "text", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, where it names a common licence, all the licences found in it, and the best match's score."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.withColumn("names", F.expr("filter(matches, found -> found.is_name)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.start) AS first_word",
+        "array_max(names.start) AS last_word",
+        "array_join(array_sort(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(array_sort(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds an item of the benchmark."""
     return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under word and byte models trained on six sevenths of the corpus."""
+    return score_documents(read_table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_FOLD))
+
+
+def quality_model(docs: DataFrame, folder: str) -> Forest:
+    """The classifier fitted to the folder's labels outside the held-out fold."""
+    return train_quality_model(docs, read_table(docs.sparkSession, folder, "labels").where(~in_fold(*QUALITY_FOLD)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the classifier."""
+    docs = read_table(spark, folder, "documents")
+    scores = classify_quality(docs, quality_model(docs, folder))
+    return scores.select("doc_id", in_fold(*QUALITY_FOLD).alias("held_out"), "score", "predicted")
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its group of exact and near copies."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, counts and a digest of its identifiers of fixed form, and all its spans of personal data."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [form.kind for form in FORMS]
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The place of each piece of the documents in a training sequence, with a checksum in place of its ids."""
+    pieces = token_pieces(docs, tokenizer_path or tokenizer_file(), SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenised and packed into training sequences."""
+    return packed_pieces(read_table(spark, folder, "documents"))
+
+
+def inner_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is a multiple of twenty, its twenty nearest among all the others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
