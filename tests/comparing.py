@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright.definitions import standalone
-from ratewright.sources.schemas import source_schemas
 
 
 def data_folder(name: str) -> str:
@@ -52,12 +51,10 @@ def files_under(folder: str) -> dict[Path, int]:
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run a statement in DuckDB with the tables of a landing folder as views."""
+    """Run a statement in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in source_schemas():
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
