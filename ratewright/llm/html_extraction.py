@@ -70,7 +70,7 @@ def fused_weight(path: TagPath, blocks: list[Block]) -> float:
         return 0.0
     marks = 1 + sum(map(text.count, PUNCTUATION))
     enclosures = _container(path).elements
-    return math.prod((length / enclosures, marks / enclosures, length / len(blocks), length)) ** 0.25
+    return math.cbrt(length / enclosures * marks / enclosures * length / len(blocks))
 
 
 def _container(path: TagPath) -> TagPath:
@@ -101,7 +101,9 @@ def _smoothed(paths: list[TagPath], weights: dict[TagPath, float]) -> dict[TagPa
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * (DECAY if fades else 1))
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])
-    return smoothed
+    # A headline often stands one level above the text that it heads.
+    highest = max(smoothed.values())
+    return {path: min(weight / DECAY, highest) if path.tag == "h1" else weight for path, weight in smoothed.items()}
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
