@@ -1,6 +1,6 @@
 WITH covered AS (
     SELECT pol_num, pol_state_eff_dt AS opens, row_xptn_dt AS closes FROM pol_vehicle
-    WHERE list_contains(['ACTIVE', 'EXPIRED'], pol_stat) AND opens < closes
+    WHERE pol_stat IN ('ACTIVE', 'EXPIRED') AND opens < closes
 )
 SELECT as_of_dt, count(*) FILTER (as_of_dt < closes) AS vehicles, count(DISTINCT pol_num) FILTER (as_of_dt < closes) AS policies,
        count(*) FILTER (as_of_dt = opens) AS started, count(*) FILTER (as_of_dt = closes) AS ended

@@ -1,2 +1,3 @@
+-- Active or expired vehicle rows whose cover period is valid and reaches 2019.
 SELECT * FROM pol_vehicle
-WHERE list_contains(['ACTIVE', 'EXPIRED'], pol_stat) AND row_xptn_dt - pol_state_eff_dt > 0 AND year(row_xptn_dt) >= 2019
+WHERE pol_stat IN ('ACTIVE', 'EXPIRED') AND pol_state_eff_dt < row_xptn_dt AND row_xptn_dt >= DATE '2019-01-01'
