@@ -1,34 +1,49 @@
 """Connected components of similarity graphs, found without listing the pairs inside a group of copies.
 
-Every join here reads stored tables on both sides and is many-to-one, which is the shape whose hot
-keys adaptive execution splits. The one many-to-many join is tiled explicitly.
+Every join here is many-to-one and has a shuffle of its own on both sides, which is the shape whose
+hot keys adaptive execution splits. The one many-to-many join is tiled explicitly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.workspace import Store
 
-PairTest = Callable[[Column, Column], Column]
-
 TILE_SIDE = 64
 
 
+class LinkTest(NamedTuple):
+    """Two nodes link if the Jaccard similarity of their shingles is at least `min_percent`."""
+
+    may_link: Callable[[Column, Column], Column]  # a cheap test of two summaries, passed by all true links
+    shingles: Callable[[Column], Column]  # the distinct shingles of a content
+    min_percent: int
+
+
+def summed_up(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, fit to be joined back onto rows of which one key may be most.
+
+    A join that reused the aggregate's partitioning could not be split. The second grouping key prevents that.
+    """
+    return frame.groupBy(key, F.hash(key).alias("spread")).agg(*aggregates).drop("spread")
+
+
 def union_find(links: DataFrame, store: Store) -> DataFrame:
-    """For links (`a`, `b`), give each `node` the smallest node of its component as `root`. Roots get no row.
+    """For stored links (`a`, `b`), give each `node` the smallest one of its component as `root`. Roots get no row.
 
     Edges point from a node to a smaller one. In each round a node keeps only its smallest parent
     and hands the others to it (union), while every edge skips to the parent's parent (path
     halving). It ends when no edge moves, which leaves one star per component.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = store(edges.where("node != parent").distinct().withColumn("moved", F.lit(True)))
+    edges = edges.where("node != parent").withColumn("moved", F.lit(True))
     while not edges.where("moved").isEmpty():
-        smallest = store(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
+        smallest = summed_up(edges, "node", F.min("parent").alias("smallest"))
         stepped = (
             edges.join(smallest, "node")
             .join(smallest.toDF("parent", "grandparent"), "parent", "left")
@@ -50,7 +65,7 @@ def shared_buckets(postings: DataFrame, store: Store) -> DataFrame:
     return postings.join(store(sizes), "bucket")
 
 
-def link_buckets(members: DataFrame, items: DataFrame, may_link: PairTest, is_link: PairTest, store: Store) -> DataFrame:
+def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: Store) -> DataFrame:
     """`union_find` over all pairs of nodes that share a bucket and pass `is_link`.
 
     Each member is first compared with the most typical node of its bucket, which connects a group
@@ -60,33 +75,35 @@ def link_buckets(members: DataFrame, items: DataFrame, may_link: PairTest, is_li
     Args:
         members: stored rows of `node`, `bucket` and `bucket_size`.
         items: stored rows of `node`, a short `summary` and the full `content`.
-        may_link: a cheap test of two summaries that no true link fails.
-        is_link: the exact test of two contents.
     """
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            side = items.select("node", "summary", "content").toDF(end, f"summary_{end}", f"content_{end}")
-            pairs = pairs.join(side.hint("merge"), end)
-        plausible = may_link(F.col("summary_a"), F.col("summary_b"))
-        return pairs.where(F.when(plausible, is_link(F.col("content_a"), F.col("content_b")))).select("a", "b")
-
     spokes = store(_spokes(members, store))
-    roots = union_find(verified(spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()), store)
-    late_links = store(verified(_unsettled_pairs(spokes, roots, items, may_link, store)))
+    to_hubs = spokes.selectExpr("node AS a", "hub AS b").distinct()
+    roots = union_find(_verified(to_hubs, items, test, store), store)
+    late_links = _verified(_unsettled_pairs(spokes, roots, items, test, store), items, test, store)
     return roots if late_links.isEmpty() else union_find(late_links.union(roots), store)
 
 
+def _verified(pairs: DataFrame, items: DataFrame, test: LinkTest, store: Store) -> DataFrame:
+    """The pairs that link. The verdict is stored before it filters, or Spark would build each set twice."""
+    for end in ("a", "b"):
+        side = items.select("node", "summary", "content").toDF(end, f"summary_{end}", f"content_{end}")
+        pairs = pairs.join(side.hint("merge"), end)
+    sizes = (
+        pairs.where(test.may_link(F.col("summary_a"), F.col("summary_b")))
+        .select("a", "b", *(test.shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in ("a", "b")))
+        .selectExpr("a", "b", "size(array_intersect(set_a, set_b)) AS shared", "size(set_a) + size(set_b) AS total")
+    )
+    return store(sizes).where(f"100L * shared >= {test.min_percent}L * (total - shared)").select("a", "b")
+
+
 def _spokes(members: DataFrame, store: Store) -> DataFrame:
     """Members other than their bucket's `hub`, the node that shares the most with others over all its buckets."""
     weighted = members.withColumn("weight", F.sum("bucket_size").over(Window.partitionBy("node")))
-    hubs = store(weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub")))
+    hubs = summed_up(weighted, "bucket", F.max(F.struct("weight", "node"))["node"].alias("hub"))
     return members.join(hubs, "bucket").where("node != hub")
 
 
-def _unsettled_pairs(
-    spokes: DataFrame, roots: DataFrame, items: DataFrame, may_link: PairTest, store: Store
-) -> DataFrame:
+def _unsettled_pairs(spokes: DataFrame, roots: DataFrame, items: DataFrame, test: LinkTest, store: Store) -> DataFrame:
     """Plausible pairs of one bucket and different components.
 
     Only strays, the members outside a bucket's largest component, need comparing with the others.
@@ -94,11 +111,9 @@ def _unsettled_pairs(
     """
     labelled = spokes.where("bucket_size > 2").join(roots, "node", "left")
     labelled = store(labelled.selectExpr("bucket", "node", "coalesce(root, node) AS root"))
-    mixed = store(
-        labelled.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total"))
+    shares = labelled.groupBy("bucket", "root").count()
+    mixed = (
+        summed_up(shares, "bucket", F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total"))
         .where("total > largest.count")
         .selectExpr(
             "bucket",
@@ -123,7 +138,7 @@ def _unsettled_pairs(
     return (
         strays.join(others.hint("merge"), ["bucket", "tile_row", "tile_column"])
         .where("other.at_home OR stray.root < other.root")
-        .where(may_link(F.col("stray.summary"), F.col("other.summary")))
+        .where(test.may_link(F.col("stray.summary"), F.col("other.summary")))
         .selectExpr("least(stray.node, other.node) AS a", "greatest(stray.node, other.node) AS b")
         .distinct()
     )

@@ -8,14 +8,16 @@
 
 from __future__ import annotations
 
-import random
+import math
+from bisect import bisect_left
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.components import link_buckets, shared_buckets
+from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, summed_up
 from ratewright.llm.documents import texts_of
 from ratewright.llm.workspace import Store, workspace
 from ratewright.sources.scratch import materialize
@@ -24,8 +26,10 @@ BLANKS = " \t\r\f\v"
 # Two 64-bit hashes identify a line's text.
 FINGERPRINT = ["hash_1", "hash_2"]
 # Characters are sliced in an encoding of fixed width, where a shingle is found without scanning up to it.
-ENCODING, CHARACTER_BYTES = "UTF-32", 4
-BITMAP_WORDS = 16
+CHARACTERS, CHARACTER_BYTES = "coalesce(encode(line, 'UTF-16LE'), X'')", 2
+SHINGLES = [f"shingle_{index}" for index in range(32)]
+BITMAP = [f"word_{index}" for index in range(16)]
+BITMAP_BITS = 64 * len(BITMAP)
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,8 @@ class LineMatching:
     """When two lines count as the same.
 
     A pair of similarity s becomes a candidate with probability 1 - (1 - s ** band_rows) ** bands. The
-    defaults find 99.5% of the pairs at the threshold, and 99.998% of those at 0.9.
+    defaults find 99.5% of the pairs at the threshold, and 99.998% of those at 0.9. Characters are
+    UTF-16 units, so an emoji counts as two.
     """
 
     shingle_characters: int = 8
@@ -41,6 +46,10 @@ class LineMatching:
     bands: int = 10
     band_rows: int = 4
 
+    @property
+    def shingle_bytes(self) -> int:
+        return CHARACTER_BYTES * self.shingle_characters
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Per input row: `doc_id`, the remaining `text`, `n_lines`, and `removed_lines` (positions from 0).
@@ -91,92 +100,115 @@ def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFra
     members = store(shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")), store))
 
     candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
-    suspects = store(nodes.drop("bands").join(candidates, "node", "left").where("is_candidate OR copies > 1"))
-    places = store(lines.join(suspects, FINGERPRINT).selectExpr("node", "place", "if(is_candidate, line, NULL) AS line"))
+    suspects = nodes.drop("bands").join(candidates, "node", "left").where("is_candidate OR copies > 1")
+    places = lines.join(suspects, FINGERPRINT)
+    places = store(places.selectExpr("node", "place", "if(is_candidate, line, NULL) AS line"))
 
     candidate_lines = places.where("line IS NOT NULL").groupBy("node").agg(F.first("line").alias("line"))
     items = store(_summarized(candidate_lines, matching))
-    roots = link_buckets(members, items, partial(_may_match, matching), partial(_matches, matching), store)
+    test = LinkTest(partial(_may_match, matching), partial(_shingle_set, matching), matching.min_percent)
+    roots = link_buckets(members, items, test, store)
 
     grouped = store(places.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
-    keepers = store(grouped.groupBy("root").agg(F.min("place").alias("kept_place")))
+    keepers = summed_up(grouped, "root", F.min("place").alias("kept_place"))
     removed = grouped.join(keepers, "root").where("place != kept_place").select("place.*")
     return removed.groupBy("doc_key").agg(F.sort_array(F.collect_set("position")).alias("removed_lines"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Every line that is not blank, with its fingerprint and its `place` in the corpus."""
+    raw = F.col("raw")
+    # Trimming a set of characters is slow, so it is done only where there is something to trim.
+    is_padded = reduce(or_, (raw.startswith(blank) | raw.endswith(blank) for blank in BLANKS))
+    line = F.when(is_padded, F.btrim(raw, F.lit(BLANKS))).otherwise(raw)
     return (
         texts.select("doc_key", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-        .select(F.struct("doc_key", "position").alias("place"), F.btrim("raw", F.lit(BLANKS)).alias("line"))
+        .select(F.struct("doc_key", "position").alias("place"), line.alias("line"))
         .where("line != ''")
         .selectExpr("*", "xxhash64(1, line) AS hash_1", "xxhash64(2, line) AS hash_2")
     )
 
 
-def _starts(characters: Column, matching: LineMatching) -> Column:
-    """Byte positions of a line's shingles. A line that is too short is its own only shingle."""
-    last = F.length(characters) - CHARACTER_BYTES * matching.shingle_characters + 1
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(CHARACTER_BYTES))
+def _starts(characters: Column, matching: LineMatching, step: int = 1) -> Column:
+    """Byte positions of every `step`-th shingle of a line. A line that is too short is its own only shingle."""
+    return F.sequence(F.lit(1), _last_start(characters, matching), F.lit(CHARACTER_BYTES * step))
+
+
+def _last_start(characters: Column, matching: LineMatching) -> Column:
+    return F.greatest(F.length(characters) - matching.shingle_bytes + 1, F.lit(1))
 
 
-def _shingle(characters: Column, matching: LineMatching, start: Column) -> Column:
-    return F.xxhash64(F.substring(characters, start, CHARACTER_BYTES * matching.shingle_characters))
+def _shingle_set(matching: LineMatching, characters: Column) -> Column:
+    def hashes(line: Column) -> Column:
+        starts = _starts(line, matching)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, matching.shingle_bytes)))
+
+    # Bound to a lambda's variable, the line is copied out of its row once instead of once per shingle.
+    return F.array_distinct(F.transform(F.array(characters), hashes)[0])
 
 
 def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
-    """One row per shingle. Rows are faster than arrays here, since they stay inside generated code."""
+    """The hashes of all shingles in the columns SHINGLES; the last shingle fills up a line's last row.
+
+    Rows stay inside generated code, unlike arrays, and wide rows spare an aggregate most of its lookups.
+    """
     characters = F.col("characters")
+    starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(SHINGLES))]
+    hashes = [f"xxhash64(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
     return (
-        lines.select(*keys, F.encode("line", ENCODING).alias("characters"))
-        .withColumn("start", F.explode(_starts(characters, matching)))
-        .select(*keys, _shingle(characters, matching, F.col("start")).alias("shingle"))
+        lines.select(*keys, F.expr(CHARACTERS).alias("characters"))
+        .withColumn("last", _last_start(characters, matching))
+        .withColumn("start", F.explode(_starts(characters, matching, len(SHINGLES))))
+        .selectExpr(*keys, *hashes)
+        .toDF(*keys, *SHINGLES)
     )
 
 
 def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace `line` by its `bands`. The input is partitioned by fingerprint, so no shingle is shuffled.
 
-    One permutation serves a whole band: shingles are dealt into as many bins as a band has rows,
-    and each bin gives one minimum.
+    Hashes are permuted by XOR with masks that lie evenly apart, so that each tends to pick another shingle.
     """
-    keys = [*FINGERPRINT, "copies"]
-    multipliers = random.Random(0).sample(range(2**30 + 1, 2**31, 2), matching.bands)
-    permuted = [(F.shiftrightunsigned("shingle", 32) * factor).bitwiseAND(2**32 - 1) for factor in multipliers]
-    minima = (
-        _shingle_rows(distinct, keys, matching)
-        .groupBy(*keys, F.pmod("shingle", F.lit(matching.band_rows)).alias("bin"))
-        .agg(*(F.min(value).alias(f"min_{band}") for band, value in enumerate(permuted)))
-    )
-    bands = [F.expr(f"bit_xor(xxhash64({band}, bin, min_{band}))") for band in range(matching.bands)]
-    return minima.groupBy(*keys).agg(F.array(*bands).alias("bands"))
+    keys, length = [*FINGERPRINT, "copies"], matching.bands * matching.band_rows
+    masks = [index * 2**64 // length - 2**63 for index in range(length)]
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in SHINGLES)}))" for mask in masks]
+    bands = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
+    return _shingle_rows(distinct, keys, matching).groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
 
 
 def _summarized(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line as `content`, with a `summary` of its shingles: their number and a bitmap of them."""
-    bit, word = "shiftleft(1L, int(shingle & 63))", f"shiftrightunsigned(shingle, 6) & {BITMAP_WORDS - 1}"
-    bitmap = [F.expr(f"bit_or(if({word} = {index}, {bit}, 0L)) AS word_{index}") for index in range(BITMAP_WORDS)]
-    summary = F.struct(F.count("*").alias("shingles"), *bitmap).alias("summary")
-    summaries = _shingle_rows(lines, ["node"], matching).groupBy("node").agg(summary)
-    return lines.withColumnRenamed("line", "content").join(summaries, "node")
+    """Each line's characters as `content`, and a bitmap of its shingles as `summary`."""
+
+    def word(index: int) -> Column:
+        # A shift takes the lowest six bits of its count; the next ones choose the word.
+        bits = [f"shiftleft(bigint(shiftright({name}, 6) = {index}), {name})" for name in SHINGLES]
+        return F.expr(f"bit_or({' | '.join(bits)}) AS {BITMAP[index]}")
+
+    positions = [f"int({name} & {BITMAP_BITS - 1}) AS {name}" for name in SHINGLES]
+    rows = _shingle_rows(lines, ["node"], matching).selectExpr("node", *positions)
+    summaries = rows.groupBy("node").agg(F.struct(*map(word, range(len(BITMAP)))).alias("summary"))
+    return lines.select("node", F.expr(CHARACTERS).alias("content")).join(summaries, "node")
 
 
 def _may_match(matching: LineMatching, one: Column, other: Column) -> Column:
-    """A bit that only one bitmap has proves a shingle that only one line has; similar lines have few."""
-    words = [f"word_{index}" for index in range(BITMAP_WORDS)]
-    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
-    return differing * (100 + matching.min_percent) <= (one.shingles + other.shingles) * (100 - matching.min_percent)
+    """Whether the bitmaps differ in no more bits than those of lines at the threshold would."""
+    either = sum(F.bit_count(one[word].bitwiseOR(other[word])) for word in BITMAP)
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in BITMAP)
+    limits = [_implausible_difference(set_bits, matching.min_percent) for set_bits in range(BITMAP_BITS + 1)]
+    return differing < F.get(F.from_json(F.lit(str(limits)), "array<int>"), either)
 
 
-def _matches(matching: LineMatching, one: Column, other: Column) -> Column:
-    """Exact Jaccard test of two lines. Passing values through arrays has each of them computed once."""
+def _implausible_difference(set_bits: int, min_percent: int) -> int:
+    """The fewest differing bits that rule out a match, given how many bits either bitmap has.
 
-    def shingle_set(characters: Column) -> Column:
-        starts = _starts(characters, matching)
-        return F.array_distinct(F.transform(starts, lambda start: _shingle(characters, matching, start)))
+    Those tell the size of the union. Each shingle of the difference shows, unless it falls on a
+    shared bit; four standard deviations are allowed above that expectation.
+    """
+    union = BITMAP_BITS * math.log((BITMAP_BITS + 0.5) / (BITMAP_BITS + 0.5 - set_bits))
 
-    def similar(sets: Column) -> Column:
-        shared, both = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
-        return shared.cast("long") * (100 + matching.min_percent) >= both.cast("long") * matching.min_percent
+    def is_implausible(differing: int) -> bool:
+        hidden = (set_bits - differing) / BITMAP_BITS
+        expected = union * (1 - min_percent / 100) * (1 - hidden)
+        return differing > expected + 4 * math.sqrt(expected * hidden) + 1
 
-    return F.exists(F.array(F.transform(F.array(F.encode(one, ENCODING), F.encode(other, ENCODING)), shingle_set)), similar)
+    return bisect_left(range(set_bits + 1), True, key=is_implausible)

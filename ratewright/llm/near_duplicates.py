@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.batches import as_lists, bounds_of, scramble, sliced, split_words, word_hashes
-from ratewright.llm.components import link_buckets, shared_buckets
+from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, summed_up
 from ratewright.llm.documents import texts_of
 from ratewright.llm.workspace import Store, workspace
 from ratewright.sources.scratch import materialize
@@ -76,13 +76,13 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
     with workspace(texts.sparkSession, "near-duplicates") as store:
-        classes = store(_classes(texts.groupBy("digest").agg(F.first("text").alias("text")), similarity, store))
+        classes = _classes(texts.groupBy("digest").agg(F.first("text").alias("text")), similarity, store)
         # A text without shingles is a group of its own, even beside equal texts.
         group = F.struct("root", F.when(F.col("n_shingles") == 0, F.col("doc_key")).alias("alone")).alias("group")
         rows = store(texts.join(classes, "digest").select("doc_key", "n_shingles", group))
         order = F.struct(F.isnull("doc_key.doc_id").alias("has_no_id"), "doc_key")
-        firsts = rows.groupBy("group").agg(F.min(order)["doc_key"].alias("first"), F.count("*").alias("component_size"))
-        groups = rows.join(store(firsts), "group").selectExpr(
+        firsts = summed_up(rows, "group", F.min(order)["doc_key"].alias("first"), F.count("*").alias("component_size"))
+        groups = rows.join(firsts, "group").selectExpr(
             "doc_key", "n_shingles", "first.doc_id AS component_id", "component_size", "doc_key = first AS is_first"
         )
         return materialize(groups, "duplicate-groups")
@@ -101,12 +101,13 @@ def _classes(distinct: DataFrame, similarity: Similarity, store: Store) -> DataF
     ranked = shared_buckets(postings, store).withColumn("rank", F.row_number().over(commonest_first))
     members = store(shared_buckets(store(ranked.where("rank > spare").select("node", "bucket")), store))
 
-    candidates = distinct.join(store(nodes.join(members.select("node").distinct(), "node")), "digest")
+    candidates = distinct.join(nodes.join(members.select("node").distinct(), "node"), "digest")
     items = candidates.select("node", "text").mapInArrow(
         partial(_item_batches, similarity), "node long, size long, sketch array<long>, content array<long>"
     )
     items = store(items.select("node", F.struct("size", "sketch").alias("summary"), "content"))
-    roots = link_buckets(members, items, partial(_within_bound, similarity), partial(_similar, similarity), store)
+    test = LinkTest(partial(_within_bound, similarity), lambda content: content, similarity.min_percent)
+    roots = link_buckets(members, items, test, store)
     return nodes.join(roots, "node", "left").selectExpr("digest", "n_shingles", "coalesce(root, node) AS root")
 
 
@@ -195,8 +196,3 @@ def _within_bound(similarity: Similarity, one: Column, other: Column) -> Column:
     percent = similarity.min_percent
     sizes_fit = 100 * F.least(one.size, other.size) >= percent * F.greatest(one.size, other.size)
     return sizes_fit & (distance * (100 + percent) <= (one.size + other.size) * (100 - percent))
-
-
-def _similar(similarity: Similarity, one: Column, other: Column) -> Column:
-    shared, both = F.size(F.array_intersect(one, other)).cast("long"), (F.size(one) + F.size(other)).cast("long")
-    return shared * (100 + similarity.min_percent) >= both * similarity.min_percent
