@@ -36,7 +36,7 @@ def summed_up(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 def union_find(links: DataFrame, store: Store) -> DataFrame:
     """For stored links (`a`, `b`), give each `node` the smallest one of its component as `root`. Roots get no row.
 
-    Edges point from a node to a smaller one. In each round a node keeps only its smallest parent
+    Edges point from a node to a smaller one. In each pass a node keeps only its smallest parent
     and hands the others to it (union), while every edge skips to the parent's parent (path
     halving). It ends when no edge moves, which leaves one star per component.
     """
@@ -79,7 +79,14 @@ def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: St
     spokes = store(_spokes(members, store))
     to_hubs = spokes.selectExpr("node AS a", "hub AS b").distinct()
     roots = union_find(_verified(to_hubs, items, test, store), store)
-    late_links = _verified(_unsettled_pairs(spokes, roots, items, test, store), items, test, store)
+    unsettled = store(_unsettled_pairs(spokes, roots, items, test, store))
+    if unsettled.isEmpty():
+        return roots
+
+    # These pairs are many among few nodes, so each node's shingles are worked out once, beforehand.
+    involved = items.join(unsettled.selectExpr("explode(array(a, b)) AS node").distinct(), "node")
+    involved = store(involved.withColumn("content", test.shingles(F.col("content"))))
+    late_links = _verified(unsettled, involved, test._replace(shingles=lambda content: content), store)
     return roots if late_links.isEmpty() else union_find(late_links.union(roots), store)
 
 
