@@ -74,17 +74,19 @@ class WordEncoder:
         if not self._can_cut:
             return self._encode_whole(texts)
         data, bounds = text_bytes(texts)
-        is_cut = self._cut_points(data)
+        is_cut = self._cut_points(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
         ids, word_bounds = text_bytes(self._recall(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _cut_points(self, data: np.ndarray) -> np.ndarray:
+    def _cut_points(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Marks the blanks that a word of the same text follows."""
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        is_cut[bounds - 1] = False
         return is_cut
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ class WordEncoder:
 
     def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Encode words several at a time, joined at cut points, and part the ids again by their tokens' lengths."""
-        follows = self._cut_points(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        follows = self._cut_points(data, bounds)[bounds]
         follows[::WORDS_PER_CALL] = False
         ids, _ = self._encode_whole(as_binary(data, bounds[~follows]))
         return as_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
