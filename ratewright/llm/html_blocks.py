@@ -141,7 +141,8 @@ class _Page:
         _, path, block_depth, is_hidden, is_link = self._stack[-1]
         if tag in BLOCKS:
             path, block_depth = self._extend(path, tag, attributes), len(self._stack)
-        is_hidden |= tag in CONTROLS or "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
+        is_hidden |= tag in CONTROLS or "hidden" in attributes
+        is_hidden |= bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
         self._stack.append(_Element(tag, path, block_depth, is_hidden, is_link or tag == "a" and "href" in attributes))
         self._open[tag] += 1
 

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.batches import sliced
-from ratewright.llm.html_blocks import Block, TagPath, split_blocks
+from ratewright.llm.html_blocks import HEADINGS, Block, TagPath, split_blocks
 
 PUNCTUATION = ".,;:!?。，、；：！？"
 # Text directly in one of these belongs to it; that of a paragraph or a list item belongs to the element around.
 CONTAINERS = {"body", "article", "main", "section"}
+BOXES = {"div", "td"}
 # What is left of a weight one level up the tree, and of one outside the article that a page declares.
 DECAY = 0.3
 OUTSIDE_ARTICLE = 0.01
@@ -55,7 +56,12 @@ def main_text(html: str) -> str:
         weights = {path: weight * (1 if path.in_article else OUTSIDE_ARTICLE) for path, weight in weights.items()}
     smoothed = _smoothed(paths, weights)
     cutoff = THRESHOLD * max(smoothed.values())
-    return "\n\n".join(block.text for block in blocks if weights.get(block.path) and smoothed[block.path] >= cutoff)
+    candidates = [path for path, weight in weights.items() if weight or path.tag in HEADINGS and path.in_article]
+    content = {path for path in candidates if cutoff and smoothed[path] >= cutoff}
+    if not any(path.tag == "h1" for path in content):
+        # A headline often stands one level above the text that it heads.
+        content.update(path for path in candidates if path.tag == "h1" and smoothed[path] > DECAY * cutoff)
+    return "\n\n".join(block.text for block in blocks if block.path in content)
 
 
 def fused_weight(path: TagPath, blocks: list[Block]) -> float:
@@ -74,14 +80,15 @@ def fused_weight(path: TagPath, blocks: list[Block]) -> float:
 
 
 def _container(path: TagPath) -> TagPath:
-    return path if path.tag in CONTAINERS else path.parent
+    """The path whose whole content shares this one's weight. Repeated boxes of text count as paragraphs."""
+    return path if path.tag in CONTAINERS or path.tag in BOXES and path.elements == 1 else path.parent
 
 
 def _furniture(paths: list[TagPath]) -> set[TagPath]:
-    """Paths inside a marked element, unless that wraps the page's main element, as a form around everything does."""
+    """Paths inside a marked element, unless that wraps the page's own article, as a form around everything does."""
     wrappers: set[TagPath | None] = set()
     for path in reversed(paths):
-        if path.tag == "main" or path in wrappers:
+        if path.tag == "main" or path.tag == "h1" and path.in_article or path in wrappers:
             wrappers |= {path, path.parent}
     furniture: set[TagPath] = set()
     for path in paths:
@@ -97,13 +104,11 @@ def _smoothed(paths: list[TagPath], weights: dict[TagPath, float]) -> dict[TagPa
         smoothed[_container(path)] = max(smoothed[_container(path)], weight)
     for path in reversed(paths[1:]):
         is_part = path.tag != "article" and path.parent.in_article and path.parent.tag != "main"
-        fades = path.tag in ("div", "article", "main", "td") and not is_part
+        fades = path.tag in CONTAINERS | BOXES and not is_part
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * (DECAY if fades else 1))
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])
-    # A headline often stands one level above the text that it heads.
-    highest = max(smoothed.values())
-    return {path: min(weight / DECAY, highest) if path.tag == "h1" else weight for path, weight in smoothed.items()}
+    return smoothed
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
