@@ -60,7 +60,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: Containmen
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """Per input row: `doc_id`, `contaminated`, `n_items` (equal items count once) and the highest `containment`."""
     texts = texts_of(docs)
-    found = _matches(texts, benchmark, rule).groupBy("doc_key").agg(F.count("*").alias("n"), F.max("containment").alias("top"))
+    figures = F.count("*").alias("n"), F.max("containment").alias("top")
+    found = _matches(texts, benchmark, rule).groupBy("doc_key").agg(*figures)
     return texts.join(found, "doc_key", "left").selectExpr(
         "doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "coalesce(top, 0D) AS containment"
     )
@@ -122,7 +123,7 @@ def _item_signatures(items: DataFrame, rule: Containment, store: Store) -> DataF
     common phrase does not pair each of those items with each document that uses it.
     """
     size = F.col("size")
-    shingles = items.select("item", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = items.selectExpr("item", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     uses = store(shingles.groupBy("shingle").agg(F.count("*").alias("uses")))
     largest_size = F.pow(2, F.ceil(F.log2(size))).cast("long")
     length = F.least(size, rule.may_miss(largest_size) + CERTAIN_HITS)
@@ -130,15 +131,16 @@ def _item_signatures(items: DataFrame, rule: Containment, store: Store) -> DataF
         shingles.join(uses, "shingle")
         .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("uses", "shingle")))
         .where(F.col("rank") <= length)
-        .select("shingle", "item", "size", largest_size.alias("partition"), (length - rule.may_miss(size)).alias("needed"))
+        .select("shingle", "item", "size")
+        .withColumns({"partition": largest_size, "needed": length - rule.may_miss(size)})
     )
 
 
 def _document_signatures(texts: DataFrame, signatures: DataFrame, rule: Containment) -> DataFrame:
     """`doc_key` and each `shingle` under the ceiling of a partition that the document is long enough for."""
-    fewest = F.min(F.col("size") - rule.may_miss(F.col("size")))
+    fewest = F.min(F.col("size") - rule.may_miss(F.col("size"))).alias("fewest")
     # One row for each power of two at most.
-    partitions = signatures.groupBy("partition").agg(F.max("shingle").alias("ceiling"), fewest.alias("fewest")).collect()
+    partitions = signatures.groupBy("partition").agg(F.max("shingle").alias("ceiling"), fewest).collect()
     ceiling = F.lit(None).cast("long")
     for partition in sorted(partitions, key=lambda row: row.ceiling):
         ceiling = F.when(F.size("words") >= partition.fewest, partition.ceiling).otherwise(ceiling)

@@ -129,7 +129,7 @@ def _fill(template: str, draw: random.Random) -> tuple[str, list[Span]]:
         "login": draw.choice([word(), code]),
         "personal_number": digits(draw.choice(["###-##-####", "###-###-####"])),
         "digits": digits(draw.choice(["#########", "### ### ####", "###-##-####", "#### #######", "X########"])),
-        "cue": draw.choice([entry for name in ("role", "secret", "key", "account", "number") for entry in LEXICON[name]]),
+        "cue": draw.choice(LEXICON[draw.choice(["role", "secret", "key", "account", "number"])]),
         **{name: draw.choice(entries) for name, entries in LEXICON.items()},
     }
     varying = {

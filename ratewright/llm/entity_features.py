@@ -39,7 +39,7 @@ LEXICON = {
 
 # Shapes of tokens with a digit or a joiner; the first that fits counts.
 CODE_SHAPES = {
-    "vendor_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[opsu]_|github_pat_|sk-|[sr]k_live_|xox[abp]-|AIza|glpat-)[\w-]{16,}",
+    "vendor_key": r"A[KS]IA[A-Z0-9]{16}|(?:gh[opsu]_|github_pat_|sk-|[sr]k_live_|xox[abp]-|AIza|glpat-)[\w-]{16,}",
     "personal_number": r"\d{3}-\d{2,3}-\d{4}|[A-Z]{2}\d{2}[A-Z]{0,4}\d{10,26}",
     "short_number": r"[-+]?\d{1,4}",
     "date": r"\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{2,4}|\d{4}-\d{4}",
@@ -68,13 +68,15 @@ class Tokens(NamedTuple):
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    only_evidence: np.ndarray  # words before an "@" speak for their other mentions, but are no entities themselves
 
 
 def token_graph(texts: pa.Array) -> tuple[Tokens, Graph]:
     data, bounds = text_bytes(texts)
     runs = find_runs(data, bounds, _in_token(data))
     distinct_shapes, distinct_classes, mentions = _describe(runs.distinct.cast(pa.large_string()))
-    shapes, classes, gaps, rows = distinct_shapes[runs.codes], distinct_classes[runs.codes], _gaps(data, runs), runs.owners
+    shapes, classes = distinct_shapes[runs.codes], distinct_classes[runs.codes]
+    gaps, rows = _gaps(data, runs), runs.owners
 
     cues = [CLASSES.index(name) for name in ("secret", "key", "account")]
     announced = np.isin(np.roll(classes, 1), cues) & (gaps == GAPS.index("assignment")) | (gaps == GAPS.index("handle"))
@@ -111,7 +113,7 @@ def token_graph(texts: pa.Array) -> tuple[Tokens, Graph]:
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     origins = (bounds - np.searchsorted(continuations, bounds))[owners]
     starts, ends = (at[nodes] - np.searchsorted(continuations, at[nodes]) - origins for at in (runs.starts, runs.ends))
-    return Tokens(owners, starts, ends), Graph(features, (chain, skips))
+    return Tokens(owners, starts, ends, (in_mailbox & ~announced)[nodes]), Graph(features, (chain, skips))
 
 
 def _in_token(data: np.ndarray) -> np.ndarray:
@@ -135,7 +137,7 @@ def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         "capitalised": marks(pc.utf8_is_title(words)),
         "upper": marks(pc.utf8_is_upper(words)),
     }
-    shapes = np.select(list(tests.values()), [SHAPES.index(name) for name in tests], SHAPES.index("mixed")).astype(np.int8)
+    shapes = np.select(list(tests.values()), list(map(SHAPES.index, tests)), SHAPES.index("mixed")).astype(np.int8)
     entries = marks(pc.index_in(lowered, pa.array(list(CLASS_OF), words.type)).fill_null(-1))
     classes = np.array([*CLASS_OF.values(), 0], np.int8)[entries]
 

@@ -66,7 +66,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4, broadcast
 
         is_common = F.col("uses") >= _fewest_uses(model, broadcast_entries)
         entries = model.selectExpr("key", "log_p", "trained > 0 AS known", "uses")
-        common = spark.sparkContext.broadcast(entries.where(is_common).drop("uses").toArrow().to_pandas().set_index("key"))
+        common_entries = entries.where(is_common).drop("uses").toArrow()
+        common = spark.sparkContext.broadcast(common_entries.to_pandas().set_index("key"))
         schema = (
             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
             "rare_words array<long>, rare_ngrams array<long>"
@@ -173,15 +174,17 @@ def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     pending: list[pa.Table] = []
 
     def flush() -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(pending).group_by("key", use_threads=False).aggregate([("trained", "sum"), ("uses", "sum")])
+        grouped = pa.concat_tables(pending).group_by("key", use_threads=False)
+        sums = grouped.aggregate([("trained", "sum"), ("uses", "sum")])
         pending.clear()
-        return pa.table({"key": sums["key"], "trained": sums["trained_sum"], "uses": sums["uses_sum"]}).to_batches(1 << 16)
+        return sums.rename_columns({"trained_sum": "trained", "uses_sum": "uses"}).to_batches(1 << 16)
 
     for batch in sliced(batches):
         lowered = pc.ascii_lower(batch["text"])
         for weight, rows in ((0, batch["held_out"]), (1, pc.invert(batch["held_out"]))):
             part = lowered.filter(rows)
-            keys, uses = np.unique(np.concatenate([_word_keys(part)[0], _ngram_keys(part, order)[0]]), return_counts=True)
+            occurrences = np.concatenate([_word_keys(part)[0], _ngram_keys(part, order)[0]])
+            keys, uses = np.unique(occurrences, return_counts=True)
             pending.append(pa.table({"key": keys, "trained": uses * weight, "uses": uses}))
         if sum(map(len, pending)) > COUNTS_PER_FLUSH:
             yield from flush()

@@ -88,7 +88,8 @@ class LicenseIndex:
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[Match]]]:
         """The number of words and the matches of each text."""
         words = split_words(pc.ascii_lower(texts), WORD_BYTES)
-        known = pc.index_in(words.distinct, pa.array(list(self._vocabulary), pa.large_binary())).fill_null(-1).to_numpy()
+        vocabulary = pa.array(list(self._vocabulary), pa.large_binary())
+        known = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()
         ids = known[words.codes]
         hits = np.flatnonzero(np.isin(known, list(self._postings))[words.codes])
         rows = np.searchsorted(words.bounds, hits, side="right") - 1

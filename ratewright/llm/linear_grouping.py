@@ -23,7 +23,9 @@ class Layout(NamedTuple):
     copies: int
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int, groups: int = 96, small_share: float = 1 / 8) -> list[Layout]:
+def plan_bins(
+    histogram: Mapping[int, int], capacity: int, groups: int = 96, small_share: float = 1 / 8
+) -> list[Layout]:
     """Layouts that hold exactly the pieces of a histogram of lengths.
 
     Lengths over `small_share` of the capacity are rounded up within `groups` groups of equal

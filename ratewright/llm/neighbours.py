@@ -141,7 +141,8 @@ def _search_tile(query_block: pa.Table, candidate_block: pa.Table, k: int) -> It
             survivors = np.bincount(rows, minlength=len(query_ids))
             best = order[np.arange(len(rows)) - bounds_of(survivors)[rows] < k]
             bounds = bounds_of(np.minimum(survivors, k))
-            yield pa.record_batch([query_ids, as_lists(ids[columns[best]], bounds), as_lists(scores[best], bounds)], RANKING)
+            lists = [as_lists(values, bounds) for values in (ids[columns[best]], scores[best])]
+            yield pa.record_batch([query_ids, *lists], RANKING)
 
 
 def _merge_batches(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

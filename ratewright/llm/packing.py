@@ -34,9 +34,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     stored = materialize(numbered, "pieces").withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
 
     # One length, such as the full one, may be most of the rows, so pieces are ranked within shards.
-    earlier = Window.partitionBy("length").orderBy("shard")
-    counts = stored.groupBy("length", "shard").count().withColumn("before", F.sum("count").over(earlier) - F.col("count"))
-    counts = materialize(counts, "piece-counts")
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+    counts = materialize(stored.groupBy("length", "shard").count().withColumn("before", before), "piece-counts")
     histogram = {length or 0: total for length, total in counts.groupBy("length").sum("count").collect()}
     rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "shard").orderBy("number")) - 1
     ranked = stored.join(counts, ["length", "shard"]).withColumn("rank", rank)

@@ -41,7 +41,8 @@ def find_personal_data(docs: DataFrame, tagger: Field | None = None) -> DataFram
 
 def mask_personal_data(docs: DataFrame, tagger: Field | None = None) -> DataFrame:
     """`doc_id` and `text` with each span replaced by its kind, as in "[email]". A null text becomes empty."""
-    return _valid_texts(docs).mapInArrow(partial(_masked_batches, tagger or default_tagger()), "doc_id long, text string")
+    mask = partial(_masked_batches, tagger or default_tagger())
+    return _valid_texts(docs).mapInArrow(mask, "doc_id long, text string")
 
 
 def train_tagger(annotated: DataFrame, max_examples: int = 2000) -> Field:
@@ -70,7 +71,7 @@ def find_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:
     """The spans of each text of a batch."""
     spans = find_identifiers(texts)
     tokens, graph = token_graph(texts)
-    labels = best_labels(tagger, graph)
+    labels = np.where(tokens.only_evidence, 0, best_labels(tagger, graph))
     for row, found in enumerate(spans):
         for span in found:
             labels[_touched(tokens, row, span)] = 0

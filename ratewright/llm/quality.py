@@ -71,7 +71,8 @@ def train_quality_model(
     by_hash = F.xxhash64("doc_id"), "doc_id", "quality"
     usable = labels.select(F.col("doc_id").cast("long"), "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     chosen = usable.distinct().orderBy(*by_hash).limit(max_examples)
-    examples = texts_of(docs).join(F.broadcast(chosen), "doc_id").selectExpr("doc_id", "double(quality) AS quality", "text")
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    examples = labelled.selectExpr("doc_id", "double(quality) AS quality", "text")
     measured = examples.mapInArrow(_example_batches, "doc_id long, quality double, statistics array<double>")
     sample = measured.orderBy(*by_hash, "statistics").limit(max_examples).toArrow()
     rows = np.array(sample["statistics"].to_numpy().tolist())

@@ -51,7 +51,8 @@ def fit_field(
     for _ in range(steps):
         expected, expected_pairs = marginals(field, graph)
         by_feature = [np.bincount(features, np.repeat(error, per_token), feature_count) for error in truth - expected]
-        for values, squares, gradient in zip(field, history, (np.column_stack(by_feature), true_pairs - expected_pairs)):
+        gradients = np.column_stack(by_feature), true_pairs - expected_pairs
+        for values, squares, gradient in zip(field, history, gradients):
             gradient -= penalty * values
             squares += gradient**2
             values += gradient / np.sqrt(squares)
