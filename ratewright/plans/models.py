@@ -137,7 +137,7 @@ def exposure_by_quarter(spark: SparkSession, folder: str, study: Study = STUDY)
         .groupBy("yyyyqt")
         .agg(*exprs(counts, terms="count(pol_pk)", ticks_ee="sum(ticks_ee)"))
     )
-    calendar = quarter_calendar(spark, *study.calendar_years)
+    calendar = quarter_calendar(spark, *study.calendar_span)
     figures = named(each("coalesce({}, 0)", [*counts, "terms"]), ee=from_units("coalesce(ticks_ee, 0)", 4))
     return calendar.join(quarters, "yyyyqt", "left").selectExpr(*calendar.columns, *figures)
 

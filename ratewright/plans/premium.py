@@ -14,13 +14,16 @@ from ratewright.operators.joins import join_aggregate
 from ratewright.operators.reshape import bucket_sums, union_all, wide_columns
 from ratewright.study import OnLevelTable, Study
 
+IS_BEARING = "cntrbt_to_prmm_flg = 'Y'"
+IN_TOTAL = f"NOT {one_of('cvg_cd', codes.NON_PREMIUM_CODES)}"
+
 
 def sum_full_term(coverages: DataFrame, study: Study) -> DataFrame:
     """Full-term premium per vehicle, by bucket and in total, from the rows that bear premium."""
     conditions = {name.lower(): one_of("cvg_cd", members) for name, members in study.premium_buckets.items()}
-    conditions["total"] = f"NOT {one_of('cvg_cd', codes.NON_PREMIUM_CODES)}"
+    conditions["total"] = IN_TOTAL
     return bucket_sums(
-        coverages.where("cntrbt_to_prmm_flg = 'Y'"),
+        coverages.where(IS_BEARING),
         ["veh_unit_pk"],
         source_cents("full_term_prmm_total"),
         {f"cents_ft_prmm_{part}": condition for part, condition in conditions.items()},
@@ -45,9 +48,9 @@ def sum_onlevel(stacked: DataFrame, study: Study) -> DataFrame:
     buckets = study.buckets_in(codes.COVERAGES)
     conditions = {f"cents_olep_{part}": f"part = {literal(part)}" for part in [*buckets, "total"]}
     other = residual("cents_olep_total", (f"cents_olep_{part}" for part in buckets))
-    return bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).selectExpr(
-        "*", *named(cents_olep_other=other)
-    )
+    unknown = {f"cents_olep_{part}": F.lit(None).cast("long") for part in study.unrated_buckets}
+    sums = bucket_sums(stacked, ["veh_unit_pk"], "cents_ol_prmm", conditions).withColumns(unknown)
+    return sums.selectExpr("*", *named(cents_olep_other=other))
 
 
 def with_annual_premium(vehicles: DataFrame, full_term: DataFrame, study: Study) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
@@ -51,7 +50,7 @@ class Study:
         valuation_date: exposure is earned up to, not including, this day.
         first_quarter: first accident quarter reported, as year * 100 + quarter.
         loss_basis: "incurred" or "paid", the amount shown as loss.
-        calendar_years: first and last year of the quarter calendar.
+        calendar_years: years that the quarter calendar always has; it widens to cover the study.
         earliest_expiry: vehicles whose cover ended before this day are out of scope.
         coverages: the coverages that the quarterly tables carry, in column order.
         premium_buckets: warehouse coverage codes behind each coverage but OTHER.
@@ -82,25 +81,28 @@ class Study:
         if unpriced := set(self.coverages) - {*self.premium_buckets, codes.OTHER}:
             raise ValueError(f"coverages without a premium bucket: {sorted(unpriced)}")
         if self.end <= self.start:
-            raise ValueError("the first quarter must start before the valuation date, within the calendar")
-        if self.end < self.valuation_date:
-            warnings.warn(f"quarterly tables stop at {self.end}: extend calendar_years", stacklevel=3)
+            raise ValueError("the first quarter must start before the valuation date")
 
     @property
     def start(self) -> date:
         """First day of the quarterly tables."""
         year, quarter = divmod(self.first_quarter, 100)
-        return max(date(year, quarter * 3 - 2, 1), date(self.calendar_years[0], 1, 1))
+        return date(year, quarter * 3 - 2, 1)
 
     @property
     def end(self) -> date:
         """First day after the quarterly tables."""
-        return min(self.valuation_date, date(self.calendar_years[1] + 1, 1, 1))
+        return self.valuation_date
 
     @property
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    @property
+    def calendar_span(self) -> tuple[int, int]:
+        """First and last year of the quarter calendar."""
+        return min(self.calendar_years[0], self.start.year), max(self.calendar_years[1], self.last_day.year)
+
     @property
     def quarter_indexes(self) -> range:
         """The reported quarters, counted as year * 4 + quarter - 1."""
@@ -121,6 +123,12 @@ class Study:
         """Suffixes of the earned and on-level premium columns."""
         return [*self.buckets_in(codes.COVERAGES), "total", "other"]
 
+    @property
+    def unrated_buckets(self) -> set[str]:
+        """Suffixes of the added coverages that no on-level table prices."""
+        rated = {*codes.PREMIUM_BUCKETS, *(table.coverage for table in self.onlevel_tables)}
+        return {name.lower() for name in self.premium_buckets if name not in rated}
+
     def without_onlevel(self) -> Study:
         """The same study for reports that show no on-level premium and need not read its tables."""
         return replace(self, onlevel_tables=())
@@ -132,8 +140,15 @@ class Study:
         )
 
     def with_coverage(self, name: str, coverage_codes: Sequence[str]) -> Study:
-        """The same study with `coverage_codes` broken out of OTHER, for premium and claims alike."""
+        """The same study with `coverage_codes` broken out of OTHER, for premium and claims alike.
+
+        Until an on-level table prices the new coverage, its on-level premium and that of OTHER are null.
+        """
         added = tuple(coverage_codes)
+        if name.upper() in {codes.OTHER, codes.TOTAL, *map(str.upper, self.premium_buckets)}:
+            raise ValueError(f"the coverage {name} exists already")
+        if taken := set(added) & set(codes.NON_PREMIUM_CODES).union(*self.premium_buckets.values()):
+            raise ValueError(f"the codes {sorted(taken)} are not part of OTHER")
         named_rules = [rule for rule in self.claim_rules if rule.coverage != codes.OTHER]
         other_rules = [rule for rule in self.claim_rules if rule.coverage == codes.OTHER]
         return replace(

@@ -28,9 +28,16 @@ def test_impossible_parameters_are_refused(parameters):
         Study(**parameters)
 
 
-def test_a_valuation_date_beyond_the_calendar_warns():
-    with pytest.warns(UserWarning, match="calendar_years"):
-        assert Study(valuation_date=date(2026, 7, 1)).end == date(2026, 1, 1)
+def test_the_calendar_widens_to_cover_the_study():
+    study = Study(valuation_date=date(2026, 7, 1), first_quarter=201503)
+    assert (study.start, study.end, study.calendar_span) == (date(2015, 7, 1), date(2026, 7, 1), (2015, 2026))
+    assert Study().calendar_span == (2017, 2025)
+
+
+@pytest.mark.parametrize(("name", "code"), [("UMPD", "UMPD"), ("FEES", "YANKEE_FEE"), ("bi", "X"), ("OTHER", "X")])
+def test_only_codes_of_other_can_become_a_coverage(name, code):
+    with pytest.raises(ValueError):
+        Study().with_coverage(name, [code])
 
 
 def test_an_added_coverage_comes_last_but_ahead_of_the_rule_for_other():
