@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ratewright.functions.expressions import each, exprs, literal, named
-from ratewright.operators.joins import key_join, salted_join
+from ratewright.operators.joins import salted_join
 
 BUCKET_DAYS = 128
 
@@ -36,8 +36,8 @@ def interval_join(
         span: the first and last day of the range where most points lie.
         how: "inner"; "left" to keep points without an interval; "right" to add a row of nulls
             for each bucket of an interval that has no point, for callers that then aggregate.
-        spread: columns by which hot buckets are salted. Not needed when the points are already
-            reduced to a few rows per key and day.
+        spread: columns of the points by which hot buckets are salted. Without any, the points must be
+            reduced to a few rows per key and day, and the intervals of a hot bucket are dealt out instead.
         census: a cheaper stand-in for the points by which to find hot buckets; see `salted_join`.
     """
     first, last = span
@@ -50,10 +50,13 @@ def interval_join(
         "*", *named(_bucket=f"explode(sequence({bucket(start)}, {bucket(f'date_sub({end}, 1)')}))")
     )
     on, inside = [*keys, "_bucket"], f"{day} >= {start} AND {day} < {end}"
-    if spread:
+    if spread or how == "left":
         census = placed if census is None else census.selectExpr(*keys, *named(_bucket=bucket(day)))
-        return salted_join(placed, stretched, on, how, condition=inside, spread=spread, census=census).drop("_bucket")
-    return key_join(placed, stretched.hint("merge"), on, how, condition=inside).drop("_bucket")
+        joined = salted_join(placed, stretched, on, how, condition=inside, spread=spread or [day], census=census)
+    else:
+        mirrored = "left" if how == "right" else how
+        joined = salted_join(stretched, placed, on, mirrored, condition=inside, spread=intervals.columns)
+    return joined.select(*dict.fromkeys([*points.columns, *intervals.columns]))
 
 
 def number_spells(frame: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -7,6 +7,7 @@ that grow with the data. These joins therefore merge, unless a side's rows have
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ HOT_KEY_ROWS = 100_000
 BROADCAST_ROWS_SETTING = "spark.ratewright.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
-# Keys beyond the hottest thousand hold under 0.1% of the rows each. They are joined unsalted.
-SALTED_KEYS = 1000
-MAX_SALTS = 4096
+# With this many salts per shuffle partition, hashing spreads even one key evenly over all tasks.
+SALTS_PER_PARTITION = 16
+
+# Up to so many keys are also handed to the file scan, which can then skip what holds none of them.
+PUSHED_KEYS = 500
 
 
 def hot_key_rows(frame: DataFrame) -> int:
@@ -34,9 +37,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.count() <= int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, from the sizes of its files. Runs no job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several tasks, with the number of their `_salts`.
+
+    There is at most one per shuffle partition, which bounds the broadcast. No further key can hold
+    more than a partition's fair share of the rows.
+    """
+    partitions, rows_per_salt = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions")), hot_key_rows(census)
+    salts = f"int(least(_rows div {rows_per_salt} + 1, {SALTS_PER_PARTITION * partitions}))"
+    return (
+        census.groupBy(*keys)
+        .agg(*exprs(_rows="count(*)"))
+        .where(f"_rows > {rows_per_salt}")
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(partitions)
+        .selectExpr(*keys, *named(_salts=salts))
+    )
 
 
 def key_join(
@@ -92,20 +108,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would keep unmatched copies of `few`")
-    census = (many if census is None else census).select(*keys)
-    rows_per_salt = hot_key_rows(many)
-    if _estimated_bytes(census) <= 8 * rows_per_salt:
-        # All keys together take less room than a single hot one would, so counting them is wasted.
-        return key_join(many, few.hint("merge"), keys, how, condition=condition, null_safe=null_safe)
-
-    hot_keys = (
-        census.groupBy(*keys)
-        .agg(*exprs(_rows="count(*)"))
-        .where(f"_rows > {rows_per_salt}")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(SALTED_KEYS)
-        .selectExpr(*keys, *named(_salts=f"int(least(_rows div {rows_per_salt} + 1, {MAX_SALTS}))"))
-    )
+    hot_keys = _hot_keys(many if census is None else census, keys)
 
     def with_salt(frame: DataFrame, salt: str) -> DataFrame:
         tagged = key_join(frame, F.broadcast(hot_keys), keys, "left", null_safe=True)
@@ -117,31 +120,39 @@ def salted_join(
 
 
 class KeyFilter:
-    """Keeps the rows whose keys occur in `wanted`, a frame that is cheap to count.
+    """Keeps the rows whose keys occur in `wanted`, a frame that is cheap to read.
 
-    Few keys are broadcast, so that the filtered table is not shuffled at all. Many are joined with salt.
+    Few keys are broadcast, so that the filtered table is not shuffled at all. Of many, only those that
+    are hot in the filtered table are, which keeps its large groups out of the shuffle, identical rows too.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str], null_safe: bool = False):
         self.is_small = fits_broadcast(wanted)
         self._wanted, self._keys, self._null_safe = wanted.select(*keys), keys, null_safe
+        leading = [key for (key,) in wanted.select(keys[0]).distinct().limit(PUSHED_KEYS + 1).collect()]
+        listed = F.col(keys[0]).isin([key for key in leading if key is not None])
+        self._pushed = listed | F.isnull(keys[0]) if len(leading) <= PUSHED_KEYS else F.lit(True)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        options = {"keys": self._keys, "how": "left_semi", "null_safe": self._null_safe}
+        matching = partial(key_join, keys=self._keys, how="left_semi", null_safe=self._null_safe)
+        rows = rows.where(self._pushed)
         if self.is_small:
-            return key_join(rows, F.broadcast(self._wanted), **options)
-        return salted_join(rows, self._wanted.distinct(), spread=rows.columns, **options)
+            return matching(rows, F.broadcast(self._wanted))
+        wanted, hot = self._wanted.distinct(), F.broadcast(_hot_keys(rows, self._keys).drop("_salts"))
+        cold_rows = key_join(rows, hot, self._keys, "left_anti", null_safe=True)
+        return matching(rows, F.broadcast(matching(wanted, hot))).union(matching(cold_rows, wanted.hint("merge")))
 
 
 def repeat_rows(frame: DataFrame, count: str, spread: Sequence[str]) -> DataFrame:
     """Emit each row as often as its positive `count` column says, and drop that column.
 
-    Large counts are cut into chunks that go to different tasks. `spread` should identify a row.
+    Only rows with large counts are shuffled, in chunks that go to different tasks. `spread` should identify a row.
     """
     chunk = hot_key_rows(frame)
+    chunks = frame.selectExpr("*", *named(_done=f"explode(sequence(0L, {count} - 1L, {chunk}L))"))
     return (
-        frame.selectExpr("*", *named(_done=f"explode(sequence(0L, {count} - 1L, {chunk}L))"))
-        .repartition(*spread, "_done")
+        chunks.where("_done = 0")
+        .union(chunks.where("_done > 0").repartition(*spread, "_done"))
         .selectExpr("*", *named(_copy=f"explode(sequence(1L, least({count} - _done, {chunk}L)))"))
         .drop(count, "_done", "_copy")
     )

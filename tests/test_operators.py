@@ -79,6 +79,20 @@ def test_a_key_filter_broadcasts_only_a_counted_few(spark, as_if_large, configur
     assert wanted.is_small == is_small and bag(kept.select("key")) == {(1,): 10, (None,): 10}
 
 
+def test_neither_identical_rows_nor_one_keys_intervals_gather_in_a_task(spark, as_if_large, configure):
+    configure(HOT_KEY_ROWS_SETTING, "50")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    rows = spark.range(0, 9000, numPartitions=32).selectExpr("id", "id % 2 * id AS key")
+    kept = KeyFilter(rows.where("key < 8000"), ["key"]).apply(rows.select("key"))
+    assert kept.count() == 8500 and largest_task_share(kept) < 0.15
+
+    terms = rows.selectExpr("*", "DATE '2020-01-01' AS opens", "DATE '2020-02-01' AS closes")
+    points = rows.selectExpr("key", "DATE '2020-01-10' AS at").distinct()
+    joined = interval_join(points, terms, ["key"], "at", "opens", "closes", span=(day(0), day(600)))
+    assert joined.count() == 9000 and largest_task_share(joined) < 0.15
+
+
 def test_repeat_rows_spreads_the_copies_of_one_row(spark, configure):
     configure(HOT_KEY_ROWS_SETTING, "10")
     configure("spark.sql.adaptive.enabled", "false")
