@@ -9,7 +9,7 @@ from ratewright.functions.expressions import first_label, literal, named, one_of
 from ratewright.parallel import run_together
 from ratewright.sources import schemas
 from ratewright.sources.scratch import scratch_folder
-from ratewright.sources.tables import read_table, write_table
+from ratewright.sources.tables import read_checked, write_table
 
 KNOWN_STATUSES = (*codes.COVERED_STATUSES, *codes.UNCOVERED_STATUSES)
 
@@ -51,7 +51,7 @@ def set_aside(rows: DataFrame, column: str, verdict: str, output: str, name: str
 
 def vehicle_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store clean and faulty vehicle rows apart, and list each faulty vehicle with each rule it breaks."""
-    vehicles = read_table(spark, folder, schemas.VEHICLE_TABLE, schemas.VEHICLE_SCHEMA)
+    vehicles = read_checked(spark, folder, schemas.VEHICLE_TABLE, schemas.VEHICLE_SCHEMA)
     broken = ", ".join(f"if({rule}, {literal(reason)}, NULL)" for reason, rule in VEHICLE_RULES.items())
     reasons = f"split(nullif(concat_ws(',', {broken}), ''), ',')"
     stored = set_aside(
@@ -62,7 +62,7 @@ def vehicle_quarantine(spark: SparkSession, folder: str, output: str | None = No
 
 def claims_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store clean and faulty reserve records apart, and list the faulty ones with their first fault."""
-    reserves = read_table(spark, folder, schemas.CLAIMS_TABLE, schemas.CLAIMS_SCHEMA)
+    reserves = read_checked(spark, folder, schemas.CLAIMS_TABLE, schemas.CLAIMS_SCHEMA)
     reason = first_label(CLAIM_RULES.items())
     stored = set_aside(reserves, "reason", reason, output or scratch_folder(spark, "quarantine"), schemas.CLAIMS_TABLE)
     return stored.select("pol_num", "clm_num", "acc_mo", "loss_dt", "trans_ts", "loss_paid", "reason")

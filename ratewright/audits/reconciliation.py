@@ -13,7 +13,7 @@ from ratewright.plans import attributes, claims
 from ratewright.plans.attachment import with_daily_figures
 from ratewright.plans.book import Book
 from ratewright.plans.exhibits import PERIOD_EXPOSURE
-from ratewright.plans.quarterly import slice_by_quarter, with_has_premium
+from ratewright.plans.quarterly import having_premium, slice_by_quarter
 from ratewright.plans.vehicles import is_earning
 from ratewright.sources.schemas import VEHICLE_TABLE
 from ratewright.study import STUDY, Study
@@ -103,10 +103,8 @@ def loss_reconciliation(spark: SparkSession, folder: str, study: Study = STUDY)
     entries = [
         (records, {"scoped": "loss", "unmapped": f"loss - {mapped}", "unattached": mapped}),
         (by_day, {"unattached": "-loss", "overcounted": "loss * (periods - 1)"}),
-        (
-            with_has_premium(by_term, book.earning, study),
-            {"no_premium": "if(has_premium, 0, loss)", "in_exhibit": "if(has_premium, loss, 0)"},
-        ),
+        (by_term, {"no_premium": "loss"}),
+        (having_premium(by_term, book.earning, study), {"no_premium": "-loss", "in_exhibit": "loss"}),
     ]
     ledger = union_all(rows.selectExpr("yyyyqt", "cvg", *named(amounts)) for rows, amounts in entries)
     years = ledger.groupBy(*exprs(accident_year=year_of_quarter("yyyyqt")), "cvg")

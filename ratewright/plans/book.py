@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import named
 from ratewright.operators.joins import KeyFilter, join_aggregate, repeat_rows
+from ratewright.parallel import run_together
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
 from ratewright.plans.enrichment import EXTERNAL_ATTRIBUTES, Lookup, with_external_attributes
 from ratewright.sources.schemas import (
@@ -24,7 +25,7 @@ from ratewright.sources.schemas import (
     was_recorded_before,
 )
 from ratewright.sources.scratch import materialize
-from ratewright.sources.tables import read_table
+from ratewright.sources.tables import read_checked
 from ratewright.study import STUDY, Study
 
 VEHICLE_KEYS = ("veh_unit_pk", "pol_pk", "pol_num")
@@ -55,8 +56,9 @@ class Book:
         self._tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        """A source table; `SchemaError` if its files lack a column, which Spark would read as nulls."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.folder, name, source_schemas(self.study)[name])
+            self._tables[name] = read_checked(self.spark, self.folder, name, source_schemas(self.study)[name])
         return self._tables[name]
 
     def recorded_before(self, name: str, day: date) -> DataFrame:
@@ -94,7 +96,9 @@ class Book:
 
     @cached_property
     def onlevel_rows(self) -> DataFrame:
-        return premium.stack_onlevel({table: self.table(table.name) for table in self.study.onlevel_tables})
+        rated = self.study.onlevel_tables
+        opened = run_together(self.spark, **{table.name: partial(self.table, table.name) for table in rated})
+        return premium.stack_onlevel({table: opened[table.name] for table in rated})
 
     @cached_property
     def onlevel(self) -> DataFrame:
@@ -233,7 +237,7 @@ class Book:
     @cached_property
     def quarter_totals(self) -> DataFrame:
         """Experience summed over all terms, per quarter and coverage."""
-        counted = quarterly.with_has_premium(self.term_claims, self.earning, self.study).where("has_premium")
+        counted = quarterly.having_premium(self.term_claims, self.earning, self.study)
         return quarterly.quarter_totals(self.weighted, counted, self.study)
 
     @cached_property

@@ -82,14 +82,13 @@ def with_claims(earned: DataFrame, claimed: DataFrame, study: Study) -> DataFram
     return joined.selectExpr("pol_pk", "yyyyqt", *named(ordered))
 
 
-def with_has_premium(term_claims: DataFrame, earning: DataFrame, study: Study) -> DataFrame:
-    """Add `has_premium` to claims summed per term and quarter: whether the term earns in that quarter."""
+def having_premium(term_claims: DataFrame, earning: DataFrame, study: Study) -> DataFrame:
+    """Of claims summed per term and quarter, those whose term earns in that quarter."""
     first = quarter_id(quarter_index(f"greatest(pol_state_eff_dt, {literal(study.start)})"))
-    last = quarter_id(quarter_index(f"date_sub(least(end_dt, {literal(study.end)}), 1)"))
+    last = quarter_id(quarter_index("date_sub(end_dt, 1)"))
     spans = earning.selectExpr("pol_pk", *named(first_earned=first, last_earned=last)).distinct()
     earns = "yyyyqt BETWEEN first_earned AND last_earned AND yyyyqt % 100 <= 4"
-    matched = key_join(term_claims, spans.hint("merge"), ["pol_pk"], "left", condition=earns)
-    return matched.groupBy(*term_claims.columns).agg(*exprs(has_premium="count(first_earned) > 0"))
+    return key_join(term_claims, spans.hint("merge"), ["pol_pk"], "left_semi", condition=earns)
 
 
 def quarter_totals(weighted: DataFrame, counted_claims: DataFrame, study: Study) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The folders that this application made as scratch space, and may therefore remove.
+_TEMPORARY: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file system."""
@@ -31,15 +34,24 @@ class Location:
         """Create an empty marker file. Being empty, it is never seen half written."""
         self._system.createNewFile(self._path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename to a path of the same file system at which there is nothing yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def create_temporary(self) -> None:
         """Create a new folder that is removed again when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        _TEMPORARY.add(self.uri)
 
     def remove_temporary(self) -> None:
         """Remove a folder early that `create_temporary` made in this application. Any other path is refused."""
-        if not self._system.cancelDeleteOnExit(self._path):
+        if self.uri not in _TEMPORARY:
             raise PermissionError(f"{self.uri} is not a temporary folder of this application")
+        _TEMPORARY.remove(self.uri)
+        self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)

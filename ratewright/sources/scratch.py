@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +37,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the files outlive any executor, and each reader scans only the columns it needs.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def held(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs for months leaves no files behind."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    try:
+        yield _stored(frame, folder)
+    finally:
+        Location(frame.sparkSession, folder).remove_temporary()
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +15,20 @@ from ratewright.sources.schemas import (
     VEHICLE_TABLE,
     Schema,
     check_schema,
-    ddl,
     source_schemas,
 )
 from ratewright.study import STUDY, Study
 
 COMPLETION_MARKER = "_SUCCESS"
+EARLIER_VERSIONS = "_earlier"
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:
-    """Scan a table. With a schema, no file is opened until the table is used."""
-    reader = spark.read if schema is None else spark.read.schema(ddl(schema))
-    return reader.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_checked(spark: SparkSession, folder: str, name: str, schema: Schema) -> DataFrame:
@@ -54,11 +54,28 @@ def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of its last version, and return a scan of what was stored."""
-    path = table_path(folder, name)
+    """Store a table in place of its last version, and return a scan of what was stored.
+
+    The rows are written aside and take the table's name only when all are there, so until then,
+    and after a failure, the last version stays readable. It is then kept under `<folder>/_earlier`.
+    """
+    spark, path, attempt = frame.sparkSession, table_path(folder, name), uuid.uuid4().hex[:8]
     _refuse_unsafe_target(frame, path)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    target, staging = Location(spark, path), Location(spark, f"{folder}/_writing-{name}-{attempt}")
+    staging.create_temporary()
+    try:
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet((staging / "rows").uri)
+        earlier = Location(spark, f"{folder}/{EARLIER_VERSIONS}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{attempt}")
+        if target.exists():
+            target.move_to(earlier)
+        try:
+            (staging / "rows").move_to(target)
+        finally:
+            if not target.exists() and earlier.exists():
+                earlier.move_to(target)
+    finally:
+        staging.remove_temporary()
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _refuse_unsafe_target(frame: DataFrame, path: str) -> None:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.functions.expressions import exprs, named
@@ -19,14 +21,16 @@ BatchId = int | str
 
 
 class _Commit(NamedTuple):
-    version: str
-    kind: str
+    """A folder of rows. It holds the versions from `first` to its own, so a batch's own has `first == version`."""
+
+    version: int
+    first: int
     attempt: str
     batch: str
 
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.version:09d}.{self.first}.{self.attempt}.{self.batch}"
 
 
 class VersionedTable:
@@ -39,21 +43,33 @@ class VersionedTable:
 
     Args:
         keys: the columns by which a batch replaces rows; without any, batches are appended.
-        compact_after: how many batches may pile up before a fresh snapshot is written.
+        compact_after: how many folders may pile up before they are rewritten as one.
+        order: the columns by which rows are stored, `keys` by default, so that a read of a few skips the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_after: int = 32,
+        order: Sequence[str] = (),
+    ):
         self.keys = list(keys)
-        self._spark, self._compact_after = spark, compact_after
+        self._spark, self._compact_after, self._order = spark, max(compact_after, 2), list(order or keys)
         self._root = Location(spark, path)
         self._schema: StructType | None = None
+        self._by_batch: dict[str, _Commit] = {}
+        self._live: list[_Commit] = []
 
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return list(dict.fromkeys(commit.batch for commit in self._commits()))
+        self._follow()
+        return list(self._by_batch)
 
     def has(self, batch: BatchId) -> bool:
-        return str(batch) in self.batches()
+        self._follow()
+        return str(batch) in self._by_batch
 
     def apply(self, rows: DataFrame, batch: BatchId, touched: DataFrame | None = None) -> None:
         """Add rows in place of all stored rows that have one of their keys, or one of the `touched` keys."""
@@ -64,45 +80,71 @@ class VersionedTable:
         marked = rows.selectExpr("*", *named(_present="true"))
         if touched is not None:
             marked = union_all([marked, touched.selectExpr(*self.keys, *named(_present="false")).distinct()])
-        self._commit(marked, "changes", batch)
-        if self.keys and len(self._live()) > self._compact_after:
-            self._commit(self.read().selectExpr("*", *named(_present="true")), "snapshot", batch)
+        self._commit(marked, batch)
+        if piled_up := self._piled_up():
+            merged = self.read().selectExpr("*", *named(_present="true")) if self.keys else self._scan(piled_up)
+            # The hash lets the rows of one large key fill several files.
+            merged = merged.repartitionByRange(*self._order, F.hash(*merged.columns))
+            self._commit(merged, batch, first=piled_up[0].first)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not disturb the frame."""
-        live = self._live()
-        rows = self._scan(live)
-        if self.keys and len(live) > 1:
-            changes = self._scan(live[1:])
+        self._follow()
+        rows = self._scan(self._live)
+        if self.keys and len(self._live) > 1:
+            changes = self._scan(self._live[1:])
             latest = changes.groupBy(*self.keys).agg(*exprs(_latest="max(_version)"))
             latest = latest.hint("broadcast" if fits_broadcast(changes) else "merge")
             rows = key_join(rows, latest, self.keys, "left_anti", condition="_version < _latest", null_safe=True)
         return self._visible(rows)
 
     def read_batches(self, batches: Iterable[BatchId]) -> DataFrame:
-        """The rows that some batches brought, whether or not they have been replaced since."""
-        wanted = set(map(str, batches))
-        return self._visible(self._scan([c for c in self._commits() if c.batch in wanted and c.kind == "changes"]))
+        """The rows that some batches brought to a table without keys."""
+        self._follow()
+        versions = [self._by_batch[batch].version for batch in map(str, batches) if batch in self._by_batch]
+        holders = [commit for commit in self._live if any(commit.first <= v <= commit.version for v in versions)]
+        return self._visible(self._scan(holders).where(F.col("_version").isin(versions)))
+
+    def read_before(self, batch: BatchId) -> DataFrame:
+        """The rows that a table without keys had before a batch."""
+        self._follow()
+        return self._visible(self._scan(self._live).where(f"_version < {self._by_batch[str(batch)].version}"))
 
     def superseded(self) -> list[str]:
-        """Folders that `read` no longer uses, for a retention job to dispose of while no writer runs."""
-        needed = {commit.name for commit in self._live()}
+        """Folders that are no longer read, for a retention job to dispose of while no writer runs."""
+        self._follow()
+        needed = {commit.name for commit in self._live}
         return [f"{self._root.uri}/{name}" for name in self._root.names() if name[0].isdigit() and name not in needed]
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in (self._root / "_commits").names() if name[0].isdigit()]
-
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0) :]
-
-    def _commit(self, rows: DataFrame, kind: str, batch: BatchId) -> None:
-        version = len(self._commits())
-        commit = _Commit(f"{version:09d}", kind, uuid.uuid4().hex[:8], str(batch))
-        versioned = rows.selectExpr("*", *named(_version=str(version)))
-        versioned.write.parquet(f"{self._root.uri}/{commit.name}")
-        (self._root / "_commits" / commit.name).touch()
-        self._schema = versioned.schema
+    def _follow(self) -> int:
+        """Take in the commits made since the last look, and return the next version. Each is looked up by number."""
+        for version in count(self._live[-1].version + 1 if self._live else 0):
+            if not (markers := (self._root / f"_commits/{version:09d}").names()):
+                return version
+            _, first, attempt, batch = markers[-1].split(".")
+            commit = _Commit(version, int(first), attempt, batch)
+            self._by_batch.setdefault(batch, commit)
+            self._live = [*(earlier for earlier in self._live if earlier.version < commit.first), commit]
+
+    def _piled_up(self) -> list[_Commit]:
+        """The folders to rewrite as one now. Appended rows are merged in tiers, so they are seldom rewritten."""
+        if self.keys:
+            return self._live if len(self._live) > self._compact_after else []
+        batches, folders = len(self._by_batch), 1
+        while batches % self._compact_after == 0:
+            batches, folders = batches // self._compact_after, folders + self._compact_after - 1
+        return self._live[-folders:] if folders > 1 else []
+
+    def _commit(self, rows: DataFrame, batch: BatchId, first: int | None = None) -> None:
+        version = self._follow()
+        commit = _Commit(version, version if first is None else first, uuid.uuid4().hex[:8], str(batch))
+        if "_version" not in rows.columns:
+            rows = rows.selectExpr("*", *named(_version=str(version)))
+        ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+        ordered.write.parquet(f"{self._root.uri}/{commit.name}")
+        (self._root / f"_commits/{version:09d}/{commit.name}").touch()
+        self._schema = rows.schema
+        self._follow()
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

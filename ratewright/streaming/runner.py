@@ -9,8 +9,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.sources.files import Location
 from ratewright.sources.schemas import ddl, source_schemas
 from ratewright.sources.scratch import scratch_folder
+from ratewright.sources.tables import read_checked, table_path
 from ratewright.sources.versioned import VersionedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -48,14 +50,15 @@ class StreamJob:
 
     def read(self, folder: str, table: str) -> DataFrame:
         """The files of a source table as they arrive, however old their modification times are."""
+        schema = source_schemas()[table]
+        if any(not name.startswith(("_", ".")) for name in Location(self._spark, table_path(folder, table)).names()):
+            read_checked(self._spark, folder, table, schema)
         options = {"maxFilesPerTrigger": self._pace.files_per_batch, "maxFileAge": "36500d"}
         # A pattern, unlike a plain path, may match a single file as well as a folder of files.
-        return self._spark.readStream.schema(ddl(source_schemas()[table])).options(**options).parquet(
-            f"{folder}/{{{table}}}.parquet"
-        )
+        return self._spark.readStream.schema(ddl(schema)).options(**options).parquet(f"{folder}/{{{table}}}.parquet")
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._folder}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._folder}/{name}", keys, order=order)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int | str], None], *results: VersionedTable) -> None:
         """Hand the new and changed rows of each batch to `store`, which writes the `results`.

@@ -5,13 +5,14 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from ratewright.operators.joins import KeyFilter
 from ratewright.sources.files import Location
 from ratewright.sources.scratch import materialize, shared_root
 from ratewright.sources.systems import DatabaseSource, Extract
 from ratewright.sources.tables import is_stored, read_table, write_table
 from ratewright.sources.versioned import VersionedTable
 from tests.books import vehicle, write_book
-from tests.comparing import bag, frame_of
+from tests.comparing import bag, frame_of, plan_of
 from tests.stopping import Stop, stop_at_marker
 
 
@@ -36,6 +37,19 @@ def test_a_write_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_pat
     assert read_table(spark, folder, "pol_vehicle").count() == read_table(spark, folder, "t").count() == 1
 
 
+def test_a_failed_write_leaves_the_last_table(spark, tmp_path, pairs):
+    write_table(pairs((1, "a")), str(tmp_path), "t")
+    with pytest.raises(Exception, match="broken"):
+        write_table(spark.range(1).selectExpr("int(raise_error('broken')) AS key"), str(tmp_path), "t")
+    assert bag(read_table(spark, str(tmp_path), "t")) == {(1, "a"): 1}
+    assert [path.name for path in tmp_path.iterdir()] == ["t.parquet"]
+
+
+def test_only_a_temporary_folder_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary()
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark, pairs):
     stored = materialize(pairs((1, None)), "test")
     root = Location(spark, shared_root(spark)).uri
@@ -81,6 +95,16 @@ def test_compaction_keeps_the_rows_and_the_record_of_batches(spark, tmp_path, pa
     assert table.batches() == ["0", "1", "2", "3"] and len(table.superseded()) == 3
 
 
+def test_appended_batches_are_merged_in_tiers_and_read_by_key(spark, tmp_path, pairs):
+    for batch in range(7):
+        VersionedTable(spark, str(tmp_path), compact_after=2, order=["key"]).apply(pairs((batch, "a"), (9, "a")), batch)
+    table = VersionedTable(spark, str(tmp_path))
+    assert bag(table.read()) == Counter([*((batch, "a") for batch in range(7)), *[(9, "a")] * 7])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+    assert bag(table.read_batches([1])) == Counter([(1, "a"), (9, "a")]) and table.read_before(5).count() == 10
+    assert "EqualTo(key,3)" in plan_of(KeyFilter(pairs((3, None)), ["key"]).apply(table.read()))
+
+
 def test_a_database_is_read_in_ranges_of_its_key():
     session = MagicMock(**{"read.load.return_value.first.return_value": (5, 900)})
     extract = Extract("  SELECT * FROM {prefix}cars", split_by="id").with_prefix("dw.")
