@@ -50,7 +50,7 @@ def stream_large_loss_alerts(
     all their bookings. These are kept in a stored ledger, where one claim may grow to any size.
     """
     job = StreamJob(spark, "large_loss_alerts", output, pace)
-    ledger, alerts = job.table("bookings"), job.table("alerts", ["clm_num"])
+    ledger, alerts = job.table("bookings", order=["clm_num"]), job.table("alerts", ["clm_num"])
     bookings = (
         job.read(folder, CLAIMS_TABLE)
         .where(f"clm_num IS NOT NULL AND trans_ts IS NOT NULL AND {NOT_VOID}")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import INCURRED, money, publish, source_cents
 from ratewright.functions.expressions import each, exprs, named
+from ratewright.operators.joins import KeyFilter, key_join, repeat_rows
 from ratewright.parallel import run_together
 from ratewright.plans import claims
 from ratewright.plans.attachment import POLICY_PERIOD, cover_by_day, with_daily_figures
 from ratewright.plans.book import Book
 from ratewright.sources.schemas import CLAIMS_SCHEMA, CLAIMS_TABLE
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import held, materialize
 from ratewright.sources.versioned import BatchId
 from ratewright.streaming.runner import CATCH_UP, Pace, StreamJob
 from ratewright.study import STUDY, Study
@@ -24,21 +25,21 @@ def stream_claims_landing(
 ) -> DataFrame:
     """Land each reserve record in scope once, however late its repeats arrive, and return the table.
 
-    Repeats are found by an aggregation, because `dropDuplicates` on a stream would shuffle every
-    copy of a record to one task. A record is new while its first batch is also its latest.
+    The landed table is the job's only memory. It is stored by claim, and a batch is compared just
+    with the landed records of its own claims.
     """
     job = StreamJob(spark, "claims_landing", output, pace)
-    fresh = (
-        job.read(folder, CLAIMS_TABLE)
-        .where(claims.in_scope(study))
-        .selectExpr("*", *named(batch_time="current_timestamp()"))
-        .groupBy(*CLAIMS_SCHEMA)
-        .agg(*exprs(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    landed = job.table(CLAIMS_TABLE)
-    job.run(fresh, landed.apply, landed)
+    landed = job.table(CLAIMS_TABLE, order=["clm_num"])
+
+    def land_new(records: DataFrame, batch: BatchId) -> None:
+        if not landed.batches():
+            landed.apply(records.distinct(), batch)
+            return
+        with held(records.distinct(), "arrived") as arrived:
+            known = KeyFilter(arrived, ["clm_num", "trans_ts"], null_safe=True).apply(landed.read())
+            landed.apply(key_join(arrived, known, list(CLAIMS_SCHEMA), "left_anti", null_safe=True), batch)
+
+    job.run(job.read(folder, CLAIMS_TABLE).where(claims.in_scope(study)), land_new, landed)
     return landed.read()
 
 
@@ -58,22 +59,24 @@ def stream_claim_attach(
 ) -> DataFrame:
     """Tag each arriving record with the term that covered its loss, or route it to a review table.
 
-    The cover periods are stored once when the job starts. Returns the rows of both tables.
+    The cover periods are stored by policy when the job starts, and a batch reads only those of its
+    own policies. Returns the rows of both tables.
     """
     job = StreamJob(spark, "claim_attach", output, pace)
-    vehicles = Book(spark, folder, study).scoped
-    periods = materialize(vehicles.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)")), "cover")
+    periods = Book(spark, folder, study).scoped.groupBy(*POLICY_PERIOD).agg(*exprs(pol_pk="max(pol_pk)"))
+    periods = materialize(periods.orderBy(*POLICY_PERIOD), "cover")
     routes = {"covered": job.table("covered"), "NOT covered": job.table("review")}
 
     def route(records: DataFrame, batch: BatchId) -> None:
-        cover = cover_by_day(records, periods, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
-        matched = with_daily_figures(records, cover, records)
-        tagged = matched.selectExpr(*records.columns, *named(covered="matches IS NOT NULL"), "pol_pk").persist()
-        writes = {rule: partial(table.apply, tagged.where(rule), batch) for rule, table in routes.items()}
-        try:
-            run_together(spark, **writes)
-        finally:
-            tagged.unpersist()
+        # Identical records would share a salt, so they travel as one row with a count.
+        with held(records.groupBy(*records.columns).agg(*exprs(copies="count(*)")), "arrived") as arrived:
+            nearby = KeyFilter(arrived, ["pol_num"]).apply(periods)
+            cover = cover_by_day(arrived, nearby, study, matches="count(*)", pol_pk=claims.LATEST_TERM)
+            columns = (*arrived.columns, *named(covered="matches IS NOT NULL"), "pol_pk")
+            with held(with_daily_figures(arrived, cover, arrived).selectExpr(*columns), "tagged") as tagged:
+                rows = repeat_rows(tagged, "copies", records.columns)
+                writes = {rule: partial(table.apply, rows.where(rule), batch) for rule, table in routes.items()}
+                run_together(spark, **writes)
 
     arriving = claims.scope_records(job.read(folder, CLAIMS_TABLE), study)
     shown = arriving.selectExpr("pol_num", "clm_num", "loss_dt", "trans_ts", "cvg", *named(incurred=money(INCURRED)))
