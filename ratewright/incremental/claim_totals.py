@@ -8,14 +8,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.expressions import exprs, named
+from ratewright.functions.expressions import each, exprs, named
+from ratewright.incremental.ledger import correcting_entries
 from ratewright.operators.joins import KeyFilter
 from ratewright.operators.reshape import union_all
 from ratewright.plans import claims
 from ratewright.plans.book import Book
-from ratewright.plans.vehicles import cover_periods
+from ratewright.plans.vehicles import COVER, PERIOD_KEYS
+from ratewright.sources.files import Location
 from ratewright.sources.schemas import CLAIMS_TABLE, was_recorded_before
-from ratewright.sources.scratch import materialize, scratch_folder
+from ratewright.sources.scratch import held, scratch_folder
 from ratewright.sources.versioned import VersionedTable
 from ratewright.study import STUDY, Study
 
@@ -25,50 +27,97 @@ class ClaimTotals:
 
     Counts cannot be updated from totals alone: a booking may belong to a feature that is already
     counted, or turn an unpaid feature into a paid one. A ledger of each batch's sums per feature
-    supplies that history. A batch counts once the totals have it, whatever the ledger holds.
+    supplies that history, and a second one has the cover periods that came (+1) and went (-1).
+    A batch counts once the totals have it, whatever the ledgers hold.
     """
 
     def __init__(self, book: Book, output: str):
         self.book = book
-        self.ledger = VersionedTable(book.spark, f"{output}/feature_ledger")
+        self.ledger = VersionedTable(book.spark, f"{output}/feature_ledger", order=claims.FEATURE_KEYS[:2])
+        self.cover = VersionedTable(book.spark, f"{output}/cover_ledger", order=["pol_num"])
         self.totals = VersionedTable(book.spark, f"{output}/claim_totals", claims.TERM_QUARTER_KEYS)
 
     def merge(self, reserves: DataFrame, batch: int) -> None:
-        """Add one batch of reserve records, rewriting only the totals that it changes."""
+        """Add one batch of reserve records under the stored cover, rewriting only the totals that it changes."""
+        self.cover.apply(self._cover_entries(), "initial")
+        self._post_bookings(self._booking_entries(reserves), batch)
+
+    def catch_up(self) -> None:
+        """Merge whatever the book has that the ledgers lack, or no longer has, as new batches.
+
+        This finds rows that came in late, under an old booking time, and terms that changed.
+        """
+        reserves = self.book.table(CLAIMS_TABLE)
+        ledgers = (
+            (self.cover, self._post_cover, self._cover_entries(), PERIOD_KEYS),
+            (self.ledger, self._post_bookings, self._booking_entries(reserves), claims.FEATURE_KEYS),
+        )
+        # A batch that a stop left in a ledger only is finished first, from the ledger's copy.
+        for ledger, post, entries, _ in ledgers:
+            if (latest := ledger.batches()[-1]).isdigit():
+                post(entries, int(latest))
+        for ledger, post, entries, keys in ledgers:
+            with held(correcting_entries(ledger.read(), entries, keys), "corrections") as corrections:
+                if not corrections.isEmpty():
+                    post(corrections, max(map(int, self.totals.batches())) + 1)
+
+    def _booking_entries(self, reserves: DataFrame) -> DataFrame:
+        features = claims.sum_features(claims.scope_records(reserves, self.book.study))
+        return features.select(*claims.FEATURE_KEYS, *claims.FEATURE_SUMS)
+
+    def _cover_entries(self) -> DataFrame:
+        return self.book.earning.selectExpr(*PERIOD_KEYS, *named(step="1L")).distinct()
+
+    def _post_bookings(self, entries: DataFrame, batch: int) -> None:
         if self.totals.has(batch):
             return
-        study, keys = self.book.study, claims.TERM_QUARTER_KEYS
-        self.ledger.apply(claims.sum_features(claims.scope_records(reserves, study)), batch)
-        arrived, applied = self.ledger.read_batches([batch]), self.totals.batches()
+        self.ledger.apply(entries, batch)
+        arrived = self.ledger.read_batches([batch])
+        steps = KeyFilter(arrived, ["pol_num"]).apply(self.cover.read())
+        in_force = steps.groupBy(*PERIOD_KEYS).agg(*exprs(step="sum(step)")).where("step > 0")
+        self._move(self._roll_up(_movements(arrived, self.ledger.read_before(batch)), in_force), batch)
 
-        if not applied:
-            totals = claims.roll_up_to_terms(claims.feature_measures(arrived), self.book.periods, study)
-            self.totals.apply(totals.selectExpr("*", *named(last_batch=str(batch))), batch)
+    def _post_cover(self, entries: DataFrame, batch: int) -> None:
+        if self.totals.has(batch):
             return
-
-        periods = cover_periods(KeyFilter(arrived, ["pol_num"]).apply(self.book.earning))
-        movements = claims.roll_up_to_terms(_movements(arrived, self.ledger.read_batches(applied)), periods, study)
-        movements = materialize(movements.selectExpr("*", *named(last_batch=str(batch))), "movements")
-        current = KeyFilter(movements, keys, null_safe=True).apply(self.totals.read())
-        merged = union_all([current, movements]).groupBy(*keys).agg(
-            *exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)")
-        )
-        self.totals.apply(merged, batch)
+        self.cover.apply(entries, batch)
+        changed = self.cover.read_batches([batch])
+        booked = KeyFilter(changed, ["pol_num"]).apply(self.ledger.read())
+        measures = _movements(booked, booked.limit(0))
+        gained, lost = (self._roll_up(measures, changed.where(way)) for way in ("step > 0", "step < 0"))
+        reversals = lost.selectExpr(*claims.TERM_QUARTER_KEYS, *named(each("-{}", claims.CLAIM_SUMS)))
+        self._move(gained.union(reversals), batch)
+
+    def _roll_up(self, measures: DataFrame, periods: DataFrame) -> DataFrame:
+        return claims.roll_up_to_terms(measures, periods.select("pol_num", "pol_pk", *COVER), self.book.study)
+
+    def _move(self, movements: DataFrame, batch: int) -> None:
+        keys = claims.TERM_QUARTER_KEYS
+        movements = movements.selectExpr("*", *named(last_batch=str(batch)))
+        if not self.totals.batches():
+            self.totals.apply(movements, batch)
+            return
+        with held(movements, "movements") as moved:
+            current = KeyFilter(moved, keys, null_safe=True).apply(self.totals.read())
+            sums = exprs(claims.CLAIM_SUMS, last_batch="max(last_batch)")
+            merged = union_all([current, moved]).groupBy(*keys).agg(*sums)
+            self.totals.apply(merged.where("rpt_cnt > 0"), batch, touched=moved.where("rpt_cnt < 0"))
 
 
 def _movements(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """By how much each arriving feature moves the claim measures, given its earlier ledger entries."""
     keys = claims.FEATURE_KEYS
     before = KeyFilter(arrived, keys, null_safe=True).apply(earlier)
+    sums = each("coalesce(sum({}), 0)", ["feature_cnt", "records_before", "paid_before"])
     return (
-        union_all([arrived, before.selectExpr(*keys, *named(paid_before="paid_loss"))])
+        union_all([arrived, before.selectExpr(*keys, *named(records_before="feature_cnt", paid_before="paid_loss"))])
         .groupBy(*keys)
-        .agg(*exprs(incurred="sum(inc_loss)", paid="sum(paid_loss)", paid_before="sum(paid_before)"))
+        .agg(*exprs(sums, incurred="sum(inc_loss)", paid="sum(paid_loss)"))
         .selectExpr(
             "*",
             *named(
-                rpt_cnt="int(paid_before IS NULL)",
-                rptxcwop="int(coalesce(paid_before, 0) + paid > 0) - int(coalesce(paid_before, 0) > 0)",
+                rpt_cnt="int(records_before + feature_cnt > 0) - int(records_before > 0)",
+                rptxcwop="int(paid_before + paid > 0) - int(paid_before > 0)",
             ),
         )
     )
@@ -81,13 +130,19 @@ def claims_incremental_upsert(
     output: str | None = None,
     closings: Sequence[date] = (date(2025, 6, 1), date(2025, 7, 1)),
 ) -> DataFrame:
-    """Merge the bookings of each accounting period in turn, and return the stored claim totals.
+    """Bring the stored claim totals up to date with the landed tables, and return them.
 
-    Batch 0 is all that was booked before the first closing, and the last batch all since the last.
+    The first run merges each accounting period in turn: batch 0 is all that was booked before the
+    first closing, and the last batch all since the last. Later runs merge what has changed since.
     """
-    book = Book(spark, folder, study)
-    store = ClaimTotals(book, output or scratch_folder(spark, "claim-totals"))
-    booked = ["false", *(was_recorded_before(CLAIMS_TABLE, day) for day in closings), "true"]
-    for batch, (already, by_now) in enumerate(pairwise(booked)):
-        store.merge(book.table(CLAIMS_TABLE).where(f"{by_now} AND NOT {already}"), batch)
+    book, output = Book(spark, folder, study), output or scratch_folder(spark, "claim-totals")
+    store, loaded = ClaimTotals(book, output), Location(spark, f"{output}/claim_totals/_loaded")
+    has_run_before = bool(store.cover.batches())
+    if not loaded.exists():
+        booked = ["false", *(was_recorded_before(CLAIMS_TABLE, day) for day in closings), "true"]
+        for batch, (already, by_now) in enumerate(pairwise(booked)):
+            store.merge(book.table(CLAIMS_TABLE).where(f"{by_now} AND NOT {already}"), batch)
+        loaded.touch()
+    if has_run_before:
+        store.catch_up()
     return store.totals.read()

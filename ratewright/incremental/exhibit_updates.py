@@ -9,29 +9,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import money_sum
 from ratewright.functions.expressions import exprs, literal, named
-from ratewright.operators.joins import KeyFilter
+from ratewright.operators.compare import changed_rows
+from ratewright.operators.joins import KeyFilter, join_aggregate
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.quarterly import all_coverages
 from ratewright.plans.vehicles import PERIOD_KEYS
-from ratewright.sources.schemas import CLAIMS_TABLE, VEHICLE_TABLE, was_recorded_before
-from ratewright.sources.scratch import materialize, scratch_folder
+from ratewright.sources.schemas import CLAIMS_TABLE, VEHICLE_TABLE, vehicle_detail_tables
+from ratewright.sources.scratch import held, scratch_folder
 from ratewright.sources.versioned import BatchId, VersionedTable
 from ratewright.study import STUDY, Study
 
 FIRST_BUILD = "initial"
 
 
+def term_digests(book: Book) -> DataFrame:
+    """A checksum per `pol_pk` over its vehicles' rows in all the policy tables, whatever their order."""
+    checksum = "shiftright(xxhash64(to_json(struct(*)), {}), 32)"
+    details = union_all(
+        book.table(name).selectExpr("veh_unit_pk", *named(detail=checksum.format(literal(name))))
+        for name in vehicle_detail_tables(book.study)
+    )
+    # A later valuation date changes the terms that were still earning, though none of their rows does.
+    earned_until = f"least(row_xptn_dt, {literal(book.study.valuation_date)})"
+    vehicles = book.table(VEHICLE_TABLE).selectExpr("veh_unit_pk", "pol_pk", *named(own=checksum.format(earned_until)))
+    summed = join_aggregate(vehicles, details.groupBy("veh_unit_pk").agg(*exprs(details="sum(detail)")), "veh_unit_pk")
+    return summed.groupBy("pol_pk").agg(*exprs(digest="bit_xor(xxhash64(own, details))"))
+
+
 class TermExhibit:
     """A stored Exhibit 1 whose terms can be replaced one by one. `built_in` names each row's batch."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = VersionedTable(spark, f"{output}/exhibit1_by_term", ["pol_pk"])
+        self.digests = VersionedTable(spark, f"{output}/term_digests", ["pol_pk"])
 
     def load(self, book: Book) -> None:
-        """Store the whole exhibit, unless that has been done."""
+        """Store the whole exhibit and what it was built from, unless that has been done."""
+        self.digests.apply(term_digests(book), FIRST_BUILD)
         self.table.apply(book.exhibit1.selectExpr("*", *named(built_in=literal(FIRST_BUILD))), FIRST_BUILD)
 
+    def catch_up(self, book: Book) -> None:
+        """Merge the terms whose source rows differ from those last seen, which needs no list of changes."""
+        differing = changed_rows(self.digests.read(), term_digests(book), ["pol_pk"], ["digest"])
+        with held(differing, "changed-terms") as changes:
+            if not changes.isEmpty():
+                batch = f"merge-{len(self.table.batches())}"
+                self.merge(book, changes, batch)
+                current = changes.where("change_type != 'removed'").selectExpr("pol_pk", "new_digest AS digest")
+                self.digests.apply(current, batch, touched=changes)
+
     def merge(self, book: Book, changes: DataFrame, batch: BatchId) -> None:
         """Rebuild from `book` the terms that `changes` has a `pol_pk` of, and no others.
 
@@ -41,13 +68,10 @@ class TermExhibit:
         if self.table.has(batch):
             return
         of_changed_terms = KeyFilter(changes, ["pol_pk"], null_safe=True)
-        vehicles = materialize(of_changed_terms.apply(book.table(VEHICLE_TABLE)), "touched-vehicles")
-        # If the keys cannot be broadcast, summing all detail rows is cheaper than shuffling them to pick some.
-        of_vehicles = KeyFilter(vehicles, ["veh_unit_pk"])
-        details = book.details_of(of_vehicles) if of_vehicles.is_small else {}
-        rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **details).exhibit1
-        marked = rebuilt.selectExpr("*", *named(built_in=literal(str(batch))))
-        self.table.apply(marked, batch, touched=changes)
+        with held(of_changed_terms.apply(book.table(VEHICLE_TABLE)), "touched-vehicles") as vehicles:
+            details = book.details_of(KeyFilter(vehicles, ["veh_unit_pk"]))
+            rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **details).exhibit1
+            self.table.apply(rebuilt.selectExpr("*", *named(built_in=literal(str(batch)))), batch, touched=changes)
 
 
 class QuarterExhibit:
@@ -79,13 +103,14 @@ class QuarterExhibit:
 def exhibit1_incremental_merge(
     spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None, since: date = date(2025, 6, 1)
 ) -> DataFrame:
-    """Store Exhibit 1 as of a day, merge the vehicle rows updated since, and show which rows were rebuilt."""
+    """Store Exhibit 1 as of a day, merge the vehicle rows updated since, and show which rows were rebuilt.
+
+    A later run on the same `output` merges whatever has changed in the meantime.
+    """
     book = Book(spark, folder, study)
     exhibit = TermExhibit(spark, output or scratch_folder(spark, "term-exhibit"))
     exhibit.load(book.variant(**{VEHICLE_TABLE: book.recorded_before(VEHICLE_TABLE, since)}))
-    exhibit.merge(
-        book, book.table(VEHICLE_TABLE).where(f"NOT {was_recorded_before(VEHICLE_TABLE, since)}"), f"since-{since}"
-    )
+    exhibit.catch_up(book)
     shown = ("agency", "bi_lmt", "ppa_cnt", "terr", "ee_total", "ep_total", "olep_total")
     return exhibit.table.read().selectExpr(*PERIOD_KEYS, *shown, *named(rebuilt=f"built_in != {literal(FIRST_BUILD)}"))
 

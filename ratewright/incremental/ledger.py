@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.joins import KeyFilter
 from ratewright.sources.versioned import BatchId, VersionedTable
 
 
+def correcting_entries(ledger: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries that would bring a ledger's sums per key to those of `wanted`."""
+    amounts = {column: data_type for column, data_type in wanted.dtypes if column not in keys}
+    reversals = ledger.selectExpr(*keys, *named(each("-{}", amounts)))
+    sums = exprs({column: f"CAST(sum({column}) AS {data_type})" for column, data_type in amounts.items()})
+    differs = " OR ".join(f"{column} != 0" for column in amounts)
+    return wanted.unionByName(reversals).groupBy(*keys).agg(*sums).where(differs)
+
+
 def record_and_rederive(
     ledger: VersionedTable,
     results: VersionedTable,

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.expressions import exprs, named
-from ratewright.incremental.ledger import record_and_rederive
+from ratewright.operators.compare import changed_rows
+from ratewright.operators.joins import KeyFilter
 from ratewright.plans.book import Book
 from ratewright.sources.schemas import VEHICLE_TABLE, was_recorded_before
-from ratewright.sources.scratch import scratch_folder
+from ratewright.sources.scratch import held, scratch_folder
 from ratewright.sources.versioned import BatchId, VersionedTable
 from ratewright.study import STUDY, Study
 
@@ -49,20 +50,42 @@ class PolicyHistory:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.ledger = VersionedTable(spark, f"{output}/term_ledger")
+        self.ledger = VersionedTable(spark, f"{output}/term_ledger", ["pol_num"])
         self.table = VersionedTable(spark, f"{output}/policy_history", ["pol_num"])
 
     def merge(self, vehicles: DataFrame, batch: BatchId) -> None:
-        record_and_rederive(self.ledger, self.table, first_vehicles(vehicles), batch, versions)
+        """Add vehicle rows to those seen so far."""
+        if self.ledger.has(batch):
+            return
+        with held(first_vehicles(vehicles), "arrived") as arrived:
+            known = KeyFilter(arrived, ["pol_num"]).apply(self.ledger.read()) if self.ledger.batches() else arrived
+            self._replace(first_vehicles(known.union(arrived)), arrived, batch)
+
+    def catch_up(self, vehicles: DataFrame) -> None:
+        """Given all vehicle rows, version anew the policies whose terms differ from the ledger's."""
+        terms = first_vehicles(vehicles)
+        differing = changed_rows(self.ledger.read(), terms, ["pol_num", "cur_term_eff_dt"], ["veh_unit_pk", *TRACKED])
+        with held(differing.select("pol_num"), "changed-policies") as changed:
+            if not changed.isEmpty():
+                batch = f"merge-{len(self.table.batches())}"
+                self._replace(KeyFilter(changed, ["pol_num"]).apply(terms), changed, batch)
+
+    def _replace(self, terms: DataFrame, policies: DataFrame, batch: BatchId) -> None:
+        """The ledger is written last, so after a stop the same policies are still seen to need merging."""
+        with held(terms, "terms") as stored:
+            self.table.apply(versions(stored), batch, touched=policies)
+            self.ledger.apply(stored, batch, touched=policies)
 
 
 def policy_history_merge(
     spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None, since: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Store the history of tier, payment plan and territory as of a day, then merge the later rows."""
+    """Store the history of tier, payment plan and territory as of a day, then merge the later rows.
+
+    A later run on the same `output` merges whatever has changed in the meantime.
+    """
     vehicles = Book(spark, folder, study).scoped
     history = PolicyHistory(spark, output or scratch_folder(spark, "policy-history"))
-    known = was_recorded_before(VEHICLE_TABLE, since)
-    history.merge(vehicles.where(known), f"before-{since}")
-    history.merge(vehicles.where(f"NOT {known}"), f"since-{since}")
+    history.merge(vehicles.where(was_recorded_before(VEHICLE_TABLE, since)), "initial")
+    history.catch_up(vehicles)
     return history.table.read()

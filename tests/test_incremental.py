@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from ratewright import Book, Study
+from ratewright.cli import main
+from ratewright.definitions import definition
 from ratewright.incremental.claim_totals import ClaimTotals
 from ratewright.incremental.exhibit_updates import QuarterExhibit, TermExhibit
 from ratewright.incremental.policy_versions import PolicyHistory
+from ratewright.sources.tables import read_table
 from tests.books import booking, charge, vehicle, write_book
-from tests.comparing import bag, files_under, values_by
+from tests.comparing import assert_same_rows, bag, files_under, run_sql, values_by
 from tests.stopping import Stop, stop_at_marker
 
 STUDY = Study().without_onlevel()
@@ -102,3 +105,37 @@ def test_late_rows_split_and_join_versions(spark, tmp_path):
         ("SPLIT", date(2021, 1, 1), date(2022, 1, 1), "T2"),
         ("SPLIT", date(2022, 1, 1), None, "T1"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("merge", "column", "expected"),
+    [
+        ("claims_incremental_upsert", "incurred", [40, 1000]),
+        ("exhibit1_incremental_merge", "ep_total", [0, 0, 500]),
+        ("policy_history_merge", "undwrtg_tier", ["T1", "T1", "T2"]),
+    ],
+)
+def test_a_second_month_equals_a_rebuild_and_a_third_run_changes_nothing(spark, tmp_path, merge, column, expected):
+    vehicles = [vehicle(key, pol_pk=key, pol_num=f"P{key}", undwrtg_tier="T1") for key in (1, 2, 3)]
+    bookings = [booking(1, loss_paid=100), booking(4, "2022-02-01", loss_paid=40)]
+    bookings += [booking(key, pol_num=f"P{key}", loss_paid=7) for key in (2, 3)]
+    output = str(tmp_path / "output")
+
+    def run(*charges: dict) -> str:
+        folder = write_book(tmp_path / "book", pol_vehicle=vehicles, pol_cvg=charges, t_loss_reserve=bookings)
+        assert main(["report", merge, "--landing", folder, "--output", output]) == 0
+        return folder
+
+    run()
+    # A renewal, a charge and a backdated booking arrive; a term is cancelled and a booking voided.
+    vehicles[1]["pol_stat"], bookings[3]["void_flg"] = "CANCELLED", "Y"
+    vehicles.append(vehicle(4, "2022-01-01", "2023-01-01", pol_pk=4, undwrtg_tier="T2"))
+    bookings.append(booking(1, loss_paid=900))
+    folder = run(charge(3, "PD", 500))
+    stored = read_table(spark, output, merge).drop("last_batch", "rebuilt").toArrow()
+    assert sorted(stored[column].to_pylist()) == expected
+    assert_same_rows(stored, run_sql(definition(merge), folder).select(stored.column_names))
+
+    commits = [path for path in files_under(output) if "_commits" in path.parts]
+    run(charge(3, "PD", 500))
+    assert [path for path in files_under(output) if "_commits" in path.parts] == commits
