@@ -48,13 +48,18 @@ def exhibit_version_diff(
 def parity_differences(book: Book, name: str, legacy: DataFrame, tolerance: float = HALF_A_CENT) -> DataFrame:
     """Every cell in which an exhibit differs from the same exhibit as another system produced it.
 
-    The other system's values are the old ones. Its column names may be in any case.
+    The other system's values are the old ones. Its column names may be in any case. Money may differ
+    by `tolerance`, exposure only by half of its last decimal place. A repeated key is a difference too.
     """
     ours = getattr(book, name)
     theirs = legacy.toDF(*(column.lower() for column in legacy.columns))
     if missing := [column for column in ours.columns if column not in theirs.columns]:
         raise ValueError(f"the legacy {name} lacks the columns {missing}")
-    return changed_cells(theirs, ours, EXHIBIT_KEYS[name], tolerance)
+    allowed = {
+        column.name: 0.5 * 10**-column.dataType.scale if column.name.startswith("ee_") else tolerance
+        for column in ours.schema
+    }
+    return changed_cells(theirs, ours, EXHIBIT_KEYS[name], allowed)
 
 
 def parity_summary(book: Book, legacy: Mapping[str, DataFrame], tolerance: float = HALF_A_CENT) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ratewright.functions.expressions import literal, named
+from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.joins import key_join
 
 
@@ -28,21 +29,42 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: S
     return paired.where(f"NOT ({same})").selectExpr("*", *named(change_type=change)).drop("_in_old", "_in_new")
 
 
-def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 0.0) -> DataFrame:
-    """One row per differing cell, and one with a null `column_name` per added or removed row.
+def changed_cells(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float | Mapping[str, float] = 0.0
+) -> DataFrame:
+    """One row per differing cell, and one with a null `column_name` per added, removed or repeated key.
 
-    Compares every column of `new`. Numbers may differ by `tolerance`; `difference` is new minus old.
+    Compares every column of `new`. Numbers may differ by `tolerance`, given for all columns or by
+    name; `difference` is new minus old. A key that either side has more than once is "repeated", and
+    shows its row counts in place of its cells.
     """
     fields = [field for field in new.schema if field.name not in keys]
-    cells = []
-    for field in fields:
-        was, now = f"old_{field.name}", f"new_{field.name}"
-        difference = f"double({now} - {was})" if isinstance(field.dataType, NumericType) else "double(NULL)"
-        cell = (
-            f"struct({literal(field.name)} AS column_name, string({was}) AS old_value, "
-            f"string({now}) AS new_value, {difference} AS difference)"
+    names = [field.name for field in fields]
+    allowed = tolerance if isinstance(tolerance, Mapping) else dict.fromkeys(names, tolerance)
+
+    def one_per_key(frame: DataFrame) -> DataFrame:
+        figures = exprs(_rows="count(*)", _cells=f"min(struct({', '.join(names)}))")
+        return frame.groupBy(*keys).agg(*figures).select(*keys, "_rows", "_cells.*")
+
+    def cell(label: str, name: str, difference: str) -> str:
+        return (
+            f"struct({label} AS column_name, string(old_{name}) AS old_value, "
+            f"string(new_{name}) AS new_value, double({difference}) AS difference)"
         )
-        cells.append(f"if({was} <=> {now} OR abs({difference}) <= {literal(float(tolerance))}, NULL, {cell})")
-    differing = f"if(change_type = 'changed', array_compact(array({', '.join(cells)})), array(NULL))"
-    rows = changed_rows(old, new, keys, [field.name for field in fields])
+
+    cells = []
+    for name, field in zip(names, fields):
+        difference = f"new_{name} - old_{name}" if isinstance(field.dataType, NumericType) else "double(NULL)"
+        agrees = f"old_{name} <=> new_{name} OR abs({difference}) <= {literal(float(allowed.get(name, 0)))}"
+        cells.append(f"if({agrees}, NULL, {cell(literal(name), name, difference)})")
+    counts = cell("string(NULL)", "_rows", "coalesce(new__rows, 0) - coalesce(old__rows, 0)")
+    differing = (
+        f"CASE change_type WHEN 'changed' THEN array_compact(array({', '.join(cells)})) "
+        f"WHEN 'repeated' THEN array({counts}) ELSE array(NULL) END"
+    )
+    # The mark differs between the sides exactly for repeated keys, which so count as changed even if equal.
+    marks = ((old, F.expr("_rows > 1")), (new, F.lit(False)))
+    sides = [one_per_key(side).withColumn("_mark", mark) for side, mark in marks]
+    rows = changed_rows(*sides, keys, [*names, "_rows", "_mark"])
+    rows = rows.withColumn("change_type", F.expr("if(greatest(old__rows, new__rows) > 1, 'repeated', change_type)"))
     return rows.selectExpr(*keys, "change_type", f"inline({differing})")

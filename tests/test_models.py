@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from ratewright import Book, Lookup, OnLevelTable, Study
-from ratewright.analytics.development import rate_indication
+from ratewright.analytics.development import loss_triangle, rate_indication
 from ratewright.audits.parity import parity_differences, parity_summary
 from ratewright.audits.reconciliation import loss_reconciliation
 from ratewright.plans import attachment, models, variants
+from ratewright.sources.scratch import materialize
 from tests.books import booking, charge, vehicle, write_book
 from tests.comparing import assert_same_rows, bag, frame_of, plan_of, values_by
 
@@ -109,6 +110,31 @@ def test_parity_reports_only_cells_beyond_the_tolerance(spark, two_cars):
         parity_differences(book, "exhibit2", legacy.drop("terr"))
 
 
+def test_parity_reports_repeated_rows_and_one_day_of_exposure(spark, two_cars):
+    book = Book(spark, two_cars)
+    book.exhibit2 = materialize(book.exhibit2, "exhibit")
+    doubled = book.exhibit2.union(book.exhibit2)
+    shifted = book.exhibit2.selectExpr("* EXCEPT (ee_pd)", "ee_pd + 0.0027 AS ee_pd")
+    for legacy, expected in ((doubled, {"repeated": (None, 4, 1.0)}), (shifted, {"changed": ("ee_pd", 4, 0.0027)})):
+        summary = parity_summary(book, {"exhibit2": legacy})
+        assert values_by(summary, "change_type", "column_name", "differences", "largest_difference") == expected
+
+
+def test_a_later_valuation_date_brings_its_quarters_and_losses(spark, tmp_path):
+    claims = [booking(1, "2026-03-05", loss_paid=1000)]
+    vehicles = [vehicle(1, "2025-07-01", "2026-07-01")]
+    folder = write_book(tmp_path, pol_vehicle=vehicles, pol_cvg=[charge(1, "PD", 9)], t_loss_reserve=claims)
+    study = Study(valuation_date=date(2026, 7, 1)).without_onlevel()
+    losses = values_by(models.exhibit2(spark, folder, study), "yyyyqt", "loss_pd")
+    assert losses == {202503: (0,), 202504: (0,), 202601: (1000,), 202602: (0,)}
+    assert values_by(loss_triangle(spark, folder, study), "dev_lag", "incurred") == {0: (1000,), 1: (1000,)}
+
+
+def test_onlevel_premium_is_unknown_for_an_added_coverage_without_a_table(spark, two_cars):
+    rows = models.onlevel_premium(spark, two_cars, Study().with_coverage("RENTAL", ["RENTAL"]))
+    assert bag(rows.select("olep_pd", "olep_rental", "olep_other")) == {(Decimal("400.01"), None, None): 1}
+
+
 def test_vehicle_scope(spark, tmp_path):
     rows = [
         vehicle(1, "2018-01-01", "2019-01-01"),
@@ -241,7 +267,9 @@ def test_a_folded_book_gives_the_same_exhibits(spark, awkward_folder):
 
 @pytest.mark.parametrize("model", [models.exhibit1, models.exhibit2, models.claim_attach, models.policy_windows])
 def test_no_table_that_grows_is_broadcast_on_an_estimate(spark, small_folder, model):
-    assert "Broadcast" not in plan_of(model(spark, small_folder))
+    # Only lists of hot keys are, and each of those is cut to a fixed length.
+    plan = plan_of(model(spark, small_folder))
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject")
 
 
 def test_filters_and_column_lists_reach_the_scan(spark, small_folder, configure):
