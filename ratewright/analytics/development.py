@@ -17,6 +17,7 @@ from ratewright.functions.expressions import each, exprs, literal, named, ratio
 from ratewright.operators.reshape import union_all
 from ratewright.plans.book import Book
 from ratewright.plans.claims import IS_MAPPED, NOT_VOID
+from ratewright.plans.quarterly import ONLEVEL_MEASURES, by_coverage, earn_by_quarter
 from ratewright.sources.schemas import CLAIMS_TABLE
 from ratewright.study import STUDY, Study
 
@@ -99,12 +100,18 @@ def cape_cod_ultimates(spark: SparkSession, folder: str, study: Study = STUDY) -
 
     The expected loss ratio is the coverage's loss over the premium that has had time to produce
     it. Young quarters lean on that instead of multiplying their few claims, as the chain ladder does.
+    Reported loss is the triangle's latest diagonal, to which the development factors belong.
     """
+    book = Book(spark, folder, study)
+    reported = develop_to_ultimate(build_triangle(book.records, study))
+    premium = by_coverage(earn_by_quarter(book.weighted, [], study), ["yyyyqt"], ONLEVEL_MEASURES, study)
     of_coverage = "OVER (PARTITION BY cvg)"
     expected = ratio(f"sum(loss) {of_coverage}", f"sum(olep / to_ultimate) {of_coverage}")
     return (
-        developing_quarters(Book(spark, folder, study))
-        .selectExpr("cvg", "yyyyqt", "olep", "loss", "to_ultimate", *named(expected_loss_ratio=expected))
+        premium.join(reported, ["cvg", "yyyyqt"], "full")
+        .selectExpr("cvg", "yyyyqt", "olep", "coalesce(incurred, 0) AS loss", "to_ultimate")
+        .fillna({"to_ultimate": 1.0})
+        .selectExpr("*", *named(expected_loss_ratio=expected))
         .selectExpr("*", *named(unreported_loss="coalesce(olep * expected_loss_ratio * (1 - 1 / to_ultimate), 0)"))
         .selectExpr("*", *named(ultimate_loss="loss + unreported_loss"))
     )

@@ -88,6 +88,27 @@ def approx_severity_quantiles(
     )
 
 
+def _judged_days(book: Book, baseline_days: int = 90, spike: int = 5, least_features: int = 3) -> DataFrame:
+    """Every day of the study with its comprehensive claims. A day that lacks a full baseline is ordinary.
+
+    The windows run over one row per calendar day.
+    """
+    sums = exprs(features="count(*)", inc_loss="sum(inc_loss)")
+    daily = book.features.where("cvg = 'COMP'").groupBy("loss_dt").agg(*sums)
+    baseline = f"sum(features) OVER (ORDER BY loss_dt ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    has_baseline = f"loss_dt >= {literal(book.study.start + timedelta(days=baseline_days))}"
+    is_spike = f"features >= {least_features} AND features * {baseline_days} > {spike} * prior_features"
+    after_last_calm_day = "date_add(max(if(is_catastrophe, NULL, loss_dt)) OVER (ORDER BY loss_dt), 1)"
+    return (
+        day_calendar(book.spark, book.study.start, book.study.end, "loss_dt")
+        .join(daily, "loss_dt", "left")
+        .selectExpr("loss_dt", *named(features="coalesce(features, 0)", inc_loss=money("coalesce(inc_loss, 0)")))
+        .selectExpr("*", *named(prior_features=baseline, has_baseline=has_baseline))
+        .selectExpr("*", *named(is_catastrophe=f"has_baseline AND {is_spike}"))
+        .selectExpr("*", *named(event_start=f"if(is_catastrophe, {after_last_calm_day}, NULL)"))
+    )
+
+
 def catastrophe_days(
     spark: SparkSession,
     folder: str,
@@ -99,32 +120,15 @@ def catastrophe_days(
     """Days on which comprehensive claims exceed `spike` times their recent daily mean.
 
     Consecutive such days form one event. Reporting begins once a full baseline lies in the study.
-    The windows run over one row per calendar day.
     """
-    daily = (
-        Book(spark, folder, study)
-        .features.where("cvg = 'COMP'")
-        .groupBy("loss_dt")
-        .agg(*exprs(features="count(*)", inc_loss="sum(inc_loss)"))
-    )
-    baseline = f"sum(features) OVER (ORDER BY loss_dt ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
-    is_spike = f"features >= {least_features} AND features * {baseline_days} > {spike} * prior_features"
-    first_day = literal(study.start + timedelta(days=baseline_days))
-    after_last_calm_day = "date_add(max(if(is_catastrophe, NULL, loss_dt)) OVER (ORDER BY loss_dt), 1)"
-    return (
-        day_calendar(spark, study.start, study.end, "loss_dt")
-        .join(daily, "loss_dt", "left")
-        .selectExpr("loss_dt", *named(features="coalesce(features, 0)", inc_loss=money("coalesce(inc_loss, 0)")))
-        .selectExpr("*", *named(prior_features=baseline))
-        .where(f"loss_dt >= {first_day}")
-        .selectExpr("*", *named(is_catastrophe=is_spike))
-        .selectExpr("*", *named(event_start=f"if(is_catastrophe, coalesce({after_last_calm_day}, {first_day}), NULL)"))
-    )
+    days = _judged_days(Book(spark, folder, study), baseline_days, spike, least_features)
+    return days.where("has_baseline").drop("has_baseline")
 
 
 def catastrophe_load(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Comprehensive loss per year with its own storms taken out and the long-run storm load put in.
 
+    Every day of the study counts; the first ones, which have no baseline yet, as ordinary.
     `load_factor` is all loss over all ordinary loss, so the smoothed years add up to the actual ones.
     """
     sums = exprs(
@@ -132,6 +136,6 @@ def catastrophe_load(spark: SparkSession, folder: str, study: Study = STUDY) ->
         catastrophe_loss=money_sum("if(is_catastrophe, inc_loss, 0)"),
         ordinary_loss=money_sum("if(is_catastrophe, 0, inc_loss)"),
     )
-    years = catastrophe_days(spark, folder, study).groupBy(*exprs(loss_year="year(loss_dt)")).agg(*sums)
+    years = _judged_days(Book(spark, folder, study)).groupBy(*exprs(loss_year="year(loss_dt)")).agg(*sums)
     load = ratio("sum(catastrophe_loss + ordinary_loss) OVER ()", "sum(ordinary_loss) OVER ()")
     return years.selectExpr("*", *named(load_factor=load, smoothed_loss=f"ordinary_loss * {load}"))
