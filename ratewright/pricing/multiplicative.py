@@ -2,77 +2,71 @@
 
 The fit maximizes the Poisson likelihood, less a ridge penalty on the logarithms of the factors, by
 Newton's method. In every step Spark scores the cells and sums the fitted values for each pair of
-attribute values. Only those sums leave the cluster, and their number depends on the size of the
-model, not of the data. Several models, such as one per coverage, share the same passes.
+attribute values that occurs together. Only those sums leave the cluster. The step is solved from
+them by conjugate gradients, without a dense matrix, so an attribute may have any number of values.
+Several models, such as one per coverage, share the same passes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate, combinations_with_replacement
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ratewright.functions.expressions import exprs, literal, named
+from ratewright.functions.expressions import each, exprs, literal, named
+from ratewright.operators.joins import fits_broadcast, key_join
 from ratewright.operators.reshape import unpivot_columns
+from ratewright.sources.scratch import materialize
 
 BASE = "base"
 
-# The Newton system is dense: its memory grows with the square of the parameters.
-MAX_PARAMETERS = 4096
 MAX_PASSES = 100
 MAX_LOG_STEP = 2.0
-MAX_MODELS = 64
 
 # Relative error of a long sum of doubles. With billions of claims, no step can get below it.
 SUMMATION_NOISE = 1e-12
 
 
-def _array(values: Sequence, element_type: str) -> str:
-    """A constant array, passed as one piece of JSON so that Spark need not parse each element as SQL."""
-    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
-
-
 @dataclass(frozen=True)
 class Factors:
-    """Fitted models as SQL expressions over rows that have the attribute columns.
+    """Fitted models.
 
     Attributes:
-        values: the known values of each attribute, null included.
-        model_column, models: the column that says which model applies, and its values.
-        logs: for each model, the logarithm of its base followed by those of all its factors.
+        table: `model`, `attribute`, `value` and `factor`. A model's base is the attribute `BASE`.
+        model_column: says which model applies to a row.
     """
 
-    values: Mapping[str, Sequence[str | None]]
+    table: DataFrame
+    attributes: Sequence[str]
     model_column: str
-    models: Sequence[str]
-    logs: np.ndarray
 
-    def factor(self, attribute: str) -> str:
-        """A row's factor for an attribute, or for `BASE`. A value that the fit never saw gets 1."""
-        return f"exp(coalesce({self.log_at(self.position(attribute))}, 0))"
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `base_factor`, `<attribute>_factor`, and the latter's product `relativity`. Unseen values get 1."""
+        names = [f"{attribute}_factor" for attribute in (BASE, *self.attributes)]
+        found = _look_up(rows.selectExpr("*", *named(_model=self.model_column)), self.table, self.attributes, "factor")
+        filled = found.selectExpr(*rows.columns, *named(each("coalesce({}, 1)", names)))
+        return filled.selectExpr("*", *named(relativity=" * ".join(names[1:])))
 
-    def relativity(self) -> str:
-        """The product of a row's factors, without the base."""
-        return " * ".join(self.factor(attribute) for attribute in self.values)
 
-    def position(self, attribute: str) -> str:
-        """Where a row's parameter for an attribute lies in the flattened `logs`."""
-        sizes = [len(known) for known in self.values.values()]
-        model_start = f"(array_position({_array(self.models, 'string')}, {self.model_column}) - 1) * {1 + sum(sizes)}"
-        if attribute == BASE:
-            return f"int({model_start})"
-        known = self.values[attribute]
-        before = dict(zip(self.values, accumulate(sizes, initial=0)))[attribute]
-        null_place = known.index(None) + 1 if None in known else 0
-        place = f"coalesce(array_position({_array(known, 'string')}, {attribute}), {null_place})"
-        return f"int({model_start} + {before} + nullif({place}, 0))"
+class _PairSums(NamedTuple):
+    """The upper triangle of a sparse symmetric matrix: the fitted total of the cells that have both parameters."""
 
-    def log_at(self, position: str) -> str:
-        return f"get({_array(self.logs.ravel().tolist(), 'double')}, {position})"
+    first: np.ndarray
+    second: np.ndarray
+    fitted: np.ndarray
+
+    def diagonal(self, size: int) -> np.ndarray:
+        return np.bincount(self.first, self.fitted * (self.first == self.second), size)
+
+    def off_diagonal_times(self, vector: np.ndarray) -> np.ndarray:
+        apart = self.fitted * (self.first != self.second)
+        upper = np.bincount(self.first, apart * vector[self.second], len(vector))
+        return upper + np.bincount(self.second, apart * vector[self.first], len(vector))
 
 
 def fit_factors(
@@ -87,78 +81,95 @@ def fit_factors(
 ) -> Factors:
     """Fit `observed` ~ `exposure` * base * factors, for each value of `model_column`.
 
-    `cells` is read once per step, so it should be stored and already summed per combination of
-    its text `attributes`. A model in which nothing was observed is left out. The fit ends with
-    the first step that changes no logarithm by more than `tolerance`; since Newton's method
-    squares the error, far less than that remains.
+    `cells` should be stored and already summed per combination of its text `attributes`. A model
+    in which nothing was observed is left out. The fit ends with the first step that changes no
+    logarithm by more than `tolerance`; since Newton's method squares the error, far less remains.
     """
-    cells = cells.selectExpr(
-        *attributes, *named(_model=model_column, _observed=f"double({observed})", _exposure=f"double({exposure})")
+    amounts = {"_observed": f"double({observed})", "_exposure": f"double({exposure})"}
+    cells = cells.selectExpr(*attributes, *named(amounts, _model=model_column))
+    values = {BASE: "string(NULL)", **each("{}", attributes)}
+    # One row per parameter, numbered model by model with the base first.
+    slot = f"row_number() OVER (ORDER BY model, attribute != '{BASE}', attribute, value) - 1"
+    parameters = materialize(
+        unpivot_columns(cells, ["_model AS model", *amounts], values, "attribute", "value")
+        .groupBy("model", "attribute", "value")
+        .agg(*exprs(each("sum({})", amounts)))
+        .selectExpr("*", *named(is_observed="max(_observed) OVER (PARTITION BY model) > 0"))
+        .where("is_observed")
+        .selectExpr("*", *named(slot=slot)),
+        "parameters",
     )
-    current, totals = _starting_point(cells, attributes)
-    if not current.models:
-        return replace(current, model_column=model_column)
-
-    slots = {f"_slot{i}": current.position(name) for i, name in enumerate([BASE, *attributes])}
-    encoded = cells.selectExpr("_exposure", *named(slots)).where("_slot0 >= 0")
-    ridge = np.r_[0.0, np.full(totals.shape[1] - 1, penalty)]
-    accepted, step, best = current.logs, np.zeros_like(totals), np.full(len(totals), np.inf)
-
+    levels = parameters.selectExpr("slot", f"attribute = '{BASE}' AS is_base", *amounts).toArrow().sort_by("slot")
+    logs = np.zeros(0)
+    if len(levels):
+        slots = [f"{attribute}_slot" for attribute in (BASE, *attributes)]
+        encoded = _look_up(cells, parameters, attributes, "slot").select("_exposure", *slots).dropna()
+        is_base, totals, exposures = (levels[name].to_numpy() for name in ("is_base", *amounts))
+        logs = np.log(np.divide(totals, exposures, out=np.ones(len(totals)), where=is_base))
+        logs = _newton(materialize(encoded, "encoded-cells"), logs, totals, is_base, penalty, tolerance)
+    table = parameters.selectExpr("model", "attribute", "value", *named(factor=f"exp(get({_array(logs)}, slot))"))
+    return Factors(table, attributes, model_column)
+
+
+def _array(values: np.ndarray) -> str:
+    """A constant array, passed as one piece of JSON so that Spark need not parse each element as SQL."""
+    return f"from_json({literal(json.dumps(values.tolist()))}, 'array<double>')"
+
+
+def _look_up(rows: DataFrame, parameters: DataFrame, attributes: Sequence[str], column: str) -> DataFrame:
+    """Add `<attribute>_<column>` for the base and each attribute of the model in `_model`."""
+    strategy = "broadcast" if fits_broadcast(parameters) else "merge"
+    for attribute in (BASE, *attributes):
+        keys = {"_model": "model"} if attribute == BASE else {"_model": "model", attribute: "value"}
+        columns = named({**keys, f"{attribute}_{column}": column})
+        own = parameters.where(f"attribute = {literal(attribute)}").selectExpr(*columns)
+        rows = key_join(rows, own.hint(strategy), list(keys), "left", null_safe=True)
+    return rows
+
+
+def _newton(
+    encoded: DataFrame, start: np.ndarray, totals: np.ndarray, is_base: np.ndarray, penalty: float, tolerance: float
+) -> np.ndarray:
+    """The logarithms of all parameters, given the observed total of each."""
+    bases, model, ridge = np.flatnonzero(is_base), np.cumsum(is_base) - 1, np.where(is_base, 0.0, penalty)
+    noise = SUMMATION_NOISE * totals[bases]
+    accepted, step, best = start, np.zeros_like(start), np.full(len(bases), np.inf)
     for _ in range(MAX_PASSES):
         logs = accepted + step
-        information = _fitted_by_pair(encoded, list(slots), replace(current, logs=logs))
-        fitted = information.diagonal(axis1=1, axis2=2)
-        cost = fitted[:, 0] + (logs * (ridge * logs / 2 - totals)).sum(axis=1)
-        gradient, noise = totals - fitted - ridge * logs, SUMMATION_NOISE * totals[:, :1]
-        newton = np.linalg.solve(information + np.diag(ridge), gradient[..., None])[..., 0]
-        length = np.abs(newton).max(axis=1, keepdims=True)
-        if np.all((length <= tolerance) | (np.abs(gradient) <= noise)):
-            return replace(current, model_column=model_column, logs=logs + newton)
+        sums = _fitted_by_pair(encoded, logs)
+        fitted = sums.diagonal(len(logs))
+        cost = fitted[bases] + np.add.reduceat(logs * (ridge * logs / 2 - totals), bases)
+        gradient = totals - fitted - ridge * logs
+        newton = _solve(sums, fitted + ridge, gradient)
+        length = np.maximum.reduceat(np.abs(newton), bases)[model]
+        if np.all((length <= tolerance) | (np.abs(gradient) <= noise[model])):
+            return logs + newton
         # A model whose last step made it worse, by more than the noise of summation, tries half of it.
-        improved = cost <= best + 100 * noise[:, 0]
-        best, accepted = np.where(improved, cost, best), np.where(improved[:, None], logs, accepted)
-        step = np.where(improved[:, None], newton / np.maximum(length / MAX_LOG_STEP, 1), step / 2)
+        improved = cost <= best + 100 * noise
+        best, accepted = np.where(improved, cost, best), np.where(improved[model], logs, accepted)
+        step = np.where(improved[model], newton / np.maximum(length / MAX_LOG_STEP, 1), step / 2)
     raise RuntimeError(f"the factors did not settle in {MAX_PASSES} passes")
 
 
-def _starting_point(cells: DataFrame, attributes: Sequence[str]) -> tuple[Factors, np.ndarray]:
-    """Models with the overall rate as base and all factors 1, and the observed total of each parameter."""
-    cell_values = {BASE: "string(NULL)", **{name: name for name in attributes}}
-    levels = (
-        unpivot_columns(cells, ["_model", "_observed", "_exposure"], cell_values, "attribute", "value")
-        .groupBy("attribute", "value", "_model")
-        .agg(*exprs(observed="sum(_observed)", exposure="sum(_exposure)"))
-        .limit(MAX_MODELS * MAX_PARAMETERS)
-        .toArrow()
-        .to_pylist()
-    )
-    seen = {(level["attribute"], level["value"]) for level in levels}
-    if len(seen) > MAX_PARAMETERS or len(levels) == MAX_MODELS * MAX_PARAMETERS:
-        raise ValueError(f"a model may have {MAX_PARAMETERS} attribute values at most; group the rare ones")
-
-    values = {
-        name: sorted((value for owner, value in seen if owner == name), key=lambda v: (v is None, v))
-        for name in attributes
-    }
-    rates = {
-        row["_model"]: row["observed"] / row["exposure"]
-        for row in levels
-        if row["attribute"] == BASE and row["observed"] > 0
-    }
-    parameters = [(BASE, None), *((name, value) for name in attributes for value in values[name])]
-    observed = {(row["_model"], row["attribute"], row["value"]): row["observed"] for row in levels}
-
-    models = sorted(rates)
-    logs = np.zeros((len(models), len(parameters)))
-    logs[:, 0] = np.log([rates[model] for model in models])
-    totals = np.array([[observed.get((model, *parameter), 0.0) for parameter in parameters] for model in models])
-    return Factors(values, "_model", models, logs), totals
-
-
-def _fitted_by_pair(encoded: DataFrame, slots: Sequence[str], factors: Factors) -> np.ndarray:
-    """For each model and pair of parameters, the total fitted value of the cells that have both."""
+def _solve(sums: _PairSums, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the diagonal."""
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(10 * len(target)):
+        image = diagonal * direction + sums.off_diagonal_times(direction)
+        if error <= SUMMATION_NOISE**2 * first_error or direction @ image <= 0:
+            break
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution
+
+
+def _fitted_by_pair(encoded: DataFrame, logs: np.ndarray) -> _PairSums:
+    slots = encoded.columns[1:]
     pairs = [f"{first}, {second}" for first, second in combinations_with_replacement(slots, 2)]
-    score = f"aggregate(array({', '.join(slots)}), 0D, (total, slot) -> total + {factors.log_at('slot')})"
+    score = f"aggregate(array({', '.join(slots)}), 0D, (total, slot) -> total + {_array(logs)}[slot])"
     sums = (
         encoded.selectExpr(*slots, *named(fitted=f"_exposure * exp({score})"))
         .selectExpr("fitted", f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second)")
@@ -166,9 +177,4 @@ def _fitted_by_pair(encoded: DataFrame, slots: Sequence[str], factors: Factors)
         .agg(*exprs(fitted="sum(fitted)"))
         .toArrow()
     )
-    models, size = factors.logs.shape
-    model, first = np.divmod(sums["first"].to_numpy(), size)
-    second = sums["second"].to_numpy() % size
-    matrix = np.zeros((models, size, size))
-    matrix[model, first, second] = matrix[model, second, first] = sums["fitted"].to_numpy()
-    return matrix
+    return _PairSums(*(column.to_numpy() for column in sums.columns))

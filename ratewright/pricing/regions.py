@@ -20,6 +20,7 @@ PRIOR_CLAIMS = 5
 
 # A center that moves less than this has settled.
 SETTLED = 1e-4
+MAX_PASSES = 1000
 
 Point = tuple[float, float]
 
@@ -40,11 +41,11 @@ def cluster_points(rows: DataFrame, x: str, y: str, regions: int, seed: int) ->
     wanted = min(len(centers), regions)
     if len(centers) > regions:
         points = rows.select(array_to_vector(F.array(x, y)).alias("features"))
-        centers = KMeans(k=regions, seed=seed, maxIter=100, tol=SETTLED).fit(points).clusterCenters()
+        centers = KMeans(k=regions, seed=seed, maxIter=MAX_PASSES, tol=SETTLED).fit(points).clusterCenters()
 
     # Usually one pass confirms the centers. But k-means can leave a center without points; the point
     # farthest from all others then takes its place, and the passes go on until nothing moves.
-    while True:
+    for _ in range(MAX_PASSES):
         nearest = f"array_position({distances(centers)}, array_min({distances(centers)}))"
         groups = rows.groupBy(*exprs(nearest=nearest)).avg(x, y).collect()
         means = {number: (mean_x, mean_y) for number, mean_x, mean_y in sorted(groups)}
@@ -54,6 +55,8 @@ def cluster_points(rows: DataFrame, x: str, y: str, regions: int, seed: int) ->
         if len(centers) < wanted:
             remoteness = F.expr(f"array_min({distances(centers)})")
             centers.append(tuple(rows.orderBy(remoteness.desc(), x, y).select(x, y).first()))
+    else:
+        raise RuntimeError(f"the regions did not settle in {MAX_PASSES} passes")
 
     numbers = sorted(means, key=means.get)
     xs, ys = (f"array({literals(axis)})" for axis in zip(*map(means.get, numbers)))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import year_of_quarter
-from ratewright.functions.expressions import exprs, literal, named
-from ratewright.operators.joins import join_aggregate
+from ratewright.functions.expressions import each, exprs, literal, named
+from ratewright.operators.joins import join_aggregate, key_join
+from ratewright.operators.reshape import unpivot_columns
 from ratewright.plans.book import Book
 from ratewright.plans.claims import feature_measures, roll_up_to_terms
 from ratewright.plans.quarterly import all_coverages, coverage_totals
@@ -20,14 +21,10 @@ from ratewright.study import STUDY, Study
 
 def factor_table(cells: DataFrame, factors: Factors, **sums: str) -> DataFrame:
     """One row per coverage and attribute value, and one for the base, with `sums` of its cells."""
-    rows = [f"{literal(BASE)}, string(NULL), {factors.factor(BASE)}"]
-    rows += [f"{literal(name)}, {name}, {factors.factor(name)}" for name in factors.values]
-    return (
-        cells.where(cells["cvg"].isin(*factors.models))
-        .selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (attribute, attribute_value, factor)")
-        .groupBy("cvg", "attribute", "attribute_value")
-        .agg(*exprs(sums, factor="max(factor)"))
-    )
+    values = {BASE: "string(NULL)", **each("{}", factors.attributes)}
+    keys = ["cvg", "attribute", "attribute_value"]
+    totals = unpivot_columns(cells, ["*"], values, *keys[1:]).groupBy(*keys).agg(*exprs(sums))
+    return key_join(totals, factors.table.toDF(*keys, "factor"), keys, null_safe=True)
 
 
 def frequency_model(
@@ -88,7 +85,7 @@ def minimum_bias_relativities(spark: SparkSession, folder: str, study: Study = S
 
     total_loss = cells.selectExpr("double(sum(loss))").first()[0] or 0.0
     factors = fit_factors(cells, list(columns), "loss", "ee", penalty=total_loss * 1e-7, tolerance=1e-3)
-    scored = cells.selectExpr("*", *named({column: factors.factor(name) for name, column in columns.items()}))
+    scored = factors.score(cells).withColumnsRenamed({f"{name}_factor": column for name, column in columns.items()})
 
     relative_exposure = " * ".join(["ee", *columns.values()])
     averages = {column: f"coalesce(sum(ee * {column}) / sum(ee), 1)" for column in columns.values()}

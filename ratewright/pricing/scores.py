@@ -21,6 +21,9 @@ from ratewright.sources.schemas import VEHICLE_TABLE
 from ratewright.sources.scratch import materialize
 from ratewright.study import STUDY, Study
 
+# The tolerance ends a fit. One that gets this far has failed.
+MAX_ITERATIONS = 1000
+
 RISK_ATTRIBUTES = (
     "undwrtg_tier",
     "max_exp",
@@ -70,11 +73,11 @@ def loss_cost_scores(
     cells = materialize(
         publish(earlier.agg(*exprs(each("sum({})", ["ticks_ee_pd", "cents_loss", "claims"])))), "training-cells"
     )
-    relativity = fit_factors(cells, attributes, "claims", "ee_pd", penalty=10.0, tolerance=1e-2).relativity()
-    level = cells.selectExpr(f"coalesce(sum(loss) / sum(ee_pd * {relativity}), 0)").first()[0]
+    factors = fit_factors(cells, attributes, "claims", "ee_pd", penalty=10.0, tolerance=1e-2)
+    level = factors.score(cells).selectExpr("coalesce(sum(loss) / sum(ee_pd * relativity), 0)").first()[0]
 
-    later = rows.where(f"yyyyqt >= {first_scored_quarter}")
-    prediction = named(predicted_pure_premium=f"{literal(level)} * {relativity}")
+    later = factors.score(rows.where(f"yyyyqt >= {first_scored_quarter}"))
+    prediction = named(predicted_pure_premium=f"{literal(level)} * relativity")
     return publish(later.selectExpr("pol_pk", "yyyyqt", "ticks_ee_pd", "cents_loss", *prediction))
 
 
@@ -91,15 +94,17 @@ def renewal_scores(
     # Hashing needs no pass to list the values, and one that is new lands on a weight of zero.
     encoded = FeatureHasher(inputCols=list(RENEWAL_TRAITS), outputCol="features", numFeatures=2**13).transform(terms)
     is_later = f"expiry_dt >= {literal(first_scored_expiry)}"
-    training, later = encoded.where(f"NOT {is_later}").selectExpr(
-        "features", "double(renewed) AS label"
-    ), encoded.where(is_later)
+    training = encoded.where(f"NOT {is_later}").selectExpr("features", "double(renewed) AS label")
+    later = encoded.where(is_later)
     examples = training.count()
     if not examples:
         return later.selectExpr(*labels.columns, *named(renewal_probability="0.5D"))
 
     regression = LogisticRegression(
-        family="binomial", regParam=20 / examples, standardization=False, maxIter=25, tol=1e-5
+        family="binomial", regParam=20 / examples, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5
     )
-    scored = regression.fit(training).transform(later)
+    model = regression.fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the renewal model did not settle in {MAX_ITERATIONS} iterations")
+    scored = model.transform(later)
     return scored.select(*labels.columns, vector_to_array("probability")[1].alias("renewal_probability"))

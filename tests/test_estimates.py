@@ -122,23 +122,24 @@ def test_a_fit_recovers_known_factors_and_scores_unseen_values(spark):
     rows = [(size, kind, 7.0, 7 * 0.2 * sizes[size] * kinds[kind]) for size in sizes for kind in kinds]
     cells = frame_of(spark, "size string, kind string, exposure double, claims double", rows)
     fit = multiplicative.fit_factors(cells, ["size", "kind"], "claims", "exposure", penalty=1e-7, tolerance=1e-3)
-    fitted = cells.selectExpr(f"exposure * {fit.factor('base')} * {fit.relativity()}").collect()
-    assert [row[0] for row in fitted] == pytest.approx([row[3] for row in rows], rel=1e-4)
+    fitted = fit.score(cells).selectExpr("exposure * base_factor * relativity / claims").collect()
+    assert [row[0] for row in fitted] == pytest.approx([1] * len(rows), rel=1e-4)
     unseen = frame_of(spark, "size string, kind string", [("new", None)])
-    assert unseen.selectExpr(fit.relativity()).first()[0] == 1
+    assert fit.score(unseen).first().relativity == 1
 
 
 def test_a_fit_settles_on_a_trillion_claims(spark):
     cells = spark.range(600).selectExpr("string(id % 20) AS a", "string(id div 20) AS b", "1e9 * (1 + id % 7) AS n")
     fit = multiplicative.fit_factors(cells, ["a", "b"], "n", "3e10")
-    balance = cells.groupBy("a").agg(*exprs(ratio=f"sum(3e10 * {fit.factor('base')} * {fit.relativity()}) / sum(n)"))
+    balance = fit.score(cells).groupBy("a").agg(*exprs(ratio="sum(3e10 * base_factor * relativity) / sum(n)"))
     assert [row.ratio for row in balance.collect()] == pytest.approx([1] * 20, rel=1e-9)
 
 
-def test_a_model_with_too_many_values_is_refused(spark):
-    cells = spark.range(multiplicative.MAX_PARAMETERS + 1).selectExpr("string(id) AS code")
-    with pytest.raises(ValueError, match="group the rare ones"):
-        multiplicative.fit_factors(cells, ["code"], "1", "1")
+def test_a_model_may_have_ten_thousand_values(spark):
+    cells = spark.range(30_000).selectExpr("string(id div 3) AS code", "string(id % 3) AS tier", "id % 7 AS n")
+    scored = multiplicative.fit_factors(cells, ["code", "tier"], "n", "2").score(cells)
+    slopes = scored.groupBy("code").agg(*exprs(slope="sum(n - 2 * base_factor * relativity) - ln(max(code_factor))"))
+    assert tuple(slopes.selectExpr("count(*)", "max(abs(slope)) < 1e-6").first()) == (10_000, True)
 
 
 @pytest.mark.parametrize("book", ["small_folder", "awkward_folder"])
