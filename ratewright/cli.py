@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.audits.parity import parity_summary
 from ratewright.catalog import REPORTS
-from ratewright.jobs import build, exhibits, landing, refresh
+from ratewright.jobs import build, exhibits, landing, rebuild, refresh
 from ratewright.plans.book import Book
 from ratewright.session import build_session
-from ratewright.settings import groups_from, read_settings, study_from
+from ratewright.settings import groups_from, lookups_from, read_settings, study_from
 from ratewright.sources.schemas import SchemaError
 from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import read_table, write_table
@@ -45,6 +45,10 @@ def _groups(arguments: argparse.Namespace, study: Study) -> list[landing.SourceG
     )
 
 
+def _book(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> Book:
+    return Book(spark, arguments.landing, study, lookups=[lookup.read(spark) for lookup in arguments.lookups])
+
+
 def _verdict(spark: SparkSession, output: str, results: DataFrame) -> int:
     """Show the check results and what breaks each failed check of severity error; 1 if there is any."""
     _show(results)
@@ -66,9 +70,13 @@ def land_command(spark: SparkSession, arguments: argparse.Namespace, study: Stud
 
 
 def build_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
-    """Store every model and both exhibits, then check the exhibits."""
-    _show(build.build_models(spark, arguments.landing, study, arguments.output))
-    return _verdict(spark, arguments.output, read_table(spark, arguments.output, build.CHECK_RESULTS))
+    """Store every model and both exhibits, or rebuild only some from the stored ones; then check the exhibits."""
+    book, output, only = _book(spark, arguments, study), arguments.output, arguments.only
+    stored = rebuild.rebuild(book, output, only) if only else build.build(book, output)
+    _show(build.describe_models(spark, stored))
+    if stored.keys().isdisjoint(exhibits.EXHIBITS):
+        return 0
+    return _verdict(spark, output, read_table(spark, output, build.CHECK_RESULTS))
 
 
 def check_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
@@ -79,15 +87,15 @@ def check_command(spark: SparkSession, arguments: argparse.Namespace, study: Stu
 
 def refresh_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
     """Land, build the exhibits and check them, taking up a refresh that stopped early."""
-    groups = _groups(arguments, study)
-    _show(refresh.refresh(spark, groups, arguments.landing, arguments.output, study, arguments.retry_seconds))
+    groups, folders = _groups(arguments, study), (arguments.landing, arguments.output)
+    _show(refresh.refresh(spark, groups, *folders, study, arguments.retry_seconds, arguments.lookups))
     return _verdict(spark, arguments.output, read_table(spark, arguments.output, build.CHECK_RESULTS))
 
 
 def parity_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
     """Compare both exhibits with those of another system."""
     legacy = {name: read_table(spark, arguments.legacy, name) for name in exhibits.EXHIBITS}
-    differences = materialize(parity_summary(Book(spark, arguments.landing, study).folded(), legacy), "parity")
+    differences = materialize(parity_summary(_book(spark, arguments, study).folded(), legacy), "parity")
     _show(differences)
     return int(not differences.isEmpty())
 
@@ -95,7 +103,8 @@ def parity_command(spark: SparkSession, arguments: argparse.Namespace, study: St
 def report_command(spark: SparkSession, arguments: argparse.Namespace, study: Study) -> int:
     """Run one report, merge or stream by name; show its first rows, and store all if there is an output folder."""
     report = REPORTS[arguments.name]
-    offered = {"study": study, "output": arguments.output, "pace": Pace(interval=arguments.every)}
+    pace = Pace(interval=arguments.every)
+    offered = {"study": study, "output": arguments.output, "pace": pace, "lookups": arguments.lookups}
     accepted = inspect.signature(report).parameters
     rows = report(spark, arguments.landing, **{name: value for name, value in offered.items() if name in accepted})
     _show(write_table(rows, arguments.output, arguments.name) if arguments.output else rows)
@@ -105,7 +114,7 @@ def report_command(spark: SparkSession, arguments: argparse.Namespace, study: St
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--landing", required=True, help="folder of the landed tables")
-    common.add_argument("--config", help="TOML file with the study and the table map")
+    common.add_argument("--config", help="TOML file with the study, the table map and lookups")
     common.add_argument("--valuation-date", type=date.fromisoformat, help="first day that is not yet earned")
     common.add_argument("--first-quarter", type=int, help="year * 100 + quarter")
     common.add_argument("--loss-basis", choices=["incurred", "paid"])
@@ -129,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(land_command, sources).add_argument("--only", nargs="+", default=(), help="logical table names")
-    command(build_command, output)
+    command(build_command, output).add_argument("--only", nargs="+", default=(), help=", ".join(rebuild.INPUTS))
     command(check_command, output)
     command(refresh_command, sources, output).add_argument("--retry-seconds", type=float, default=300.0)
     command(parity_command).add_argument("--legacy", required=True, help="folder with the other system's exhibits")
@@ -147,11 +156,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
     try:
-        study = _study(arguments)
+        study, arguments.lookups = _study(arguments), lookups_from(read_settings(arguments.config))
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     try:
         return arguments.run(build_session(), arguments, study)
-    except (landing.NothingToLand, SchemaError) as error:
+    except (landing.NothingToLand, rebuild.CannotRebuild, SchemaError) as error:
         log.error("%s", error)
         return 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -16,19 +16,29 @@ from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
 from ratewright.plans.attributes import greatest_bi_limit
 from ratewright.plans.book import Book
+from ratewright.plans.enrichment import LookupFile
 from ratewright.sources.schemas import COVERAGE_TABLE, source_schemas
 from ratewright.sources.scratch import scratch_folder
-from ratewright.sources.tables import read_checked, write_table
+from ratewright.sources.tables import write_table
 from ratewright.study import STUDY, Study
 
 CHECK_RESULTS = "exhibit_checks"
 
+# The models that read landed tables only.
+SOURCE_MODELS: dict[str, Callable[[Book], DataFrame]] = {
+    "quarter_calendar": lambda book: quarter_calendar(book.spark, *book.study.calendar_span),
+    "full_term_premium": lambda book: publish(book.full_term),
+    "bi_limit": lambda book: greatest_bi_limit(book.table(COVERAGE_TABLE)),
+    "onlevel_premium": lambda book: publish(book.onlevel),
+    "policy_attributes": lambda book: book.policy_attributes,
+    "quarter_slices": lambda book: book.quarter_slices,
+    "claim_features": lambda book: book.features,
+}
+
 
 def check_landed(book: Book) -> None:
     """Raise `SchemaError` if the files of a landed table lack a column or have it with another type."""
-    read = partial(read_checked, book.spark, book.folder)
-    expected = source_schemas(book.study)
-    run_together(book.spark, **{name: partial(read, name, schema) for name, schema in expected.items()})
+    run_together(book.spark, **{name: partial(book.table, name) for name in source_schemas(book.study)})
 
 
 def build(book: Book, output: str) -> dict[str, DataFrame]:
@@ -43,17 +53,8 @@ def build(book: Book, output: str) -> dict[str, DataFrame]:
     def writers(**models: DataFrame) -> dict[str, partial]:
         return {name: partial(write_table, frame, output, name) for name, frame in models.items()}
 
-    first = writers(
-        quarter_calendar=quarter_calendar(spark, *book.study.calendar_years),
-        full_term_premium=publish(book.full_term),
-        bi_limit=greatest_bi_limit(book.table(COVERAGE_TABLE)),
-        policy_attributes=book.policy_attributes,
-        quarter_slices=book.quarter_slices,
-        claim_features=book.features,
-    )
-    if book.study.onlevel_tables:
-        first.update(writers(onlevel_premium=publish(book.onlevel)))
-    stored = run_together(spark, **first)
+    names = [name for name in SOURCE_MODELS if name != "onlevel_premium" or book.study.onlevel_tables]
+    stored = run_together(spark, **writers(**{name: SOURCE_MODELS[name](book) for name in names}))
 
     if book.study.onlevel_tables:
         book.onlevel = in_cents(stored["onlevel_premium"])
@@ -75,7 +76,9 @@ def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> Dat
     """Rows, distinct vehicles and distinct terms of each table; null where it has no such key."""
     keys = {"vehicles": "veh_unit_pk", "terms": "pol_pk"}
     rows = union_all(
-        table.selectExpr(*named(model=literal(name)), *(key for key in keys.values() if key in table.columns))
+        table.selectExpr(
+            *named({key: key if key in table.columns else "bigint(NULL)" for key in keys.values()}, model=literal(name))
+        )
         for name, table in models.items()
     )
     counts = rows.groupBy("model").agg(
@@ -90,6 +93,13 @@ def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> Dat
     )
 
 
-def build_models(spark: SparkSession, folder: str, study: Study = STUDY, output: str | None = None) -> DataFrame:
+def build_models(
+    spark: SparkSession,
+    folder: str,
+    study: Study = STUDY,
+    output: str | None = None,
+    lookups: Sequence[LookupFile] = (),
+) -> DataFrame:
     """Store every intermediate table and both exhibits, and report the size of each."""
-    return describe_models(spark, build(Book(spark, folder, study), output or scratch_folder(spark, "models")))
+    book = Book(spark, folder, study, lookups=[lookup.read(spark) for lookup in lookups])
+    return describe_models(spark, build(book, output or scratch_folder(spark, "models")))

@@ -15,6 +15,7 @@ from ratewright.operators.reshape import union_all, unpivot_categories
 from ratewright.parallel import run_together
 from ratewright.plans import claims
 from ratewright.sources import schemas
+from ratewright.sources.conversion import conform, refusing_lossy_values
 from ratewright.sources.scratch import scratch_folder
 from ratewright.sources.systems import Extract, FolderSource, Source
 from ratewright.sources.tables import write_table
@@ -56,7 +57,8 @@ def land(
 ) -> dict[str, DataFrame]:
     """Replace the landed copy of every table of the groups, or of those in `only`, and return the copies.
 
-    All schemas are checked before anything is written, so a faulty source replaces no table.
+    Columns are converted to the landed types where that loses nothing. All types are checked before
+    anything is written; a table that then turns out to have a value that does not fit keeps its last copy.
     """
     expected = schemas.source_schemas(study)
     if unknown := set(only).difference(*(group.tables for group in groups)):
@@ -74,14 +76,16 @@ def land(
         raise NothingToLand("nothing to land: check the table names and that the sources are set")
 
     frames = run_together(spark, **fetched)
-    return run_together(spark, **{name: partial(write_table, rows, landing, name) for name, rows in frames.items()})
+    with refusing_lossy_values():
+        return run_together(spark, **{name: partial(write_table, rows, landing, name) for name, rows in frames.items()})
 
 
 def _fetch(spark: SparkSession, group: SourceGroup, name: str, schema: schemas.Schema) -> DataFrame:
     extract = group.tables[name].with_prefix(group.prefix)
     rows = group.source.read(spark, extract)
-    schemas.check_schema(name, rows, schema)
-    return rows.toDF(*(column.lower() for column in rows.columns)).where(extract.where)
+    # A missing column is named before the filter can stumble over it, but the filter goes to the source unconverted.
+    conform(name, rows, schema)
+    return conform(name, rows.where(extract.where), schema)
 
 
 def describe_landed(tables: Mapping[str, DataFrame]) -> DataFrame:

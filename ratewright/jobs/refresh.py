@@ -18,6 +18,7 @@ from ratewright.jobs.landing import SourceGroup, claims_group, land, policy_grou
 from ratewright.operators.reshape import union_all
 from ratewright.parallel import run_together
 from ratewright.plans.book import Book
+from ratewright.plans.enrichment import LookupFile
 from ratewright.plans.quarterly import all_coverages
 from ratewright.sources.files import Location
 from ratewright.sources.schemas import MONEY, source_schemas
@@ -74,17 +75,22 @@ def refresh(
     output: str,
     study: Study = STUDY,
     retry_seconds: float = RETRY_SECONDS,
+    lookups: Sequence[LookupFile] = (),
 ) -> DataFrame:
     """Land all groups side by side, then build and check the exhibits, and report on every table.
 
     A failed check does not raise: it shows as `failures` in the report.
     """
-    progress = Progress(spark, output, repr((groups, landing, study)), retry_seconds)
+    progress = Progress(spark, output, repr((groups, landing, study, list(lookups))), retry_seconds)
     exhibits: dict[str, DataFrame] = {}
 
+    def build_exhibits() -> None:
+        book = Book(spark, landing, study, lookups=[lookup.read(spark) for lookup in lookups])
+        exhibits.update(store_exhibits(book, output))
+
     landings = {f"land-{group.name}": partial(land, spark, [group], landing, study) for group in groups}
     run_together(spark, **{stage: partial(progress.run, stage, work) for stage, work in landings.items()})
-    progress.run("build", lambda: exhibits.update(store_exhibits(Book(spark, landing, study), output)))
+    progress.run("build", build_exhibits)
 
     exhibits = exhibits or {name: read_table(spark, output, name) for name in EXHIBITS}
     progress.run(LAST_STAGE, lambda: write_table(run_checks(exhibits), output, CHECK_RESULTS))
@@ -114,10 +120,14 @@ def _report(book: Book, exhibits: dict[str, DataFrame], checks: DataFrame) -> Da
 
 
 def monthly_refresh(
-    spark: SparkSession, folder: str, study: Study = STUDY, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study = STUDY,
+    landing: str | None = None,
+    output: str | None = None,
+    lookups: Sequence[LookupFile] = (),
 ) -> DataFrame:
     """Run `refresh` with one folder as the source of both the policy tables and the claims."""
     groups = [policy_group(FolderSource(folder), study), claims_group(FolderSource(folder), study)]
-    return refresh(
-        spark, groups, landing or scratch_folder(spark, "landing"), output or scratch_folder(spark, "exhibits"), study
-    )
+    landing, output = landing or scratch_folder(spark, "landing"), output or scratch_folder(spark, "exhibits")
+    return refresh(spark, groups, landing, output, study, lookups=lookups)

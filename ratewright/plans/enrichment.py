@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright import codes
@@ -33,7 +33,8 @@ class Lookup:
         table: has the `keys`, and one or more columns named in `EXTERNAL_ATTRIBUTES`.
         keys: columns of the vehicle table that the lookup is matched on. Null matches nothing.
         from_anchor: look up only the first vehicle of each policy's first term, and give the
-            result to all terms of that policy, as the experience category requires.
+            result to all terms of that policy, as the experience category requires. Vehicles
+            without a policy number count as one policy.
     """
 
     table: DataFrame
@@ -45,6 +46,32 @@ class Lookup:
         return [column for column in self.table.columns if column in EXTERNAL_ATTRIBUTES]
 
 
+@dataclass(frozen=True)
+class LookupFile:
+    """Where a job finds the lookup of one attribute. The experience category is always read from the anchor term.
+
+    Attributes:
+        path: a Parquet table.
+        key, value: its columns.
+        matches: the vehicle column that `key` stands for, if that has another name.
+    """
+
+    attribute: str
+    path: str
+    key: str
+    value: str
+    matches: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.attribute not in EXTERNAL_ATTRIBUTES:
+            raise ValueError(f"{self.attribute} is none of {EXTERNAL_ATTRIBUTES}")
+
+    def read(self, spark: SparkSession) -> Lookup:
+        key = self.matches or self.key
+        table = spark.read.parquet(self.path).select(self.key, self.value).toDF(key, self.attribute)
+        return Lookup(table, [key], from_anchor=self.attribute == "expcat")
+
+
 def with_external_attributes(vehicles: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Add every external attribute as text, null where no lookup supplies it.
 
@@ -59,7 +86,9 @@ def with_external_attributes(vehicles: DataFrame, lookups: Sequence[Lookup]) ->
         if lookup.from_anchor:
             anchors = _anchor_vehicles(vehicles, lookup.keys)
             values = _look_up(anchors, lookup, anchors).select("pol_num", *lookup.attributes)
-            enriched = salted_join(enriched, values, ["pol_num"], "left", spread=["veh_unit_pk"], census=vehicles)
+            enriched = salted_join(
+                enriched, values, ["pol_num"], "left", spread=["veh_unit_pk"], census=vehicles, null_safe=True
+            )
         else:
             enriched = _look_up(enriched, lookup, vehicles)
 

@@ -26,7 +26,8 @@ RESERVED_MEASURES = {"rpt_cnt": "INT", "rptxcwop": "INT", "loss": "DOUBLE"}
 
 # What a period keeps of its vehicles' attributes. It is enough to go on to the whole term from there.
 PERIOD_ATTRIBUTES = {
-    **each("max({})", [*(name for name in ATTRIBUTES if name not in TERM_WIDE), "georegion"]),
+    **each("max({})", [name for name in ATTRIBUTES if name not in TERM_WIDE]),
+    "georegion": "max_by(georegion, struct(grgng_zip_cd, georegion))",
     "veh_unit_pk": "min(veh_unit_pk)",
     "terrty_cd": TERM_WIDE["terr"],
 }

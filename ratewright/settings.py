@@ -1,4 +1,4 @@
-"""Reading a study and a table map from a TOML file; `examples/warehouse.toml` shows the layout."""
+"""Reading a study, a table map and lookups from a TOML file; `examples/warehouse.toml` shows the layout."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from ratewright.jobs.landing import SourceGroup, claims_group, policy_group
+from ratewright.plans.enrichment import LookupFile
 from ratewright.sources.systems import DatabaseSource, Extract, source_at
 from ratewright.study import STUDY, ClaimRule, OnLevelTable, Study
 
@@ -33,6 +34,11 @@ def study_from(settings: Settings, base: Study = STUDY, **overrides: Any) -> Stu
     return study
 
 
+def lookups_from(settings: Settings) -> list[LookupFile]:
+    """One lookup for each `[lookups.<attribute>]` table."""
+    return [LookupFile(attribute, **entry) for attribute, entry in settings.get("lookups", {}).items()]
+
+
 def groups_from(settings: Settings, study: Study, **addresses: str | None) -> list[SourceGroup]:
     """The `[policy]` and `[claims]` groups, laid over the standard table maps.
 

@@ -1,17 +1,20 @@
 """What the batch jobs store, refuse, retry and report through their exit status."""
 
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ratewright import Study
+from ratewright import Book, Study
 from ratewright.audits.profiling import source_key_checks, source_profile
 from ratewright.audits.quarantine import claims_quarantine, vehicle_quarantine
+from ratewright.catalog import REPORTS
 from ratewright.cli import main
 from ratewright.definitions import definition
-from ratewright.jobs import build, exhibits, landing, refresh, sampling
+from ratewright.jobs import build, exhibits, landing, rebuild, refresh, sampling
 from ratewright.sources.schemas import SchemaError, check_schema, source_schemas
 from ratewright.sources.systems import Extract, FolderSource
 from ratewright.sources.tables import is_stored, read_table
@@ -39,10 +42,53 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+def retype(folder: str, table: str, **columns: pa.Array | None) -> None:
+    """Replace columns of a table, or drop those given as None."""
+    path = Path(folder, f"{table}.parquet")
+    rows = pq.read_table(path)
+    merged = {**dict(zip(rows.column_names, rows.columns)), **columns}
+    pq.write_table(pa.table({name: values for name, values in merged.items() if values is not None}), path)
+
+
 def make_months_floats(folder: str) -> None:
-    path = Path(folder, "t_loss_reserve.parquet")
-    table = pq.read_table(path)
-    pq.write_table(table.set_column(2, "acc_mo", table["acc_mo"].cast(pa.float64())), path)
+    retype(folder, "t_loss_reserve", acc_mo=pa.array([202102.0]))
+
+
+def test_narrower_and_wider_types_land_unless_a_value_would_change(spark, source, landed):
+    original = read_table(spark, source, "pol_cvg").toArrow()
+
+    def land_amount(amount: str) -> None:
+        amounts = pa.array([Decimal(amount)], pa.decimal128(19, 4))
+        retype(source, "pol_cvg", veh_unit_pk=pa.array([1], pa.int32()), full_term_prmm_total=amounts)
+        landing.land_tables(spark, source, landing=landed, only=["pol_cvg"])
+
+    land_amount("100")
+    for amount in ("100.005", "10000000000"):
+        with pytest.raises(SchemaError, match="pol_cvg: full_term_prmm_total"):
+            land_amount(amount)
+    assert read_table(spark, landed, "pol_cvg").toArrow() == original
+
+    retype(source, "pol_vehicle", row_xptn_dt=pa.array([datetime(2022, 1, 1, 12)]))
+    with pytest.raises(SchemaError, match="row_xptn_dt"):
+        landing.land_tables(spark, source, landing=landed, only=["pol_vehicle"])
+
+
+@pytest.mark.parametrize("name", ["exhibit2", "loss_triangle", "claims_quarantine", "stream_claim_features"])
+def test_a_report_refuses_a_table_that_lacks_a_column(spark, source, name):
+    retype(source, "t_loss_reserve", prmy_acc_cause=None)
+    with pytest.raises(SchemaError, match="prmy_acc_cause is missing"):
+        REPORTS[name](spark, source)
+
+
+@pytest.mark.parametrize("command", ["build", "refresh"])
+def test_lookups_of_the_settings_file_reach_the_stored_exhibit(spark, tmp_path, source, landed, output, command):
+    pq.write_table(pa.table({"policy": ["P1"], "area": ["North"]}), tmp_path / "regions")
+    settings = tmp_path / "settings.toml"
+    place = f'path = "{tmp_path}/regions"'
+    settings.write_text(f'lookups.georegion = {{ {place}, key = "policy", matches = "pol_num", value = "area" }}')
+    sources = [landed, "--policy-source", source, "--claims-source", source] if command == "refresh" else [source]
+    assert main([command, "--config", str(settings), "--output", output, "--landing", *sources]) == 0
+    assert bag(read_table(spark, output, "exhibit1").select("georegion", "expcat")) == {("North", None): 1}
 
 
 def test_landing_a_subset_replaces_only_those_tables(spark, source, landed):
@@ -85,6 +131,21 @@ def test_the_build_stores_every_model_as_defined(spark, awkward_folder, output):
         assert_same_rows(read_table(spark, output, name), run_sql(definition(name), awkward_folder))
 
 
+def test_models_rebuilt_from_stored_ones_equal_their_definitions(spark, awkward_folder, tmp_path, output):
+    book = Book(spark, awkward_folder)
+    for names in (["exhibit3"], ["exhibit2", "accqtr_combined"]):
+        with pytest.raises(rebuild.CannotRebuild):
+            rebuild.rebuild(book, output, names)
+    stored = rebuild.rebuild(book, output, sorted(rebuild.INPUTS))
+    for name, rows in stored.items():
+        assert_same_rows(rows, run_sql(definition(name), awkward_folder))
+    assert all(stored[name].dtypes == getattr(book, name).dtypes for name in ("accqtr_combined", "exhibit2"))
+
+    before = files_under(output)
+    assert main(["build", "--landing", str(tmp_path / "nowhere"), "--output", output, "--only", "accqtr_claims"]) == 0
+    assert {path.parent.name for path, _ in before.items() - files_under(output).items()} == {"accqtr_claims.parquet"}
+
+
 def test_a_build_follows_the_coverages_and_tables_of_its_study(spark, source, output):
     report = build.build_models(spark, source, Study(coverages=("PD",), onlevel_tables=()), output)
     sizes = values_by(report, "model", "row_count")
@@ -116,6 +177,8 @@ def test_checks_and_browsing_use_the_stored_exhibits(spark, tmp_path, output):
     assert exhibits.failing_rows(spark, output, "exhibit2", "not_null_pol_pk").count() == 4
     assert files_under(output) == stored
     assert main(["parity", "--landing", folder, "--legacy", output]) == 0
+    read_table(spark, output, "exhibit2").write.parquet(f"{output}/exhibit2.parquet", mode="append")
+    assert main(["parity", "--landing", folder, "--legacy", output]) == 1
 
 
 def test_a_refresh_retries_resumes_and_then_starts_afresh(spark, source, landed, output, monkeypatch):
