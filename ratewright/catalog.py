@@ -1,7 +1,7 @@
 """Every report by name. Each is a function of a session and a folder of landed tables."""
 
-from ratewright.analytics import development, in_force, large_losses, loss_ratios, policy_history
-from ratewright.audits import parity, profiling, quarantine, reconciliation, terms
+from ratewright.analytics import development, in_force, large_losses, loss_ratios, mix, policy_history
+from ratewright.audits import parity, premium, profiling, quarantine, reconciliation, terms
 from ratewright.incremental import claim_totals, exhibit_updates, policy_versions
 from ratewright.jobs import build, exhibits, landing, refresh, sampling
 from ratewright.plans import attachment, models, variants
@@ -59,6 +59,8 @@ REPORTS = {
         reconciliation.unattached_claims,
         reconciliation.loss_reconciliation,
         reconciliation.exposure_reconciliation,
+        premium.premium_reconciliation,
+        premium.onlevel_gap_estimate,
         terms.overlapping_terms,
         terms.attribute_conflicts,
         parity.exhibit_version_diff,
@@ -68,6 +70,7 @@ REPORTS = {
         loss_ratios.rolling_year_trend,
         loss_ratios.agency_scorecard,
         loss_ratios.territory_credibility,
+        mix.frequency_mix_shift,
         large_losses.largest_claims,
         large_losses.loss_layers,
         large_losses.catastrophe_days,
