@@ -87,6 +87,7 @@ LOOKALIKES = (
     "{Words} {other_code} {words} {word}={other_code} {word}{Word}.",
     "{Words} {word}.{small}@example.org {words}.",
 )
+MARKS = (" ", " ", " ", ", ", ". ", ".", "!! ", "** ", ": ", "; ", " | ", " (", ") ", ' "', " <", "'", "\n")
 
 
 def generated_examples(count: int = 600, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -94,7 +95,7 @@ def generated_examples(count: int = 600, seed: int = 0) -> list[tuple[str, list[
     draw = random.Random(seed)
     examples = []
     for _ in range(count):
-        sentences = [*draw.choices(PROSE, k=4), *draw.choices(LOOKALIKES, k=2), draw.choice(DISCLOSURES)]
+        sentences = [*draw.choices(PROSE, k=4), *draw.choices(LOOKALIKES, k=2), draw.choice(DISCLOSURES), "{jumble}."]
         if draw.random() < 0.6:
             sentences += [draw.choice(INTRODUCTIONS), *draw.choices(MENTIONS, k=draw.randint(0, 2))]
         draw.shuffle(sentences)
@@ -112,6 +113,12 @@ def _fill(template: str, draw: random.Random) -> tuple[str, list[Span]]:
     def digits(layout: str) -> str:
         return re.sub("#", lambda _: draw.choice(string.digits), layout)
 
+    def jumble() -> str:
+        """A few recurring words in any case and punctuation, which teaches that neither alone makes an entity."""
+        words = (word(), word(), word(), word(), draw.choice(LEXICON["copula"]))
+        cases = (str.lower, str.title, str.upper, lambda plain: plain.title().swapcase())
+        return "".join(draw.choices(cases, (4, 4, 1, 1))[0](draw.choice(words)) + draw.choice(MARKS) for _ in range(10))
+
     first, last, code, long_code = word(), word(), word() + digits("##"), chars("0123456789abcdef", 18, 40)
     # These stay the same throughout a document.
     fixed = {
@@ -134,6 +141,7 @@ def _fill(template: str, draw: random.Random) -> tuple[str, list[Span]]:
     }
     varying = {
         "word": word,
+        "jumble": jumble,
         "words": lambda: " ".join(word() for _ in range(draw.randint(2, 4))),
         "letter": lambda: chars(string.ascii_lowercase, 1),
         "small": lambda: chars(string.digits, 1, 4),

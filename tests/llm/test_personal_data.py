@@ -40,6 +40,7 @@ def found_in(text, tagger=None):
         ("password: hunter2\nthen type hunter2 again", [("secret", "hunter2")] * 2),
         ('set api_key = "0a1b2c3d4e5f6a7b8c9d0e1f" here', [("secret", "0a1b2c3d4e5f6a7b8c9d0e1f")]),
         ("my name is Zoë Quandt, and my ssn is 000-12-3456.", [("name", "Zoë Quandt"), ("number", "000-12-3456")]),
+        ("lost.%%% Of%%% old&&& The&&& Town (north) and Paris's mayor", []),
         ("follow @nobody there", [("account", "nobody")]),
         ("The Apache License, Version 2.0. Well, commit 0a1b2c3d4e5f6a7b8c9d fixed it on 2020-01-02.", []),
     ],
