@@ -8,8 +8,6 @@
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -27,7 +25,9 @@ BLANKS = " \t\r\f\v"
 FINGERPRINT = ["hash_1", "hash_2"]
 # Characters are sliced in an encoding of fixed width, where a shingle is found without scanning up to it.
 CHARACTERS, CHARACTER_BYTES = "coalesce(encode(line, 'UTF-16LE'), X'')", 2
-SHINGLES = [f"shingle_{index}" for index in range(32)]
+# As many shingles to a row as leave each generated method small enough for the JVM to compile.
+SIGNATURE_ROW = [f"shingle_{index}" for index in range(48)]
+BITMAP_ROW = SIGNATURE_ROW[:16]
 BITMAP = [f"word_{index}" for index in range(16)]
 BITMAP_BITS = 64 * len(BITMAP)
 
@@ -106,7 +106,7 @@ def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFra
 
     candidate_lines = places.where("line IS NOT NULL").groupBy("node").agg(F.first("line").alias("line"))
     items = store(_summarized(candidate_lines, matching))
-    test = LinkTest(partial(_may_match, matching), partial(_shingle_set, matching), matching.min_percent)
+    test = LinkTest(_may_match, partial(_shingle_set, matching), matching.min_percent)
     roots = link_buckets(members, items, test, store)
 
     grouped = store(places.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
@@ -147,20 +147,22 @@ def _shingle_set(matching: LineMatching, characters: Column) -> Column:
     return F.array_distinct(F.transform(F.array(characters), hashes)[0])
 
 
-def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
-    """The hashes of all shingles in the columns SHINGLES; the last shingle fills up a line's last row.
+def _shingle_rows(
+    lines: DataFrame, keys: list[str], matching: LineMatching, function: str, columns: list[str]
+) -> DataFrame:
+    """All shingles, hashed by `function`, laid out in `columns`; the last shingle fills up a line's last row.
 
     Rows stay inside generated code, unlike arrays, and wide rows spare an aggregate most of its lookups.
     """
     characters = F.col("characters")
-    starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(SHINGLES))]
-    hashes = [f"xxhash64(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
+    starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(columns))]
+    hashes = [f"{function}(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
     return (
         lines.select(*keys, F.expr(CHARACTERS).alias("characters"))
         .withColumn("last", _last_start(characters, matching))
-        .withColumn("start", F.explode(_starts(characters, matching, len(SHINGLES))))
+        .withColumn("start", F.explode(_starts(characters, matching, len(columns))))
         .selectExpr(*keys, *hashes)
-        .toDF(*keys, *SHINGLES)
+        .toDF(*keys, *columns)
     )
 
 
@@ -171,44 +173,40 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """
     keys, length = [*FINGERPRINT, "copies"], matching.bands * matching.band_rows
     masks = [index * 2**64 // length - 2**63 for index in range(length)]
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in SHINGLES)}))" for mask in masks]
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in SIGNATURE_ROW)}))" for mask in masks]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
-    return _shingle_rows(distinct, keys, matching).groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+    rows = _shingle_rows(distinct, keys, matching, "xxhash64", SIGNATURE_ROW)
+    return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
 
 
 def _summarized(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's characters as `content`, and a bitmap of its shingles as `summary`."""
+    """Each line's characters as `content`, and as `summary` a bitmap of its shingles with its `leeway`."""
 
     def word(index: int) -> Column:
-        # A shift takes the lowest six bits of its count; the next ones choose the word.
-        bits = [f"shiftleft(bigint(shiftright({name}, 6) = {index}), {name})" for name in SHINGLES]
+        # A shift takes the lowest six bits of its count; the top four of the hash choose the word.
+        bits = [f"shiftleft(1L >> (({name} ^ ({index} << 28)) >>> 28), {name})" for name in BITMAP_ROW]
         return F.expr(f"bit_or({' | '.join(bits)}) AS {BITMAP[index]}")
 
-    positions = [f"int({name} & {BITMAP_BITS - 1}) AS {name}" for name in SHINGLES]
-    rows = _shingle_rows(lines, ["node"], matching).selectExpr("node", *positions)
-    summaries = rows.groupBy("node").agg(F.struct(*map(word, range(len(BITMAP)))).alias("summary"))
-    return lines.select("node", F.expr(CHARACTERS).alias("content")).join(summaries, "node")
+    rows = _shingle_rows(lines, ["node"], matching, "hash", BITMAP_ROW)
+    bitmaps = rows.groupBy("node").agg(*map(word, range(len(BITMAP))))
+    bitmaps = bitmaps.withColumn("set_bits", sum(F.bit_count(name) for name in BITMAP))
+    summary = F.struct(*BITMAP, _leeway(F.col("set_bits"), matching).alias("leeway"))
+    return lines.join(bitmaps, "node").select("node", F.expr(CHARACTERS).alias("content"), summary.alias("summary"))
 
 
-def _may_match(matching: LineMatching, one: Column, other: Column) -> Column:
-    """Whether the bitmaps differ in no more bits than those of lines at the threshold would."""
-    either = sum(F.bit_count(one[word].bitwiseOR(other[word])) for word in BITMAP)
-    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in BITMAP)
-    limits = [_implausible_difference(set_bits, matching.min_percent) for set_bits in range(BITMAP_BITS + 1)]
-    return differing < F.get(F.from_json(F.lit(str(limits)), "array<int>"), either)
-
+def _leeway(set_bits: Column, matching: LineMatching) -> Column:
+    """In how many bits the bitmaps of two such lines may differ at the threshold.
 
-def _implausible_difference(set_bits: int, min_percent: int) -> int:
-    """The fewest differing bits that rule out a match, given how many bits either bitmap has.
-
-    Those tell the size of the union. Each shingle of the difference shows, unless it falls on a
-    shared bit; four standard deviations are allowed above that expectation.
+    The set bits tell the number of shingles. Each shingle of the difference shows, unless it falls
+    on a shared bit; four standard deviations are allowed above that expectation.
     """
-    union = BITMAP_BITS * math.log((BITMAP_BITS + 0.5) / (BITMAP_BITS + 0.5 - set_bits))
+    shingles = BITMAP_BITS * F.log((BITMAP_BITS + 0.5) / (BITMAP_BITS + 0.5 - set_bits))
+    own_share = (100 - matching.min_percent) / (100 + matching.min_percent)
+    showing = F.exp(-shingles * (1 - own_share) / BITMAP_BITS)
+    expected = 2 * shingles * own_share * showing
+    return expected + 4 * F.sqrt(expected * (1 - showing)) + 1
 
-    def is_implausible(differing: int) -> bool:
-        hidden = (set_bits - differing) / BITMAP_BITS
-        expected = union * (1 - min_percent / 100) * (1 - hidden)
-        return differing > expected + 4 * math.sqrt(expected * hidden) + 1
 
-    return bisect_left(range(set_bits + 1), True, key=is_implausible)
+def _may_match(one: Column, other: Column) -> Column:
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in BITMAP)
+    return 2 * differing <= one.leeway + other.leeway
