@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -64,7 +65,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The input's rows and columns with `text` as `dedup_lines` leaves it, less the documents it empties."""
-    emptied = (F.size("removed_lines") > 0) & (F.btrim("kept_text", F.lit(BLANKS + "\n")) == "")
+    emptied = (F.size("removed_lines") > 0) & ~F.col("kept_text").rlike(f"[^{BLANKS}\n]")
     rows = _rewritten(docs, matching).where(~emptied)
     return rows.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
 
@@ -73,24 +74,31 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "line-dedup") as store:
         removals = materialize(_removals(texts, matching, store), "removed-lines")
-    lines, removed = F.split("text", "\n"), F.col("removed_lines")
-    kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    kept_text = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
+    text, removed = F.col("row.text"), F.col("removed_lines")
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    kept_text = F.when(removed.isNull(), text).otherwise(_computed_once(F.split(text, "\n"), without_removed))
     return (
         texts.select("doc_key", "row")
-        .join(removals, "doc_key", "left")
-        .withColumn("text", F.coalesce(F.col("row.text"), F.lit("")))
-        .withColumn("lines", lines)
+        .join(removals.hint("merge"), "doc_key", "left")
         .select(
             "doc_key.doc_id",
             "row",
-            F.size("lines").cast("long").alias("n_lines"),
-            F.when(removed.isNull(), F.col("row.text")).otherwise(kept_text).alias("kept_text"),
+            F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long").alias("n_lines"),
+            kept_text.alias("kept_text"),
             F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
         )
     )
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, for a `use` that loops. Spark would compute or copy the value again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """`doc_key` and `removed_lines` of the documents that lose a line."""
     lines = _lines(texts)
@@ -143,8 +151,7 @@ def _shingle_set(matching: LineMatching, characters: Column) -> Column:
         starts = _starts(line, matching)
         return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, matching.shingle_bytes)))
 
-    # Bound to a lambda's variable, the line is copied out of its row once instead of once per shingle.
-    return F.array_distinct(F.transform(F.array(characters), hashes)[0])
+    return F.array_distinct(_computed_once(characters, hashes))
 
 
 def _shingle_rows(

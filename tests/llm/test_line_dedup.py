@@ -42,11 +42,13 @@ def test_one_line_of_each_component_stays(spark):
 
 
 def test_documents_keep_their_columns_and_only_emptied_ones_go(spark):
-    docs = documents(spark, [(1, "first line\nfirst line\nsecond"), (2, "second\n\nfirst line"), (3, None), (4, "")])
+    rows = [(1, "first line\nfirst line\nsecond"), (2, "second\n\nfirst line"), (3, None), (4, "")]
+    docs = documents(spark, [*rows, (5, "second\n" + "\n" * 200_000 + "last")])
     kept = without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     assert {row.doc_id: (row.text, row.line) for row in kept.collect()} == {
         1: ("first line\nsecond", "line"),
         3: (None, "line"),
         4: ("", "line"),
+        5: ("\n" * 200_000 + "last", "line"),
     }
