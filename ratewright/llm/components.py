@@ -23,6 +23,7 @@ class LinkTest(NamedTuple):
     may_link: Callable[[Column, Column], Column]  # a cheap test of two summaries, passed by all true links
     shingles: Callable[[Column], Column]  # the distinct shingles of a content
     min_percent: int
+    is_coarse: bool = False  # whether `may_link` also passes pairs well under the threshold
 
 
 def summed_up(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -66,7 +67,7 @@ def shared_buckets(postings: DataFrame, store: Store) -> DataFrame:
 
 
 def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: Store) -> DataFrame:
-    """`union_find` over all pairs of nodes that share a bucket and pass `is_link`.
+    """`union_find` over all pairs of nodes that share a bucket and pass the test.
 
     Each member is first compared with the most typical node of its bucket, which connects a group
     of near copies in linear work. Then only pairs that are still in different components are
@@ -76,7 +77,7 @@ def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: St
         members: stored rows of `node`, `bucket` and `bucket_size`.
         items: stored rows of `node`, a short `summary` and the full `content`.
     """
-    spokes = store(_spokes(members, store))
+    spokes = store(_spokes(members))
     to_hubs = spokes.selectExpr("node AS a", "hub AS b").distinct()
     roots = union_find(_verified(to_hubs, items, test, store), store)
     unsettled = store(_unsettled_pairs(spokes, roots, items, test, store))
@@ -103,7 +104,7 @@ def _verified(pairs: DataFrame, items: DataFrame, test: LinkTest, store: Store)
     return store(sizes).where(f"100L * shared >= {test.min_percent}L * (total - shared)").select("a", "b")
 
 
-def _spokes(members: DataFrame, store: Store) -> DataFrame:
+def _spokes(members: DataFrame) -> DataFrame:
     """Members other than their bucket's `hub`, the node that shares the most with others over all its buckets."""
     weighted = members.withColumn("weight", F.sum("bucket_size").over(Window.partitionBy("node")))
     hubs = summed_up(weighted, "bucket", F.max(F.struct("weight", "node"))["node"].alias("hub"))
@@ -130,22 +131,49 @@ def _unsettled_pairs(spokes: DataFrame, roots: DataFrame, items: DataFrame, test
         )
     )
     contested = store(labelled.join(mixed, "bucket").join(items.select("node", "summary"), "node"))
+    fields, plausible = "node, root, summary", test.may_link(F.col("stray.summary"), F.col("other.summary"))
+    if test.is_coarse:
+        # A crowded bucket has many pairs just under the threshold, which only a finer sketch can keep out.
+        crowded = items.join(contested.where("tile_columns > 1").select("node").distinct(), "node")
+        contested = contested.join(store(_parity_sketches(crowded, test)).hint("merge"), "node", "left")
+        fields += ", parity"
+        plausible &= _parities_allow(F.col("stray.parity"), F.col("other.parity"), test.min_percent)
     strays = contested.where("root != home").selectExpr(
         "bucket",
         "pmod(xxhash64(node), tile_rows) AS tile_row",
         "explode(sequence(0, tile_columns - 1)) AS tile_column",
-        "struct(node, root, summary) AS stray",
+        f"struct({fields}) AS stray",
     )
     others = contested.selectExpr(
         "bucket",
         "explode(sequence(0, tile_rows - 1)) AS tile_row",
         "pmod(xxhash64(node), tile_columns) AS tile_column",
-        "struct(node, root, summary, root = home AS at_home) AS other",
+        f"struct({fields}, root = home AS at_home) AS other",
     )
     return (
         strays.join(others.hint("merge"), ["bucket", "tile_row", "tile_column"])
         .where("other.at_home OR stray.root < other.root")
-        .where(test.may_link(F.col("stray.summary"), F.col("other.summary")))
+        .where(plausible)
         .selectExpr("least(stray.node, other.node) AS a", "greatest(stray.node, other.node) AS b")
         .distinct()
     )
+
+
+def _parity_sketches(items: DataFrame, test: LinkTest) -> DataFrame:
+    """Each node's `parity`: the number of its shingles, and 64 words in which each of them has flipped one bit."""
+
+    def dealt(shingles: str, shift: int) -> str:
+        return f"transform(sequence(0, 7), pile -> filter({shingles}, s -> (shiftright(s, {shift}) & 7) = pile))"
+
+    piles = f"flatten(transform({dealt('shingles', 9)}, eighth -> {dealt('eighth', 6)}))"
+    words = f"transform({piles}, own -> aggregate(own, 0L, (word, s) -> word ^ shiftleft(1L, int(s & 63))))"
+    sets = items.select("node", test.shingles(F.col("content")).alias("shingles"))
+    return sets.selectExpr("node", f"struct(bigint(size(shingles)) AS shingles, {words} AS words) AS parity")
+
+
+def _parities_allow(one: Column, other: Column, min_percent: int) -> Column:
+    """Two sets differ in at least as many shingles as their sketches do in bits. True if either has no sketch."""
+    differing = F.zip_with(one.words, other.words, lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
+    distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    allowed = distance * (100 + min_percent) <= (one.shingles + other.shingles) * (100 - min_percent)
+    return F.coalesce(allowed, F.lit(True))
