@@ -80,6 +80,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     kept_text = F.when(removed.isNull(), text).otherwise(_computed_once(F.split(text, "\n"), without_removed))
     return (
         texts.select("doc_key", "row")
@@ -87,7 +88,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .select(
             "doc_key.doc_id",
             "row",
-            F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long").alias("n_lines"),
+            F.coalesce(breaks + 1, F.lit(1)).cast("long").alias("n_lines"),
             kept_text.alias("kept_text"),
             F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
         )
@@ -114,7 +115,7 @@ def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFra
 
     candidate_lines = places.where("line IS NOT NULL").groupBy("node").agg(F.first("line").alias("line"))
     items = store(_summarized(candidate_lines, matching))
-    test = LinkTest(_may_match, partial(_shingle_set, matching), matching.min_percent)
+    test = LinkTest(_may_match, partial(_shingle_set, matching), matching.min_percent, is_coarse=True)
     roots = link_buckets(members, items, test, store)
 
     grouped = store(places.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
@@ -154,16 +155,14 @@ def _shingle_set(matching: LineMatching, characters: Column) -> Column:
     return F.array_distinct(_computed_once(characters, hashes))
 
 
-def _shingle_rows(
-    lines: DataFrame, keys: list[str], matching: LineMatching, function: str, columns: list[str]
-) -> DataFrame:
-    """All shingles, hashed by `function`, laid out in `columns`; the last shingle fills up a line's last row.
+def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, columns: list[str]) -> DataFrame:
+    """32-bit hashes of all shingles, laid out in `columns`; the last shingle fills up a line's last row.
 
     Rows stay inside generated code, unlike arrays, and wide rows spare an aggregate most of its lookups.
     """
     characters = F.col("characters")
     starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(columns))]
-    hashes = [f"{function}(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
+    hashes = [f"hash(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
     return (
         lines.select(*keys, F.expr(CHARACTERS).alias("characters"))
         .withColumn("last", _last_start(characters, matching))
@@ -179,10 +178,10 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     Hashes are permuted by XOR with masks that lie evenly apart, so that each tends to pick another shingle.
     """
     keys, length = [*FINGERPRINT, "copies"], matching.bands * matching.band_rows
-    masks = [index * 2**64 // length - 2**63 for index in range(length)]
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in SIGNATURE_ROW)}))" for mask in masks]
+    masks = [index * 2**32 // length - 2**31 for index in range(length)]
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in SIGNATURE_ROW)}))" for mask in masks]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
-    rows = _shingle_rows(distinct, keys, matching, "xxhash64", SIGNATURE_ROW)
+    rows = _shingle_rows(distinct, keys, matching, SIGNATURE_ROW)
     return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
 
 
@@ -194,7 +193,7 @@ def _summarized(lines: DataFrame, matching: LineMatching) -> DataFrame:
         bits = [f"shiftleft(1L >> (({name} ^ ({index} << 28)) >>> 28), {name})" for name in BITMAP_ROW]
         return F.expr(f"bit_or({' | '.join(bits)}) AS {BITMAP[index]}")
 
-    rows = _shingle_rows(lines, ["node"], matching, "hash", BITMAP_ROW)
+    rows = _shingle_rows(lines, ["node"], matching, BITMAP_ROW)
     bitmaps = rows.groupBy("node").agg(*map(word, range(len(BITMAP))))
     bitmaps = bitmaps.withColumn("set_bits", sum(F.bit_count(name) for name in BITMAP))
     summary = F.struct(*BITMAP, _leeway(F.col("set_bits"), matching).alias("leeway"))
