@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,7 +43,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, e
     encoder = WordEncoder(Tokenizer.from_file(tokenizer_path))
     texts = texts_of(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_piece_batches, encoder, max_length, end_id), schema)
+    # A Python worker keeps its copy of a broadcast between tasks, and so the words that it has put there.
+    memory = docs.sparkSession.sparkContext.broadcast({})
+    return texts.mapInArrow(partial(_piece_batches, encoder, memory, max_length, end_id), schema)
 
 
 class WordEncoder:
@@ -55,7 +58,7 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._known = tokenizer, {}
+        self._tokenizer, self.known = tokenizer, {}
         config = json.loads(tokenizer.to_str())
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         added = config["added_tokens"]
@@ -96,15 +99,17 @@ class WordEncoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from memory where possible."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        # Common words come early, so it is the latest that make room.
+        if len(self.known) > REMEMBERED_WORDS:
+            for _ in range(len(self.known) - REMEMBERED_WORDS * 3 // 4):
+                self.known.popitem()
         keys = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, keys), object, len(keys))
+        found = np.fromiter(map(self.known.get, keys), object, len(keys))
         if len(missing := np.flatnonzero(~found.astype(bool))):
             data, bounds = text_bytes(words.take(missing))
             found[missing] = self._encode_words(data, bounds).to_numpy(zero_copy_only=False)
             short = missing[np.diff(bounds) <= REMEMBERED_WORD_BYTES]
-            self._known.update(zip(keys[short], found[short]))
+            self.known.update(zip(keys[short], found[short]))
         return pa.array(found, pa.large_binary())
 
     def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -116,10 +121,11 @@ class WordEncoder:
 
 
 def _piece_batches(
-    encoder: WordEncoder, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: WordEncoder, memory: Broadcast[dict], max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder.known = memory.value
     for batch in sliced(batches, SLICE_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
