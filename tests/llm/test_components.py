@@ -31,7 +31,7 @@ def test_a_large_bucket_loses_no_link_that_bypasses_its_hub(spark, store):
     rows = [(node, 0, list(shingles)) for node, shingles in sets.items()]
     items = spark.createDataFrame(rows, "node long, summary int, content array<int>")
     members = store(shared_buckets(items.select("node", F.lit(1).alias("bucket")), store))
-    test = LinkTest(lambda one, other: one == other, lambda content: content, 80)
+    test = LinkTest(lambda one, other: one == other, lambda content: content, 80, is_coarse=True)
     roots = dict(link_buckets(members, store(items), test, store).collect())
     assert roots == {node: min(group) for node, group in components(sets).items() if node != min(group)}
     assert set(roots.values()) == {0, 50, 100}
