@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +28,7 @@ FINGERPRINT = ["hash_1", "hash_2"]
 # Characters are sliced in an encoding of fixed width, where a shingle is found without scanning up to it.
 CHARACTERS, CHARACTER_BYTES = "coalesce(encode(line, 'UTF-16LE'), X'')", 2
 # As many shingles to a row as leave each generated method small enough for the JVM to compile.
-SIGNATURE_ROW = [f"shingle_{index}" for index in range(48)]
+SIGNATURE_ROW = [f"shingle_{index}" for index in range(24)]
 BITMAP_ROW = SIGNATURE_ROW[:16]
 BITMAP = [f"word_{index}" for index in range(16)]
 BITMAP_BITS = 64 * len(BITMAP)
@@ -175,11 +176,15 @@ def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, col
 def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace `line` by its `bands`. The input is partitioned by fingerprint, so no shingle is shuffled.
 
-    Hashes are permuted by XOR with masks that lie evenly apart, so that each tends to pick another shingle.
+    Each row of the signature permutes the hashes by a random odd factor of its own, modulo 2 ** 32. All bits of
+    a hash then bear on its rank, so the rows pick their shingles independently even where a line has few.
     """
     keys, length = [*FINGERPRINT, "copies"], matching.bands * matching.band_rows
-    masks = [index * 2**32 // length - 2**31 for index in range(length)]
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in SIGNATURE_ROW)}))" for mask in masks]
+    draw = random.Random(0)
+    factors = [draw.getrandbits(32) | 1 for _ in range(length)]
+    # No product overflows a long, and the shift keeps its lowest 32 bits.
+    permuted = [[f"shiftleft({name} * {factor}L, 32)" for name in SIGNATURE_ROW] for factor in factors]
+    minima = [f"min(least({', '.join(hashes)}))" for hashes in permuted]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
     rows = _shingle_rows(distinct, keys, matching, SIGNATURE_ROW)
     return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))

@@ -41,6 +41,21 @@ def test_one_line_of_each_component_stays(spark):
     assert by_id[10] == (5, []) and by_id[11] == (5, [1, 3]) and by_id[60] == by_id[71] == by_id[73] == (1, [0])
 
 
+def test_near_copies_of_short_lines_are_found_at_the_threshold(spark):
+    lines = []
+    for length in range(10, 41):
+        # As many more characters as keep the similarity at 0.8. With 10 characters, even one is too many.
+        longer = length + max((length - 7) // 4, 1)
+        for n in range(40):
+            line = prose(1000 * length + n, 20).replace(" ", "_")
+            lines += [line[:length], line[:longer]]
+    rows = list(enumerate(lines))
+    expected = {doc_id for doc_id, text in deduplicated(rows) if not text}
+    removed = {row.doc_id for row in dedup_lines(documents(spark, rows)).collect() if row.removed_lines}
+    assert len(expected) == 1200 and removed <= expected
+    assert len(removed) >= 0.99 * len(expected)
+
+
 def test_documents_keep_their_columns_and_only_emptied_ones_go(spark):
     rows = [(1, "first line\nfirst line\nsecond"), (2, "second\n\nfirst line"), (3, None), (4, "")]
     docs = documents(spark, [*rows, (5, "second\n" + "\n" * 200_000 + "last")])
