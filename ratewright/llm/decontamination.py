@@ -49,8 +49,8 @@ class Containment:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """Distinct rows of `doc_id`, `item_id` and `containment` for each item (`item_id`, `text`) in a document.
 
-    Words are runs of letters and digits, compared in lower case. A text with fewer words than a
-    shingle is one shingle, so such an item is found only in a document of just those words. Null
+    Words are runs of letters and digits, compared in lower case. An item with fewer words than a
+    shingle is one shingle, and is found in every document that has those words in a row. Null
     texts and texts without words match nothing. Null and repeated ids are reported as they are.
     """
     found = _matches(texts_of(docs), benchmark, rule).join(_items(benchmark), "item")
@@ -77,17 +77,20 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: Containment) -> DataF
     """Stored rows of `doc_key`, `item` and `containment`."""
     with workspace(texts.sparkSession, "decontamination") as store:
         items = _items(benchmark).where(F.size("words") > 0).groupBy("item").agg(F.first("words").alias("words"))
-        items = store(items.select("item", _shingle_set(rule).alias("shingles")))
+        width = F.least(F.size("words"), F.lit(rule.shingle_words)).alias("width")
+        items = store(items.select("item", width, _shingle_set([rule.shingle_words]).alias("shingles")))
+        # Documents are shingled at every width that an item has, which makes `shingle_words` widths at most.
+        widths = sorted(row.width for row in items.select("width").distinct().collect()) or [rule.shingle_words]
         signatures = store(_item_signatures(items, rule, store))
 
-        probes = _document_signatures(texts, signatures, rule)
+        probes = _document_signatures(texts, signatures, rule, widths)
         index = signatures.select("shingle", "item", "needed")
         hits = probes.join(F.broadcast(index) if fits_broadcast(index) else index.hint("merge"), "shingle")
         # A shingle that a document repeats counts each time, which can only add candidates.
         candidates = store(hits.groupBy("doc_key", "item", "needed").count().where("count >= needed"))
 
         suspects = texts.select("doc_key", "text").dropDuplicates(["doc_key"]).join(candidates, "doc_key", "semi")
-        suspects = suspects.select("doc_key", _words()).select("doc_key", _shingle_set(rule).alias("held"))
+        suspects = suspects.select("doc_key", _words()).select("doc_key", _shingle_set(widths).alias("held"))
         compared = store(suspects).join(candidates, "doc_key").join(items, "item")
         shared, size = F.size(F.array_intersect("held", "shingles")).cast("long"), F.size("shingles")
         found = compared.where(shared >= size - rule.may_miss(size.cast("long")))
@@ -103,17 +106,20 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(F.col("text").cast("string")), WORD_SEPARATOR), "").alias("words")
 
 
-def _starts(rule: Containment) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - rule.shingle_words, F.lit(0)))
+def _starts(width: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
 
 
-def _shingle(start: Column, rule: Containment) -> Column:
+def _shingle(start: Column, width: int) -> Column:
     """The hash of the shingle at `start`. Words beyond the end are null, which the hash skips."""
-    return F.xxhash64(*(F.get("words", start + offset) for offset in range(rule.shingle_words)))
+    return F.xxhash64(*(F.get("words", start + offset) for offset in range(width)))
 
 
-def _shingle_set(rule: Containment) -> Column:
-    return F.array_distinct(F.transform(_starts(rule), lambda start: _shingle(start, rule)))
+def _shingle_set(widths: list[int]) -> Column:
+    def shingles(width: int) -> Column:
+        return F.transform(_starts(width), lambda start: _shingle(start, width))
+
+    return F.array_distinct(F.concat(*map(shingles, widths)))
 
 
 def _item_signatures(items: DataFrame, rule: Containment, store: Store) -> DataFrame:
@@ -136,7 +142,7 @@ def _item_signatures(items: DataFrame, rule: Containment, store: Store) -> DataF
     )
 
 
-def _document_signatures(texts: DataFrame, signatures: DataFrame, rule: Containment) -> DataFrame:
+def _document_signatures(texts: DataFrame, signatures: DataFrame, rule: Containment, widths: list[int]) -> DataFrame:
     """`doc_key` and each `shingle` under the ceiling of a partition that the document is long enough for."""
     fewest = F.min(F.col("size") - rule.may_miss(F.col("size"))).alias("fewest")
     # One row for each power of two at most.
@@ -144,11 +150,12 @@ def _document_signatures(texts: DataFrame, signatures: DataFrame, rule: Containm
     ceiling = F.lit(None).cast("long")
     for partition in sorted(partitions, key=lambda row: row.ceiling):
         ceiling = F.when(F.size("words") >= partition.fewest, partition.ceiling).otherwise(ceiling)
+    shingles = F.array(*(_shingle(F.col("start"), width) for width in widths))
     return (
         texts.select("doc_key", _words())
-        .select("doc_key", "words", ceiling.alias("ceiling"), F.explode(_starts(rule)).alias("start"))
+        .select("doc_key", "words", ceiling.alias("ceiling"), F.explode(_starts(min(widths))).alias("start"))
         # No filter is pushed through a generator, so this one keeps each hash from being computed twice.
-        .select("doc_key", "ceiling", F.explode(F.array(_shingle(F.col("start"), rule))).alias("shingle"))
+        .select("doc_key", "ceiling", F.explode(shingles).alias("shingle"))
         .where("shingle <= ceiling")
         .drop("ceiling")
     )

@@ -10,8 +10,8 @@ def items_of(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string").selectExpr("*", "1 AS doc_id", "2 AS words")
 
 
-def shingles(text):
-    return windows(re.findall(r"[^\W_]+", (text or "").lower()), 5)
+def shingles(text, width=5):
+    return windows(re.findall(r"[^\W_]+", (text or "").lower()), width)
 
 
 def test_matches_equal_those_of_all_pairs(spark, as_if_large):
@@ -24,7 +24,7 @@ def test_matches_equal_those_of_all_pairs(spark, as_if_large):
     texts += [" ".join(items[9][1].split()[:20] * 9)]
     items += [(50, items[2][1]), items[3], (None, items[4][1]), (51, None), (52, ""), (53, "?!"), (54, "Two words")]
 
-    held = list(map(shingles, texts))
+    held = [{shingle for width in range(1, 6) for shingle in shingles(text, width)} for text in texts]
     expected = {
         (doc_id, item_id, len(wanted & found) / len(wanted))
         for item_id, wanted in ((item_id, shingles(text)) for item_id, text in items)
@@ -36,6 +36,17 @@ def test_matches_equal_those_of_all_pairs(spark, as_if_large):
     assert (64, 1, 1.0) in expected and any(share < 0.85 for *_, share in expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    # These questions are made up for the test.
+    items = ["Quorv?", "define zult", "who built Tarsk", "why is wyx blue", "天空很蓝，这是为什么？", prose(1, 20)]
+    before, after = prose(2, 30), prose(3, 30)
+    texts = [text for item in items for text in (f"{item} {after}", f"{before} {item} {after}", f"{before} {item}")]
+    expected = [(doc_id, doc_id // 3, 1.0) for doc_id in range(len(texts))]
+    texts += ["quorvs zult define who really built Tarsk", f"{before} why is wyx", "who built"]
+    found = find_benchmark_items(documents(spark, enumerate(texts)), items_of(spark, enumerate(items))).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = prose(1, 20)
     leak = f"{prose(2, 50)} {item}"
