@@ -2,7 +2,8 @@
 
 A token is described by its shape, a small lexicon, and the punctuation and tokens around it, never by
 the word itself, so a tagger carries over to words it has not seen. A plain lower-case word that no
-cue announces is never an entity; such tokens only serve as features of their neighbours.
+cue announces has nothing to be judged by, so it is no node and serves as a feature of its neighbours.
+Where it repeats a node of its document other than an initial, it is listed to share that word's label.
 """
 
 from __future__ import annotations
@@ -63,12 +64,15 @@ FEATURE_COUNT = FACTS * FACT_VALUES * len(SHAPES)
 
 
 class Tokens(NamedTuple):
-    """The tokens of a graph: the row of each one's text, and its code points there."""
+    """The nodes of a graph and their lower-case repeats: the row of each one's text, and its code points there."""
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     only_evidence: np.ndarray  # words before an "@" speak for their other mentions, but are no entities themselves
+    is_node: np.ndarray
+    words: np.ndarray  # a number from 0 that the mentions of a word in one text share
+    adjoins: np.ndarray  # whether a token may form one span with the one before it
 
 
 def token_graph(texts: pa.Array) -> tuple[Tokens, Graph]:
@@ -82,8 +86,12 @@ def token_graph(texts: pa.Array) -> tuple[Tokens, Graph]:
     announced = np.isin(np.roll(classes, 1), cues) & (gaps == GAPS.index("assignment")) | (gaps == GAPS.index("handle"))
     before_at = np.roll(gaps == GAPS.index("at"), -1)
     in_mailbox = before_at | np.roll(before_at & (gaps == GAPS.index("dot")), -1)
-    nodes = np.flatnonzero((shapes != SHAPES.index("lower")) | announced | in_mailbox)
+    is_node = (shapes != SHAPES.index("lower")) | announced | in_mailbox
+    nodes = np.flatnonzero(is_node)
     owners = rows[nodes]
+    words = rows << 32 | mentions[runs.codes]
+    repeats = pc.is_in(pa.array(words), pa.array(words[is_node & (shapes != SHAPES.index("initial"))]))
+    listed = np.flatnonzero(is_node | repeats.to_numpy(zero_copy_only=False))
 
     def near(values: np.ndarray, shift: int, default: int = 0) -> np.ndarray:
         others = nodes + shift
@@ -104,16 +112,24 @@ def token_graph(texts: pa.Array) -> tuple[Tokens, Graph]:
     )
     features = (np.column_stack(facts) + np.arange(FACTS) * FACT_VALUES) * len(SHAPES) + shapes[nodes, None]
 
-    adjacent = (np.diff(nodes) == 1) & np.isin(gap[1:], [GAPS.index(name) for name in ("space", "other", "dot")])
-    chain = np.flatnonzero(adjacent)[:, None] + [0, 1]
-    keys = owners << 32 | mentions[runs.codes[nodes]]
+    chain = np.flatnonzero(_adjoins(nodes, gaps))[:, None] + [-1, 0]
+    keys = words[nodes]
     order = np.argsort(keys, kind="stable")
     skips = order[np.flatnonzero(np.diff(keys[order]) == 0)[:, None] + [0, 1]]
 
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    origins = (bounds - np.searchsorted(continuations, bounds))[owners]
-    starts, ends = (at[nodes] - np.searchsorted(continuations, at[nodes]) - origins for at in (runs.starts, runs.ends))
-    return Tokens(owners, starts, ends, (in_mailbox & ~announced)[nodes]), Graph(features, (chain, skips))
+    origins = (bounds - np.searchsorted(continuations, bounds))[rows[listed]]
+    offsets = runs.starts[listed], runs.ends[listed]
+    starts, ends = (at - np.searchsorted(continuations, at) - origins for at in offsets)
+    only_evidence, numbers = (in_mailbox & ~announced)[listed], np.unique(words[listed], return_inverse=True)[1]
+    tokens = Tokens(rows[listed], starts, ends, only_evidence, is_node[listed], numbers, _adjoins(listed, gaps))
+    return tokens, Graph(features, (chain, skips))
+
+
+def _adjoins(chosen: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Whether each of the chosen tokens directly follows the chosen one before it, within a phrase."""
+    joining = [GAPS.index(name) for name in ("space", "other", "dot")]
+    return (np.diff(chosen, prepend=-2) == 1) & np.isin(gaps[chosen], joining)
 
 
 def _in_token(data: np.ndarray) -> np.ndarray:

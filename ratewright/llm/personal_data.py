@@ -3,6 +3,7 @@
 Identifiers of a fixed form are matched by pattern. Names, secrets, account names and personal
 numbers have no such form and are tagged by a skip-chain conditional random field, which labels
 the mentions of a word alike throughout a document: "Dr. Okafor" makes a later "Okafor" a name.
+Every plain lower-case mention of a reported word, such as "okafor", is reported with it.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Field:
         for span in spans:
             if span.kind in LABELS:
                 labels[_touched(tokens, row, span)] = LABELS.index(span.kind)
-    return fit_field(graph, labels, FEATURE_COUNT, len(LABELS))
+    return fit_field(graph, labels[tokens.is_node], FEATURE_COUNT, len(LABELS))
 
 
 @cache
@@ -71,14 +72,19 @@ def find_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:
     """The spans of each text of a batch."""
     spans = find_identifiers(texts)
     tokens, graph = token_graph(texts)
-    labels = np.where(tokens.only_evidence, 0, best_labels(tagger, graph))
+    labels = np.zeros(len(tokens.rows), dtype=np.intp)
+    labels[tokens.is_node] = best_labels(tagger, graph)
+    reportable = ~tokens.only_evidence
     for row, found in enumerate(spans):
         for span in found:
-            labels[_touched(tokens, row, span)] = 0
+            reportable[_touched(tokens, row, span)] = False
+    by_word = np.zeros_like(labels)
+    np.maximum.at(by_word, tokens.words, labels * reportable)
+    labels = np.where(tokens.is_node, labels, by_word[tokens.words]) * reportable
 
-    earlier, later = graph.edges[0].T
+    later = np.flatnonzero(tokens.adjoins)
     continues = np.zeros(len(labels) + 1, dtype=bool)
-    continues[later] = labels[earlier] == labels[later]
+    continues[later] = labels[later - 1] == labels[later]
     for number, kind in enumerate(LABELS[1:], 1):
         firsts, lasts = (np.flatnonzero((labels == number) & ~joined) for joined in (continues[:-1], continues[1:]))
         for row, start, end in zip(tokens.rows[firsts], tokens.starts[firsts].tolist(), tokens.ends[lasts].tolist()):

@@ -66,6 +66,31 @@ def test_a_distant_mention_is_tagged_through_its_skip_edge():
     assert find_spans(pa.array([text, later]), tagger)[1] == []
 
 
+@pytest.mark.parametrize(
+    ("opening", "kind", "word"),
+    [
+        ("password:", "secret", "swordfish"),
+        ("password:", "secret", "剑鱼"),
+        ("login:", "account", "nobody"),
+        ("We met Dr.", "name", "Okafor"),
+    ],
+)
+def test_a_lower_case_mention_is_tagged_like_the_first(opening, kind, word):
+    later = f"The night was long, and we typed {word.lower()} into the form."
+    text = f"{opening} {word}\n{later}"
+    assert found_in(text) == [(kind, word), (kind, word.lower())]
+    assert find_spans(pa.array([text, later]), default_tagger())[1] == []
+
+
+def test_all_lower_case_mentions_are_tagged_and_no_other_words():
+    text = "try swordfish now. password: swordfish\n" + "and swordfish is it. " * 30
+    assert found_in(text) == [("secret", "swordfish")] * 32
+    text = "Dear John Smith, the file is in. The rest went to john smith the same day."
+    assert found_in(text) == [("name", "John Smith"), ("name", "john smith")]
+    assert ("name", "a") not in found_in("We met Dr. A Okafor on a bus.")
+    assert found_in("ask support@example.com for support") == [("email", "support@example.com")]
+
+
 @pytest.mark.parametrize(("skips", "tolerance"), [([[1, 3]], 1e-9), ([[0, 3], [2, 4]], 0.02)])
 def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(skips, tolerance):
     random = np.random.default_rng(0)
