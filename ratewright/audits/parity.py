@@ -12,9 +12,12 @@ from ratewright.functions.amounts import publish
 from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.compare import changed_cells, changed_rows
 from ratewright.operators.reshape import union_all, unpivot_categories, wide_columns
+from ratewright.operators.sizing import sized_tasks
 from ratewright.plans.book import Book
 from ratewright.plans.vehicles import PERIOD_KEYS
+from ratewright.session import RELEASE_SHUFFLES, configured
 from ratewright.sources.schemas import CLAIMS_TABLE, VEHICLE_TABLE
+from ratewright.sources.scratch import materialize
 from ratewright.study import STUDY, Study
 
 EXHIBIT_KEYS = {"exhibit1": PERIOD_KEYS, "exhibit2": ("pol_pk", "yyyyqt")}
@@ -59,6 +62,8 @@ def parity_differences(book: Book, name: str, legacy: DataFrame, tolerance: floa
         column.name: 0.5 * 10**-column.dataType.scale if column.name.startswith("ee_") else tolerance
         for column in ours.schema
     }
+    with sized_tasks(book.spark, book.working_rows), configured(book.spark, RELEASE_SHUFFLES):
+        ours = materialize(ours, name)
     return changed_cells(theirs, ours, EXHIBIT_KEYS[name], allowed)
 
 

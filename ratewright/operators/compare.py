@@ -11,6 +11,9 @@ from pyspark.sql.types import NumericType
 from ratewright.functions.expressions import exprs, literal, named
 from ratewright.operators.joins import key_join
 
+# The length of the bitmap of differing keys, in words of 64 bits. It bounds the broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with `old_<column>`, `new_<column>` and `change_type`.
@@ -29,6 +32,41 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: S
     return paired.where(f"NOT ({same})").selectExpr("*", *named(change_type=change)).drop("_in_old", "_in_new")
 
 
+def without_equal_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both tables less most keys that each has once, with the same 64-bit hash over the columns of `new`.
+
+    Only hashes are shuffled. The other keys are marked in a bitmap that filters a second read of each
+    table. A key that shares its bit with one of them stays too, on both sides.
+    """
+    types = dict(old.select(*new.columns).union(new).dtypes)
+
+    def hashed(columns: Sequence[str]) -> str:
+        # The hash skips nulls, so their places are hashed too.
+        return f"xxhash64({', '.join(f'isnull({name}), CAST({name} AS {types[name]})' for name in columns)})"
+
+    def hashes(frame: DataFrame, side: int) -> DataFrame:
+        return frame.selectExpr(*named(_key=hashed(keys), _row=hashed(new.columns), _side=literal(side)))
+
+    place = named(_word=f"pmod(shiftright(_key, 6), {BITMAP_WORDS})", _bit="shiftleft(1L, int(_key & 63))")
+    bitmap = (
+        hashes(old, -1)
+        .union(hashes(new, 1))
+        .groupBy("_key")
+        .agg(*exprs(_equal="count(*) = 2 AND sum(_side) = 0 AND bit_xor(_row) = 0"))
+        .where("NOT _equal")
+        .selectExpr(*place)
+        .groupBy("_word")
+        .agg(*exprs(_bits="bit_or(_bit)"))
+    )
+
+    def marked(frame: DataFrame) -> DataFrame:
+        placed = frame.selectExpr("*", *named(_key=hashed(keys))).selectExpr("*", *place)
+        kept = key_join(placed, F.broadcast(bitmap), ["_word"], "left_semi", condition="(_bits & _bit) != 0")
+        return kept.drop("_key", "_word", "_bit")
+
+    return [marked(old), marked(new)]
+
+
 def changed_cells(
     old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float | Mapping[str, float] = 0.0
 ) -> DataFrame:
@@ -36,8 +74,9 @@ def changed_cells(
 
     Compares every column of `new`. Numbers may differ by `tolerance`, given for all columns or by
     name; `difference` is new minus old. A key that either side has more than once is "repeated", and
-    shows its row counts in place of its cells.
+    shows its row counts in place of its cells. Each side is read twice, so both should be cheap to read.
     """
+    old, new = without_equal_rows(old, new, keys)
     fields = [field for field in new.schema if field.name not in keys]
     names = [field.name for field in fields]
     allowed = tolerance if isinstance(tolerance, Mapping) else dict.fromkeys(names, tolerance)

@@ -12,6 +12,7 @@ from ratewright.functions.amounts import from_units, publish
 from ratewright.functions.dates import accident_quarter, year_of_quarter
 from ratewright.functions.expressions import named
 from ratewright.operators.joins import KeyFilter, join_aggregate, repeat_rows
+from ratewright.operators.sizing import sized_tasks
 from ratewright.parallel import run_together
 from ratewright.plans import attributes, claims, exhibits, premium, quarterly, vehicles
 from ratewright.plans.enrichment import EXTERNAL_ATTRIBUTES, Lookup, with_external_attributes
@@ -31,6 +32,9 @@ from ratewright.study import STUDY, Study
 VEHICLE_KEYS = ("veh_unit_pk", "pol_pk", "pol_num")
 FEATURE_COLUMNS = (*claims.FEATURE_KEYS, "feature_cnt", "close_cnt", "inc_loss", "paid_loss", "rpt_cnt", "cwop_cnt")
 
+# A vehicle becomes a few wide rows, one per quarter, which take as much memory as so many narrow ones.
+ROWS_PER_VEHICLE = 8
+
 
 class Book:
     """A book of business under one study: its source tables, and every model as a lazy DataFrame.
@@ -73,6 +77,11 @@ class Book:
         """The same book under another study, or with some tables replaced."""
         return Book(self.spark, self.folder, study or self.study, {**self._tables, **tables}, self.lookups)
 
+    @cached_property
+    def working_rows(self) -> int:
+        """The number of narrow rows by which the tasks of this book's models are sized."""
+        return ROWS_PER_VEHICLE * self.table(VEHICLE_TABLE).count()
+
     @cached_property
     def scoped(self) -> DataFrame:
         return self.table(VEHICLE_TABLE).where(vehicles.in_scope(self.study))
@@ -138,8 +147,9 @@ class Book:
     def folded(self) -> Book:
         """A book for the term-level models that reads the policy tables once, now, for all of them."""
         book = self.variant()
-        book.period_totals = book.weighted = book.term_rows = materialize(self.period_totals, "periods")
-        book.periods = book.period_totals.select(*self.periods.columns)
+        with sized_tasks(self.spark, self.working_rows):
+            book.period_totals = book.weighted = book.term_rows = materialize(self.period_totals, "periods")
+        book.periods, book.working_rows = book.period_totals.select(*self.periods.columns), self.working_rows
         return book
 
     @cached_property

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +23,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A step that has been stored needs its shuffle files no longer.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# By session and setting: how many blocks have changed it, and its value before the first.
+_CHANGED: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_CHANGING = threading.Lock()
+
 
 def build_session(name: str = "ratewright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to `spark-submit`."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. Of jobs that run side by side, the last to end restores them."""
+    with _CHANGING:
+        for name in settings:
+            blocks, before = _CHANGED.get((spark, name), (0, spark.conf.get(name, None)))
+            _CHANGED[spark, name] = blocks + 1, before
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        with _CHANGING:
+            for name in settings:
+                blocks, before = _CHANGED.pop((spark, name))
+                if blocks > 1:
+                    _CHANGED[spark, name] = blocks - 1, before
+                elif before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+PARQUET_CODEC = "zstd"
+
 # The folders that this application made as scratch space, and may therefore remove.
 _TEMPORARY: set[str] = set()
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.sources.files import Location
+from ratewright.sources.files import PARQUET_CODEC, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,5 +51,5 @@ def held(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    frame.write.parquet(f"{folder}/rows", compression=PARQUET_CODEC)
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
