@@ -1,7 +1,35 @@
 """Larger tables get more tasks, and no more rows are shuffled than a result needs."""
 
+import re
+
+import pytest
+
+from ratewright.jobs import rebuild
 from ratewright.operators import compare, sizing
-from tests.comparing import bag, frame_of
+from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
+from ratewright.plans.attributes import ATTRIBUTES
+from ratewright.plans.vehicles import PERIOD_KEYS
+from tests.books import vehicle, write_book
+from tests.comparing import bag, frame_of, plan_of
+
+VEHICLES = 600
+
+
+@pytest.fixture(scope="module")
+def fleet(tmp_path_factory):
+    vehicles = [vehicle(key, pol_pk=key // 2) for key in range(VEHICLES)]
+    rated = [{"veh_unit_pk": key, "totprem": 5} for key in range(VEHICLES)]
+    return write_book(tmp_path_factory.mktemp("fleet"), pol_vehicle=vehicles, premium_bi=rated)
+
+
+@pytest.fixture
+def one_row_per_task(configure):
+    configure(sizing.TASK_ROWS_SETTING, "1")
+
+
+def fixed_partitions(frame, key: str) -> list[int]:
+    """The number of tasks after each shuffle by a key that Spark may not coalesce."""
+    return list(map(int, re.findall(rf"hashpartitioning\({key}#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(frame))))
 
 
 def test_overlapping_jobs_restore_the_settings_and_keep_smaller_sizes(spark, configure):
@@ -26,3 +54,22 @@ def test_only_rows_that_may_differ_are_compared_cell_by_cell(spark, monkeypatch)
     monkeypatch.setattr(compare, "BITMAP_WORDS", 1)
     cells = compare.changed_cells(old, new, ["key"]).select("key", "change_type")
     assert bag(cells) == {(1, "changed"): 2, (2, "repeated"): 1, (3, "removed"): 1, (4, "added"): 1}
+
+
+@pytest.mark.parametrize("hot", ["NULL", "7"])
+def test_hot_keys_are_reduced_apart_with_the_same_result(spark, configure, hot):
+    configure(HOT_KEY_ROWS_SETTING, "200")
+    rows = spark.range(4000).selectExpr(f"if(id % 2 = 0, {hot}, nullif(id, 1)) AS key")
+    counts = sizing.reduce_by_key(rows, "key", lambda part: part.groupBy("key").count())
+    assert "Union" in plan_of(counts) and bag(counts) == bag(rows.groupBy("key").count())
+
+
+def test_a_rebuild_shuffles_the_long_tables_once_into_sized_tasks(spark, one_row_per_task):
+    rows = spark.range(VEHICLES).selectExpr("id AS pol_pk", "int(id % 4) AS yyyyqt", "string(id) AS cvg", "1D AS ep")
+    claims = rows.selectExpr("*", "1L AS rpt_cnt", "1L AS rptxcwop", "5.00 AS incurred")
+    combined = rebuild._combined(rows, claims, "incurred")
+    assert fixed_partitions(combined, "pol_pk") == [2 * VEHICLES] and plan_of(combined).count("Exchange") == 1
+
+    periods = spark.range(9).selectExpr(*(f"id % 3 AS {name}" for name in (*PERIOD_KEYS, *ATTRIBUTES)))
+    exhibit = rebuild._quarter_exhibit(rows, periods, ["PD"])
+    assert fixed_partitions(exhibit, "pol_pk") == [VEHICLES] and not re.search("Exchange.*yyyyqt", plan_of(exhibit))
