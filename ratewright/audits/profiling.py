@@ -13,6 +13,7 @@ from ratewright import codes
 from ratewright.functions.amounts import from_units, source_cents
 from ratewright.functions.expressions import each, exprs, literal, literals, named, one_of
 from ratewright.operators.reshape import union_all, unpivot_columns
+from ratewright.operators.sizing import reduce_by_key
 from ratewright.plans.book import Book
 from ratewright.sources import schemas
 from ratewright.study import STUDY, Study
@@ -96,15 +97,23 @@ def source_profile(spark: SparkSession, folder: str, study: Study = STUDY) -> Da
 def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Null, repeated, orphaned and missing vehicle keys in each table that hangs off the vehicle table.
 
-    Rows are reduced to distinct rows and then to keys, so all tables share one join with the vehicles.
+    All tables and the vehicles share one shuffle by key, after which rows are reduced to distinct rows and to keys.
     """
     book = Book(spark, folder, study)
     details = schemas.vehicle_detail_tables(study)
-    vehicles = book.table(schemas.VEHICLE_TABLE).selectExpr("veh_unit_pk", "true AS known")
-
-    def distinct_rows(position: int, name: str) -> DataFrame:
-        rows = book.table(name)
-        return rows.groupBy(*rows.columns).count().selectExpr("veh_unit_pk", f"{position} AS position", "count")
+    vehicles = book.table(schemas.VEHICLE_TABLE).select("veh_unit_pk")
+    numbered = [book.table(name).withColumn("position", F.lit(position)) for position, name in enumerate(details)]
+    # The vehicles' own rows are those without a position.
+    stacked = union_all([*numbered, vehicles.dropna()])
+
+    def count_keys(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*rows.columns)
+            .count()
+            .groupBy("position", "veh_unit_pk")
+            .agg(*exprs(rows="sum(count)", distinct_rows="count(*)"))
+            .selectExpr("*", *named(known="max(if(position IS NULL, rows, NULL)) OVER (PARTITION BY veh_unit_pk)"))
+        )
 
     figures = {
         "row_count": "sum(rows)",
@@ -115,12 +124,9 @@ def source_key_checks(spark: SparkSession, folder: str, study: Study = STUDY) ->
         "orphan_rows": "sum(rows) FILTER (WHERE veh_unit_pk IS NOT NULL AND known IS NULL)",
     }
     totals = (
-        union_all(distinct_rows(*numbered) for numbered in enumerate(details))
-        .groupBy("position", "veh_unit_pk")
-        .agg(*exprs(rows="sum(count)", distinct_rows="count(*)"))
-        .join(vehicles.hint("merge"), "veh_unit_pk", "left")
+        reduce_by_key(stacked, "veh_unit_pk", count_keys, fan_out=3)
         .groupBy("position")
-        .agg(*exprs(figures, present="count(known)"))
+        .agg(*exprs(figures, present="sum(known)"))
     )
     tables = vehicles.agg(*exprs(vehicles="count(*)")).selectExpr(
         "vehicles", f"posexplode(array({literals(details)})) AS (position, table_name)"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ratewright.audits.profiling import source_key_checks
 from ratewright.jobs import rebuild
 from ratewright.operators import compare, sizing
 from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
@@ -73,3 +74,7 @@ def test_a_rebuild_shuffles_the_long_tables_once_into_sized_tasks(spark, one_row
     periods = spark.range(9).selectExpr(*(f"id % 3 AS {name}" for name in (*PERIOD_KEYS, *ATTRIBUTES)))
     exhibit = rebuild._quarter_exhibit(rows, periods, ["PD"])
     assert fixed_partitions(exhibit, "pol_pk") == [VEHICLES] and not re.search("Exchange.*yyyyqt", plan_of(exhibit))
+
+
+def test_key_checks_get_tasks_for_the_rows_of_all_tables(spark, fleet, one_row_per_task):
+    assert fixed_partitions(source_key_checks(spark, fleet), "veh_unit_pk") == [3 * 2 * VEHICLES]
