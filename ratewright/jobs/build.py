@@ -12,7 +12,8 @@ from ratewright.functions.amounts import in_cents, publish
 from ratewright.functions.expressions import exprs, literal, named, one_of
 from ratewright.jobs.exhibits import EXHIBITS, run_checks
 from ratewright.operators.calendar import quarter_calendar
-from ratewright.operators.reshape import union_all
+from ratewright.operators.reshape import union_all, unpivot_columns
+from ratewright.operators.sizing import sized_tasks
 from ratewright.parallel import run_together
 from ratewright.plans.attributes import greatest_bi_limit
 from ratewright.plans.book import Book
@@ -48,7 +49,13 @@ def build(book: Book, output: str) -> dict[str, DataFrame]:
     before has stored, and does not start unless all of that was written.
     """
     check_landed(book)
-    spark, book = book.spark, book.variant()
+    book = book.variant()
+    with sized_tasks(book.spark, book.working_rows):
+        return _store_layers(book, output)
+
+
+def _store_layers(book: Book, output: str) -> dict[str, DataFrame]:
+    spark = book.spark
 
     def writers(**models: DataFrame) -> dict[str, partial]:
         return {name: partial(write_table, frame, output, name) for name, frame in models.items()}
@@ -73,16 +80,25 @@ def build(book: Book, output: str) -> dict[str, DataFrame]:
 
 
 def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, distinct vehicles and distinct terms of each table; null where it has no such key."""
+    """Rows, distinct vehicles and distinct terms of each table; null where it has no such key.
+
+    Keys are counted exactly as bits of 64-bit words, so neighbouring ones share a row in the shuffle.
+    """
     keys = {"vehicles": "veh_unit_pk", "terms": "pol_pk"}
-    rows = union_all(
-        table.selectExpr(
-            *named({key: key if key in table.columns else "bigint(NULL)" for key in keys.values()}, model=literal(name))
-        )
-        for name, table in models.items()
-    )
-    counts = rows.groupBy("model").agg(
-        *exprs({name: f"count(DISTINCT {key})" for name, key in keys.items()}, row_count="count(*)")
+
+    def cells(name: str, table: DataFrame) -> DataFrame:
+        present = {figure: key for figure, key in keys.items() if key in table.columns} or {"": "bigint(NULL)"}
+        stacked = unpivot_columns(table, named(model=literal(name)), present, "figure", "key")
+        return stacked.selectExpr("*", *named(word="shiftright(key, 6)"))
+
+    counts = (
+        union_all(cells(name, table) for name, table in models.items())
+        .groupBy("model", "figure", "word")
+        .agg(*exprs(rows="count(*)", bits="bit_or(shiftleft(1L, int(key & 63)))"))
+        .groupBy("model", "figure")
+        .agg(*exprs(rows="sum(rows)", found="sum(bit_count(bits))"))
+        .groupBy("model")
+        .agg(*exprs({name: f"max(if(figure = {literal(name)}, found, NULL))" for name in keys}, row_count="max(rows)"))
     )
     figures = {"row_count": "coalesce(row_count, 0)"}
     for figure, key in keys.items():

@@ -8,7 +8,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.sources.files import Location
+from ratewright.sources.files import PARQUET_CODEC, Location
 from ratewright.sources.schemas import (
     CLAIMS_SCHEMA,
     CLAIMS_TABLE,
@@ -64,7 +64,8 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     target, staging = Location(spark, path), Location(spark, f"{folder}/_writing-{name}-{attempt}")
     staging.create_temporary()
     try:
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet((staging / "rows").uri)
+        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet((staging / "rows").uri, compression=PARQUET_CODEC)
         earlier = Location(spark, f"{folder}/{EARLIER_VERSIONS}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{attempt}")
         if target.exists():
             target.move_to(earlier)

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from ratewright.audits.profiling import source_key_checks
-from ratewright.jobs import rebuild
+from ratewright.jobs import build, rebuild
 from ratewright.operators import compare, sizing
 from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.vehicles import PERIOD_KEYS
+from ratewright.sources.tables import write_table
 from tests.books import vehicle, write_book
 from tests.comparing import bag, frame_of, plan_of
 
@@ -78,3 +79,13 @@ def test_a_rebuild_shuffles_the_long_tables_once_into_sized_tasks(spark, one_row
 
 def test_key_checks_get_tasks_for_the_rows_of_all_tables(spark, fleet, one_row_per_task):
     assert fixed_partitions(source_key_checks(spark, fleet), "veh_unit_pk") == [3 * 2 * VEHICLES]
+
+
+def test_models_are_stored_compactly_and_their_keys_counted_exactly(spark, tmp_path):
+    keys = [None, 0, 0, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63)]
+    rows = frame_of(spark, "veh_unit_pk bigint, pol_pk bigint", [(key, None) for key in keys])
+    stored = write_table(rows, str(tmp_path), "both")
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+    described = build.describe_models(spark, {"both": stored, "empty": stored.limit(0), "neither": spark.range(3)})
+    assert "Expand" not in plan_of(described)
+    assert set(bag(described)) == {("both", 10, 8, 0), ("empty", 0, 0, 0), ("neither", 3, None, None)}
