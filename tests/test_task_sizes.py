@@ -9,6 +9,8 @@ from ratewright.jobs import build, rebuild
 from ratewright.operators import compare, sizing
 from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
 from ratewright.plans.attributes import ATTRIBUTES
+from ratewright.plans.book import Book
+from ratewright.plans.enrichment import Lookup
 from ratewright.plans.vehicles import PERIOD_KEYS
 from ratewright.sources.tables import write_table
 from tests.books import vehicle, write_book
@@ -89,3 +91,9 @@ def test_models_are_stored_compactly_and_their_keys_counted_exactly(spark, tmp_p
     described = build.describe_models(spark, {"both": stored, "empty": stored.limit(0), "neither": spark.range(3)})
     assert "Expand" not in plan_of(described)
     assert set(bag(described)) == {("both", 10, 8, 0), ("empty", 0, 0, 0), ("neither", 3, None, None)}
+
+
+def test_a_large_lookup_by_vehicle_adds_no_shuffle_of_the_vehicles(spark, fleet, as_if_large):
+    stacking = Lookup(frame_of(spark, "veh_unit_pk bigint, uim_stack string", [(1, "A"), (2, "B")]), ["veh_unit_pk"])
+    plain, enriched = (plan_of(Book(spark, fleet, lookups=lookups).period_totals) for lookups in ([], [stacking]))
+    assert enriched.count("Exchange") == plain.count("Exchange") + 1
