@@ -5,14 +5,17 @@ import re
 import pytest
 
 from ratewright.audits.profiling import source_key_checks
+from ratewright.incremental.exhibit_updates import QuarterExhibit
 from ratewright.jobs import build, rebuild
 from ratewright.operators import compare, sizing
 from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
 from ratewright.plans.attributes import ATTRIBUTES
-from ratewright.plans.book import Book
+from ratewright.plans.book import ROWS_PER_VEHICLE, Book
 from ratewright.plans.enrichment import Lookup
 from ratewright.plans.vehicles import PERIOD_KEYS
 from ratewright.sources.tables import write_table
+from ratewright.sources.versioned import VersionedTable
+from ratewright.study import STUDY
 from tests.books import vehicle, write_book
 from tests.comparing import bag, frame_of, plan_of
 
@@ -97,3 +100,22 @@ def test_a_large_lookup_by_vehicle_adds_no_shuffle_of_the_vehicles(spark, fleet,
     stacking = Lookup(frame_of(spark, "veh_unit_pk bigint, uim_stack string", [(1, "A"), (2, "B")]), ["veh_unit_pk"])
     plain, enriched = (plan_of(Book(spark, fleet, lookups=lookups).period_totals) for lookups in ([], [stacking]))
     assert enriched.count("Exchange") == plain.count("Exchange") + 1
+
+
+@pytest.fixture
+def partitions_of_batches(spark, monkeypatch, configure):
+    """The shuffle partitions with which each batch of a versioned table is written, at 50 vehicles per task."""
+    configure(sizing.TASK_ROWS_SETTING, str(50 * ROWS_PER_VEHICLE))
+    seen, apply = [], VersionedTable.apply
+
+    def recording(*arguments, **options):
+        seen.append(spark.conf.get(sizing.INITIAL_PARTITIONS_SETTING, None))
+        apply(*arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "apply", recording)
+    return seen
+
+
+def test_a_restatement_gets_tasks_for_its_vehicles(spark, fleet, tmp_path, partitions_of_batches):
+    QuarterExhibit(spark, str(tmp_path)).restate(Book(spark, fleet, STUDY.without_onlevel()), "first", 202103)
+    assert partitions_of_batches == ["12"]
