@@ -47,13 +47,14 @@ class TermExhibit:
 
     def load(self, book: Book) -> None:
         """Store the whole exhibit and what it was built from, unless that has been done."""
-        self.digests.apply(term_digests(book), FIRST_BUILD)
-        self.table.apply(book.exhibit1.selectExpr("*", *named(built_in=literal(FIRST_BUILD))), FIRST_BUILD)
+        with sized_tasks(book.spark, book.working_rows):
+            self.digests.apply(term_digests(book), FIRST_BUILD)
+            self.table.apply(book.exhibit1.selectExpr("*", *named(built_in=literal(FIRST_BUILD))), FIRST_BUILD)
 
     def catch_up(self, book: Book) -> None:
         """Merge the terms whose source rows differ from those last seen, which needs no list of changes."""
         differing = changed_rows(self.digests.read(), term_digests(book), ["pol_pk"], ["digest"])
-        with held(differing, "changed-terms") as changes:
+        with sized_tasks(book.spark, book.working_rows), held(differing, "changed-terms") as changes:
             if not changes.isEmpty():
                 batch = f"merge-{len(self.table.batches())}"
                 self.merge(book, changes, batch)
@@ -68,8 +69,8 @@ class TermExhibit:
         """
         if self.table.has(batch):
             return
-        of_changed_terms = KeyFilter(changes, ["pol_pk"], null_safe=True)
-        with held(of_changed_terms.apply(book.table(VEHICLE_TABLE)), "touched-vehicles") as vehicles:
+        touched = KeyFilter(changes, ["pol_pk"], null_safe=True).apply(book.table(VEHICLE_TABLE))
+        with sized_tasks(book.spark, book.working_rows), held(touched, "touched-vehicles") as vehicles:
             details = book.details_of(KeyFilter(vehicles, ["veh_unit_pk"]))
             rebuilt = book.variant(**{VEHICLE_TABLE: vehicles}, **details).exhibit1
             self.table.apply(rebuilt.selectExpr("*", *named(built_in=literal(str(batch)))), batch, touched=changes)

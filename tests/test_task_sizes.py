@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ratewright.audits.profiling import source_key_checks
-from ratewright.incremental.exhibit_updates import QuarterExhibit
+from ratewright.incremental.exhibit_updates import QuarterExhibit, TermExhibit
 from ratewright.jobs import build, rebuild
 from ratewright.operators import compare, sizing
 from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
@@ -119,3 +119,10 @@ def partitions_of_batches(spark, monkeypatch, configure):
 def test_a_restatement_gets_tasks_for_its_vehicles(spark, fleet, tmp_path, partitions_of_batches):
     QuarterExhibit(spark, str(tmp_path)).restate(Book(spark, fleet, STUDY.without_onlevel()), "first", 202103)
     assert partitions_of_batches == ["12"]
+
+
+def test_a_load_and_a_merge_get_tasks_for_their_vehicles(spark, fleet, tmp_path, partitions_of_batches):
+    book, exhibit = Book(spark, fleet, STUDY.without_onlevel()), TermExhibit(spark, str(tmp_path))
+    exhibit.load(book.variant(pol_vehicle=book.table("pol_vehicle").where("veh_unit_pk < 500")))
+    exhibit.catch_up(book)
+    assert partitions_of_batches == ["10", "10", "12", "12"] and exhibit.table.read().count() == VEHICLES // 2
