@@ -219,15 +219,15 @@ class Book:
 
     @cached_property
     def accqtr_premium(self) -> DataFrame:
-        earned = quarterly.earn_by_quarter(self.weighted, ["pol_num", "pol_pk"], self.study)
+        earned = quarterly.earn_by_quarter(self.weighted, ["pol_num", "pol_pk"], self.study, self.working_rows)
         dated = earned.selectExpr("*", *named(yyyy=year_of_quarter("yyyyqt")))
         keys = ("pol_num", "pol_pk", "yyyy", "yyyyqt")
         return quarterly.by_coverage(dated, keys, quarterly.premium_measures(self.study), self.study)
 
     @cached_property
     def _quarterly_sides(self) -> tuple[DataFrame, DataFrame]:
-        earned = quarterly.earn_by_quarter(self.weighted, ["pol_pk"], self.study)
-        return earned, quarterly.claims_by_quarter(self.term_claims, self.study)
+        earned = quarterly.earn_by_quarter(self.weighted, ["pol_pk"], self.study, self.working_rows)
+        return earned, quarterly.claims_by_quarter(self.term_claims, self.study, self.working_rows)
 
     @cached_property
     def experience(self) -> DataFrame:

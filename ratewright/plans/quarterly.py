@@ -16,6 +16,7 @@ from ratewright.functions.expressions import add_up, each, exprs, literal, named
 from ratewright.operators.calendar import split_by_quarter
 from ratewright.operators.joins import key_join
 from ratewright.operators.reshape import pivot_categories, unpivot_categories, wide_columns
+from ratewright.operators.sizing import partition_by
 from ratewright.plans.premium import period_sums
 from ratewright.study import Study
 
@@ -36,12 +37,13 @@ def slice_by_quarter(earning: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> DataFrame:
+def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study, rows: int = 0) -> DataFrame:
     """Exposure, earned premium and on-level premium of every coverage per key and quarter.
 
     Vehicles are first folded into their distinct earning periods. That leaves even the largest
     key no more rows than there are pairs of dates, so it is then safe to partition by key alone,
-    and slicing, summing and later joins on the key need no further shuffle.
+    and slicing, summing and later joins on the key need no further shuffle. The periods multiply
+    after that shuffle, so it is sized by the `rows` that they will become.
     """
     parts = [coverage.lower() for coverage in study.coverages]
     periods = (
@@ -50,7 +52,7 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
         .agg(*exprs(period_sums(parts, study)))
     )
     if keys:
-        periods = periods.repartition(*keys)
+        periods = partition_by(periods, keys, rows)
     sums = {}
     for part in parts:
         # Vehicles without the coverage add zero, even when their exposure is unknown.
@@ -61,10 +63,11 @@ def earn_by_quarter(weighted: DataFrame, keys: Sequence[str], study: Study) -> D
     return slice_by_quarter(periods, study).groupBy(*keys, "yyyyqt").agg(*exprs(sums))
 
 
-def claims_by_quarter(term_claims: DataFrame, study: Study) -> DataFrame:
-    """Claims per term and `claim_quarter` in wide form, partitioned by term."""
+def claims_by_quarter(term_claims: DataFrame, study: Study, rows: int = 0) -> DataFrame:
+    """Claims per term and `claim_quarter` in wide form, partitioned by term like premium of so many `rows`."""
     losses = term_claims.selectExpr("*", *named(cents_loss=to_cents(study.loss_basis), claim_quarter="yyyyqt"))
-    return pivot_categories(losses.repartition("pol_pk"), ["pol_pk", "claim_quarter"], CLAIM_MEASURES, study.coverages)
+    by_term = partition_by(losses, ["pol_pk"], rows)
+    return pivot_categories(by_term, ["pol_pk", "claim_quarter"], CLAIM_MEASURES, study.coverages)
 
 
 def with_claims(earned: DataFrame, claimed: DataFrame, study: Study) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ratewright.analytics.loss_ratios import loss_ratio_cube
 from ratewright.audits.profiling import source_key_checks
 from ratewright.incremental.exhibit_updates import QuarterExhibit, TermExhibit
 from ratewright.jobs import build, rebuild
@@ -126,3 +127,7 @@ def test_a_load_and_a_merge_get_tasks_for_their_vehicles(spark, fleet, tmp_path,
     exhibit.load(book.variant(pol_vehicle=book.table("pol_vehicle").where("veh_unit_pk < 500")))
     exhibit.catch_up(book)
     assert partitions_of_batches == ["10", "10", "12", "12"] and exhibit.table.read().count() == VEHICLES // 2
+
+
+def test_premium_and_claims_of_the_cube_get_the_same_tasks_for_their_quarters(spark, fleet, one_row_per_task):
+    assert fixed_partitions(loss_ratio_cube(spark, fleet), "pol_pk") == [ROWS_PER_VEHICLE * VEHICLES] * 2
