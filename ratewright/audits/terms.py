@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.expressions import exprs, named
 from ratewright.operators.intervals import interval_join
 from ratewright.operators.reshape import unpivot_columns
+from ratewright.operators.sizing import reduce_by_key
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.book import Book
 from ratewright.plans.vehicles import term_spans
@@ -44,7 +45,11 @@ def overlapping_terms(spark: SparkSession, folder: str, study: Study = STUDY) ->
 
 def attribute_conflicts(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Terms whose vehicles disagree on an attribute, of which the exhibits show only the greatest value."""
-    vehicles = Book(spark, folder, study).scoped.where("pol_pk IS NOT NULL")
+    vehicles = Book(spark, folder, study).scoped.where("pol_pk IS NOT NULL").select("pol_pk", *SOURCE_ATTRIBUTES)
+    return reduce_by_key(vehicles, "pol_pk", _conflicts, fan_out=len(SOURCE_ATTRIBUTES))
+
+
+def _conflicts(vehicles: DataFrame) -> DataFrame:
     cells = unpivot_columns(vehicles, ["pol_pk"], {name: name for name in SOURCE_ATTRIBUTES}, "attribute", "value")
     return (
         cells.groupBy("pol_pk", "attribute", "value")

@@ -6,6 +6,7 @@ import pytest
 
 from ratewright.analytics.loss_ratios import loss_ratio_cube
 from ratewright.audits.profiling import source_key_checks
+from ratewright.audits.terms import attribute_conflicts
 from ratewright.incremental.exhibit_updates import QuarterExhibit, TermExhibit
 from ratewright.jobs import build, rebuild
 from ratewright.operators import compare, sizing
@@ -131,3 +132,8 @@ def test_a_load_and_a_merge_get_tasks_for_their_vehicles(spark, fleet, tmp_path,
 
 def test_premium_and_claims_of_the_cube_get_the_same_tasks_for_their_quarters(spark, fleet, one_row_per_task):
     assert fixed_partitions(loss_ratio_cube(spark, fleet), "pol_pk") == [ROWS_PER_VEHICLE * VEHICLES] * 2
+
+
+def test_vehicles_are_shuffled_once_and_before_their_attributes_become_rows(spark, fleet, one_row_per_task):
+    conflicts = attribute_conflicts(spark, fleet)
+    assert fixed_partitions(conflicts, "pol_pk") == [12 * VEHICLES] and plan_of(conflicts).count("Exchange") == 1
