@@ -10,6 +10,7 @@ from ratewright.functions.expressions import each, exprs, named
 from ratewright.operators.calendar import quarter_calendar
 from ratewright.operators.joins import repeat_rows, salted_join
 from ratewright.operators.reshape import pivot_categories
+from ratewright.operators.sizing import reduce_by_key
 from ratewright.plans import attributes
 from ratewright.plans.book import VEHICLE_KEYS, Book
 from ratewright.plans.quarterly import slice_by_quarter
@@ -51,8 +52,8 @@ def bi_limit(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFram
 
 def onlevel_long(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The on-level premium tables as one, summed per vehicle and tagged by table."""
-    rows = Book(spark, folder, study).onlevel_rows
-    return publish(rows.groupBy("veh_unit_pk", "cvg").agg(*exprs(each("sum({})", ["cents_ol_prmm"]))))
+    rows, sums = Book(spark, folder, study).onlevel_rows, exprs(each("sum({})", ["cents_ol_prmm"]))
+    return publish(reduce_by_key(rows, "veh_unit_pk", lambda part: part.groupBy("veh_unit_pk", "cvg").agg(*sums)))
 
 
 def onlevel_premium(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:

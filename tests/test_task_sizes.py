@@ -14,6 +14,7 @@ from ratewright.operators.joins import HOT_KEY_ROWS_SETTING
 from ratewright.plans.attributes import ATTRIBUTES
 from ratewright.plans.book import ROWS_PER_VEHICLE, Book
 from ratewright.plans.enrichment import Lookup
+from ratewright.plans.models import onlevel_long
 from ratewright.plans.vehicles import PERIOD_KEYS
 from ratewright.sources.tables import write_table
 from ratewright.sources.versioned import VersionedTable
@@ -137,3 +138,9 @@ def test_premium_and_claims_of_the_cube_get_the_same_tasks_for_their_quarters(sp
 def test_vehicles_are_shuffled_once_and_before_their_attributes_become_rows(spark, fleet, one_row_per_task):
     conflicts = attribute_conflicts(spark, fleet)
     assert fixed_partitions(conflicts, "pol_pk") == [12 * VEHICLES] and plan_of(conflicts).count("Exchange") == 1
+
+
+def test_onlevel_rows_are_summed_only_in_sized_tasks(spark, fleet, one_row_per_task):
+    long = onlevel_long(spark, fleet)
+    assert fixed_partitions(long, "veh_unit_pk") == [VEHICLES]
+    assert "Aggregate" not in plan_of(long).partition("Exchange")[2]
