@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ratewright.llm.workspace import Store
 
 TILE_SIDE = 64
+PARITY_WORDS = 64
+# A sieve is broadcast, so it stops growing at this size. Beyond that it lets more rows through.
+SIEVE_KEYS_PER_WORD, SIEVE_WORDS = 8, 1 << 20
 
 
 class LinkTest(NamedTuple):
@@ -34,6 +37,19 @@ def summed_up(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return frame.groupBy(key, F.hash(key).alias("spread")).agg(*aggregates).drop("spread")
 
 
+def sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose `key`, a 64-bit hash, is in the stored frame `wanted`, and a few others: a Bloom filter.
+
+    A join in which few rows find a partner then need not shuffle and sort the rest.
+    """
+    words = min(1 << (wanted.count() // SIEVE_KEYS_PER_WORD).bit_length(), SIEVE_WORDS)
+    word = F.col(key).bitwiseAND(words - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key} >>> {shift}))" for shift in (40, 46, 52, 58)))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes).drop(*sieve.columns)
+
+
 def union_find(links: DataFrame, store: Store) -> DataFrame:
     """For stored links (`a`, `b`), give each `node` the smallest one of its component as `root`. Roots get no row.
 
@@ -60,10 +76,13 @@ def union_find(links: DataFrame, store: Store) -> DataFrame:
     return edges.select("node", F.col("parent").alias("root"))
 
 
-def shared_buckets(postings: DataFrame, store: Store) -> DataFrame:
-    """The postings whose `bucket` holds more than one, with their number as `bucket_size`."""
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return postings.join(store(sizes), "bucket")
+def shared_buckets(postings: DataFrame, store: Store, are_rare: bool = False) -> DataFrame:
+    """The postings whose `bucket` holds more than one, with their number as `bucket_size`.
+
+    If such postings `are_rare`, the others are sieved out ahead of the join. The result is the same.
+    """
+    sizes = store(postings.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
+    return (sieved(postings, "bucket", sizes) if are_rare else postings).join(sizes, "bucket")
 
 
 def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: Store) -> DataFrame:
@@ -96,10 +115,12 @@ def _verified(pairs: DataFrame, items: DataFrame, test: LinkTest, store: Store)
     for end in ("a", "b"):
         side = items.select("node", "summary", "content").toDF(end, f"summary_{end}", f"content_{end}")
         pairs = pairs.join(side.hint("merge"), end)
+    # The difference of two similar sets is small, and so quicker to build than their intersection.
+    shared = "size(set_a) - size(array_except(set_a, set_b))"
     sizes = (
         pairs.where(test.may_link(F.col("summary_a"), F.col("summary_b")))
         .select("a", "b", *(test.shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in ("a", "b")))
-        .selectExpr("a", "b", "size(array_intersect(set_a, set_b)) AS shared", "size(set_a) + size(set_b) AS total")
+        .selectExpr("a", "b", f"{shared} AS shared", "size(set_a) + size(set_b) AS total")
     )
     return store(sizes).where(f"100L * shared >= {test.min_percent}L * (total - shared)").select("a", "b")
 
@@ -161,14 +182,12 @@ def _unsettled_pairs(spokes: DataFrame, roots: DataFrame, items: DataFrame, test
 
 def _parity_sketches(items: DataFrame, test: LinkTest) -> DataFrame:
     """Each node's `parity`: the number of its shingles, and 64 words in which each of them has flipped one bit."""
-
-    def dealt(shingles: str, shift: int) -> str:
-        return f"transform(sequence(0, 7), pile -> filter({shingles}, s -> (shiftright(s, {shift}) & 7) = pile))"
-
-    piles = f"flatten(transform({dealt('shingles', 9)}, eighth -> {dealt('eighth', 6)}))"
-    words = f"transform({piles}, own -> aggregate(own, 0L, (word, s) -> word ^ shiftleft(1L, int(s & 63))))"
-    sets = items.select("node", test.shingles(F.col("content")).alias("shingles"))
-    return sets.selectExpr("node", f"struct(bigint(size(shingles)) AS shingles, {words} AS words) AS parity")
+    shingles = items.select("node", F.explode(test.shingles(F.col("content"))).alias("shingle"))
+    words = shingles.groupBy("node", F.expr(f"int((shingle >> 6) & {PARITY_WORDS - 1}) AS index")).agg(
+        F.count("*").alias("shingles"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS word")
+    )
+    in_order = ", ".join(f"bit_or(if(index = {index}, word, 0L))" for index in range(PARITY_WORDS))
+    return words.groupBy("node").agg(F.expr(f"struct(sum(shingles) AS shingles, array({in_order}) AS words) AS parity"))
 
 
 def _parities_allow(one: Column, other: Column, min_percent: int) -> Column:

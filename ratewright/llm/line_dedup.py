@@ -17,21 +17,24 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, summed_up
+from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, sieved, summed_up
 from ratewright.llm.documents import texts_of
 from ratewright.llm.workspace import Store, workspace
+from ratewright.session import configured
 from ratewright.sources.scratch import materialize
 
 BLANKS = " \t\r\f\v"
 # Two 64-bit hashes identify a line's text.
 FINGERPRINT = ["hash_1", "hash_2"]
 # Characters are sliced in an encoding of fixed width, where a shingle is found without scanning up to it.
-CHARACTERS, CHARACTER_BYTES = "coalesce(encode(line, 'UTF-16LE'), X'')", 2
+ENCODING, CHARACTER_BYTES = "UTF-16LE", 2
 # As many shingles to a row as leave each generated method small enough for the JVM to compile.
-SIGNATURE_ROW = [f"shingle_{index}" for index in range(24)]
+SIGNATURE_ROW = [f"shingle_{index}" for index in range(48)]
 BITMAP_ROW = SIGNATURE_ROW[:16]
 BITMAP = [f"word_{index}" for index in range(16)]
 BITMAP_BITS = 64 * len(BITMAP)
+# A check for overflow costs more than the arithmetic on a shingle. A frame keeps the rule under which it was defined.
+UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     texts = texts_of(docs)
-    with workspace(docs.sparkSession, "line-dedup") as store:
+    with workspace(docs.sparkSession, "line-dedup", dictionaries=False) as store:
         removals = materialize(_removals(texts, matching, store), "removed-lines")
     text, removed = F.col("row.text"), F.col("removed_lines")
 
@@ -81,15 +84,15 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    kept_text = F.when(removed.isNull(), text).otherwise(_computed_once(F.split(text, "\n"), without_removed))
+    kept_text = F.when(removed.isNull(), text).otherwise(_computed_once(F.col("lines"), without_removed))
     return (
         texts.select("doc_key", "row")
         .join(removals.hint("merge"), "doc_key", "left")
+        .withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
         .select(
             "doc_key.doc_id",
             "row",
-            F.coalesce(breaks + 1, F.lit(1)).cast("long").alias("n_lines"),
+            F.size("lines").cast("long").alias("n_lines"),
             kept_text.alias("kept_text"),
             F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
         )
@@ -107,11 +110,11 @@ def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFra
     distinct = lines.groupBy(*FINGERPRINT).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     # The numbers are read back from storage wherever they are used, so a rerun task cannot change them.
     nodes = store(_bands(distinct, matching).withColumn("node", F.monotonically_increasing_id()))
-    members = store(shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")), store))
+    members = store(shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")), store, are_rare=True))
 
     candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
-    suspects = nodes.drop("bands").join(candidates, "node", "left").where("is_candidate OR copies > 1")
-    places = lines.join(suspects, FINGERPRINT)
+    suspects = store(nodes.drop("bands").join(candidates, "node", "left").where("is_candidate OR copies > 1"))
+    places = sieved(lines, FINGERPRINT[0], suspects).join(suspects, FINGERPRINT)
     places = store(places.selectExpr("node", "place", "if(is_candidate, line, NULL) AS line"))
 
     candidate_lines = places.where("line IS NOT NULL").groupBy("node").agg(F.first("line").alias("line"))
@@ -139,6 +142,10 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _characters(line: Column) -> Column:
+    return F.coalesce(F.encode(line, ENCODING), F.lit(b""))
+
+
 def _starts(characters: Column, matching: LineMatching, step: int = 1) -> Column:
     """Byte positions of every `step`-th shingle of a line. A line that is too short is its own only shingle."""
     return F.sequence(F.lit(1), _last_start(characters, matching), F.lit(CHARACTER_BYTES * step))
@@ -148,12 +155,12 @@ def _last_start(characters: Column, matching: LineMatching) -> Column:
     return F.greatest(F.length(characters) - matching.shingle_bytes + 1, F.lit(1))
 
 
-def _shingle_set(matching: LineMatching, characters: Column) -> Column:
-    def hashes(line: Column) -> Column:
-        starts = _starts(line, matching)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, matching.shingle_bytes)))
+def _shingle_set(matching: LineMatching, line: Column) -> Column:
+    def hashes(characters: Column) -> Column:
+        starts = _starts(characters, matching)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, matching.shingle_bytes)))
 
-    return F.array_distinct(_computed_once(characters, hashes))
+    return F.array_distinct(_computed_once(_characters(line), hashes))
 
 
 def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, columns: list[str]) -> DataFrame:
@@ -164,13 +171,14 @@ def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, col
     characters = F.col("characters")
     starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(columns))]
     hashes = [f"hash(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
-    return (
-        lines.select(*keys, F.expr(CHARACTERS).alias("characters"))
-        .withColumn("last", _last_start(characters, matching))
-        .withColumn("start", F.explode(_starts(characters, matching, len(columns))))
-        .selectExpr(*keys, *hashes)
-        .toDF(*keys, *columns)
-    )
+    with configured(lines.sparkSession, UNCHECKED_ARITHMETIC):
+        return (
+            lines.select(*keys, _characters(F.col("line")).alias("characters"))
+            .withColumn("last", _last_start(characters, matching))
+            .withColumn("start", F.explode(_starts(characters, matching, len(columns))))
+            .selectExpr(*keys, *hashes)
+            .toDF(*keys, *columns)
+        )
 
 
 def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
@@ -182,16 +190,17 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     keys, length = [*FINGERPRINT, "copies"], matching.bands * matching.band_rows
     draw = random.Random(0)
     factors = [draw.getrandbits(32) | 1 for _ in range(length)]
-    # No product overflows a long, and the shift keeps its lowest 32 bits.
-    permuted = [[f"shiftleft({name} * {factor}L, 32)" for name in SIGNATURE_ROW] for factor in factors]
+    permuted = [[f"{name} * int({factor})" for name in SIGNATURE_ROW] for factor in factors]
     minima = [f"min(least({', '.join(hashes)}))" for hashes in permuted]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
     rows = _shingle_rows(distinct, keys, matching, SIGNATURE_ROW)
-    return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+    # The factors and products are meant to wrap around at 32 bits.
+    with configured(distinct.sparkSession, UNCHECKED_ARITHMETIC):
+        return rows.groupBy(*keys).agg(F.expr(f"array({', '.join(bands)}) AS bands"))
 
 
 def _summarized(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's characters as `content`, and as `summary` a bitmap of its shingles with its `leeway`."""
+    """Each line's text as `content`, and as `summary` a bitmap of its shingles with its `leeway`."""
 
     def word(index: int) -> Column:
         # A shift takes the lowest six bits of its count; the top four of the hash choose the word.
@@ -202,7 +211,7 @@ def _summarized(lines: DataFrame, matching: LineMatching) -> DataFrame:
     bitmaps = rows.groupBy("node").agg(*map(word, range(len(BITMAP))))
     bitmaps = bitmaps.withColumn("set_bits", sum(F.bit_count(name) for name in BITMAP))
     summary = F.struct(*BITMAP, _leeway(F.col("set_bits"), matching).alias("leeway"))
-    return lines.join(bitmaps, "node").select("node", F.expr(CHARACTERS).alias("content"), summary.alias("summary"))
+    return lines.join(bitmaps, "node").select("node", F.col("line").alias("content"), summary.alias("summary"))
 
 
 def _leeway(set_bits: Column, matching: LineMatching) -> Column:

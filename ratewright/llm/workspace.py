@@ -18,18 +18,20 @@ ROW_GROUP_BYTES = 16 << 20
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+def workspace(spark: SparkSession, purpose: str, dictionaries: bool = True) -> Iterator[Store]:
     """Yield a function that writes a frame to shared storage and returns a scan of it.
 
     A stored step survives the loss of any executor, so its shuffle files are released at once. All
     steps are removed when the block ends; a result that must outlive it goes through `materialize`.
+    Steps whose values seldom repeat, such as hashes, are written faster without Parquet's `dictionaries`.
     """
     folder = scratch_folder(spark, purpose)
     steps = itertools.count()
+    options = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.enable.dictionary": dictionaries}
 
     def store(frame: DataFrame) -> DataFrame:
         path = f"{folder}/step-{next(steps)}"
-        frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        frame.write.options(**options).parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, union_find
+from ratewright.llm.components import LinkTest, link_buckets, shared_buckets, sieved, union_find
 from ratewright.llm.workspace import workspace
 from ratewright.sources.files import Location
 from tests.llm.corpora import components
@@ -37,6 +37,22 @@ def test_a_large_bucket_loses_no_link_that_bypasses_its_hub(spark, store):
     assert set(roots.values()) == {0, 50, 100}
 
 
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).withColumn("key", F.xxhash64(F.col("id") % 10_000))
+    passed = sieved(rows, "key", rows.where("id % 10 = 0"))
+    ids = [row.id for row in passed.collect()]
+    assert passed.columns == rows.columns and len(ids) < 3_000
+    assert sorted(n for n in ids if n % 10 == 0) == list(range(0, 20_000, 10))
+    assert sieved(rows, "key", rows.where("id < 0")).isEmpty()
+
+
+def test_an_overfull_sieve_changes_no_shared_bucket(spark, store, monkeypatch):
+    monkeypatch.setattr("ratewright.llm.components.SIEVE_WORDS", 2)
+    postings = spark.range(1000).selectExpr("id AS node", "xxhash64(id % 800) AS bucket")
+    found = shared_buckets(postings, store, are_rare=True).select("node", "bucket_size").collect()
+    assert sorted(found) == [(node, 2) for node in range(1000) if node % 800 < 200]
+
+
 def test_a_workspace_removes_its_steps_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), workspace(spark, "test") as store:
         files = store(spark.range(3)).inputFiles()

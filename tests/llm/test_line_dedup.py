@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from ratewright.llm.line_dedup import BLANKS, dedup_lines, without_repeated_lines
+from ratewright.llm.line_dedup import BLANKS, LineMatching, _bands, dedup_lines, without_repeated_lines
 from tests.llm.corpora import components, documents, edited, prose, windows
 
 
@@ -56,6 +56,19 @@ def test_near_copies_of_short_lines_are_found_at_the_threshold(spark):
     assert len(removed) >= 0.99 * len(expected)
 
 
+def test_signatures_need_no_overflow_checks_and_the_session_keeps_its_own(spark, configure, capsys):
+    configure("spark.sql.ansi.enabled", "true")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [(0, 0, prose(1, 40), 1), (1, 1, "ha " * 9, 1), (2, 2, "ha " * 500, 1)]
+    signed = _bands(spark.createDataFrame(rows, "hash_1 long, hash_2 long, line string, copies long"), LineMatching())
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    signed.explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("hashUnsafeBytes") > 0 and code.count("multiplyExact") == 0
+    bands = {row.hash_1: set(row.bands) for row in signed.collect()}
+    assert len(bands[0]) == 10 and bands[1] == bands[2] and not bands[0] & bands[1]
+
+
 def test_documents_keep_their_columns_and_only_emptied_ones_go(spark):
     rows = [(1, "first line\nfirst line\nsecond"), (2, "second\n\nfirst line"), (3, None), (4, "")]
     docs = documents(spark, [*rows, (5, "second\n" + "\n" * 200_000 + "last")])
