@@ -20,13 +20,18 @@ PARITY_WORDS = 64
 SIEVE_KEYS_PER_WORD, SIEVE_WORDS = 8, 1 << 20
 
 
+def _as_stored(rows: DataFrame, contents: list[str]) -> DataFrame:
+    return rows
+
+
 class LinkTest(NamedTuple):
     """Two nodes link if the Jaccard similarity of their shingles is at least `min_percent`."""
 
     may_link: Callable[[Column, Column], Column]  # a cheap test of two summaries, passed by all true links
-    shingles: Callable[[Column], Column]  # the distinct shingles of a content
+    shingles: Callable[[Column], Column]  # the distinct shingles of an unpacked content
     min_percent: int
     is_coarse: bool = False  # whether `may_link` also passes pairs well under the threshold
+    unpack: Callable[[DataFrame, list[str]], DataFrame] = _as_stored  # expands the named columns of compact contents
 
 
 def summed_up(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -105,8 +110,9 @@ def link_buckets(members: DataFrame, items: DataFrame, test: LinkTest, store: St
 
     # These pairs are many among few nodes, so each node's shingles are worked out once, beforehand.
     involved = items.join(unsettled.selectExpr("explode(array(a, b)) AS node").distinct(), "node")
-    involved = store(involved.withColumn("content", test.shingles(F.col("content"))))
-    late_links = _verified(unsettled, involved, test._replace(shingles=lambda content: content), store)
+    involved = store(test.unpack(involved, ["content"]).withColumn("content", test.shingles(F.col("content"))))
+    on_sets = test._replace(shingles=lambda content: content, unpack=_as_stored)
+    late_links = _verified(unsettled, involved, on_sets, store)
     return roots if late_links.isEmpty() else union_find(late_links.union(roots), store)
 
 
@@ -115,10 +121,12 @@ def _verified(pairs: DataFrame, items: DataFrame, test: LinkTest, store: Store)
     for end in ("a", "b"):
         side = items.select("node", "summary", "content").toDF(end, f"summary_{end}", f"content_{end}")
         pairs = pairs.join(side.hint("merge"), end)
+    contents = ["content_a", "content_b"]
+    plausible = pairs.where(test.may_link(F.col("summary_a"), F.col("summary_b"))).select("a", "b", *contents)
     # The difference of two similar sets is small, and so quicker to build than their intersection.
     shared = "size(set_a) - size(array_except(set_a, set_b))"
     sizes = (
-        pairs.where(test.may_link(F.col("summary_a"), F.col("summary_b")))
+        test.unpack(plausible, contents)
         .select("a", "b", *(test.shingles(F.col(f"content_{end}")).alias(f"set_{end}") for end in ("a", "b")))
         .selectExpr("a", "b", f"{shared} AS shared", "size(set_a) + size(set_b) AS total")
     )
@@ -182,7 +190,8 @@ def _unsettled_pairs(spokes: DataFrame, roots: DataFrame, items: DataFrame, test
 
 def _parity_sketches(items: DataFrame, test: LinkTest) -> DataFrame:
     """Each node's `parity`: the number of its shingles, and 64 words in which each of them has flipped one bit."""
-    shingles = items.select("node", F.explode(test.shingles(F.col("content"))).alias("shingle"))
+    contents = test.unpack(items.select("node", "content"), ["content"])
+    shingles = contents.select("node", F.explode(test.shingles(F.col("content"))).alias("shingle"))
     words = shingles.groupBy("node", F.expr(f"int((shingle >> 6) & {PARITY_WORDS - 1}) AS index")).agg(
         F.count("*").alias("shingles"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS word")
     )

@@ -28,13 +28,24 @@ BLANKS = " \t\r\f\v"
 FINGERPRINT = ["hash_1", "hash_2"]
 # Characters are sliced in an encoding of fixed width, where a shingle is found without scanning up to it.
 ENCODING, CHARACTER_BYTES = "UTF-16LE", 2
-# As many shingles to a row as leave each generated method small enough for the JVM to compile.
-SIGNATURE_ROW = [f"shingle_{index}" for index in range(48)]
+# Wider rows are slower, since the code for a row grows with its shingles times the length of the signature.
+SIGNATURE_ROW = [f"shingle_{index}" for index in range(32)]
 BITMAP_ROW = SIGNATURE_ROW[:16]
+LIST_ROW_SHINGLES = 16
 BITMAP = [f"word_{index}" for index in range(16)]
 BITMAP_BITS = 64 * len(BITMAP)
 # A check for overflow costs more than the arithmetic on a shingle. A frame keeps the rule under which it was defined.
 UNCHECKED_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
+STEP_SETTINGS = {
+    # Most steps see only the lines that repeat. They get a task per 8 MB, not per core, and at that size join unsorted.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Documents are long, and a small batch of them stays in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+# Nearly every bucket holds one line, so a second hash table for frequent keys would only add a lookup.
+MOSTLY_UNIQUE_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -75,8 +86,8 @@ def without_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatchin
 
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    texts = texts_of(docs)
-    with workspace(docs.sparkSession, "line-dedup", dictionaries=False) as store:
+    spark, texts = docs.sparkSession, texts_of(docs)
+    with configured(spark, STEP_SETTINGS), workspace(spark, "line-dedup", dictionaries=False) as store:
         removals = materialize(_removals(texts, matching, store), "removed-lines")
     text, removed = F.col("row.text"), F.col("removed_lines")
 
@@ -87,7 +98,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     kept_text = F.when(removed.isNull(), text).otherwise(_computed_once(F.col("lines"), without_removed))
     return (
         texts.select("doc_key", "row")
-        .join(removals.hint("merge"), "doc_key", "left")
+        .join(removals.hint("shuffle_hash"), "doc_key", "left")
         .withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
         .select(
             "doc_key.doc_id",
@@ -108,18 +119,24 @@ def _removals(texts: DataFrame, matching: LineMatching, store: Store) -> DataFra
     """`doc_key` and `removed_lines` of the documents that lose a line."""
     lines = _lines(texts)
     distinct = lines.groupBy(*FINGERPRINT).agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    # Parquet is quicker with plain columns than with an array.
+    bands = {f"band_{band}": F.col("bands")[band] for band in range(matching.bands)}
+    signed = _bands(distinct, matching).withColumns(bands).drop("bands")
     # The numbers are read back from storage wherever they are used, so a rerun task cannot change them.
-    nodes = store(_bands(distinct, matching).withColumn("node", F.monotonically_increasing_id()))
-    members = store(shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")), store, are_rare=True))
+    nodes = store(signed.withColumn("node", F.monotonically_increasing_id()))
+    postings = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    with configured(texts.sparkSession, MOSTLY_UNIQUE_KEYS):
+        members = store(shared_buckets(postings, store, are_rare=True))
 
     candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
-    suspects = store(nodes.drop("bands").join(candidates, "node", "left").where("is_candidate OR copies > 1"))
+    suspects = store(nodes.drop(*bands).join(candidates, "node", "left").where("is_candidate OR copies > 1"))
     places = sieved(lines, FINGERPRINT[0], suspects).join(suspects, FINGERPRINT)
     places = store(places.selectExpr("node", "place", "if(is_candidate, line, NULL) AS line"))
 
     candidate_lines = places.where("line IS NOT NULL").groupBy("node").agg(F.first("line").alias("line"))
     items = store(_summarized(candidate_lines, matching))
-    test = LinkTest(_may_match, partial(_shingle_set, matching), matching.min_percent, is_coarse=True)
+    unpack = partial(_shingle_lists, matching=matching)
+    test = LinkTest(_may_match, F.array_distinct, matching.min_percent, is_coarse=True, unpack=unpack)
     roots = link_buckets(members, items, test, store)
 
     grouped = store(places.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
@@ -146,21 +163,45 @@ def _characters(line: Column) -> Column:
     return F.coalesce(F.encode(line, ENCODING), F.lit(b""))
 
 
-def _starts(characters: Column, matching: LineMatching, step: int = 1) -> Column:
-    """Byte positions of every `step`-th shingle of a line. A line that is too short is its own only shingle."""
-    return F.sequence(F.lit(1), _last_start(characters, matching), F.lit(CHARACTER_BYTES * step))
+def _starts(last: Column, step: int) -> Column:
+    """Byte positions of every `step`-th shingle of a line, up to the `last`."""
+    return F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES * step))
 
 
 def _last_start(characters: Column, matching: LineMatching) -> Column:
+    """A line that is too short is its own only shingle."""
     return F.greatest(F.length(characters) - matching.shingle_bytes + 1, F.lit(1))
 
 
-def _shingle_set(matching: LineMatching, line: Column) -> Column:
-    def hashes(characters: Column) -> Column:
-        starts = _starts(characters, matching)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, matching.shingle_bytes)))
+def _shingles(characters: str, last: str, matching: LineMatching, count: int) -> list[str]:
+    """SQL for `count` shingles from the column `start` on. The last shingle stands in for those beyond it."""
+    starts = [f"least(start + {CHARACTER_BYTES * index}, {last})" for index in range(count)]
+    return [f"substring({characters}, {start}, {matching.shingle_bytes})" for start in starts]
 
-    return F.array_distinct(_computed_once(_characters(line), hashes))
+
+def _shingle_lists(rows: DataFrame, lines: list[str], matching: LineMatching) -> DataFrame:
+    """Replace the columns `lines` by the 64-bit hashes of their shingles, with repeats. The others identify a row.
+
+    Spark interprets a function over an array, so it is quicker to hash in wide rows and gather those.
+    The rows are first partitioned by their leading key, so that no shingle is shuffled.
+    """
+    keys = [name for name in rows.columns if name not in lines]
+    lasts = {f"last_{name}": _last_start(F.col(name), matching) for name in lines}
+
+    def hashed(name: str, last: str) -> Column:
+        hashes = [f"xxhash64({shingle})" for shingle in _shingles(name, last, matching, LIST_ROW_SHINGLES)]
+        return F.expr(f"array({', '.join(hashes)}) AS {name}")
+
+    with configured(rows.sparkSession, UNCHECKED_ARITHMETIC):
+        return (
+            rows.repartition(keys[0])
+            .withColumns({name: _characters(F.col(name)) for name in lines})
+            .withColumns(lasts)
+            .withColumn("start", F.explode(_starts(reduce(F.greatest, map(F.col, lasts)), LIST_ROW_SHINGLES)))
+            .select(*keys, *map(hashed, lines, lasts))
+            .groupBy(*keys)
+            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lines))
+        )
 
 
 def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, columns: list[str]) -> DataFrame:
@@ -168,14 +209,12 @@ def _shingle_rows(lines: DataFrame, keys: list[str], matching: LineMatching, col
 
     Rows stay inside generated code, unlike arrays, and wide rows spare an aggregate most of its lookups.
     """
-    characters = F.col("characters")
-    starts = [f"least(start + {CHARACTER_BYTES * index}, last)" for index in range(len(columns))]
-    hashes = [f"hash(substring(characters, {start}, {matching.shingle_bytes}))" for start in starts]
+    hashes = [f"hash({shingle})" for shingle in _shingles("characters", "last", matching, len(columns))]
     with configured(lines.sparkSession, UNCHECKED_ARITHMETIC):
         return (
             lines.select(*keys, _characters(F.col("line")).alias("characters"))
-            .withColumn("last", _last_start(characters, matching))
-            .withColumn("start", F.explode(_starts(characters, matching, len(columns))))
+            .withColumn("last", _last_start(F.col("characters"), matching))
+            .withColumn("start", F.explode(_starts(F.col("last"), len(columns))))
             .selectExpr(*keys, *hashes)
             .toDF(*keys, *columns)
         )

@@ -1,7 +1,11 @@
 """Fuzzy line dedup against a comparison of all pairs of lines."""
 
+import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from ratewright.llm import line_dedup
 from ratewright.llm.line_dedup import BLANKS, LineMatching, _bands, dedup_lines, without_repeated_lines
 from tests.llm.corpora import components, documents, edited, prose, windows
 
@@ -69,6 +73,41 @@ def test_signatures_need_no_overflow_checks_and_the_session_keeps_its_own(spark,
     assert len(bands[0]) == 10 and bands[1] == bands[2] and not bands[0] & bands[1]
 
 
+def test_signature_code_stays_small_and_the_width_of_a_row_changes_no_band(spark, configure, capsys, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [(length, 0, prose(length, 60)[:length], 1) for length in range(1, 120)]
+    lines = spark.createDataFrame(rows, "hash_1 long, hash_2 long, line string, copies long")
+    signed = _bands(lines, LineMatching())
+    signed.explain("codegen")
+    products = set(re.findall(r"expr_\d+_\d+ \* -?\d+", capsys.readouterr().out))
+    assert 0 < len(products) <= 1280
+    monkeypatch.setattr(line_dedup, "SIGNATURE_ROW", line_dedup.SIGNATURE_ROW[:2])
+    assert sorted(signed.collect()) == sorted(_bands(lines, LineMatching()).collect())
+
+
+def test_shingles_are_listed_whole_in_generated_code_and_never_shuffled(spark, capsys):
+    lengths = [1, 7, 8, 9, 22, 23, 24, 25, 39, 40, 500]
+    rows = [(a, (b / 2,), prose(a, 200)[:a], prose(b, 200)[:b]) for a in lengths for b in lengths]
+    pairs = spark.createDataFrame(rows, "node long, summary struct<leeway: double>, one string, other string")
+    listed = line_dedup._shingle_lists(pairs, ["one", "other"], LineMatching())
+    listed.explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan and "Exchange" not in plan[: plan.index("Generate")]
+
+    shingles = {line: {line[at : at + 8] for at in range(max(len(line) - 7, 1))} for row in rows for line in row[2:]}
+    known = spark.createDataFrame(sorted(set().union(*shingles.values())), "string")
+    hashes = dict(known.select("value", F.xxhash64(F.encode("value", "UTF-16LE"))).collect())
+    expected = {row[:2]: [{hashes[shingle] for shingle in shingles[line]} for line in row[2:]] for row in rows}
+    assert {row[:2]: [set(row.one), set(row.other)] for row in listed.collect()} == expected
+
+
+def test_the_session_keeps_its_own_task_sizes(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100m")
+    before = spark.conf.getAll
+    assert [row.text for row in dedup_lines(documents(spark, [(1, "a line\na line")])).collect()] == ["a line"]
+    assert all(spark.conf.getAll.get(name) == before.get(name) for name in line_dedup.STEP_SETTINGS)
+
+
 def test_documents_keep_their_columns_and_only_emptied_ones_go(spark):
     rows = [(1, "first line\nfirst line\nsecond"), (2, "second\n\nfirst line"), (3, None), (4, "")]
     docs = documents(spark, [*rows, (5, "second\n" + "\n" * 200_000 + "last")])
